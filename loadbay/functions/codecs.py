@@ -1,0 +1,256 @@
+"""Bit packing for one payload: the only step of the payload jobs that Spark has no function for.
+
+Bits are handled as strings of ``0`` and ``1``, so that regular expressions, ``str.translate`` and ``int`` do
+the work at C speed. The README describes the layouts.
+"""
+
+import heapq
+import io
+import re
+import string
+import zlib
+from collections import Counter
+from collections.abc import Iterator
+from typing import BinaryIO
+
+# The codecs in order of preference, and the first bytes that name them. Any other first byte is plain text.
+CODECS = ("plain", "five_bit", "huffman", "gzip")
+TAGS = {"five_bit": (b"\x80", b"\x9f"), "huffman": (b"\xa0", b"\xaf"), "gzip": (b"\xbf", b"\xbf")}
+GZIP_TAG, GZIP_MAGIC = b"\xbf", b"\x1f\x8b"
+
+# Five-bit tokens besides the letters, which are numbered 1 to 26.
+FLIP_CASE, SPACE, LITERAL_MARK = "00000", "11011", "111"
+
+# A text is one Spark value and must fit in a task. A payload that inflates beyond this is reported, not cut.
+MAX_TEXT_BYTES = 512 << 20
+
+_GZIP_FRAMING = 16 + zlib.MAX_WBITS
+_PAST_END = "-" * 32
+_LITERAL = re.compile("110.{13}|1110.{20}|11110.{27}|.{8}")
+_FIVE_BIT_TOKEN = re.compile(f"{LITERAL_MARK}(?:{_LITERAL.pattern})|.....")
+_CASE_RUN = (r"((?:[^A-Z]+|[A-Z](?=[a-z]))*+)", r"((?:[^a-z]+|[a-z](?=[A-Z]))*+)")
+_RUN_PAIRS = (re.compile(_CASE_RUN[0] + _CASE_RUN[1]), re.compile(_CASE_RUN[1] + _CASE_RUN[0]))
+_STARTS_UPPER = re.compile("[^A-Za-z]*+[A-Z]")
+_SHORT_TOKENS = [
+    {" ": SPACE} | {letter: f"{place:05b}" for place, letter in enumerate(letters, 1)}
+    for letters in (string.ascii_lowercase, string.ascii_uppercase)
+]
+
+
+class BrokenPayload(ValueError):
+    """The bytes do not follow the layout that their first byte names."""
+
+
+class _Memo(dict):
+    """A lookup table that fills itself."""
+
+    def __init__(self, compute, known=()):
+        super().__init__(known)
+        self.compute = compute
+
+    def __missing__(self, key):
+        return self.setdefault(key, self.compute(key))
+
+
+def _to_bits(data: bytes) -> str:
+    return f"{int.from_bytes(data):0{8 * len(data)}b}"
+
+
+def _to_bytes(bits: str) -> bytes:
+    return (int(bits, 2) << -len(bits) % 8).to_bytes((len(bits) + 7) // 8)
+
+
+def _literal_bytes(bits: str) -> bytes:
+    """The bytes of a literal; those that the end of the payload cuts off read as zero."""
+    whole = len(bits.rstrip("-")) // 8 * 8
+    return _to_bytes(bits[:whole].ljust(len(bits), "0"))
+
+
+_LITERAL_BYTES = _Memo(_literal_bytes)
+_LITERAL_BITS = _Memo(lambda char: _to_bits(char.encode()))
+_TOKEN_OF = [_Memo(lambda point: LITERAL_MARK + _LITERAL_BITS[chr(point)], str.maketrans(t)) for t in _SHORT_TOKENS]
+_BYTES_OF = [
+    _Memo(
+        lambda token: _literal_bytes(token[3:]) if token.startswith(LITERAL_MARK) else b"",
+        {token: char.encode() for char, token in tokens.items()},
+    )
+    for tokens in _SHORT_TOKENS
+]
+
+
+class FiveBit:
+    """A text cut into runs of alternating case, which is enough to size it and then to pack it."""
+
+    def __init__(self, text: str):
+        self.case = 1 if _STARTS_UPPER.match(text) else 0
+        self.runs = [run for pair in _RUN_PAIRS[self.case].findall(text) for run in pair if run] or [""]
+
+    def __len__(self) -> int:
+        bits = 4 + 5 * (len(self.runs) - 1)
+        for turn in (0, 1):
+            text = "".join(self.runs[turn::2])
+            data = text.encode()
+            literal_bytes = len(data.translate(None, "".join(_SHORT_TOKENS[self.case ^ turn]).encode()))
+            short = len(data) - literal_bytes
+            bits += 5 * short + 3 * (len(text) - short) + 8 * literal_bytes
+        return (bits + 7) // 8
+
+    def __bytes__(self) -> bytes:
+        runs = [run.translate(_TOKEN_OF[turn % 2]) for turn, run in enumerate(self.runs, self.case)]
+        return _to_bytes(f"100{self.case}{FLIP_CASE.join(runs)}")
+
+
+class Huffman:
+    """An optimal canonical prefix code for one text. The empty string stands for the escape symbol."""
+
+    def __init__(self, text: str):
+        self.text = text
+        counts = Counter(text)
+        self.rare = [char for char, count in counts.items() if count == 1]
+        weights = {char: count for char, count in counts.items() if count > 1}
+        if self.rare:
+            weights[""] = len(self.rare)
+        self.codes, entries = {}, []
+        code, width = 0, 0
+        for length, symbol in _code_lengths(weights):
+            code <<= length - width
+            self.codes[symbol] = f"{code:0{length}b}" if len(weights) > 1 else "1"
+            opening = "0" * (length - width) + "1" if length > width else "10"
+            entries += opening, self.codes[symbol], _LITERAL_BITS[symbol] if symbol else "10"
+            code, width = code + 1, length
+        self.table = "".join(entries) + "11"
+        self.code_bits = sum(weight * len(self.codes[symbol]) for symbol, weight in weights.items())
+
+    def __len__(self) -> int:
+        bits = 5 + len(self.table) + self.code_bits + 8 * len("".join(self.rare).encode())
+        return (bits + 7) // 8 if self.text else 0
+
+    def __bytes__(self) -> bytes:
+        if not self.text:
+            return b""
+        spelling = {ord(char): code for char, code in self.codes.items() if char}
+        spelling |= {ord(char): self.codes[""] + _LITERAL_BITS[char] for char in self.rare}
+        return _to_bytes("1010" + f"1{self.table}{self.text.translate(spelling)}".zfill(8 * len(self) - 4))
+
+
+def _code_lengths(weights: dict[str, int]) -> list[tuple[int, str]]:
+    """(length, symbol) by rising length: a symbol's length is the number of merges it takes part in."""
+    groups = sorted((weight, [symbol]) for symbol, weight in weights.items())
+    merged = []
+    while len(groups) > 1:
+        weight, symbols = heapq.heappop(groups)
+        symbols = symbols + groups[0][1]
+        heapq.heapreplace(groups, (weight + groups[0][0], symbols))
+        merged += symbols
+    return sorted((length, symbol) for symbol, length in Counter(merged or list(weights)).items())
+
+
+def prepare(text: str, codec: str) -> bytes | FiveBit | Huffman:
+    """A text in one codec: ``len`` gives the size of its payload cheaply, and ``bytes`` the payload itself."""
+    if codec == "five_bit":
+        return FiveBit(text)
+    if codec == "huffman":
+        return Huffman(text)
+    if codec == "gzip":
+        return GZIP_TAG + zlib.compress(text.encode(), wbits=_GZIP_FRAMING)
+    return text.encode()
+
+
+def _unpack_five_bit(payload: bytes) -> bytes:
+    bits = _to_bits(payload) + _PAST_END
+    current, other = reversed(_BYTES_OF) if bits[3] == "1" else _BYTES_OF
+    pieces = []
+    for token in _FIVE_BIT_TOKEN.findall(bits, 4):
+        if token == FLIP_CASE:
+            current, other = other, current
+        else:
+            pieces.append(current[token])
+    return b"".join(pieces)
+
+
+def _read_code_table(bits: str, end: int) -> tuple[dict[str, bytes], int]:
+    """The bytes that each code stands for (none for the escape code), and where the codes begin."""
+    table, codes, width = {}, [], 0
+    at = bits.find("1", 4) + 1 or end
+    while not bits.startswith("11", at):
+        growth = bits.find("1", at) - at
+        start = at + max(growth, 1) + 1
+        width += growth
+        at = start + width
+        if growth < 0 or at >= end:
+            raise BrokenPayload("huffman payload ends inside its code table")
+        literal = "" if bits.startswith("10", at) else _LITERAL.match(bits, at)[0]
+        codes.append(bits[start:at])
+        table[codes[-1]] = _LITERAL_BYTES[literal] if literal else b""
+        at += len(literal) or 2
+    codes.sort()
+    if "" in table or any(map(str.startswith, codes[1:], codes)):
+        raise BrokenPayload("huffman table is no prefix code")
+    return table, at + 2
+
+
+def _unpack_huffman(payload: bytes) -> bytes:
+    bits, end = _to_bits(payload) + _PAST_END, 8 * len(payload)
+    table, at = _read_code_table(bits, end)
+    widths = sorted(set(map(len, table)))
+    pieces = []
+    while at < end:
+        for width in widths:
+            if (code := bits[at : at + width]) in table:
+                break
+        else:
+            raise BrokenPayload("huffman payload has an unknown or unfinished code")
+        at += width
+        if not (piece := table[code]):
+            piece = _LITERAL_BYTES[_LITERAL.match(bits, at)[0]]
+            at += 8 * len(piece)
+        pieces.append(piece)
+    return b"".join(pieces)
+
+
+def inflate_blocks(stream: BinaryIO) -> Iterator[bytes]:
+    """The contents of one or more gzip members, in bounded blocks. Later bytes that start no member are ignored."""
+    block_bytes = 1 << 14
+    data = stream.read(block_bytes)
+    if not data.startswith(GZIP_MAGIC):
+        raise BrokenPayload("gzip data has no member")
+    while data.startswith(GZIP_MAGIC):
+        member = zlib.decompressobj(_GZIP_FRAMING)
+        while not member.eof:
+            if not (data := data or stream.read(block_bytes)):
+                raise BrokenPayload("gzip data ends early")
+            try:
+                yield member.decompress(data)
+            except zlib.error as error:
+                raise BrokenPayload(f"gzip data is damaged: {error}") from error
+            data = member.unused_data
+        if len(data) < len(GZIP_MAGIC):
+            data += stream.read(block_bytes)
+
+
+def inflate(data: bytes, max_bytes: int = MAX_TEXT_BYTES) -> bytes:
+    text = io.BytesIO()
+    for block in inflate_blocks(io.BytesIO(data)):
+        text.write(block)
+        if text.tell() > max_bytes:
+            raise BrokenPayload(f"gzip data inflates beyond {max_bytes} bytes")
+    return text.getvalue()
+
+
+def unpack(payload: bytes, codec: str, max_bytes: int = MAX_TEXT_BYTES) -> bytes:
+    """The bytes that a payload of the given codec holds."""
+    if codec == "five_bit":
+        return _unpack_five_bit(payload)
+    if codec == "huffman":
+        return _unpack_huffman(payload)
+    if codec == "gzip":
+        return inflate(payload[1:], max_bytes)
+    return payload
+
+
+def codec_name(payload: bytes) -> str:
+    tag = payload[:1]
+    for codec, (low, high) in TAGS.items():
+        if low <= tag <= high:
+            return codec
+    return "plain"

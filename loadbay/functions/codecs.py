@@ -26,7 +26,7 @@ MAX_TEXT_BYTES = 512 << 20
 
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _PAST_END = "-" * 32
-_LITERAL = re.compile("110.{13}|1110.{20}|11110.{27}|.{8}")
+_LITERAL = re.compile("110[01]{5}.{8}|1110[01]{4}.{16}|11110[01]{3}.{24}|.{8}")
 _FIVE_BIT_TOKEN = re.compile(f"{LITERAL_MARK}(?:{_LITERAL.pattern})|.....")
 _CASE_RUN = (r"((?:[^A-Z]+|[A-Z](?=[a-z]))*+)", r"((?:[^a-z]+|[a-z](?=[A-Z]))*+)")
 _RUN_PAIRS = (re.compile(_CASE_RUN[0] + _CASE_RUN[1]), re.compile(_CASE_RUN[1] + _CASE_RUN[0]))

@@ -90,11 +90,11 @@ def exceeds_int32(literal: Column) -> Column:
 def double_text(number: Column) -> Column:
     """The fewest digits that read back as the same double: ``6.0``, ``35.849999999999994``, ``1.0E7``.
 
-    Before Java 19 the cast prints spare digits for some very large and very small values, so for those the
-    15-digit and 16-digit forms are tried first.
+    Before Java 19 the cast prints spare digits for some very large and very small values, so for those
+    ever longer forms are tried.
     """
-    short, longer = F.format_string("%.14E", number), F.format_string("%.15E", number)
-    fewest = F.when(short.try_cast("double") == number, short).when(longer.try_cast("double") == number, longer)
+    forms = [F.format_string(f"%.{digits - 1}E", number) for digits in (15, 16, 17)]
+    fewest = F.coalesce(*(F.when(form.try_cast("double") == number, form) for form in forms))
     tidied = F.regexp_replace(fewest, r"(?<=[0-9])0*E\+?(-?)0*", "E$1")
     size = F.abs(number)
     is_extreme = ((size > 1e15) & (size < math.inf)) | ((size < 1e-6) & (size > 0))

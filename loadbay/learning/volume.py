@@ -49,8 +49,10 @@ def forecast_week(volumes: DataFrame, start: int) -> DataFrame:
 def backtest_volume(text: DataFrame, packed: DataFrame, model: str) -> DataFrame:
     """Forecast the last week of both feeds from what came before, and report the error beside that of the mean."""
     volumes = materialize(hourly_volume(text, packed))
-    start = (volumes.agg(F.max("hour")).first()[0] or 0) + 1 - WEEK_HOURS
-    week = forecast_week(volumes, start)
+    first, last = volumes.agg(F.min("hour"), F.max("hour")).first()
+    start = (last or 0) + 1 - WEEK_HOURS
+    silent_hours = volumes.sparkSession.range(start, max(start, first or 0)).selectExpr("id AS hour", "0L AS actual")
+    week = forecast_week(volumes if first is None else volumes.unionByName(silent_hours), start)
     mean = volumes.where(F.col("hour") < start).agg(F.coalesce(F.avg("actual"), F.lit(0.0)))
     figures = week.withColumn("guess", mean.scalar()).selectExpr(
         "avg(abs(forecast - actual)) AS mean_error", "avg(abs(guess - actual)) AS baseline_mean_error"

@@ -2,13 +2,15 @@
 
 ``from_json`` checks the syntax and resolves escapes, but it forgets three things that the order formats depend
 on: whether a value was quoted, how a number was spelt, and whether text followed the object. Those are read
-from the line's *outline*, which lacks keys and white space and shrinks each string to its opening quote:
-``{"id": "A", "n": 1.50}`` has the outline ``{",1.50}``.
+from the line's *outline*, which has no keys or white space, one quote for each string and only square brackets:
+``{"id": "A", "n": 1.50}`` has the outline ``[',1.50]``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MEMBER_COLUMNS = ("keys", "contents", "literals", "has_trailing_text")
+
 _SYNTAX = {
     "allowSingleQuotes": "true",
     "allowUnquotedFieldNames": "true",
@@ -20,49 +22,34 @@ _STRING = r"""(?:"(?:[^"\\]++|\\.)*+"?+|'(?:[^'\\]++|\\.)*+'?+)"""
 _KEY = rf"(?<=[{{,\s])(?:{_STRING}|[\p{{L}}\p{{Nd}}_]++)\s*+:"
 _DETAIL = rf"""{_KEY}|[ \t\r\n]++|(?=(["'])){_STRING}"""
 
-# Walks an outline that has nested values from bracket to bracket, and shrinks each to its opening bracket.
-_FLAT_OUTLINE = r"""
+# A flat outline splits at its commas. One with nested values becomes a JSON array once its literals are quoted.
+_LITERALS = r"""
     CASE WHEN parsed IS NULL THEN NULL
-         WHEN NOT outline RLIKE r'\A\{[^{}\[]*+[{\[]' THEN outline
-         ELSE aggregate(
-             split(outline, r'(?<=[{}\[\]])'),
-             struct(0 AS depth, '' AS kept),
-             (walk, piece) -> struct(
-                 walk.depth + if(substr(piece, -1) IN ('{', '['), 1, -1) AS depth,
-                 if(walk.depth <= 1, walk.kept || piece, walk.kept) AS kept)).kept
+         WHEN outline RLIKE r'\A\[[^\[\]]*+\]' THEN split(substr(substring_index(outline, ']', 1), 2), ',')
+         ELSE from_json(regexp_replace(outline, r'[^\[\],]++', '"$0"'), 'array<string>')
     END"""
-_INSIDE = "substr(substring_index(outline, '}', 1), 2)"
-
-# How the outline shows each kind of value. Anything else is a number.
-_JSON_TYPES = {
-    "string": ('"', "'"),
-    "object": ("{",),
-    "array": ("[",),
-    "boolean": ("true", "false"),
-    "null": ("null",),
-}
 
 
 def with_members(lines: DataFrame, line: str = "line_text") -> DataFrame:
     """Add the members of each line's object, last first, so that a lookup finds the last of a repeated key.
 
     ``keys`` is null if the line starts with no object; single quotes and unquoted keys are accepted.
-    ``literals`` holds each value as the outline shows it, ``texts`` the contents of those that are strings,
+    ``literals`` holds each value as the outline shows it, ``contents`` the text of those that are strings,
     and ``has_trailing_text`` tells whether anything but white space follows the object.
     """
-    kept = lines.columns
     parsed = lines.select(
         "*",
         F.from_json(line, "map<string,string>", _SYNTAX).alias("parsed"),
-        F.regexp_replace(line, _DETAIL, "$1").alias("outline"),
+        F.translate(F.regexp_replace(line, _DETAIL, "$1"), '{}"', "[]'").alias("outline"),
     )
-    return parsed.withColumn("outline", F.expr(_FLAT_OUTLINE)).selectExpr(
-        *(f"`{name}`" for name in kept),
+    inside = "replace(array_join(in_order, ','), char(34))"
+    return parsed.withColumn("in_order", F.expr(_LITERALS)).selectExpr(
+        *(f"`{name}`" for name in lines.columns),
         # A colon is left only by an unquoted key with odd characters, which Spark would let pass.
-        f"if(contains({_INSIDE}, ':'), NULL, reverse(map_keys(parsed))) AS keys",
-        "reverse(map_values(parsed)) AS texts",
-        f"reverse(split({_INSIDE}, ',')) AS literals",
-        rf"instr(outline, '}}') < length(outline) OR NOT {line} RLIKE r'\}}[ \t\r\n]*+\z' AS has_trailing_text",
+        f"if(NOT contains({inside}, ':'), reverse(map_keys(parsed)), NULL) AS keys",
+        "reverse(map_values(parsed)) AS contents",
+        "reverse(in_order) AS literals",
+        rf"length({inside}) + 2 < length(outline) OR NOT {line} RLIKE r'\}}[ \t\r\n]*+\z' AS has_trailing_text",
     )
 
 
@@ -72,23 +59,31 @@ def index_of(key: Column | str) -> Column:
 
 
 def literal_at(index: Column) -> Column:
-    """A member's value as the outline shows it, so a number or boolean as written. Null if it is missing."""
+    """A member's value as the outline shows it, so a number, a boolean or ``null`` as written. Null if missing."""
     return F.get("literals", index)
 
 
-def is_type(literal: Column, *json_types: str) -> Column:
-    """Whether a literal has one of the given types other than ``number``."""
-    return literal.isin([shown for name in json_types for shown in _JSON_TYPES[name]])
+def string_at(index: Column) -> Column:
+    """The text of a member that is a string; null for any other value."""
+    return F.when(literal_at(index) == "'", F.get("contents", index))
 
 
 def is_number(literal: Column) -> Column:
     return literal.rlike(r"\A[-0-9]")
 
 
-def string_at(index: Column) -> Column:
-    """The contents of a member that is a string; null for any other value."""
-    return F.when(is_type(literal_at(index), "string"), F.get("texts", index))
+def is_nested(literal: Column) -> Column:
+    return literal.startswith("[")
 
 
-def type_name(literal: Column) -> Column:
-    return F.coalesce(*(F.when(is_type(literal, name), name) for name in _JSON_TYPES), F.lit("number"))
+def type_at(index: Column) -> Column:
+    """The name of a member's JSON type."""
+    literal = literal_at(index)
+    return (
+        F.when(literal == "'", "string")
+        .when(literal == "null", "null")
+        .when(literal.isin("true", "false"), "boolean")
+        .when(~is_nested(literal), "number")
+        .when(F.get("contents", index).startswith("["), "array")
+        .otherwise("object")
+    )

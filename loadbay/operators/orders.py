@@ -18,7 +18,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from loadbay.functions.numbers import double_text, fits_int32, to_double, to_integer, wrap_to_int32
 from loadbay.operators.frames import with_fields
-from loadbay.operators.json_objects import index_of, is_number, is_type, literal_at, string_at, with_members
+from loadbay.operators.json_objects import (
+    MEMBER_COLUMNS,
+    index_of,
+    is_nested,
+    is_number,
+    literal_at,
+    string_at,
+    with_members,
+)
 
 # The six fields of an order, and their names in files, in messages and in the order table.
 FIELDS = ("order_id", "amount", "profit", "quantity", "category", "sub_category")
@@ -88,7 +96,7 @@ def _file_format() -> _Format:
     faults = [
         (F.isnull("keys"), "line is not a JSON object"),
         (F.col("has_trailing_text"), "text follows the object"),
-        *((is_type(literal_at(index_of(key)), "object", "array"), f"{key} is not text") for key in text_keys),
+        *((is_nested(literal_at(index_of(key))), f"{key} is not text") for key in text_keys),
         *_unread("numbers", number_keys, "is not a finite number"),
         ((quantity % 1 != 0) | ~fits_int32(quantity), "quantity is not a whole number within range"),
     ]
@@ -147,7 +155,7 @@ def _parse(lines: DataFrame, rules: _Format) -> DataFrame:
         .withColumns({"texts": rules.texts, "numbers": rules.numbers})
         .withColumn("fault", F.when(F.isnotnull("unusual"), F.coalesce(read_error, rules.error)))
         .transform(with_fields, F.expr(chosen))
-        .drop("routine", "unusual", "keys", "texts", "literals", "has_trailing_text", "numbers", "fault")
+        .drop("routine", "unusual", *MEMBER_COLUMNS, "texts", "numbers", "fault")
     )
 
 

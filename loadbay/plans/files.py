@@ -8,11 +8,10 @@ from loadbay.operators.archive import REPLACED_FOLDER
 from loadbay.reports import files as reports
 from loadbay.session import materialize
 from loadbay.sinks.tables import Table
-from loadbay.sources.bucket import ARCHIVE_PATTERN, INBOX_FOLDER, INBOX_PATTERN, Bucket, StoredFiles, matches
+from loadbay.sources.bucket import ARCHIVE_PATTERN, INBOX_PATTERN, Bucket, StoredFiles, matches
 from loadbay.sources.snapshot import Snapshot
-from loadbay.sources.text import watch_lines
 from loadbay.streaming.loaders import watch_inbox
-from loadbay.streaming.runner import DRAIN, append_stream, wait_for
+from loadbay.streaming.runner import DRAIN, wait_for
 
 
 def job_orders_glob_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,14 +45,6 @@ def scan_listed_files(spark: SparkSession, folder: str) -> DataFrame:
     return land_lines(spark, snapshot.restore_bucket(), snapshot.scratch("raw_lines")).read()
 
 
-def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the inbox as a stream without moving anything, and append the lines of its JSON files to a table."""
-    snapshot = Snapshot(spark, folder)
-    lines = watch_lines(spark, f"{snapshot.restore_bucket()}/{INBOX_FOLDER}", "*.json")
-    wait_for(append_stream(lines.select("line_text"), snapshot.scratch("raw_lines"), "inbox", DRAIN))
-    return Table(spark, snapshot.scratch("raw_lines")).read()
-
-
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """Move the waiting files to the archive, and list the whole bucket afterwards with each file's digest."""
     snapshot = Snapshot(spark, folder)

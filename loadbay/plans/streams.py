@@ -94,6 +94,14 @@ def stream_text_messages(spark: SparkSession, folder: str) -> DataFrame:
     return Table(spark, snapshot.scratch("landed")).read()
 
 
+def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the export's folder as a stream, moving nothing, and land the lines of each new file in a raw table."""
+    snapshot = Snapshot(spark, folder)
+    lines = watch_lines(spark, snapshot.restore_text("order_export_lines"))
+    wait_for(append_stream(lines.select("line_text"), snapshot.scratch("raw_lines"), "export", DRAIN))
+    return Table(spark, snapshot.scratch("raw_lines")).read()
+
+
 def stream_table_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the export's valid orders to the stored order table as its files arrive."""
     snapshot = Snapshot(spark, folder)

@@ -8,7 +8,7 @@ from loadbay.functions.payloads import payload_size
 from loadbay.functions.text import sha256
 from loadbay.functions.times import is_late
 from loadbay.operators.frames import join_summary
-from loadbay.operators.json_objects import index_of, is_number, literal_at, type_name, with_members
+from loadbay.operators.json_objects import index_of, is_number, literal_at, type_at, with_members
 from loadbay.operators.messages import decode, first_deliveries, message_lines, message_orders, opens_delivery
 from loadbay.operators.orders import FIELDS, MESSAGE_KEYS, NUMBER_FIELDS, parse_file_lines, parse_message_lines
 from loadbay.sources.bucket import stored_lines
@@ -67,7 +67,7 @@ def field_drift(messages: DataFrame) -> DataFrame:
     objects = with_members(message_lines(first_deliveries(messages)))
     members = objects.withColumn("field_name", F.explode(F.array_distinct("keys")))
     per_publisher = members.groupBy(
-        "field_name", type_name(literal_at(index_of(F.col("field_name")))).alias("json_type"), "publisher"
+        "field_name", type_at(index_of(F.col("field_name"))).alias("json_type"), "publisher"
     ).agg(F.count("*").alias("lines"), F.min("publish_time").alias("first_seen"), F.max("publish_time").alias("last_seen"))
     return (
         per_publisher.groupBy("field_name", "json_type")

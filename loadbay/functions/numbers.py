@@ -93,7 +93,9 @@ def double_text(number: Column) -> Column:
     Before Java 19 the cast prints spare digits for some very large and very small values, so for those
     ever longer forms are tried.
     """
-    forms = [F.format_string(f"%.{digits - 1}E", number) for digits in (15, 16, 17)]
+    fifteen, sixteen, seventeen = (F.format_string(f"%.{places}E", number) for places in (14, 15, 16))
+    # Java rounds digits that it has rounded before, so the right 16 digits may be the ones just below.
+    forms = fifteen, sixteen, F.regexp_replace(seventeen, "[0-9]E", "E"), seventeen
     fewest = F.coalesce(*(F.when(form.try_cast("double") == number, form) for form in forms))
     tidied = F.regexp_replace(fewest, r"(?<=[0-9])0*E\+?(-?)0*", "E$1")
     size = F.abs(number)

@@ -1,45 +1,69 @@
 """Column functions that pack and unpack message payloads, a batch of Arrow rows at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from loadbay.functions import codecs
-from loadbay.functions.codecs import CODECS, GZIP_MAGIC, GZIP_TAG, MAX_TEXT_BYTES, TAGS, BrokenPayload
+from loadbay.functions.decoders import (
+    GZIP_MAGIC,
+    GZIP_TAG,
+    MAX_BATCH_ROWS,
+    MAX_TEXT_BYTES,
+    inflate,
+    unpack_five_bit,
+    unpack_huffman,
+)
+from loadbay.functions.encoders import FiveBit, Huffman, prepare
 
-_FLUSH_BYTES = 32 << 20
+# The codecs in order of preference, and the first bytes that name them. Any other first byte is plain text.
+CODECS = ("plain", "five_bit", "huffman", "gzip")
+_TAGS = {"five_bit": range(0x80, 0xA0), "huffman": range(0xA0, 0xB0), "gzip": range(0xBF, 0xC0)}
 
+_PORTION_BYTES, _FLUSH_BYTES = 2 << 20, 32 << 20
 
-def _apply(compute: Callable[..., tuple], values: Column, **fields: pa.DataType) -> Column:
-    """A struct of ``fields`` computed from each non-null value.
 
-    The first field holds bytes. Results are handed back whenever they add up to a few megabytes, because
-    a batch of payloads can inflate a thousandfold.
+def _portions(batch: pa.Array) -> list[np.ndarray]:
+    """A batch's values in runs that are bounded in bytes and in number, so that working memory is too."""
+    weights = pc.binary_length(batch).fill_null(0).to_numpy() + _PORTION_BYTES // MAX_BATCH_ROWS
+    cuts = np.flatnonzero(np.diff(weights.cumsum() // _PORTION_BYTES)) + 1
+    return np.split(batch.to_numpy(zero_copy_only=False), cuts)
+
+
+def _apply(compute: Callable[[list], Iterable[tuple]], values: Column, **fields: pa.DataType) -> Column:
+    """A struct of ``fields`` for each non-null value; ``compute`` takes many values and gives a tuple for each.
+
+    The first field holds bytes. Results are handed back whenever they add up to some megabytes, because a batch
+    of payloads can inflate a thousandfold.
     """
     result_type = pa.struct(fields)
 
     def payload_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            results, held = [], 0
-            for value in batch.to_numpy(zero_copy_only=False):
+        for portion in (portion for batch in batches for portion in _portions(batch)):
+            computed, results, held = iter(compute([value for value in portion if value is not None])), [], 0
+            for value in portion:
                 if held > _FLUSH_BYTES:
                     yield pa.array(results, result_type)
                     results, held = [], 0
-                results.append(None if value is None else compute(value))
+                results.append(None if value is None else next(computed))
                 held += 0 if value is None else len(results[-1][0] or b"")
             yield pa.array(results, result_type)
 
     return F.arrow_udf(payload_batches, from_arrow_type(result_type))(values)
 
 
+def _has_tag(payload: Column, codec: str) -> Column:
+    tags = bytes(_TAGS[codec])
+    return F.substring(payload, 1, 1).between(tags[:1], tags[-1:])
+
+
 def codec_of(payload: Column) -> Column:
     """The codec that a payload's first byte names. Empty and null payloads are plain."""
-    tag = F.substring(payload, 1, 1)
-    named = [F.when(tag.between(F.lit(low), F.lit(high)), codec) for codec, (low, high) in TAGS.items()]
-    return F.coalesce(*named, F.lit("plain"))
+    return F.coalesce(*(F.when(_has_tag(payload, codec), codec) for codec in _TAGS), F.lit("plain"))
 
 
 def payload_size(payload: Column | str) -> Column:
@@ -50,11 +74,15 @@ def payload_size(payload: Column | str) -> Column:
 def unpack(payload: Column, max_bytes: int = MAX_TEXT_BYTES) -> Column:
     """``data`` or an ``error`` for a compressed payload. Null for a plain one, which never leaves the JVM."""
 
-    def compute(value: bytes) -> tuple:
-        try:
-            return codecs.unpack(value, codecs.codec_name(value), max_bytes), None
-        except BrokenPayload as error:
-            return None, str(error)
+    def compute(payloads: list[bytes]) -> Iterator[tuple]:
+        of = {codec: [value for value in payloads if value[0] in tags] for codec, tags in _TAGS.items()}
+        results = {
+            "five_bit": iter(unpack_five_bit(of["five_bit"])),
+            "huffman": iter(unpack_huffman(of["huffman"])),
+            "gzip": (inflate(value[1:], max_bytes) for value in of["gzip"]),
+        }
+        by_tag = {tag: results[codec] for codec, tags in _TAGS.items() for tag in tags}
+        return (next(by_tag[value[0]]) for value in payloads)
 
     return _apply(compute, F.when(codec_of(payload) != "plain", payload), data=pa.binary(), error=pa.string())
 
@@ -62,19 +90,16 @@ def unpack(payload: Column, max_bytes: int = MAX_TEXT_BYTES) -> Column:
 def unwrap(payload: Column, max_layers: int) -> Column:
     """The ``remainder`` after inflating all gzip ``layers`` of a payload, tagged or bare, or an ``error``."""
 
-    def compute(value: bytes) -> tuple:
-        layers = 0
-        while value.startswith((GZIP_TAG, GZIP_MAGIC)):
-            if layers == max_layers:
-                return None, layers, f"more than {max_layers} gzip layers"
-            try:
-                value = codecs.inflate(value.removeprefix(GZIP_TAG))
-            except BrokenPayload as error:
-                return None, layers, str(error)
-            layers += 1
-        return value, layers, None
+    def peel(data: bytes) -> tuple:
+        for layers in range(max_layers + 1):
+            if not data.startswith((GZIP_TAG, GZIP_MAGIC)):
+                return data, layers, None
+            data, error = inflate(data.removeprefix(GZIP_TAG))
+            if error:
+                return None, layers, error
+        return None, max_layers, f"more than {max_layers} gzip layers"
 
-    return _apply(compute, payload, remainder=pa.binary(), layers=pa.int32(), error=pa.string())
+    return _apply(lambda values: map(peel, values), payload, remainder=pa.binary(), layers=pa.int32(), error=pa.string())
 
 
 def pack(text: Column, codec: str | None = None) -> Column:
@@ -85,11 +110,12 @@ def pack(text: Column, codec: str | None = None) -> Column:
     if codec is not None and codec not in CODECS:
         raise ValueError(f"unknown codec {codec!r}; choose from {', '.join(CODECS)}")
 
-    def compute(value: str) -> tuple:
-        forms = {name: codecs.prepare(value, name) for name in CODECS}
-        sizes = {name: len(form) for name, form in forms.items()}
-        chosen = codec or min(sizes, key=sizes.get)
-        return bytes(forms[chosen]), chosen, *sizes.values()
+    def compute(texts: list[str]) -> Iterator[tuple]:
+        for value in texts:
+            forms = {name: prepare(value, name) for name in CODECS}
+            sizes = {name: len(form) for name, form in forms.items()}
+            chosen = codec or min(sizes, key=sizes.get)
+            yield bytes(forms[chosen]), chosen, *sizes.values()
 
     size_fields = {f"{name}_bytes": pa.int64() for name in CODECS}
     return _apply(compute, text, payload=pa.binary(), codec=pa.string(), **size_fields)
@@ -97,14 +123,13 @@ def pack(text: Column, codec: str | None = None) -> Column:
 
 def pack_five_bit(text: Column) -> Column:
     """The five-bit payload of a text, without the cost of sizing the other codecs."""
-    return _apply(lambda value: (bytes(codecs.FiveBit(value)),), text, payload=pa.binary())["payload"]
+    return _apply(lambda texts: ((bytes(FiveBit(value)),) for value in texts), text, payload=pa.binary())["payload"]
 
 
 def pack_huffman(text: Column) -> Column:
     """The Huffman ``payload`` of a text, its number of ``symbols`` and the ``code_bits`` they take."""
 
-    def compute(value: str) -> tuple:
-        code = codecs.Huffman(value)
-        return bytes(code), len(code.codes), code.code_bits
+    def compute(texts: list[str]) -> Iterator[tuple]:
+        return ((bytes(code), len(code.symbols), code.code_bits) for code in map(Huffman, texts))
 
     return _apply(compute, text, payload=pa.binary(), symbols=pa.int32(), code_bits=pa.int64())

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.codecs import CODECS
+from loadbay.functions.payloads import CODECS
 from loadbay.learning.evaluation import hold_out, save_report
 from loadbay.operators.compression import compress
 from loadbay.operators.messages import first_deliveries

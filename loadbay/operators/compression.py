@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.codecs import GZIP_MAGIC, GZIP_TAG
+from loadbay.functions.decoders import GZIP_MAGIC, GZIP_TAG
 from loadbay.functions.numbers import fits_int32
 from loadbay.functions.payloads import codec_of, pack, payload_size, unwrap
 from loadbay.functions.text import sha256

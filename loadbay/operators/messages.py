@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.codecs import MAX_TEXT_BYTES
+from loadbay.functions.decoders import MAX_TEXT_BYTES
 from loadbay.functions.payloads import codec_of, unpack
 from loadbay.functions.text import read_utf8, split_message
 from loadbay.operators.frames import with_fields

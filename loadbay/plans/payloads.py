@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.codecs import CODECS
-from loadbay.functions.payloads import codec_of, pack_five_bit, pack_huffman, payload_size
+from loadbay.functions.payloads import CODECS, codec_of, pack_five_bit, pack_huffman, payload_size
 from loadbay.jobs import payloads as jobs
 from loadbay.learning import codec_choice
 from loadbay.operators.frames import with_fields

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadbay.functions.codecs import BrokenPayload, inflate_blocks
+from loadbay.functions.decoders import BrokenPayload, inflate_blocks
 from loadbay.functions.text import read_utf8, split_file
 from loadbay.storage import Location
 

@@ -4,7 +4,8 @@ import gzip
 import json
 from datetime import datetime, timedelta, timezone
 
-from loadbay.functions import codecs
+from loadbay.functions.encoders import prepare
+from loadbay.functions.payloads import CODECS
 from tests import rules
 
 NOON = datetime(2024, 3, 26, 12, tzinfo=timezone.utc)
@@ -24,7 +25,7 @@ def message_line(order_id='"B-1"', amount="1275", profit="-12", quantity="7", ca
 
 
 def packed(text, codec):
-    return bytes(codecs.prepare(text, codec))
+    return bytes(prepare(text, codec))
 
 
 JSON_VALUES = [
@@ -99,8 +100,8 @@ def _payloads():
     for layer in range(17):
         wrapped.append(b"\xbf"[: layer % 2] + gzip.compress(wrapped[-1]))
     return [
-        *(packed(text, codecs.CODECS[place % 4]) for place, text in enumerate(_bodies()[1:])),
-        *(packed(body, codec)[:cut] for codec in codecs.CODECS for cut in (1, 2, 20, 100, -1)),
+        *(packed(text, CODECS[place % 4]) for place, text in enumerate(_bodies()[1:])),
+        *(packed(body, codec)[:cut] for codec in CODECS for cut in (1, 2, 20, 100, -1)),
         *(None, b"", b"\xa0", b"\xbf\x00", b"\xb0a", b"\xff\xfe\x00", zipped, zipped[:-3], b"\xbf" + zipped[:-8] + bytes(8)),
         *(b"\xbf" + zipped + rest for rest in (zipped, b"junk", b"\x1f", b"\x1f\x8b")),
         *(wrapped[1], wrapped[2], wrapped[16], wrapped[17], b"\xbf" + gzip.compress(b"\xa0")),

@@ -1,12 +1,14 @@
 import gzip
 import io
+import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loadbay.functions import codecs
+from loadbay.functions import decoders, encoders
+from loadbay.functions.payloads import CODECS
 from loadbay.operators.compression import compress
 from loadbay.operators.messages import decode
 from tests import rules
@@ -26,25 +28,32 @@ VECTORS = [
 ]
 TEXTS = st.text(st.characters(codec="utf-8") | st.sampled_from("aAbBzZ  ,"))
 thorough = settings(max_examples=500, deadline=None, database=None)
+UNPACKERS = {
+    "plain": lambda payloads: [(payload, None) for payload in payloads],
+    "five_bit": decoders.unpack_five_bit,
+    "huffman": decoders.unpack_huffman,
+    "gzip": lambda payloads: [decoders.inflate(payload[1:]) for payload in payloads],
+}
+
+
+def outcome(data, error):
+    return (True, data.decode("utf-8", "replace")) if error is None else (False, data)
 
 
 def unpacked(payload):
-    try:
-        return True, codecs.unpack(payload, codecs.codec_name(payload)).decode("utf-8", "replace")
-    except codecs.BrokenPayload:
-        return False, None
+    return outcome(*UNPACKERS[rules.codec(payload)]([payload])[0])
 
 
 @pytest.mark.parametrize(("codec", "text", "payload"), VECTORS)
 def test_payloads_worked_out_by_hand(codec, text, payload):
-    assert bytes(codecs.prepare(text, codec)) == bytes.fromhex(payload)
+    assert bytes(encoders.prepare(text, codec)) == bytes.fromhex(payload)
     assert unpacked(bytes.fromhex(payload)) == (True, text)
 
 
 @thorough
-@given(TEXTS, st.sampled_from(codecs.CODECS))
+@given(TEXTS, st.sampled_from(CODECS))
 def test_text_survives_and_sizes_are_exact(text, codec):
-    form = codecs.prepare(text, codec)
+    form = encoders.prepare(text, codec)
     assert len(form) == len(bytes(form))
     assert unpacked(bytes(form)) == rules.decode(bytes(form)) == (True, text)
 
@@ -52,13 +61,13 @@ def test_text_survives_and_sizes_are_exact(text, codec):
 @thorough
 @given(TEXTS)
 def test_five_bit_matches_what_senders_write(text):
-    assert bytes(codecs.FiveBit(text)) == rules.five_bit_payload(text)
+    assert bytes(encoders.FiveBit(text)) == rules.five_bit_payload(text)
 
 
 @thorough
 @given(TEXTS.filter(bool))
 def test_huffman_codes_are_optimal(text):
-    assert rules.huffman_contents(bytes(codecs.Huffman(text)))[1:] == rules.optimal_code(text)
+    assert rules.huffman_contents(bytes(encoders.Huffman(text)))[1:] == rules.optimal_code(text)
 
 
 @thorough
@@ -68,16 +77,34 @@ def test_any_bytes_decode_or_are_refused(tag, rest):
 
 
 @thorough
-@given(TEXTS.filter(bool), st.sampled_from(codecs.CODECS), st.data())
+@given(TEXTS.filter(bool), st.sampled_from(CODECS), st.data())
 def test_damaged_payloads_decode_or_are_refused(text, codec, data):
-    payload = bytearray(bytes(codecs.prepare(text, codec)))
+    payload = bytearray(bytes(encoders.prepare(text, codec)))
     payload[data.draw(st.integers(0, len(payload) - 1))] ^= data.draw(st.sampled_from([0, 1, 4, 32]))
     damaged = bytes(payload[: len(payload) - data.draw(st.integers(0, 3))])
     assert unpacked(damaged) == rules.decode(damaged)
 
 
+@pytest.mark.parametrize("codec", ["five_bit", "huffman"])
+def test_payloads_in_one_batch_do_not_affect_each_other(codec):
+    chance, payloads = random.Random(12), []
+    for _ in range(6000):
+        text = "".join(chance.choices("aaabZZ ,é🪁", k=chance.choice([1, 2, 5, 30, 30, 30 * chance.randint(1, 9)])))
+        sound = bytes(encoders.prepare(text, codec))
+        cut = sound[: chance.randint(1, len(sound))]
+        payloads.append(chance.choice([sound, cut, cut + chance.randbytes(chance.randint(1, 4))]))
+    payloads.append(bytes(encoders.prepare("one long text, é" * 3000, codec)))
+    assert [outcome(*result) for result in UNPACKERS[codec](payloads)] == list(map(rules.decode, payloads))
+
+
+def test_deep_huffman_codes_decode():
+    text = "".join(chr(65 + place) * round(2 * 1.7**place) for place in range(22))
+    code = encoders.Huffman(text)
+    assert (code.lengths[-1], unpacked(bytes(code))) == (21, (True, text))
+
+
 def test_many_gzip_members_are_joined():
-    assert b"".join(codecs.inflate_blocks(io.BytesIO(gzip.compress(b"ab") * 20_000))) == b"ab" * 20_000
+    assert b"".join(decoders.inflate_blocks(io.BytesIO(gzip.compress(b"ab") * 20_000))) == b"ab" * 20_000
 
 
 def test_the_shortest_codec_wins_unless_one_is_named(spark):

@@ -53,6 +53,12 @@ def dedupe_orders(spark: SparkSession, table: str) -> Table:
     return orders.replace(collapse_copies(orders.read()))
 
 
+def compact_table(spark: SparkSession, table: str) -> Table:
+    """Rewrite the many small loads that a stream leaves in a table as one load of large files."""
+    target = Table(spark, table)
+    return target.replace(target.read().hint("rebalance"), schema=target.schema)
+
+
 def unify_feeds(
     file_lines: DataFrame, text: DataFrame, packed: DataFrame, table: str, *, errors: str | None = None
 ) -> Table:

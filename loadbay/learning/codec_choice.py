@@ -31,7 +31,7 @@ def _with_prediction(counted: DataFrame, model: str) -> DataFrame:
     return predicted.select(*counted.columns, codec.alias("predicted_codec")).drop("counts")
 
 
-def predict_codec(texts: DataFrame, model: str, column: str = "body") -> DataFrame:
+def predict_codec(texts: DataFrame, model: str, *, column: str = "body") -> DataFrame:
     """Add ``predicted_codec`` from a saved model, without encoding anything."""
     return _with_prediction(texts.withColumn("counts", _counts(F.coalesce(column, F.lit("")))), model)
 

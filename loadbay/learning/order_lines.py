@@ -15,6 +15,7 @@ from loadbay.functions.numbers import to_double, to_money
 from loadbay.learning.evaluation import hold_out, save_report
 from loadbay.operators.frames import cached, join_summary, with_fields
 from loadbay.operators.orders import FIELDS, NUMBER_FIELDS
+from loadbay.session import materialize
 from loadbay.sinks.tables import Table
 
 # The features, each with the least spread that a profile assumes for it.
@@ -136,7 +137,7 @@ def _save_label_choices(training: DataFrame, model: str) -> None:
     A label on under a thousandth of the lines is taken for a misspelling, unless there is no commoner one. That also
     bounds the size of a choice.
     """
-    profiles = _fit_profiles(training, [_NAMES[1:], _NAMES])
+    profiles = materialize(_fit_profiles(training, [_NAMES[1:], _NAMES]))
     commonest = F.min(F.struct((-F.col("lines")).alias("rank"), "sub_category"))["sub_category"]
     groups = profiles.groupBy("level", "category").agg(F.sum("lines").alias("all_lines"), commonest.alias("commonest"))
     choices = (

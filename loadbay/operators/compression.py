@@ -7,7 +7,7 @@ from loadbay.functions.decoders import GZIP_MAGIC, GZIP_TAG
 from loadbay.functions.numbers import fits_int32
 from loadbay.functions.payloads import codec_of, pack, payload_size, unwrap
 from loadbay.functions.text import sha256
-from loadbay.operators.frames import rank_within, with_fields
+from loadbay.operators.frames import rank_within, spread_if_small, with_fields
 from loadbay.operators.messages import decode
 from loadbay.operators.orders import MESSAGE_KEYS, TEXT_FIELDS, fields_as
 
@@ -107,4 +107,4 @@ def pack_orders(orders: DataFrame, records_per_message: int = 500) -> DataFrame:
             F.array_join(in_order, "\n").alias("body"),
         )
     )
-    return messages.withColumn("payload", pack(F.col("body"))["payload"]).drop("body")
+    return spread_if_small(messages, like=orders).withColumn("payload", pack(F.col("body"))["payload"]).drop("body")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import floor_divide
 
+_SMALL_BYTES_PER_CORE = 1 << 20
+
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, such that later filters on them do not compute it again.
@@ -29,6 +31,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def spread_if_small(shuffled: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Undo the packing of a few megabytes into one task, which adaptive execution does however costly the rows are.
+
+    Spark cannot estimate the size of a join, so ``like`` may name an earlier frame of about the same size.
+    """
+    cores = shuffled.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = (shuffled if like is None else like)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return shuffled.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else shuffled
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Lineage stays, so blocks lost with an executor are computed again."""

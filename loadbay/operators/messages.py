@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.decoders import MAX_TEXT_BYTES
 from loadbay.functions.payloads import codec_of, unpack
 from loadbay.functions.text import read_utf8, split_message
-from loadbay.operators.frames import with_fields
+from loadbay.operators.frames import spread_if_small, with_fields
 from loadbay.operators.orders import parse_message_lines, valid
 
 
@@ -24,10 +24,10 @@ def first_deliveries(deliveries: DataFrame, key: Sequence[str] = ("message_id",)
         for batch in batches:
             yield batch.filter(~batch.select(list(key)).to_pandas().duplicated().to_numpy())
 
+    if not deliveries.isStreaming:
+        return spread_if_small(deliveries.dropDuplicates(list(key)))
     # Streaming deduplication has no map-side step, so a storm of one message would all land in one task.
-    if deliveries.isStreaming:
-        deliveries = deliveries.mapInArrow(thin_out, deliveries.schema)
-    return deliveries.dropDuplicates(list(key))
+    return deliveries.mapInArrow(thin_out, deliveries.schema).dropDuplicates(list(key))
 
 
 def decode(messages: DataFrame, payload: str = "payload", max_bytes: int = MAX_TEXT_BYTES) -> DataFrame:

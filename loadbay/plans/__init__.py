@@ -3,3 +3,28 @@
 A report reads the snapshot directly. A job is rehearsed: it runs for real in a fresh workspace under
 ``spark.checkpoint.dir``, and what it stored is read back. The snapshot itself is never changed.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every run by name."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def duckdb_sql() -> dict[str, str]:
+    """DuckDB SQL over the snapshot's tables for the runs that it can state, by name, as a second opinion on them."""
+    files = (resources.files(__name__) / "sql").iterdir()
+    return {file.name.removesuffix(".sql"): file.read_text() for file in sorted(files, key=str)}

@@ -33,7 +33,7 @@ def parse_orders_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_field_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Show which keys and value types senders really use, and since when."""
-    return feeds.field_drift(_text(spark, folder))
+    return feeds.field_drift(Snapshot(spark, folder).scan("text_messages"))
 
 
 def silent_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,13 +54,14 @@ def publisher_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def unify_order_dialects(spark: SparkSession, folder: str) -> DataFrame:
     """Build one typed order table from the inbox and both subscriptions, whichever format each line has."""
     snapshot = Snapshot(spark, folder)
-    file_lines = stored_lines(snapshot.files(INBOX_PATTERN))
-    return unify_feeds(file_lines, _text(spark, folder), _packed(spark, folder), snapshot.scratch("orders")).read()
+    text, packed = snapshot.scan("text_messages"), snapshot.scan("packed_messages")
+    return unify_feeds(stored_lines(snapshot.files(INBOX_PATTERN)), text, packed, snapshot.scratch("orders")).read()
 
 
 def reconcile_files_and_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the waiting and archived files with the text messages, order by order."""
-    return feeds.reconcile(Snapshot(spark, folder).files(INBOX_PATTERN, ARCHIVE_PATTERN), _text(spark, folder))
+    snapshot = Snapshot(spark, folder)
+    return feeds.reconcile(snapshot.files(INBOX_PATTERN, ARCHIVE_PATTERN), snapshot.scan("text_messages"))
 
 
 def approx_distinct_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ def conform_schema_file(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the text messages into the order table, so that each order holds only its latest version."""
     snapshot = Snapshot(spark, folder)
-    return upkeep.upsert_orders(snapshot.table("text_messages"), snapshot.restore_orders()).read()
+    return upkeep.upsert_orders(snapshot.scan("text_messages"), snapshot.restore_orders()).read()
 
 
 def dedupe_order_table(spark: SparkSession, folder: str) -> DataFrame:

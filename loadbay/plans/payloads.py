@@ -41,13 +41,13 @@ def compress_huffman(spark: SparkSession, folder: str) -> DataFrame:
 def verify_compression(spark: SparkSession, folder: str) -> DataFrame:
     """Compress the text messages and prove, by decoding what was stored, that no body has changed."""
     snapshot = Snapshot(spark, folder)
-    return jobs.compress_and_verify(snapshot.table("text_messages"), snapshot.scratch("packed")).read()
+    return jobs.compress_and_verify(snapshot.scan("text_messages"), snapshot.scratch("packed")).read()
 
 
 def recompress_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the compressed backlog in the shortest codecs, and compare each payload before and after."""
     snapshot = Snapshot(spark, folder)
-    backlog = jobs.recompress_backlog(snapshot.table("packed_messages"), snapshot.scratch("backlog")).read()
+    backlog = jobs.recompress_backlog(snapshot.scan("packed_messages"), snapshot.scratch("backlog")).read()
     after = codec_of(F.col("payload")).alias("new_codec"), payload_size("payload").alias("new_bytes")
     return backlog.select("message_id", "old_codec", "old_bytes", "payload", *after, "text_sha256")
 
@@ -78,4 +78,4 @@ def approx_payload_size_quantiles(spark: SparkSession, folder: str) -> DataFrame
 def learn_codec_choice(spark: SparkSession, folder: str) -> DataFrame:
     """Learn which codec is shortest for a message body, and set each prediction beside the best choice."""
     snapshot = Snapshot(spark, folder)
-    return codec_choice.learn_codec_choice(snapshot.table("text_messages"), snapshot.scratch("model"))
+    return codec_choice.learn_codec_choice(snapshot.scan("text_messages"), snapshot.scratch("model"))

@@ -27,7 +27,7 @@ def triage(failures: DataFrame) -> DataFrame:
     )
 
 
-def poison_payloads(failures: DataFrame, min_attempts: int = 3) -> DataFrame:
+def poison_payloads(failures: DataFrame, *, min_attempts: int = 3) -> DataFrame:
     """Payloads that failed at ``min_attempts`` or more different times, with the last error that was recorded."""
     attempts = failures.groupBy(
         sha256("payloadBytes").alias("payload_sha256"),

@@ -7,7 +7,7 @@ from loadbay.functions.numbers import cut_toward_zero, exceeds_int32, has_fracti
 from loadbay.functions.payloads import payload_size
 from loadbay.functions.text import sha256
 from loadbay.functions.times import is_late
-from loadbay.operators.frames import join_summary
+from loadbay.operators.frames import join_summary, spread_if_small
 from loadbay.operators.json_objects import index_of, is_number, literal_at, type_at, with_members
 from loadbay.operators.messages import decode, first_deliveries, message_lines, message_orders, opens_delivery
 from loadbay.operators.orders import FIELDS, MESSAGE_KEYS, NUMBER_FIELDS, parse_file_lines, parse_message_lines
@@ -104,7 +104,7 @@ def silent_losses(messages: DataFrame) -> DataFrame:
     )
 
 
-def sample_lines(messages: DataFrame, per_publisher: int = 20, seed: int = 0) -> DataFrame:
+def sample_lines(messages: DataFrame, *, per_publisher: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of each publisher's lines, without replacement: those with the least seeded hash.
 
     Spark keeps only each task's best few before it shuffles a publisher together.
@@ -124,7 +124,7 @@ def reconcile(files: DataFrame, messages: DataFrame) -> DataFrame:
     Files with equal bytes count once, and so do redeliveries.
     """
     distinct_files = files.groupBy(sha256("file_bytes").alias("digest")).agg(F.first("file_bytes").alias("file_bytes"))
-    from_files = parse_file_lines(stored_lines(distinct_files)).select(
+    from_files = parse_file_lines(stored_lines(spread_if_small(distinct_files))).select(
         "order_id", cut_toward_zero(F.col("amount")).alias("file_amount")
     )
     from_messages = message_orders(first_deliveries(messages)).selectExpr("order_id", "amount AS message_amount")

@@ -9,6 +9,8 @@ from loadbay.operators.orders import valid
 from loadbay.operators.sales import parse_sale_lines, sale_day
 from loadbay.session import materialize
 
+_MASK_BITS = 63
+
 
 def _priced_sales(lines: DataFrame) -> DataFrame:
     sales = valid(parse_sale_lines(lines))
@@ -29,7 +31,7 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
-def top_products(lines: DataFrame, places: int = 10) -> DataFrame:
+def top_products(lines: DataFrame, *, places: int = 10) -> DataFrame:
     """The products with the most revenue in each month, and their share of that month's whole revenue."""
     monthly = (
         _priced_sales(lines)
@@ -45,15 +47,23 @@ def top_products(lines: DataFrame, places: int = 10) -> DataFrame:
     return join_summary(best, totals, ["sale_month"]).select("sale_month", "place", "product", "revenue", share.alias("share"))
 
 
-def _pairs_within(members: DataFrame, tile: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of the ``item`` structs in each ``basket``; a basket of over ``tile`` items takes many tasks."""
-    tiles = F.ceil(F.col("basket_size") / tile)
-    left = members.select("basket", F.pmod(F.xxhash64("item.product"), tiles).alias("tile"), F.col("item").alias("a"))
-    right = members.select("basket", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), F.col("item").alias("b"))
-    return left.join(right, ["basket", "tile"]).where("a.product < b.product")
+def _pairs_within(members: DataFrame, sizes: DataFrame, tile: int) -> DataFrame:
+    """The ordered pairs of products in each ``basket``. A basket of over ``tile`` products takes many tasks."""
+    members = join_summary(members, sizes.where("count >= 2"), ["basket"])
+    tiles = f"ceil(count / {tile})"
+    left = members.selectExpr("basket", f"pmod(xxhash64(product), {tiles}) AS tile", "product AS product_a")
+    right = members.selectExpr("basket", f"explode(sequence(0, {tiles} - 1)) AS tile", "product AS product_b")
+    return left.join(right, ["basket", "tile"]).where("product_a < product_b").select("product_a", "product_b")
+
 
+def _overlaps(products: DataFrame, giants: int) -> DataFrame:
+    """A ``basket`` for each two giant sales, holding the products that both have."""
+    masks = ", ".join(f"{1 << one | 1 << other}L" for one in range(giants) for other in range(one))
+    baskets = f"explode(filter(array({masks}), mask -> (giants & mask) = mask)) AS basket"
+    return products.where("bit_count(giants) >= 2").selectExpr("product", baskets)
 
-def bought_together(lines: DataFrame, tile: int = 256) -> DataFrame:
+
+def bought_together(lines: DataFrame, *, tile: int = 256) -> DataFrame:
     """Pairs of products that share at least two sales, with their lift.
 
     Listing the pairs of a giant sale would be quadratic and nearly all in vain, since one sale proves nothing.
@@ -62,36 +72,28 @@ def bought_together(lines: DataFrame, tile: int = 256) -> DataFrame:
     two of them, so only their overlaps are expanded, and every pair in an overlap belongs to the result.
     """
     sold = valid(parse_sale_lines(lines)).where("quantity > 0 AND sale_no != '' AND product != ''")
-    items = materialize(sold.select("sale_no", "product").distinct())
-    sizes = items.groupBy("sale_no").agg(F.count("*").alias("basket_size"))
-    largest = sizes.where(F.col("basket_size") > tile).orderBy(F.desc("basket_size"), "sale_no").limit(63)
-    giants = [row.sale_no for row in largest.collect()]
+    items = materialize(sold.selectExpr("sale_no AS basket", "product").distinct())
+    sizes = materialize(items.groupBy("basket").count())
+    largest = sizes.where(F.col("count") > tile).orderBy(F.desc("count"), "basket").limit(_MASK_BITS)
+    giants = [row.basket for row in largest.collect()]
 
-    place = F.array_position(F.lit(giants).cast("array<string>"), F.col("sale_no")).cast("int")
+    place = F.array_position(F.lit(giants).cast("array<string>"), F.col("basket")).cast("int")
     bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)).otherwise(0)
-    products = (
-        items.groupBy("product")
-        .agg(F.count("*").alias("sales"), F.bit_or(bit).alias("giants"))
-        .where("sales >= 2")
-        .select("product", F.struct("product", "sales", "giants").alias("item"))
-    )
-    ordinary = join_summary(items.where(place == 0), sizes.where("basket_size >= 2"), ["sale_no"])
-    members = join_summary(ordinary, products, ["product"]).withColumnRenamed("sale_no", "basket")
-    candidates = _pairs_within(members, tile).selectExpr("a", "b", "1 AS ordinary_sales")
+    products = items.groupBy("product").agg(F.count("*").alias("sales"), F.bit_or(bit).alias("giants"))
 
+    found = _pairs_within(items.where(place == 0), sizes, tile).withColumn("ordinary", F.lit(1))
     if len(giants) >= 2:
-        overlaps = [1 << one | 1 << other for one in range(len(giants)) for other in range(one)]
-        held = f"filter(array({', '.join(f'{mask}L' for mask in overlaps)}), mask -> (item.giants & mask) = mask)"
-        shared = products.where("bit_count(item.giants) >= 2").selectExpr("item", f"explode({held}) AS basket")
-        shared = join_summary(shared, shared.groupBy("basket").agg(F.count("*").alias("basket_size")), ["basket"])
-        candidates = candidates.unionByName(_pairs_within(shared, tile).selectExpr("a", "b", "0 AS ordinary_sales"))
-
-    together = F.sum("ordinary_sales") + F.bit_count(F.col("a.giants").bitwiseAND(F.col("b.giants")))
-    all_sales = sizes.agg(F.count("*")).scalar().cast("double")
+        shared = _overlaps(products, len(giants))
+        in_overlaps = _pairs_within(shared, shared.groupBy("basket").count(), tile)
+        found = found.unionByName(in_overlaps.withColumn("ordinary", F.lit(0)))
+
+    pairs = found.groupBy("product_a", "product_b").agg(F.sum("ordinary").alias("ordinary"))
+    pairs = pairs.where(F.col("ordinary") + len(giants) >= 2)
+    for end in "ab":
+        pairs = join_summary(pairs, products.toDF(f"product_{end}", f"sales_{end}", f"giants_{end}"), [f"product_{end}"])
+    lift = f"together * {sizes.count()}D / (double(sales_a) * sales_b) AS lift"
     return (
-        candidates.groupBy("a", "b")
-        .agg(together.alias("together"))
+        pairs.withColumn("together", F.expr("ordinary + bit_count(giants_a & giants_b)"))
         .where("together >= 2")
-        .selectExpr("a.product AS product_a", "b.product AS product_b", "together", "a.sales AS sales_a", "b.sales AS sales_b")
-        .withColumn("lift", F.col("together") * all_sales / (F.col("sales_a").cast("double") * F.col("sales_b")))
+        .selectExpr("product_a", "product_b", "together", "sales_a", "sales_b", lift)
     )

@@ -15,6 +15,7 @@ _HLL_PRECISION = 14
 # A Bloom filter block has four 64-bit words. Twelve ids to a block keep false positives below 0.1%.
 _BLOCK_WORDS, _IDS_PER_BLOCK = 4, 12
 _MERGE_GROUPS = 256
+_PERCENTS = (50, 90, 99)
 
 
 def daily_order_sketches(orders: DataFrame) -> DataFrame:
@@ -37,24 +38,24 @@ def distinct_orders(sketches: DataFrame) -> DataFrame:
     )
 
 
-def payload_size_quantiles(messages: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def payload_size_quantiles(messages: DataFrame) -> DataFrame:
     """Percentiles, and as ``pct`` 100 the exact maximum, of readable payloads' sizes before and after decoding."""
 
     def quantiles(column: str) -> Column:
         size = payload_size(column)
-        return F.array_append(F.percentile_approx(size, [percent / 100 for percent in percents], 2000), F.max(size))
+        return F.array_append(F.percentile_approx(size, [percent / 100 for percent in _PERCENTS], 2000), F.max(size))
 
     return (
         decode(messages.where("payload IS NOT NULL"))
         .where("read_error IS NULL")
         .groupBy("codec")
         .agg(quantiles("payload").alias("payload_bytes"), quantiles("body").alias("text_bytes"))
-        .withColumn("pct", F.lit([*percents, 100]))
+        .withColumn("pct", F.lit([*_PERCENTS, 100]))
         .select("codec", F.inline(F.arrays_zip("pct", "payload_bytes", "text_bytes")))
     )
 
 
-def frequent_words(texts: DataFrame, column: str, one_in: int = 1000) -> DataFrame:
+def frequent_words(texts: DataFrame, column: str, *, one_in: int = 1000) -> DataFrame:
     """The words that make up at least one in ``one_in`` of all words, without counting the whole vocabulary.
 
     Tasks keep frequent-items sketches, which are merged in two steps. An estimate is never too low, and too high

@@ -1,4 +1,5 @@
 import os
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -51,10 +52,10 @@ def tables(request, tmp_path_factory):
     return Tables(folder)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def run(spark, tables):
-    """Run a plan over the snapshot."""
-    return lambda plan: plan(spark, str(tables.folder))
+    """The result of a plan over the snapshot as an Arrow table. Each plan runs once, however many tests ask."""
+    return cache(lambda plan: plan(spark, str(tables.folder)).toArrow())
 
 
 @pytest.fixture

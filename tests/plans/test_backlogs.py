@@ -50,7 +50,7 @@ def test_silent_loss_audit(run, tables):
     assert_rows(run(plans.silent_loss_audit), expected)
 
 
-def test_audit_sample(run, tables):
+def test_audit_sample(spark, run, tables):
     result = rows_of(run(plans.audit_sample))
     populations = grouped(lines_of(once(tables.text_messages)), lambda line: line.source.publisher)
     drawn, shares = grouped(result, lambda row: row.publisher), []
@@ -63,7 +63,7 @@ def test_audit_sample(run, tables):
         assert len(places) == len(rows)
         shares += [(place + 0.5) / len(lines) for place in places]
     assert abs(sum(shares) - len(shares) / 2) <= 1.2 * math.sqrt(len(shares))
-    assert_rows(run(plans.audit_sample), result)
+    assert_rows(plans.audit_sample(spark, str(tables.folder)), result)
 
 
 def test_publisher_scorecard(run, tables):

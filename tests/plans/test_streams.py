@@ -70,7 +70,7 @@ def test_text_loads(run, tables, plan):
 
 def test_job_orders_compressed(run, tables):
     result = run(plans.job_orders_compressed)
-    assert [kind for _, kind in result.dtypes] == ["string", "bigint", "double", "bigint", "string", "string"]
+    assert list(map(str, result.schema.types)) == ["string", "int64", "double", "int64", "string", "string"]
     assert_rows(result, [line.order for line in valid(lines_of(tables.packed_messages))])
 
 

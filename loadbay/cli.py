@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.jobs import archive, exports, inbox, payloads, upkeep
+from loadbay.jobs import archive, exports, inbox, payloads, summaries, upkeep
 from loadbay.learning import codec_choice, error_groups, order_lines, volume
 from loadbay.operators import audit
 from loadbay.plans import all_plans
@@ -18,7 +18,7 @@ from loadbay.sinks.destination import InvalidRecord
 from loadbay.sinks.tables import Table
 from loadbay.sources.schema_files import SchemaError
 from loadbay.streaming import loaders, matching, monitors
-from loadbay.streaming.runner import DRAIN, wait_for
+from loadbay.streaming.runner import DRAIN, Feeds
 
 
 def run_plan(spark: SparkSession, plan: str, snapshot: str) -> DataFrame:
@@ -59,6 +59,10 @@ COMMANDS: dict[str, Callable] = {
     "recompress-backlog": payloads.recompress_backlog,
     "rescue-payloads": payloads.rescue_payloads,
     "publish-orders": payloads.publish_orders,
+    "sketch-orders": summaries.sketch_daily_orders,
+    "sketch-order-ids": summaries.sketch_order_ids,
+    "distinct-orders": sketches.distinct_orders,
+    "screen-order-ids": sketches.screen_order_ids,
     "preview-load": files.preview_load,
     "audit-counts": audit.daily_counts,
     "daily-revenue": sales.daily_revenue,
@@ -150,9 +154,9 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> None:
 
     match function(**arguments):
         case StreamingQuery() as query:
-            wait_for(query)
-        case list() as queries:
-            wait_for(*queries)
+            query.awaitTermination()
+        case Feeds() as running:
+            running.wait()
         case DataFrame() as rows if options.save_as:
             Table(spark, options.save_as).replace(rows)
         case DataFrame() as rows:

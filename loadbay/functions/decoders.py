@@ -95,6 +95,7 @@ def _code_tables(bits: _Bits) -> tuple[np.ndarray, np.ndarray]:
     """Where each payload's codes begin (-1 if its table is unsound), and all table entries sorted by search key.
 
     An entry has a key, a code length, and the value and size of its literal; the escape symbol has size zero.
+    The first entry is a sentinel below all keys. ``used`` is how much of a payload's code space is taken.
     """
     ones = np.flatnonzero(np.unpackbits(bits.data).view(bool))
     row, at = np.arange(len(bits.starts)), ones[ones.searchsorted(bits.starts + 4)] + 1
@@ -106,13 +107,15 @@ def _code_tables(bits: _Bits) -> tuple[np.ndarray, np.ndarray]:
         growth = ones.take(ones.searchsorted(at), mode="clip") - at
         length = length + growth
         at = at + np.maximum(growth, 1) + 1 + length
-        going = ~is_closed & (at < bits.ends[row]) & (length > 0) & (length <= MAX_CODE_BITS) & (used >> MAX_CODE_BITS == 0)
+        has_room = (length > 0) & (length <= MAX_CODE_BITS) & (used < 1 << MAX_CODE_BITS)
+        going = ~is_closed & has_room & (at < bits.ends[row])
         row, at, length, used = row[going], at[going], length[going], used[going]
 
         span = 1 << (MAX_CODE_BITS - length)
         value, size = bits.literal(at, row)
         size[bits.read(at, 2) == 0b10] = 0
-        entries.append(np.array([row << MAX_CODE_BITS | bits.read(at - length, MAX_CODE_BITS) & -span, length, value, size]))
+        key = (row << MAX_CODE_BITS) | (bits.read(at - length, MAX_CODE_BITS) & -span)
+        entries.append(np.array([key, length, value, size]))
         at, used = at + np.maximum(8 * size, 2), used + span
     entries = np.hstack(entries)
     return first, entries[:, entries[0].argsort()]

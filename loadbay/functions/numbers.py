@@ -93,10 +93,10 @@ def double_text(number: Column) -> Column:
     Before Java 19 the cast prints spare digits for some very large and very small values, so for those
     ever longer forms are tried.
     """
-    fifteen, sixteen, seventeen = (F.format_string(f"%.{places}E", number) for places in (14, 15, 16))
-    # Java rounds digits that it has rounded before, so the right 16 digits may be the ones just below.
-    forms = fifteen, sixteen, F.regexp_replace(seventeen, "[0-9]E", "E"), seventeen
-    fewest = F.coalesce(*(F.when(form.try_cast("double") == number, form) for form in forms))
+    # Java rounds digits that it has rounded before, so 17 digits less the last are tried as well as 16.
+    printed = F.format_string("%1$.14E %1$.15E %1$.16E_ %1$.16E", number)
+    forms = F.split(F.regexp_replace(printed, r"[0-9](E[-+0-9]+)_", "$1"), " ")
+    fewest = F.get(forms, F.array_position(forms.cast("array<double>"), number).cast("int") - 1)
     tidied = F.regexp_replace(fewest, r"(?<=[0-9])0*E\+?(-?)0*", "E$1")
     size = F.abs(number)
     is_extreme = ((size > 1e15) & (size < math.inf)) | ((size < 1e-6) & (size > 0))

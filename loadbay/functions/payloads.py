@@ -1,6 +1,7 @@
 """Column functions that pack and unpack message payloads, a batch of Arrow rows at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +100,7 @@ def unwrap(payload: Column, max_layers: int) -> Column:
                 return None, layers, error
         return None, max_layers, f"more than {max_layers} gzip layers"
 
-    return _apply(lambda values: map(peel, values), payload, remainder=pa.binary(), layers=pa.int32(), error=pa.string())
+    return _apply(partial(map, peel), payload, remainder=pa.binary(), layers=pa.int32(), error=pa.string())
 
 
 def pack(text: Column, codec: str | None = None) -> Column:

@@ -62,7 +62,7 @@ def recompress_backlog(messages: DataFrame, table: str) -> Table:
 
 def rescue_payloads(messages: DataFrame, table: str, *, errors: str | None = None) -> Table:
     """Recover messages that were gzipped without the tag or compressed twice; report those that stay unreadable."""
-    rescued = rescue(messages).dropDuplicates(["message_id"])
+    rescued = first_deliveries(rescue(messages))
     checked = rescued.withColumn("row", F.struct("message_id", "layers", "inner_codec", "body"))
     return Destination(messages.sparkSession, table, errors).load(checked, replace=True)
 

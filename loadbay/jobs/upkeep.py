@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.numbers import double_text
 from loadbay.functions.text import sha256
 from loadbay.operators.compression import tag_bare_gzip
 from loadbay.operators.dead_letters import dead_letter
 from loadbay.operators.merges import collapse_copies, latest_versions, replace_orders
-from loadbay.operators.messages import first_deliveries, message_lines
+from loadbay.operators.messages import both_feeds, first_deliveries, message_lines
 from loadbay.operators.orders import (
     FIELDS,
     ORDER_TABLE_SCHEMA,
@@ -30,7 +29,7 @@ def migrate_to_schema(
     """Write rows to a typed table that a schema file describes, quarantining those that do not fit."""
     spark = rows.sparkSession
     schema = read_schema_file(spark, schema_file)
-    checked = conform(rows.select(F.struct("*").alias("row"), F.struct("*").alias("original"), F.lit(None).alias("error")), schema)
+    checked = conform(rows.selectExpr("struct(*) AS row", "struct(*) AS original", "NULL AS error"), schema)
     quoted = checked.select("row", "error", F.to_json("original", {"ignoreNullFields": "false"}).alias("line_text"))
     return Destination(spark, table, errors, strict).load(quoted, replace=True, schema=schema)
 
@@ -66,10 +65,10 @@ def unify_feeds(
 
     ``file_lines`` has a row per line with its ``file_path`` and ``line_no``. Each message counts once per feed.
     """
-    lines = file_lines.selectExpr("'files' AS feed", "file_path AS origin", "line_no", "line_text")
-    for feed, messages in (("text", text), ("packed", packed)):
-        named = first_deliveries(messages).selectExpr(f"'{feed}' AS feed", "string(message_id) AS origin", "*")
-        lines = lines.unionByName(message_lines(named.drop("message_id")), allowMissingColumns=True)
+    from_files = file_lines.selectExpr("'files' AS feed", "file_path AS origin", "line_no", "line_text")
+    messages = first_deliveries(both_feeds(text, packed), key=("feed", "message_id"))
+    from_messages = message_lines(messages.withColumn("origin", F.col("message_id").cast("string")).drop("message_id"))
+    lines = from_files.unionByName(from_messages, allowMissingColumns=True)
     checked = parse_any_lines(lines).withColumn("row", F.struct("feed", "origin", "line_no", "dialect", *FIELDS))
     return Destination(file_lines.sparkSession, table, errors).load(checked, replace=True)
 
@@ -80,7 +79,7 @@ def _reprocess(payloads: DataFrame) -> DataFrame:
     row = F.col("row")
     for field, column in (("amount", "Amount"), ("profit", "Profit")):
         as_integer = F.when(F.col("dialect") == "message", F.col(field).try_cast("int").cast("string"))
-        row = row.withField(column, F.coalesce(as_integer, double_text(F.col(field))))
+        row = row.withField(column, F.coalesce(as_integer, f"row.{column}"))
     return with_table_row(orders).select(
         "payload_sha256",
         "line_no",

@@ -47,10 +47,11 @@ def _with_clues(failures: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(signatures: DataFrame) -> DataFrame:
-    """Link each clue ``a`` to the clue ``b`` of greatest cosine among those that accompany it at least half the time."""
+    """Link each clue ``a`` to the clue ``b`` of greatest cosine, among those seen with it at least half the time."""
     sizes = signatures.select(F.explode(F.array(*_CLUES)).alias("clue"), "payloads").groupBy("clue").sum("payloads")
     couples = F.array(*(F.expr(f"struct({a} AS a, {b} AS b)") for a in _CLUES for b in _CLUES if a != b))
-    together = signatures.select(F.inline(couples), "payloads").dropna().groupBy("a", "b").agg(F.sum("payloads").alias("both"))
+    coupled = signatures.select(F.inline(couples), "payloads").dropna()
+    together = coupled.groupBy("a", "b").agg(F.sum("payloads").alias("both"))
     for end in "ab":
         together = join_summary(together, sizes.toDF(end, f"all_{end}"), [end])
     closest = F.max(F.struct(F.expr("both / sqrt(all_b)").alias("closeness"), "b"))["b"]

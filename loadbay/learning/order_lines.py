@@ -7,6 +7,7 @@ Profiles are saved as a table and joined back, so no model has to fit in one pro
 """
 
 from collections.abc import Callable, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def _with_features(orders: DataFrame, read: Callable[[Column], Column]) -> DataF
         "margin": "try_divide(numbers.profit, numbers.amount)",
         "quantity": "100 * numbers.quantity",
     }
-    scaled = (f"asinh(if(abs({value}) > 1E30D, sign({value}) * 1E30D, {value})) AS {name}" for name, value in raw.items())
+    scaled = (f"asinh(sign({value}) * least(abs({value}), 1E30D)) AS {name}" for name, value in raw.items())
     read_once = with_fields(orders.select(*FIELDS), F.struct(numbers.alias("numbers")))
     return read_once.selectExpr("*", f"struct({', '.join(scaled)}) AS features")
 
@@ -51,24 +52,27 @@ def _fit_profiles(lines: DataFrame, levels: Sequence[Sequence[str]]) -> DataFram
 
     Lines are counted once into histograms of bounded size, from which every level takes its percentiles.
     """
-    cells = lines.select(*_NAMES, F.posexplode(F.array("features.*")).alias("feature", "value"))
-    histograms = cells.groupBy(*_NAMES, "feature", F.expr("rint(value * 200) / 200").alias("value")).count()
-    groups = [
-        F.struct(F.lit(level).alias("level"), *(F.lit(F.col(name) if name in names else None).alias(name) for name in _NAMES))
-        for level, names in enumerate(levels)
-    ]
-    per_feature = (
-        histograms.select(F.inline(F.array(*groups)), "feature", "value", "count")
+
+    def group(level: int, names: Sequence[str]) -> Column:
+        keys = (f"{name if name in names else 'NULL'} AS {name}" for name in _NAMES)
+        return F.expr(f"struct({level} AS level, {', '.join(keys)})")
+
+    def shape(place: int, name: str) -> Column:
+        low, centre, high = (F.col("marks")[mark] for mark in range(3))
+        # The middle 80% of a normal distribution spans 2.563 standard deviations.
+        spread = F.greatest((high - low) / 2.563, F.lit(_LEAST_SPREAD[name]))
+        return F.max(F.when(F.col("feature") == place, F.struct(centre.alias("centre"), spread.alias("spread"))))
+
+    profile = F.struct(*(shape(place, name).alias(name) for place, name in enumerate(_LEAST_SPREAD)))
+    return (
+        lines.select(*_NAMES, F.posexplode(F.array("features.*")).alias("feature", "value"))
+        .groupBy(*_NAMES, "feature", F.expr("rint(value * 200) / 200").alias("value"))
+        .count()
+        .select(F.inline(F.array(*starmap(group, enumerate(levels)))), "feature", "value", "count")
         .groupBy("level", *_NAMES, "feature")
-        .agg(F.sum("count").alias("lines"), F.expr("percentile(value, array(0.1, 0.5, 0.9), count)").alias("marks"))
-    )
-    # The middle 80% of a normal distribution spans 2.563 standard deviations.
-    shapes = (
-        f"max(if(feature = {place}, struct(marks[1] AS centre, greatest((marks[2] - marks[0]) / 2.563, {least}) AS spread), NULL)) AS {name}"
-        for place, (name, least) in enumerate(_LEAST_SPREAD.items())
-    )
-    return per_feature.groupBy("level", *_NAMES).agg(
-        F.max("lines").alias("lines"), F.expr(f"struct({', '.join(shapes)})").alias("profile")
+        .agg(F.sum("count").alias("lines"), F.percentile("value", [0.1, 0.5, 0.9], F.col("count")).alias("marks"))
+        .groupBy("level", *_NAMES)
+        .agg(F.max("lines").alias("lines"), profile.alias("profile"))
     )
 
 
@@ -91,7 +95,8 @@ def _with_closest_profile(lines: DataFrame, model: str) -> DataFrame:
     for level in (1, 2):
         names = list(_NAMES[:level])
         closer = profiles.where(F.col("level") == level).select(*names, F.col("profile").alias("closer"))
-        lines = join_summary(lines, closer, names, "left").withColumn("profile", F.coalesce("closer", "profile")).drop("closer")
+        lines = join_summary(lines, closer, names, "left")
+        lines = lines.withColumn("profile", F.coalesce("closer", "profile")).drop("closer")
     return lines
 
 
@@ -121,7 +126,8 @@ def learn_profit(orders: DataFrame, model: str, *, seed: int = 0) -> DataFrame:
         predicted = _with_predicted_profit(lines, model)
 
         profit = F.col("numbers.profit")
-        guessed = predicted.where("held_out").withColumn("guess", training.agg(F.percentile_approx(profit, 0.5)).scalar())
+        median_profit = training.agg(F.percentile_approx(profit, 0.5)).scalar()
+        guessed = predicted.where("held_out").withColumn("guess", median_profit)
         figures = guessed.agg(
             F.count("*").alias("held_out_rows"),
             F.percentile_approx(F.abs(F.col("predicted_profit") - profit), 0.5).alias("median_error"),
@@ -163,7 +169,8 @@ def _with_predicted_label(lines: DataFrame, model: str) -> DataFrame:
     overall = saved.where("level = 0").select("choices").scalar()
     joined = join_summary(lines, saved.where("level = 1"), ["category"], "left")
     choices = F.when(F.col("all_lines") >= _MIN_LINES, F.col("choices")).otherwise(overall)
-    return joined.withColumn("choices", choices).withColumn("predicted", F.array_max(F.transform("choices", scored))["label"])
+    likeliest = F.array_max(F.transform("choices", scored))["label"]
+    return joined.withColumn("choices", choices).withColumn("predicted", likeliest)
 
 
 def predict_sub_category(orders: DataFrame, model: str) -> DataFrame:
@@ -213,6 +220,6 @@ def score_unusual(orders: DataFrame, model: str, *, threshold: float = 6.0) -> D
 
 
 def learn_unusual(orders: DataFrame, model: str, *, threshold: float = 6.0) -> DataFrame:
-    """Learn what is usual for each kind of line and score every line, to catch wrapped, defaulted or mistyped numbers."""
+    """Score every line against what is usual for its kind, to catch wrapped, defaulted or mistyped numbers."""
     _save_nested_profiles(_with_features(orders, to_double).where("numbers.amount != 0"), model)
     return score_unusual(orders, model, threshold=threshold)

@@ -1,6 +1,6 @@
 """Forecasting hourly message volume a week ahead, to size the cluster that runs the loaders."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import HOUR, period_number
@@ -16,7 +16,8 @@ def hourly_volume(text: DataFrame, packed: DataFrame) -> DataFrame:
     """The ``actual`` number of distinct messages in each ``hour`` since the epoch, from the first to the last."""
 
     def per_hour(feed: DataFrame) -> DataFrame:
-        return feed.groupBy(period_number("publish_time", HOUR).alias("hour")).agg(F.count_distinct("message_id").alias("actual"))
+        hour = period_number("publish_time", HOUR).alias("hour")
+        return feed.groupBy(hour).agg(F.count_distinct("message_id").alias("actual"))
 
     counts = materialize(per_hour(text).unionByName(per_hour(packed)))
     every_hour = counts.selectExpr("explode(sequence(min(hour), max(hour))) AS hour", "0L AS actual")
@@ -30,10 +31,11 @@ def forecast_week(volumes: DataFrame, start: int) -> DataFrame:
     """
     known = F.when(F.col("hour") < start, F.col("actual"))
 
-    def factor(actual, expected):
+    def factor(actual: Column, expected: Column) -> Column:
         return (F.coalesce(actual, F.lit(0)) + _PRIOR_MESSAGES) / (F.coalesce(expected, F.lit(0)) + _PRIOR_MESSAGES)
 
-    by_hour, by_weekday = Window.partitionBy(F.pmod("hour", F.lit(24))), Window.partitionBy(F.expr("pmod(floor(hour / 24), 7)"))
+    by_hour = Window.partitionBy(F.expr("pmod(hour, 24)"))
+    by_weekday = Window.partitionBy(F.expr("pmod(floor(hour / 24), 7)"))
     daily = volumes.withColumn("usual", F.avg(known).over(by_hour))
     weekday = factor(F.sum(known).over(by_weekday), F.sum(F.when(known.isNotNull(), F.col("usual"))).over(by_weekday))
     seasonal = daily.withColumn("usual", F.col("usual") * weekday)

@@ -27,7 +27,7 @@ def _choose_names(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    joined = join_summary(rows, names.select(F.col("node").alias(column), F.col("component").alias("new_name")), [column], "left")
+    joined = join_summary(rows, names.toDF(column, "new_name"), [column], "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
@@ -56,5 +56,5 @@ def connected_components(links: DataFrame, finish_below: int = 200_000) -> DataF
         links = _distinct_links(_rename(_rename(links, "a", passes[-1]), "b", passes[-1]))
     labels = links.coalesce(1).mapInPandas(_label_remainder, links.toDF("node", "component").schema)
     for names in reversed(passes):
-        labels = materialize(_rename(names, "component", labels))
+        labels = materialize(_rename(names, "component", labels).select("node", "component"))
     return labels

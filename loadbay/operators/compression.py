@@ -95,7 +95,8 @@ def check_publishable(orders: DataFrame) -> DataFrame:
 
 def pack_orders(orders: DataFrame, records_per_message: int = 500) -> DataFrame:
     """Pack each order's records, by ``line_no``, into messages of bounded size in their shortest codec."""
-    records = orders.select("order_id", "line_no", "amount", F.to_json(F.struct(*fields_as(MESSAGE_KEYS))).alias("line"))
+    line = F.to_json(F.struct(*fields_as(MESSAGE_KEYS)))
+    records = orders.select("order_id", "line_no", "amount", line.alias("line"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     messages = (
         rank_within(records, "order_id", "line_no")

@@ -45,6 +45,8 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     texts = [name for name in TABLE_COLUMNS if name not in numbers]
     weight = F.coalesce("copies", F.lit(1)) if "copies" in rows.columns else F.lit(1)
     # A number's own text is never the text of a non-number, and adding zero turns -0.0 into 0.0.
-    values = [F.coalesce((to_double(F.col(name)) + 0.0).cast("string"), name).alias(f"{name}_value") for name in numbers]
+    values = [
+        F.coalesce((to_double(F.col(name)) + 0.0).cast("string"), name).alias(f"{name}_value") for name in numbers
+    ]
     sets = rows.groupBy(*texts, *values).agg(F.min(F.struct(*numbers)).alias("first"), F.sum(weight).alias("copies"))
     return sets.select(*texts, "first.*", "copies").select(*TABLE_COLUMNS, "copies")

@@ -30,6 +30,12 @@ def first_deliveries(deliveries: DataFrame, key: Sequence[str] = ("message_id",)
     return deliveries.mapInArrow(thin_out, deliveries.schema).dropDuplicates(list(key))
 
 
+def both_feeds(text: DataFrame, packed: DataFrame) -> DataFrame:
+    """Text and packed messages as one frame with a ``feed`` column. Well-formed text is its own plain payload."""
+    as_packed = text.withColumn("payload", read_utf8(F.col("body")).cast("binary")).drop("body")
+    return as_packed.withColumn("feed", F.lit("text")).unionByName(packed.withColumn("feed", F.lit("packed")))
+
+
 def decode(messages: DataFrame, payload: str = "payload", max_bytes: int = MAX_TEXT_BYTES) -> DataFrame:
     """Add each payload's ``codec`` and ``body``, or a ``read_error`` and no body if it is broken."""
     data = F.coalesce("unpacked.data", F.when(F.isnull("unpacked"), F.col(payload)))

@@ -29,8 +29,8 @@ def _typed_sales(lines: DataFrame, fields: Column, has_five_fields: Column) -> D
         "total": F.col("units") * F.col("price"),
         "sold_at": F.get("fields", 4),
     }
-    is_valid = F.isnull("fault")
-    sale = F.struct(*(F.when(is_valid, value).alias(name) for name, value in values.items()), F.col("fault").alias("error"))
+    if_valid = (F.when(F.isnull("fault"), value).alias(name) for name, value in values.items())
+    sale = F.struct(*if_valid, F.col("fault").alias("error"))
     return with_fields(split.withColumn("fault", fault), sale).drop("fields", "units", "price", "fault")
 
 

@@ -56,8 +56,10 @@ def _convert_record(value: Column, source: T.StructType, target: T.StructType, p
             members.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         member, fault = _convert(value[field.name], source[field.name].dataType, field.dataType, path)
+        if not field.nullable:
+            fault = F.when(value[field.name].isNull(), f"{path} is required").otherwise(fault)
         members.append(member.alias(field.name))
-        faults.append(fault if field.nullable else F.when(value[field.name].isNull(), f"{path} is required").otherwise(fault))
+        faults.append(fault)
     return F.struct(*members), F.coalesce(*faults)
 
 

@@ -1,13 +1,14 @@
 """Runs over the stored backlogs of both subscriptions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadbay.jobs.summaries import sketch_daily_orders
 from loadbay.jobs.upkeep import unify_feeds
 from loadbay.learning.volume import backtest_volume
-from loadbay.operators.messages import message_lines, message_orders
+from loadbay.operators.messages import message_lines
 from loadbay.operators.orders import MESSAGE_KEYS, fields_as, parse_message_lines
 from loadbay.reports import feeds, sketches
-from loadbay.sinks.tables import Table
 from loadbay.sources.bucket import ARCHIVE_PATTERN, INBOX_PATTERN, stored_lines
 from loadbay.sources.snapshot import Snapshot
 
@@ -27,8 +28,8 @@ def split_message_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_orders_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Check every line of the text messages against the strict format, and give its typed order or its error."""
-    checked = parse_message_lines(message_lines(_text(spark, folder)))
-    return checked.select("message_id", "line_no", checked["error"].isNull().alias("ok"), *fields_as(MESSAGE_KEYS), "error")
+    checked = parse_message_lines(message_lines(_text(spark, folder))).withColumn("ok", F.isnull("error"))
+    return checked.select("message_id", "line_no", "ok", *fields_as(MESSAGE_KEYS), "error")
 
 
 def json_field_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,8 +67,7 @@ def reconcile_files_and_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Store a small sketch of each day's orders on both feeds, and estimate daily and weekly counts from those."""
-    orders = message_orders(_text(spark, folder)).unionByName(message_orders(_packed(spark, folder)), True)
-    stored = Table(spark, Snapshot(spark, folder).scratch("sketches")).append(sketches.daily_order_sketches(orders))
+    stored = sketch_daily_orders(_text(spark, folder), _packed(spark, folder), Snapshot(spark, folder).scratch("days"))
     return sketches.distinct_orders(stored.read())
 
 

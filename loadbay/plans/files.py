@@ -11,7 +11,7 @@ from loadbay.sinks.tables import Table
 from loadbay.sources.bucket import ARCHIVE_PATTERN, INBOX_PATTERN, Bucket, StoredFiles, matches
 from loadbay.sources.snapshot import Snapshot
 from loadbay.streaming.loaders import watch_inbox
-from loadbay.streaming.runner import DRAIN, wait_for
+from loadbay.streaming.runner import DRAIN
 
 
 def job_orders_glob_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +24,7 @@ def job_orders_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Watch the inbox until it is empty, archiving each file and appending its orders, and read the table back."""
     snapshot = Snapshot(spark, folder)
     table = snapshot.restore_orders()
-    wait_for(watch_inbox(spark, snapshot.restore_bucket(), table, trigger=DRAIN))
+    watch_inbox(spark, snapshot.restore_bucket(), table, trigger=DRAIN).awaitTermination()
     return Table(spark, table).read()
 
 
@@ -36,7 +36,8 @@ def job_orders_whole_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """List the files that wait in the inbox, empty ones included."""
-    return Bucket(spark, Snapshot(spark, folder).restore_bucket()).manifest(INBOX_PATTERN).select("file_path", "size_bytes")
+    bucket = Bucket(spark, Snapshot(spark, folder).restore_bucket())
+    return bucket.manifest(INBOX_PATTERN).select("file_path", "size_bytes")
 
 
 def scan_listed_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.jobs import upkeep
+from loadbay.jobs import summaries, upkeep
 from loadbay.learning import order_lines
 from loadbay.operators.messages import message_orders
 from loadbay.operators.orders import FIELDS, TABLE_COLUMNS
 from loadbay.reports import orders as reports
-from loadbay.reports.sketches import order_id_filter, screen_order_ids
-from loadbay.sinks.tables import Table
+from loadbay.reports.sketches import screen_order_ids
 from loadbay.sources.snapshot import Snapshot
 
 
@@ -16,7 +15,8 @@ def conform_schema_file(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate the all-string order table to a typed one that a schema file describes."""
     snapshot = Snapshot(spark, folder)
     rows = snapshot.table("order_details").toDF(*TABLE_COLUMNS)
-    return upkeep.migrate_to_schema(rows, snapshot.deploy_schema("orders_exact_money"), snapshot.scratch("typed")).read()
+    schema_file = snapshot.deploy_schema("orders_exact_money")
+    return upkeep.migrate_to_schema(rows, schema_file, snapshot.scratch("typed")).read()
 
 
 def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +54,7 @@ def check_schema_files(spark: SparkSession, folder: str) -> DataFrame:
 def approx_already_loaded(spark: SparkSession, folder: str) -> DataFrame:
     """Store a Bloom filter of the loaded ids, and screen the text messages' orders against it alone."""
     snapshot = Snapshot(spark, folder)
-    stored = Table(spark, snapshot.scratch("id_filter")).replace(order_id_filter(snapshot.scan("order_details")))
+    stored = summaries.sketch_order_ids(snapshot.scan("order_details"), snapshot.scratch("id_filter"))
     return screen_order_ids(message_orders(snapshot.table("text_messages")), stored.read())
 
 

@@ -29,7 +29,8 @@ def compress_text_column(spark: SparkSession, folder: str) -> DataFrame:
 def compress_five_bit(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each sales line in the five-bit codec, and tell how many bytes that saves."""
     packed = Snapshot(spark, folder).table("sales_csv_lines").withColumn("payload", pack_five_bit(F.col("line_text")))
-    return packed.select("line_no", "payload", (payload_size("line_text") - payload_size("payload")).alias("saved_bytes"))
+    saved = payload_size("line_text") - payload_size("payload")
+    return packed.select("line_no", "payload", saved.alias("saved_bytes"))
 
 
 def compress_huffman(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,8 @@ def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_line_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Check every line of the export and give its typed fields and total, or its error."""
-    return parse_sale_lines(_export(spark, folder)).selectExpr("line_no", "error IS NULL AS ok", *_SALE_COLUMNS, "error")
+    checked = parse_sale_lines(_export(spark, folder))
+    return checked.selectExpr("line_no", "error IS NULL AS ok", *_SALE_COLUMNS, "error")
 
 
 def recover_quoted_sales(spark: SparkSession, folder: str) -> DataFrame:

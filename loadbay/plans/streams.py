@@ -13,7 +13,7 @@ from loadbay.sources.messages import text_messages
 from loadbay.sources.snapshot import Snapshot
 from loadbay.sources.text import watch_lines
 from loadbay.streaming import loaders, matching, monitors
-from loadbay.streaming.runner import DRAIN, MESSAGE_INTERVAL, append_stream, wait_for
+from loadbay.streaming.runner import DRAIN, MESSAGE_INTERVAL, append_stream
 
 # When the schema with the Channel column takes over.
 CHANNEL_CUTOVER = "2024-03-25T00:00:00Z"
@@ -23,15 +23,16 @@ def job_orders_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Load the stream of text messages into a new all-string order table."""
     snapshot = Snapshot(spark, folder)
     table = snapshot.scratch("orders")
-    wait_for(loaders.load_text_messages(spark, snapshot.path("text_messages"), table, trigger=DRAIN))
+    loaders.load_text_messages(spark, snapshot.path("text_messages"), table, trigger=DRAIN).awaitTermination()
     return Table(spark, table).read()
 
 
 def job_orders_compressed(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the stream of compressed messages and load its orders into a table shaped by a schema file."""
     snapshot = Snapshot(spark, folder)
-    source, table, schema = snapshot.path("packed_messages"), snapshot.scratch("orders"), snapshot.deploy_schema("orders")
-    wait_for(loaders.load_packed_messages(spark, source, table, schema_file=schema, trigger=DRAIN))
+    source, table = snapshot.path("packed_messages"), snapshot.scratch("orders")
+    schema = snapshot.deploy_schema("orders")
+    loaders.load_packed_messages(spark, source, table, schema_file=schema, trigger=DRAIN).awaitTermination()
     return Table(spark, table).read()
 
 
@@ -39,15 +40,15 @@ def job_all_feeds_one_table(spark: SparkSession, folder: str) -> DataFrame:
     """Run the inbox watcher and both message loaders side by side into one order table."""
     snapshot = Snapshot(spark, folder)
     sources = snapshot.restore_bucket(), snapshot.path("text_messages"), snapshot.path("packed_messages")
-    wait_for(*loaders.load_all_feeds(spark, *sources, snapshot.scratch("orders"), trigger=DRAIN))
+    loaders.load_all_feeds(spark, *sources, snapshot.scratch("orders"), trigger=DRAIN).wait()
     return Table(spark, snapshot.scratch("orders")).read()
 
 
 def dead_letter_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Load the compressed stream, and give the error table with every payload and line that could not be taken."""
     snapshot = Snapshot(spark, folder)
-    table = snapshot.scratch("orders")
-    wait_for(loaders.load_packed_messages(spark, snapshot.path("packed_messages"), table, audit=False, trigger=DRAIN))
+    source, table = snapshot.path("packed_messages"), snapshot.scratch("orders")
+    loaders.load_packed_messages(spark, source, table, audit=False, trigger=DRAIN).awaitTermination()
     return Table(spark, beside(table, "errors")).read()
 
 
@@ -55,7 +56,7 @@ def audit_tap(spark: SparkSession, folder: str) -> DataFrame:
     """Load the text stream, and count each day's deliveries, lines and rows from its audit trail."""
     snapshot = Snapshot(spark, folder)
     table = snapshot.scratch("orders")
-    wait_for(loaders.load_text_messages(spark, snapshot.path("text_messages"), table, trigger=DRAIN))
+    loaders.load_text_messages(spark, snapshot.path("text_messages"), table, trigger=DRAIN).awaitTermination()
     return daily_counts(Table(spark, beside(table, "audit")).read())
 
 
@@ -63,7 +64,7 @@ def stream_dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Load the compressed stream with each message once, however often the broker delivers it."""
     snapshot = Snapshot(spark, folder)
     table = snapshot.scratch("orders")
-    wait_for(loaders.load_each_message_once(spark, snapshot.path("packed_messages"), table, trigger=DRAIN))
+    loaders.load_each_message_once(spark, snapshot.path("packed_messages"), table, trigger=DRAIN).awaitTermination()
     return Table(spark, table).read()
 
 
@@ -75,22 +76,23 @@ def stream_schema_change(spark: SparkSession, folder: str) -> DataFrame:
     for has_arrived, schema in ((is_early, "orders_integer"), (~is_early, "orders_with_channel")):
         snapshot.scan("text_messages").where(has_arrived).write.parquet(source, mode="append")
         options = {"schema_file": snapshot.deploy_schema(schema), "fill_extra": True, "audit": False}
-        wait_for(loaders.load_text_messages(spark, source, table, **options, trigger=DRAIN))
+        loaders.load_text_messages(spark, source, table, **options, trigger=DRAIN).awaitTermination()
     return Table(spark, table).read()
 
 
 def stream_binary_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Land the binary subscription untouched in daily folders."""
     snapshot = Snapshot(spark, folder)
-    wait_for(loaders.land_deliveries(spark, snapshot.path("packed_messages"), snapshot.scratch("landed"), trigger=DRAIN))
-    return loaders.landed_deliveries(spark, snapshot.scratch("landed"))
+    store = snapshot.scratch("landed")
+    loaders.land_deliveries(spark, snapshot.path("packed_messages"), store, trigger=DRAIN).awaitTermination()
+    return loaders.landed_deliveries(spark, store)
 
 
 def stream_text_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Land the text subscription in a table, one row per delivery, with each body as well-formed UTF-8."""
     snapshot = Snapshot(spark, folder)
     deliveries = text_messages(spark, snapshot.path("text_messages")).withColumn("body", read_utf8(F.col("body")))
-    wait_for(append_stream(deliveries, snapshot.scratch("landed"), "text", DRAIN))
+    append_stream(deliveries, snapshot.scratch("landed"), "text", DRAIN).awaitTermination()
     return Table(spark, snapshot.scratch("landed")).read()
 
 
@@ -98,7 +100,7 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the export's folder as a stream, moving nothing, and land the lines of each new file in a raw table."""
     snapshot = Snapshot(spark, folder)
     lines = watch_lines(spark, snapshot.restore_text("order_export_lines"))
-    wait_for(append_stream(lines.select("line_text"), snapshot.scratch("raw_lines"), "export", DRAIN))
+    append_stream(lines.select("line_text"), snapshot.scratch("raw_lines"), "export", DRAIN).awaitTermination()
     return Table(spark, snapshot.scratch("raw_lines")).read()
 
 
@@ -107,7 +109,7 @@ def stream_table_append(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     table = snapshot.restore_orders()
     rows = table_rows(parse_file_lines(watch_lines(spark, snapshot.restore_text("order_export_lines"))))
-    wait_for(append_stream(rows, table, "export", DRAIN))
+    append_stream(rows, table, "export", DRAIN).awaitTermination()
     return Table(spark, table).read()
 
 
@@ -127,7 +129,7 @@ def stream_hourly_category_totals(spark: SparkSession, folder: str) -> DataFrame
     """Hourly order totals per category, with late messages counted in their own hour."""
     snapshot = Snapshot(spark, folder)
     table = snapshot.scratch("totals")
-    wait_for(monitors.track_category_totals(spark, snapshot.path("text_messages"), table, trigger=DRAIN))
+    monitors.track_category_totals(spark, snapshot.path("text_messages"), table, trigger=DRAIN).awaitTermination()
     return monitors.category_totals(spark, table).read()
 
 
@@ -135,7 +137,7 @@ def stream_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The share of invalid lines in each sliding hour, with alerts."""
     snapshot = Snapshot(spark, folder)
     table = snapshot.scratch("error_rates")
-    wait_for(monitors.track_error_rate(spark, snapshot.path("text_messages"), table, trigger=DRAIN))
+    monitors.track_error_rate(spark, snapshot.path("text_messages"), table, trigger=DRAIN).awaitTermination()
     return monitors.error_rates(spark, table).read()
 
 
@@ -143,7 +145,7 @@ def stream_latest_order_state(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of each order in the text stream."""
     snapshot = Snapshot(spark, folder)
     table = snapshot.scratch("current_orders")
-    wait_for(monitors.track_current_orders(spark, snapshot.path("text_messages"), table, trigger=DRAIN))
+    monitors.track_current_orders(spark, snapshot.path("text_messages"), table, trigger=DRAIN).awaitTermination()
     return monitors.current_orders(spark, table).read()
 
 
@@ -151,7 +153,7 @@ def stream_publisher_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each publisher's bursts of activity on the compressed stream."""
     snapshot = Snapshot(spark, folder)
     table = snapshot.scratch("sessions")
-    wait_for(monitors.track_sessions(spark, snapshot.path("packed_messages"), table, trigger=DRAIN))
+    monitors.track_sessions(spark, snapshot.path("packed_messages"), table, trigger=DRAIN).awaitTermination()
     return monitors.publisher_sessions(spark, table).read()
 
 
@@ -159,5 +161,5 @@ def stream_cross_feed_match(spark: SparkSession, folder: str) -> DataFrame:
     """The orders that arrive on both subscriptions within an hour."""
     snapshot = Snapshot(spark, folder)
     sources, table = (snapshot.path("text_messages"), snapshot.path("packed_messages")), snapshot.scratch("matches")
-    wait_for(matching.track_cross_feed_matches(spark, *sources, table, trigger=DRAIN))
+    matching.track_cross_feed_matches(spark, *sources, table, trigger=DRAIN).awaitTermination()
     return matching.cross_feed_matches(spark, table).read()

@@ -1,6 +1,6 @@
 """Reports on the message feeds: who sends what, in which codec and format, and what is lost on the way."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import cut_toward_zero, exceeds_int32, has_fraction, ratio, total
@@ -68,7 +68,9 @@ def field_drift(messages: DataFrame) -> DataFrame:
     members = objects.withColumn("field_name", F.explode(F.array_distinct("keys")))
     per_publisher = members.groupBy(
         "field_name", type_at(index_of(F.col("field_name"))).alias("json_type"), "publisher"
-    ).agg(F.count("*").alias("lines"), F.min("publish_time").alias("first_seen"), F.max("publish_time").alias("last_seen"))
+    ).agg(
+        F.count("*").alias("lines"), F.min("publish_time").alias("first_seen"), F.max("publish_time").alias("last_seen")
+    )
     return (
         per_publisher.groupBy("field_name", "json_type")
         .agg(
@@ -86,20 +88,24 @@ def silent_losses(messages: DataFrame) -> DataFrame:
     # Only a line with a point, an exponent, ten digits in a row or something after a brace can lose anything.
     suspects = message_lines(messages).where(F.col("line_text").rlike(r"[0-9][.eE]|[0-9]{10}|\}[ \t\r]*+[^ \t\r]"))
     records = with_members(parse_message_lines(suspects).where("error IS NULL"))
-    checks = [
-        F.struct(F.lit(key).alias("field_name"), literal_at(index_of(key)).alias("literal"), F.col(name).alias("loaded"))
-        for name, key in zip(FIELDS, MESSAGE_KEYS)
-        if name in NUMBER_FIELDS
-    ]
-    checks.append(F.expr("struct('trailing' AS field_name, NULL AS literal, NULL AS loaded)"))
 
+    def number(name: str, key: str) -> Column:
+        written = literal_at(index_of(key))
+        return F.struct(F.lit(key).alias("field_name"), written.alias("literal"), F.col(name).alias("loaded"))
+
+    checks = [number(name, key) for name, key in zip(FIELDS, MESSAGE_KEYS) if name in NUMBER_FIELDS]
+    checks.append(F.expr("struct('trailing' AS field_name, NULL AS literal, NULL AS loaded)"))
     literal = F.col("literal")
-    number_loss = F.when(exceeds_int32(literal), "wrapped").when(has_fraction(literal), "cut")
-    loss = F.when(literal.isNull(), F.when(F.col("has_trailing_text"), "trailing")).when(is_number(literal), number_loss)
+    loss = (
+        F.when(literal.isNull() & F.col("has_trailing_text"), "trailing")
+        .when(is_number(literal) & exceeds_int32(literal), "wrapped")
+        .when(is_number(literal) & has_fraction(literal), "cut")
+    )
     return (
         records.select("message_id", "line_no", "has_trailing_text", F.inline(F.array(*checks)))
-        .select("message_id", "line_no", "field_name", loss.alias("loss"), literal.try_cast("double").alias("written"), "loaded")
+        .withColumns({"loss": loss, "written": literal.try_cast("double")})
         .where("loss IS NOT NULL")
+        .select("message_id", "line_no", "field_name", "loss", "written", "loaded")
         .distinct()
     )
 
@@ -110,7 +116,8 @@ def sample_lines(messages: DataFrame, *, per_publisher: int = 20, seed: int = 0)
     Spark keeps only each task's best few before it shuffles a publisher together.
     """
     lines = message_lines(first_deliveries(messages.drop("publish_time", "sent_at", "attributes")))
-    draw = Window.partitionBy("publisher").orderBy(F.xxhash64(F.lit(seed), "message_id", "line_no"), "message_id", "line_no")
+    lot = F.xxhash64(F.lit(seed), "message_id", "line_no")
+    draw = Window.partitionBy("publisher").orderBy(lot, "message_id", "line_no")
     drawn = lines.withColumn("slot", F.row_number().over(draw)).where(F.col("slot") <= per_publisher)
     populations = lines.groupBy("publisher").agg(F.count("*").alias("population"))
     return join_summary(drawn, populations, ["publisher"]).select(

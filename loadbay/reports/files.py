@@ -18,7 +18,8 @@ def preview_load(spark: SparkSession, bucket: str, *, pattern: str = INBOX_PATTE
     files = Bucket(spark, bucket)
     waiting = judge_files(files, materialize(files.manifest(pattern))).withColumn("target_path", archive_path())
     archived = materialize(files.manifest(pattern.replace(INBOX_FOLDER, ARCHIVE_FOLDER, 1)))
-    return waiting.join(archived.selectExpr("file_path AS target_path", "true AS is_taken"), "target_path", "left").selectExpr(
+    taken = archived.selectExpr("file_path AS target_path", "true AS is_taken")
+    return waiting.join(taken, "target_path", "left").selectExpr(
         "file_path",
         "size_bytes",
         "lines",
@@ -56,8 +57,8 @@ def linked_groups(files: DataFrame) -> DataFrame:
     """
     orders = parse_file_lines(stored_lines(files)).where("order_id != ''")
     holdings = materialize(orders.select("order_id", "file_path").distinct())
-    shared = holdings.groupBy("order_id").agg(F.min("file_path").alias("a"), F.count("*").alias("files")).where("files > 1")
-    links = join_summary(holdings, shared, ["order_id"]).selectExpr("a", "file_path AS b")
+    shared = holdings.groupBy("order_id").agg(F.min("file_path").alias("a"), F.count("*").alias("files"))
+    links = join_summary(holdings, shared.where("files > 1"), ["order_id"]).selectExpr("a", "file_path AS b")
 
     components = connected_components(links).withColumnRenamed("node", "file_path")
     members = files.select("file_path").join(components, "file_path", "left")

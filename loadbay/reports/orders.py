@@ -1,8 +1,9 @@
 """Reports on the all-string order table and on the exports that feed it."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from loadbay.functions.numbers import MONEY_TOTAL, ratio, to_double, to_money, total
 from loadbay.functions.text import ascii_lower
@@ -61,7 +62,9 @@ def category_rollup(orders: DataFrame) -> DataFrame:
 def column_profile(orders: DataFrame) -> DataFrame:
     """Nulls, numbers, distinct values and extremes of each order column, from one scan of the table."""
     cells = orders.select(*FIELDS).unpivot([], list(FIELDS), "column_name", "value")
-    every_column = orders.sparkSession.sql("SELECT 0L AS count").withColumn("column_name", F.explode(F.lit(list(FIELDS))))
+    # A count of zero for every column keeps the six rows even for an empty table.
+    names = F.explode(F.lit(list(FIELDS)))
+    every_column = orders.sparkSession.sql("SELECT 0L AS count").withColumn("column_name", names)
     counts = cells.groupBy("column_name", "value").count().unionByName(every_column, allowMissingColumns=True)
 
     value, count = F.col("value"), F.col("count")
@@ -84,7 +87,7 @@ def column_profile(orders: DataFrame) -> DataFrame:
 
 
 def reload_diff(orders: DataFrame, export_lines: DataFrame) -> DataFrame:
-    """What reloading the table from an export would do to each order: add, remove or change it, or leave it the same."""
+    """What reloading the table from an export would do to each order: add, remove, change or keep it."""
     counts = count_on_both_sides(orders.select(*FIELDS), table_rows(parse_file_lines(export_lines)).toDF(*FIELDS))
     status = (
         F.when(F.col("old_rows") == 0, "added")
@@ -109,7 +112,7 @@ def silent_defaults(export_lines: DataFrame) -> DataFrame:
         *(literal_at(index_of(key)).alias(key) for key in FILE_KEYS), "keys"
     )
 
-    def counts(key: str):
+    def counts(key: str) -> Column:
         literal = F.col(key)
         is_miscased = F.exists("keys", lambda other: ascii_lower(other) == key.lower())
         return F.struct(
@@ -136,7 +139,9 @@ def _judge_schema(text: str) -> tuple[str, int | None]:
         check_fits_orders(schema)
     except SchemaError:
         return verdict, None
-    made = (not schema[name].nullable if demand is None else schema[name].dataType == demand for name, demand in _DEMANDS)
+    made = (
+        not schema[name].nullable if demand is None else schema[name].dataType == demand for name, demand in _DEMANDS
+    )
     return "usable", sum(1 << bit for bit, is_made in enumerate(made) if is_made)
 
 
@@ -152,7 +157,7 @@ def try_schemas(schema_files: DataFrame, orders: DataFrame) -> DataFrame:
         judged = [_judge_schema(text) for text in texts.to_pylist()]
         return pa.array(judged, pa.struct({"verdict": pa.string(), "demands": pa.int32()}))
 
-    def fails(name: str, demand):
+    def fails(name: str, demand: DataType | None) -> Column:
         value = F.col(name)
         return value.isNull() if demand is None else value.isNotNull() & from_text(value, demand).isNull()
 

@@ -43,8 +43,8 @@ def top_products(lines: DataFrame, *, places: int = 10) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("sale_month").orderBy(F.desc("revenue"), "product"))
     best = monthly.withColumn("place", place).where(F.col("place") <= places)
     totals = monthly.groupBy("sale_month").agg(F.sum("revenue").alias("month_revenue"))
-    share = ratio(F.col("revenue"), F.col("month_revenue"))
-    return join_summary(best, totals, ["sale_month"]).select("sale_month", "place", "product", "revenue", share.alias("share"))
+    share = ratio(F.col("revenue"), F.col("month_revenue")).alias("share")
+    return join_summary(best, totals, ["sale_month"]).select("sale_month", "place", "product", "revenue", share)
 
 
 def _pairs_within(members: DataFrame, sizes: DataFrame, tile: int) -> DataFrame:
@@ -90,7 +90,8 @@ def bought_together(lines: DataFrame, *, tile: int = 256) -> DataFrame:
     pairs = found.groupBy("product_a", "product_b").agg(F.sum("ordinary").alias("ordinary"))
     pairs = pairs.where(F.col("ordinary") + len(giants) >= 2)
     for end in "ab":
-        pairs = join_summary(pairs, products.toDF(f"product_{end}", f"sales_{end}", f"giants_{end}"), [f"product_{end}"])
+        of_end = products.toDF(*(f"{name}_{end}" for name in products.columns))
+        pairs = join_summary(pairs, of_end, [f"product_{end}"])
     lift = f"together * {sizes.count()}D / (double(sales_a) * sales_b) AS lift"
     return (
         pairs.withColumn("together", F.expr("ordinary + bit_count(giants_a & giants_b)"))

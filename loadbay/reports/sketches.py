@@ -19,7 +19,7 @@ _PERCENTS = (50, 90, 99)
 
 
 def daily_order_sketches(orders: DataFrame) -> DataFrame:
-    """One HyperLogLog ``sketch`` of the order ids per UTC day. Ids are hashed, as the sketch would skip an empty one."""
+    """One HyperLogLog ``sketch`` of the order ids per UTC day. Ids are hashed, or an empty one would be skipped."""
     sketch = F.hll_sketch_agg(F.xxhash64("order_id"), _HLL_PRECISION)
     return orders.groupBy(utc_day("publish_time").alias("publish_day")).agg(sketch.alias("sketch"))
 

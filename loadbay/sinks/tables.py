@@ -11,6 +11,7 @@ ever deleted. Like Structured Streaming's own checkpoints, this needs a file sys
 """
 
 import json
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,12 @@ def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
+def _load_folder(load: str | None) -> str:
+    if load is not None and not re.fullmatch(r"[\w.-]+", load):
+        raise ValueError(f"the name of a load may only have letters, digits, dots and dashes: {load!r}")
+    return f"load-{load or unique_name('batch')}"
+
+
 def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
@@ -100,12 +107,12 @@ class Table:
 
     def holds(self, load: str) -> bool:
         """Whether a load was ever committed, even if a later version has absorbed it."""
-        return bool(self.location.names(f"version-*/load-{load}"))
+        return bool(self.location.names(f"version-*/{_load_folder(load)}"))
 
     def read(self, *loads: str) -> DataFrame:
         """The table as it is now, or only the named loads."""
         folder = self.folder
-        paths = [f"{folder.path}/load-{load}" for load in loads] or [folder.path]
+        paths = [f"{folder.path}/{_load_folder(load)}" for load in loads] or [folder.path]
         return _read(self.spark, self._schema_in(folder), paths)
 
     def _stage_version(self, number: int, schema: StructType) -> StagedLoad:
@@ -143,7 +150,7 @@ class Table:
         if load is not None and self.holds(load):
             return None
         folder = self.create(_all_nullable(rows.schema)).folder
-        target = folder / f"load-{load or unique_name('batch')}"
+        target = folder / _load_folder(load)
         staged = StagedLoad(target.draft(), target, self._schema_in(folder))
         _write(rows, staged.schema, staged.draft)
         return staged
@@ -152,7 +159,7 @@ class Table:
         """Write rows that are to become the whole table. They may be computed from the table itself."""
         latest = int(self.folder.name.removeprefix("version-")) if self.exists() else 0
         staged = self._stage_version(latest + 1, schema or _all_nullable(rows.schema))
-        _write(rows, staged.schema, staged.draft / f"load-{load or unique_name('batch')}")
+        _write(rows, staged.schema, staged.draft / _load_folder(load))
         return staged
 
     def append(self, rows: DataFrame, load: str | None = None) -> "Table":

@@ -122,7 +122,7 @@ def stored_lines(files: DataFrame) -> DataFrame:
 
 
 class StoredFiles:
-    """Uncompressed files that a table holds as ``file_path``, ``modified_at`` and ``file_bytes``, read like a bucket."""
+    """A table of uncompressed files (``file_path``, ``modified_at``, ``file_bytes``), read like a bucket."""
 
     def __init__(self, files: DataFrame):
         self.spark = files.sparkSession
@@ -247,7 +247,7 @@ class Bucket:
         return _block_lines(blocks, keep_byte_order_mark)
 
     def checksums(self, manifest: DataFrame) -> DataFrame:
-        """Add the ``sha256`` of each file, as other tools compute it. That cannot be split, so a task streams a file."""
+        """Add the ``sha256`` of each file, as other tools compute it. That cannot be split among tasks."""
         dealt = manifest.repartition(self.spark.sparkContext.defaultParallelism)
         return self.for_each(dealt, _digest_range, sha256=pa.string())
 

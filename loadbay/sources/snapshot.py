@@ -46,7 +46,7 @@ def _restore_file(files: fs.SubTreeFileSystem, file: dict) -> list[tuple]:
     with files.open_output_stream(str(path), compression=None) as stream:
         stream.write(file["file_bytes"])
     if isinstance(files.base_fs, fs.LocalFileSystem):
-        os.utime(files.base_path + str(path), ns=(file["nanos"], file["nanos"]))
+        os.utime(files.base_path + str(path), ns=(1000 * file["modified_at"],) * 2)
     return []
 
 
@@ -92,7 +92,7 @@ class Snapshot:
         """Lay the captured files out as a folder tree, and give its root."""
         Location(self.spark, self.scratch("bucket")).make_folder()
         bucket = Bucket(self.spark, self.scratch("bucket"))
-        files = self.table("bucket_files").selectExpr("file_path", "file_bytes", "unix_micros(modified_at) * 1000 AS nanos")
+        files = self.table("bucket_files").withColumn("modified_at", F.unix_micros("modified_at"))
         bucket.for_each(files, _restore_file, restored=pa.bool_()).write.format("noop").mode("append").save()
         return bucket.root
 

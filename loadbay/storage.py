@@ -11,9 +11,12 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
@@ -41,8 +44,12 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted last path components of the entries below this folder that match a glob."""
-        matches = self._files.globStatus((self / pattern)._path) or []
-        return sorted(matches[index].getPath().getName() for index in range(len(matches)))
+        if not (matches := self._files.globStatus((self / pattern)._path)):
+            return []
+        # One text, "{path,path}", crosses over from the JVM much faster than thousands of entries.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(path.rpartition("/")[2] for path in listed.split(f",{self.qualified}/"))
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

@@ -6,6 +6,7 @@ stops it if it is ``strict``.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from loadbay.sinks.tables import Table
 from loadbay.sources.bucket import INBOX_PATTERN
 from loadbay.sources.messages import PACKED_MESSAGE_SCHEMA, packed_messages, text_messages
 from loadbay.sources.schema_files import read_schema_file
-from loadbay.streaming.runner import FILE_INTERVAL, MESSAGE_INTERVAL, start, state_folder, writer
+from loadbay.streaming.runner import FILE_INTERVAL, MESSAGE_INTERVAL, Feeds, start, state_folder, writer
 
 Shape = Callable[[DataFrame], DataFrame]
 
@@ -96,8 +97,8 @@ def load_text_messages(
     """
     destination = Destination(spark, table, errors, strict)
     shape = _prepare_table(destination.table, schema_file, fill_extra)
-    state = state_folder(table, "text", source)
-    return _start_loader(text_messages(spark, source), shape, destination, _trail(spark, table, audit), state, trigger)
+    trail, state = _trail(spark, table, audit), state_folder(table, "text", source)
+    return _start_loader(text_messages(spark, source), shape, destination, trail, state, trigger)
 
 
 def load_packed_messages(
@@ -119,8 +120,8 @@ def load_packed_messages(
     """
     destination = Destination(spark, table, errors, strict)
     shape = _prepare_table(destination.table, schema_file, fill_extra)
-    state = state_folder(table, "packed", source)
-    return _start_loader(packed_messages(spark, source), shape, destination, _trail(spark, table, audit), state, trigger)
+    trail, state = _trail(spark, table, audit), state_folder(table, "packed", source)
+    return _start_loader(packed_messages(spark, source), shape, destination, trail, state, trigger)
 
 
 def load_each_message_once(
@@ -138,7 +139,7 @@ def load_each_message_once(
     destination.table.create(StructType([*origin, *ORDER_TABLE_SCHEMA]))
     messages = first_deliveries(packed_messages(spark, source))
     state = state_folder(table, "once", source)
-    return _start_loader(messages, lambda orders: with_table_row(orders, origin.names), destination, None, state, trigger)
+    return _start_loader(messages, partial(with_table_row, origin=origin.names), destination, None, state, trigger)
 
 
 def watch_inbox(
@@ -163,7 +164,8 @@ def watch_inbox(
 
     def sweep(tick: DataFrame, load: str) -> None:
         if inbox.claim(load) is not None:
-            archived = inbox.archive(load).where("outcome = 'moved'").selectExpr("target_path AS file_path", "size_bytes")
+            moved = inbox.archive(load).where("outcome = 'moved'")
+            archived = moved.selectExpr("target_path AS file_path", "size_bytes")
             destination.load(check_order_files(inbox.bucket, archived), load)
 
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
@@ -180,20 +182,22 @@ def load_all_feeds(
     audit: bool = False,
     errors: str | None = None,
     trigger: str | None = None,
-) -> list[StreamingQuery]:
+) -> Feeds:
     """Run the inbox watcher and both message loaders side by side, into one order table and one error table.
 
-    The three are independent queries: any of them can be stopped, and started again with its own function.
+    The feeds are named ``files``, ``text`` and ``packed``, and each keeps its own progress.
     """
     for_messages = {"audit": audit, "errors": errors, "trigger": trigger or MESSAGE_INTERVAL}
-    return [
-        watch_inbox(spark, bucket, table, errors=errors, trigger=trigger or FILE_INTERVAL),
-        load_text_messages(spark, text_source, table, **for_messages),
-        load_packed_messages(spark, packed_source, table, **for_messages),
-    ]
+    return Feeds(
+        files=partial(watch_inbox, spark, bucket, table, errors=errors, trigger=trigger or FILE_INTERVAL),
+        text=partial(load_text_messages, spark, text_source, table, **for_messages),
+        packed=partial(load_packed_messages, spark, packed_source, table, **for_messages),
+    ).start()
 
 
-def land_deliveries(spark: SparkSession, source: str, output: str, *, trigger: str = MESSAGE_INTERVAL) -> StreamingQuery:
+def land_deliveries(
+    spark: SparkSession, source: str, output: str, *, trigger: str = MESSAGE_INTERVAL
+) -> StreamingQuery:
     """Store a binary subscription untouched in one folder per UTC day, so that any day can be replayed."""
     deliveries = packed_messages(spark, source).withColumn("publish_day", utc_day("publish_time"))
     landing = writer(deliveries, state_folder(output, "landing", source), trigger)
@@ -202,4 +206,5 @@ def land_deliveries(spark: SparkSession, source: str, output: str, *, trigger: s
 
 def landed_deliveries(spark: SparkSession, output: str) -> DataFrame:
     """The deliveries that :func:`land_deliveries` has committed. A filter on ``publish_day`` prunes folders."""
-    return spark.read.schema(StructType([*PACKED_MESSAGE_SCHEMA, StructField("publish_day", DateType())])).parquet(output)
+    schema = StructType([*PACKED_MESSAGE_SCHEMA, StructField("publish_day", DateType())])
+    return spark.read.schema(schema).parquet(output)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from loadbay.functions.numbers import floor_divide
 from loadbay.functions.times import HOUR, MINUTE
 from loadbay.operators.frames import cached, join_summary
-from loadbay.operators.messages import first_deliveries, message_orders
+from loadbay.operators.messages import both_feeds, first_deliveries, message_orders
 from loadbay.sinks.tables import KeyedTable, Table
 from loadbay.sources.messages import packed_messages, text_messages
 from loadbay.streaming.runner import start, state_folder
@@ -108,8 +108,6 @@ def track_cross_feed_matches(
         affected = join_summary(nearby, fresh.select("order_id").distinct(), ["order_id"], "left_semi")
         target.upsert(count_matches(affected), load)
 
-    # Text is its own plain payload, so both feeds take the same path.
-    text = text_messages(spark, text_source).selectExpr("'text' AS feed", "message_id", "publish_time", "binary(body) AS payload")
-    packed = packed_messages(spark, packed_source).selectExpr("'packed' AS feed", "message_id", "publish_time", "payload")
-    messages = first_deliveries(text.unionByName(packed), key=("feed", "message_id"))
+    deliveries = both_feeds(text_messages(spark, text_source), packed_messages(spark, packed_source))
+    messages = first_deliveries(deliveries.drop("sent_at", "publisher", "attributes"), key=("feed", "message_id"))
     return start(messages, commit, target.table.create(StructType.fromDDL(_MATCH_SCHEMA)), state, trigger)

@@ -55,7 +55,9 @@ def category_totals(spark: SparkSession, table: str) -> KeyedTable:
     return KeyedTable(spark, table, partial(_latest_revisions, keys=["hour_start", "category"]))
 
 
-def track_error_rate(spark: SparkSession, source: str, table: str, *, trigger: str = MESSAGE_INTERVAL) -> StreamingQuery:
+def track_error_rate(
+    spark: SparkSession, source: str, table: str, *, trigger: str = MESSAGE_INTERVAL
+) -> StreamingQuery:
     """Keep the share of invalid lines in a sliding hour, with an alert when over a fifth of at least 20 are."""
     checked = parse_message_lines(message_lines(text_messages(spark, source)))
     windows = (

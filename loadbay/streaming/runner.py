@@ -4,10 +4,13 @@ Spark replays the last batch after a stop. Each batch is therefore committed as
 query and the batch number, and tables ignore a load that they already hold.
 """
 
+import logging
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from hashlib import sha256
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -27,10 +30,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+log = logging.getLogger(__name__)
+
 
 def state_folder(table: str, feed: str, *sources: str) -> str:
     """Where a feed keeps its progress. Each pair of sources and table has a folder of its own."""
-    return f"{beside(table, 'state')}/{feed}-{sha256(' '.join(s.rstrip('/') for s in sources).encode()).hexdigest()[:12]}"
+    digest = sha256(" ".join(source.rstrip("/") for source in sources).encode()).hexdigest()
+    return f"{beside(table, 'state')}/{feed}-{digest[:12]}"
 
 
 @contextmanager
@@ -83,12 +89,37 @@ def append_stream(rows: DataFrame, table: str, feed: str, trigger: str = MESSAGE
     return start(rows, target.append, target, state_folder(table, feed), trigger)
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all queries have ended. If one fails, the others are stopped and its error is raised."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
-            query.stop()
+class Feeds:
+    """Named streams that run side by side. Each is stopped and started again without disturbing the others."""
+
+    def __init__(self, **starters: Callable[[], StreamingQuery]):
+        self.starters = starters
+        self.queries: dict[str, StreamingQuery] = {}
+
+    def start(self, *names: str) -> "Feeds":
+        """Start the named feeds, or all of them. Each resumes where it stopped."""
+        for name in names or self.starters:
+            self.queries[name] = self.starters[name]()
+        return self
+
+    def stop(self, *names: str) -> None:
+        for name in names or list(self.queries):
+            self.queries.pop(name).stop()
+
+    def wait(self, restarts: int = 2) -> None:
+        """Block until all feeds have ended. One that fails is restarted, and only repeated failure stops them all."""
+        failures = Counter()
+        try:
+            while self.queries:
+                for name, query in list(self.queries.items()):
+                    try:
+                        if query.awaitTermination(1):
+                            del self.queries[name]
+                    except StreamingQueryException as error:
+                        failures[name] = 1 if query.lastProgress else failures[name] + 1
+                        if failures[name] > restarts:
+                            raise
+                        log.warning("restarting the %s feed after: %s", name, error)
+                        self.start(name)
+        finally:
+            self.stop()

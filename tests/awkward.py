@@ -29,12 +29,20 @@ def packed(text, codec):
 
 
 JSON_VALUES = [
-    *"0 -0 -0.0 3.0 3.5 -12.9 1.50 1e2 1.16E+02 25e-1 1e-400 1e400 1e23 2e23 0.00004 12345678.5 01 1. .5 +1 NaN".split(),
+    *"0 -0 -0.0 3.0 3.5 -12.9 1.50 1e2 1.16E+02 25e-1 1e-400 1e400 1e23 2e23 0.00004 12345678.5".split(),
+    *"01 1. .5 +1 NaN".split(),
     *"2147483647 2147483648 -2147483648.9 -2147483649 4294967297 2147483647.99999999999999999999".split(),
     "123456789012345678901234567890123456789012345.6",
     *"true false null [] {} [1,[2,{}]] tru".split(),
-    *(json.dumps(text) for text in ("", "7", "+7", " 7", "007", "12.5", ".5", "1e2", "NaN", "1,250", "4294967297", "٧")),
-    *(json.dumps(text, ensure_ascii=flag) for text in ('12" Pans', "a\\", "é🪁 ", "}{,:[", "null") for flag in (0, 1)),
+    *(
+        json.dumps(text)
+        for text in ("", "7", "+7", " 7", "007", "12.5", ".5", "1e2", "NaN", "1,250", "4294967297", "٧")
+    ),
+    *(
+        json.dumps(text, ensure_ascii=flag)
+        for text in ('12" Pans', "a\\", "é🪁\u2028", "}{,:[", "null")
+        for flag in (0, 1)
+    ),
     *("'it\\'s \"so\"'", '"\\x"', '"tab\there"', '{"a":{"b":"}"},"a":1}'),
 ]
 EXTRA_MEMBERS = [
@@ -50,7 +58,7 @@ def order_lines(make):
     return [
         *(make(**{field: value}) for field in ("order_id", "amount", "quantity") for value in [None, *JSON_VALUES]),
         *(make(extra=extra) for extra in EXTRA_MEMBERS),
-        *(usual + rest for rest in (" \t", usual, "]", "}", ",", ' "x"', " a:", " ", "\x0b")),
+        *(usual + rest for rest in (" \t", usual, "]", "}", ",", ' "x"', " a:", "\u00a0", "\x0b")),
         *(usual[:cut] for cut in (1, 12, 30, -1)),
         *(f" \t{usual}", f"[{usual}]", usual.replace('"', "'"), usual.replace(":", " : "), usual.upper()),
         *("", " ", "{}", "{ }", "null", "[]", "7", '"text"', "{}{}"),
@@ -62,12 +70,29 @@ ORDER_LINES = order_lines(file_line) + order_lines(message_line)
 SALE_LINES = [
     *("1,Cable,2,11.95,04/19/22", '2,Cable,3,11.95,04/20/22,"1 Main St, Town"', "3,Rack,1000,10000,d"),
     *("4,Cable,2,3.0,,x", "4,Cable,2,3.0,,,,x", "5,Cable,2,3.0,", "5,Cable,2,3.0,,,", "6,Cable, 2,3.0,d", "", ",,,,,"),
-    *('7,"Cable, red",2,3.0,d', '7,"9"" Pan, red","2"," 3.5 ",""', '7,"a,b",2,3,"",x', '7,"a,b"x,2,3,d', '7,"a,b",2,3,"d'),
+    *(
+        '7,"Cable, red",2,3.0,d',
+        '7,"9"" Pan, red","2"," 3.5 ",""',
+        '7,"a,b",2,3,"",x',
+        '7,"a,b"x,2,3,d',
+        '7,"a,b",2,3,"d',
+    ),
     *('"7,8",a"b,2,3,d', '7,"a,b",2,3,d,"', ",,1,1, ", "8,Cable,+2, .5 ,02/30/24 10:00", "8,Cable,-2,5.,02/29/24"),
-    *(f"9,Ünï🪁,{quantity},{price},12/31/99 1" for quantity in (0, -3, 2**31 - 1, 2**31) for price in ("0.005", "-1e14", "1e15")),
-    *(f"10,Odd,3,{price},01/01/00" for price in ("1e-7", "7e22", "NaN", "1e999", "12d", "0x10", "\t1", "999999999999999.999")),
+    *(
+        f"9,Ünï🪁,{quantity},{price},12/31/99 1"
+        for quantity in (0, -3, 2**31 - 1, 2**31)
+        for price in ("0.005", "-1e14", "1e15")
+    ),
+    *(
+        f"10,Odd,3,{price},01/01/00"
+        for price in ("1e-7", "7e22", "NaN", "1e999", "12d", "0x10", "\t1", "999999999999999.999")
+    ),
     *("11,Zero,1,5,06/01/30", "11,Zero,-1,5,06/02/30", "12,Cable,1,1,1/02/24", "12,Cable,1,1,01/02/2024"),
-    *(f"{sale},Part {part},1,1,10/02/23" for sale, first in (("big", 0), ("huge", 290)) for part in range(first, first + 300)),
+    *(
+        f"{sale},Part {part},1,1,10/02/23"
+        for sale, first in (("big", 0), ("huge", 290))
+        for part in range(first, first + 300)
+    ),
     *("small,Part 1,1,1,d", "small,Part 2,1,1,d", "small,Part 400,1,1,d"),
 ]
 
@@ -79,7 +104,7 @@ NUMBER_TEXTS = [
 ORDER_ROWS = [
     *(("B-1", text, "-12.9", "7", "Home", "Lamps") for text in NUMBER_TEXTS),
     *(("B-2", "10", text, text, "Home", None) for text in NUMBER_TEXTS),
-    *((name, "1", "1", "1", name, name) for name in (None, "", "b-1", "B-1 ", "é", "é", "￿", "🪁") * 2),
+    *((name, "1", "1", "1", name, name) for name in (None, "", "b-1", "B-1 ", "é", "e\u0301", "\uffff", "🪁") * 2),
     (None,) * 6,
 ]
 
@@ -102,7 +127,17 @@ def _payloads():
     return [
         *(packed(text, CODECS[place % 4]) for place, text in enumerate(_bodies()[1:])),
         *(packed(body, codec)[:cut] for codec in CODECS for cut in (1, 2, 20, 100, -1)),
-        *(None, b"", b"\xa0", b"\xbf\x00", b"\xb0a", b"\xff\xfe\x00", zipped, zipped[:-3], b"\xbf" + zipped[:-8] + bytes(8)),
+        *(
+            None,
+            b"",
+            b"\xa0",
+            b"\xbf\x00",
+            b"\xb0a",
+            b"\xff\xfe\x00",
+            zipped,
+            zipped[:-3],
+            b"\xbf" + zipped[:-8] + bytes(8),
+        ),
         *(b"\xbf" + zipped + rest for rest in (zipped, b"junk", b"\x1f", b"\x1f\x8b")),
         *(wrapped[1], wrapped[2], wrapped[16], wrapped[17], b"\xbf" + gzip.compress(b"\xa0")),
     ]
@@ -116,7 +151,14 @@ def _deliveries(contents):
     for place, content in enumerate(contents):
         published = NOON + timedelta(minutes=30 * (place // 2)) + tick * (place % 7 == 0)
         sent = (None, published - timedelta(hours=1), published - timedelta(hours=1) - tick, published + timedelta(3))
-        row = (-place - 1, published, sent[place % 4], (None, "", "edge", "edge")[place % 4], attributes[place % 4], content)
+        row = (
+            -place - 1,
+            published,
+            sent[place % 4],
+            (None, "", "edge", "edge")[place % 4],
+            attributes[place % 4],
+            content,
+        )
         rows += [row] * (1 if place % 5 else 3)
     return rows
 
@@ -180,7 +222,9 @@ def _schema_files():
     return [(f"odd/{place}.json", json.dumps(document)) for place, document in enumerate(documents)]
 
 
-TEXTS = [None, "", " ", "a", "aaaa", "a" * 12, "ab", "aBc", "Hi", "ABc dE", "a é", "🪁🪁\x00\r\n", "it's éx2y The the"]
+TEXTS = [
+    None, "", " ", "a", "aaaa", "a" * 12, "ab", "aBc", "Hi", "ABc dE", "a é", "🪁🪁\x00\r\n", "it's e\u0301x2y The the"
+]
 
 
 def _numbered(values):

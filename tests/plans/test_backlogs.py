@@ -86,7 +86,9 @@ def test_unify_order_dialects(run, tables):
     expected = []
     for feed, lines in feeds.items():
         records = ((line, *rules.any_record(line.text)) for line in lines)
-        expected += [(feed, str(line.source[0]), line.line_no, dialect, *order) for line, dialect, order in records if order]
+        expected += [
+            (feed, str(line.source[0]), line.line_no, dialect, *order) for line, dialect, order in records if order
+        ]
     assert_rows(run(plans.unify_order_dialects), expected)
 
 
@@ -125,5 +127,7 @@ def test_forecast_message_volume(run, tables):
 
     history = [volume[min(volume) + step * HOUR] for step in range((week[-1] - min(volume)) // HOUR if week else 0)]
     if len(history) >= 14 * 24 and (usual := mean(history)) >= 20:
-        errors = [sum(abs(row.actual - guess(row)) for row in result) for guess in (lambda r: r.forecast, lambda _: usual)]
+        errors = [
+            sum(abs(row.actual - guess(row)) for row in result) for guess in (lambda r: r.forecast, lambda _: usual)
+        ]
         assert errors[0] <= 0.75 * errors[1]

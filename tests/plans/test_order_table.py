@@ -63,7 +63,9 @@ def test_category_rollup(run, tables):
     for key, rows in groups.items():
         priced = [pair for row in rows if None not in (pair := (rules.decimal(row.amount), rules.decimal(row.profit)))]
         amount, profit = sum(pair[0] for pair in priced), sum(pair[1] for pair in priced)
-        expected.append((*key, len(rows), len(priced), amount, profit, float(profit) / float(amount) if amount else None))
+        expected.append(
+            (*key, len(rows), len(priced), amount, profit, float(profit) / float(amount) if amount else None)
+        )
     assert_rows(run(plans.category_rollup), expected, digits=10)
 
 
@@ -100,7 +102,8 @@ def verdict(text, orders):
         return "malformed", None, None
     others = {field["name"]: (field["type"], field.get("mode")) for field in fields}
     six = [others.pop(name, (None, None)) for name in "Order_ID Amount Profit Quantity Category Sub_Category".split()]
-    if any(kind not in READERS or mode == "REPEATED" for kind, mode in six) or "REQUIRED" in [m for _, m in others.values()]:
+    needs_more = any(mode == "REQUIRED" for _, mode in others.values())
+    if needs_more or any(kind not in READERS or mode == "REPEATED" for kind, mode in six):
         return "mismatch", None, None
     rejected = sum(
         any(mode == "REQUIRED" if text is None else READERS[kind](text) is None for (kind, mode), text in zip(six, row))
@@ -127,7 +130,9 @@ def split_fairly(result, orders, is_labelled):
     assert_rows([row[:6] for row in result], orders)
     assert len({row[:7] for row in result}) == len(set(orders))
     assert all(row.held_out is False for row in result if not is_labelled(row))
-    training, held_out = ([row for row in result if is_labelled(row) and row.held_out is flag] for flag in (False, True))
+    training, held_out = (
+        [row for row in result if is_labelled(row) and row.held_out is flag] for flag in (False, True)
+    )
     assert 0.15 * (len(training) + len(held_out)) <= len(held_out) <= 0.25 * (len(training) + len(held_out))
     return training, held_out
 
@@ -147,7 +152,9 @@ def test_learn_missing_sub_category(run, tables):
 
 def test_learn_missing_profit(run, tables):
     result = rows_of(run(plans.learn_missing_profit))
-    training, held_out = split_fairly(result, tables.order_details, lambda row: None not in map(rules.decimal, row[1:3]))
+    training, held_out = split_fairly(
+        result, tables.order_details, lambda row: None not in map(rules.decimal, row[1:3])
+    )
     assert all(math.isfinite(row.predicted_profit) for row in result)
     alike = grouped(result, lambda row: (rules.decimal(row.amount), rules.decimal(row.quantity), *row[4:6]))
     assert all(len({row.predicted_profit for row in rows}) == 1 for rows in alike.values())

@@ -33,7 +33,9 @@ def test_compress_text_column(run, tables):
 
 def test_compress_five_bit(run, tables):
     payloads = [(line_no, text, rules.five_bit_payload(text)) for line_no, text in tables.sales_csv_lines]
-    assert_rows(run(plans.compress_five_bit), [(no, payload, size(text) - len(payload)) for no, text, payload in payloads])
+    assert_rows(
+        run(plans.compress_five_bit), [(no, payload, size(text) - len(payload)) for no, text, payload in payloads]
+    )
 
 
 def test_compress_huffman(run, tables):
@@ -57,7 +59,9 @@ def test_recompress_backlog(run, tables):
     for row, message in paired(run(plans.recompress_backlog), tables.packed_messages):
         text = text_of(message)[1]
         assert (row.old_codec, row.old_bytes) == (rules.codec(message.payload), size(message.payload))
-        assert (row.new_codec, row.new_bytes, row.text_sha256) == (rules.codec(row.payload), size(row.payload), sha256(text))
+        assert (row.new_codec, row.new_bytes, row.text_sha256) == (
+            rules.codec(row.payload), size(row.payload), sha256(text)
+        )
         assert row.payload == message.payload or (text is not None and row.new_bytes < row.old_bytes)
         if text is not None:
             assert rules.decode(row.payload) == (True, text)
@@ -115,7 +119,9 @@ def test_approx_payload_size_quantiles(run, tables):
         sizes = zip(*((size(m.payload), size(text_of(m)[1])) for m in by_codec[row.codec]))
         for estimate, values in zip(row[2:], map(sorted, sizes)):
             slack = 0 if row.pct == 100 else 0.005 * len(values) + 1
-            assert estimate in {v for place, v in enumerate(values, 1) if abs(place - row.pct * len(values) / 100) <= slack}
+            assert estimate in {
+                v for place, v in enumerate(values, 1) if abs(place - row.pct * len(values) / 100) <= slack
+            }
 
 
 def test_learn_codec_choice(run, tables):

@@ -68,7 +68,9 @@ def test_sales_top_products(run, sales):
         products = {product: revenue(lines) for product, lines in grouped(group, lambda sale: sale.product).items()}
         whole = float(revenue(group))
         for place, product in enumerate(sorted(products, key=lambda name: (-products[name], name))[:10], 1):
-            expected.append((month, place, product, products[product], float(products[product]) / whole if whole else None))
+            expected.append(
+                (month, place, product, products[product], float(products[product]) / whole if whole else None)
+            )
     assert_rows(run(plans.sales_top_products), expected, digits=10)
 
 

@@ -50,12 +50,17 @@ def sessions(messages):
             found[-1].append(message)
         else:
             found.append([message])
-    return [(s[0].publisher, s[0].publish_time, s[-1].publish_time, len(s), sum(size(m.payload) for m in s)) for s in found]
+    return [
+        (s[0].publisher, s[0].publish_time, s[-1].publish_time, len(s), sum(size(m.payload) for m in s)) for s in found
+    ]
 
 
 def cross_feed_matches(text, packed):
     def sightings(messages):
-        return {(line.source.message_id, line.order.order_id, line.source.publish_time) for line in valid(lines_of(messages))}
+        return {
+            (line.source.message_id, line.order.order_id, line.source.publish_time)
+            for line in valid(lines_of(messages))
+        }
 
     in_text = grouped(sightings(text), lambda sighting: sighting[1])
     for message_id, order_id, time in sightings(packed):
@@ -93,7 +98,9 @@ def test_audit_tap(run, tables):
     for day, messages in grouped(tables.text_messages, lambda message: message.publish_time.date()).items():
         lines = lines_of(messages)
         loaded = len(valid(lines))
-        expected.append((day, len(messages), len(lines), sum(size(line.text) for line in lines), loaded, len(lines) - loaded))
+        expected.append(
+            (day, len(messages), len(lines), sum(size(line.text) for line in lines), loaded, len(lines) - loaded)
+        )
     assert_rows(run(plans.audit_tap), expected)
 
 
@@ -106,7 +113,8 @@ def test_stream_dedupe_redeliveries(run, tables):
 def test_stream_schema_change(run, tables):
     def channel(line):
         kind, text = dict(rules.json_object(line.text)[0]).get("Channel", (None, None))
-        return text if kind == "string" and line.source.publish_time >= datetime(2024, 3, 25, tzinfo=timezone.utc) else None
+        is_second_run = line.source.publish_time >= datetime(2024, 3, 25, tzinfo=timezone.utc)
+        return text if kind == "string" and is_second_run else None
 
     expected = [(*line.order, channel(line)) for line in valid(lines_of(tables.text_messages))]
     assert_rows(run(plans.stream_schema_change), expected)

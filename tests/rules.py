@@ -64,7 +64,7 @@ def file_lines(path, data):
             data = gzip.decompress(data)
         except (OSError, EOFError, zlib.error):
             return []
-    lines = re.split(r"\r\n|\r|\n", data.decode("utf-8", "replace").removeprefix("﻿"))
+    lines = re.split(r"\r\n|\r|\n", data.decode("utf-8", "replace").removeprefix("\ufeff"))
     return lines if lines[-1] else lines[:-1]
 
 
@@ -118,7 +118,8 @@ class JsonText:
         if quoted is None:
             return None
         text = re.sub(escape, lambda found: ESCAPES.get(found[0][1]) or chr(int(found[0][2:], 16)), quoted[1:-1])
-        return text.encode("utf-16", "surrogatepass").decode("utf-16", "surrogatepass").encode("utf-8", "replace").decode()
+        paired = text.encode("utf-16", "surrogatepass").decode("utf-16", "surrogatepass")
+        return paired.encode("utf-8", "replace").decode()
 
     def items(self, closing, item):
         if self.take(closing):

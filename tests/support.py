@@ -37,7 +37,9 @@ def assert_rows(actual, expected, digits=None):
 
     def bag(rows):
         return Counter(
-            tuple(f"{v + 0.0:.{digits}e}" if digits and isinstance(v, float) else _hashable(v) for v in row) for row in rows
+            tuple(
+                f"{v + 0.0:.{digits}e}" if digits and isinstance(v, float) else _hashable(v) for v in row
+            ) for row in rows
         )
 
     got, wanted = bag(actual if isinstance(actual, list) else rows_of(actual)), bag(expected)
@@ -143,7 +145,9 @@ class Site:
 
     def __init__(self, spark, folder: Path):
         self.spark, self.folder = spark, folder
-        self.bucket, self.text, self.packed, self.table = (str(folder / n) for n in ("bucket", "text", "packed", "orders"))
+        self.bucket, self.text, self.packed, self.table = (
+            str(folder / n) for n in ("bucket", "text", "packed", "orders")
+        )
         for path in (self.bucket, self.text, self.packed):
             Path(path).mkdir()
 

@@ -31,7 +31,7 @@ def test_listing(spark, tmp_path, pattern, expected):
 @pytest.mark.parametrize("range_bytes", [1, 7, 100_000])
 def test_lines_do_not_depend_on_where_a_file_is_split(spark, tmp_path, range_bytes):
     chance = random.Random(4)
-    pieces = ["\r", "\n", "\r\n", "a", "é", "🪁", "﻿", "a longer stretch"]
+    pieces = ["\r", "\n", "\r\n", "a", "é", "🪁", "\ufeff", "a longer stretch"]
     contents = {f"{number}.txt": "".join(chance.choices(pieces, k=number)).encode() for number in range(40)}
     contents["many.gz"] = gzip.compress("".join(chance.choices(pieces, k=12_000)).encode(), 0)
     write_files(tmp_path, contents)

@@ -111,7 +111,7 @@ def test_the_shortest_codec_wins_unless_one_is_named(spark):
     texts = spark.createDataFrame([("a",), ("aaaa",), ("a" * 12,), ("",)], "text string")
     assert [row.payload.hex() for row in compress(texts, "text").collect()] == ["61", "808421", "a2d87fff", ""]
     forced = compress(texts, "text", "gzip").collect()
-    assert [(rules.codec(row.payload), *rules.decode(row.payload)) for row in forced] == [("gzip", True, r.text) for r in forced]
+    assert all((rules.codec(row.payload), *rules.decode(row.payload)) == ("gzip", True, row.text) for row in forced)
     with pytest.raises(ValueError, match="unknown codec"):
         compress(texts, "text", "zip")
 

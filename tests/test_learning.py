@@ -27,7 +27,9 @@ def orders(spark):
         name, price, margin = chance.choice([("Lamps", 60, 0.2), ("Rugs", 200, 0.3), ("Wardrobes", 900, -0.1)])
         quantity = chance.randint(1, 4)
         amount = quantity * price * chance.lognormvariate(0, 0.2)
-        rows.append((f"R-{number}", f"{amount:.2f}", f"{amount * chance.gauss(margin, 0.03):.2f}", str(quantity), "Home", name))
+        rows.append(
+            (f"R-{number}", f"{amount:.2f}", f"{amount * chance.gauss(margin, 0.03):.2f}", str(quantity), "Home", name)
+        )
     return order_rows(spark, rows)
 
 
@@ -42,7 +44,8 @@ def test_sub_categories_are_filled_from_the_saved_model(spark, orders, tmp_path)
     report = read_report(spark, str(tmp_path))
     assert report["accuracy"] > 0.95 > 0.5 > report["baseline_accuracy"]
     gaps = order_rows(spark, [("1", "1800", "n/a", "2", "Home", None), ("2", "410", "120", "2", "unseen", None)])
-    assert [row.predicted for row in sorted(order_lines.predict_sub_category(gaps, str(tmp_path)).collect())] == ["Wardrobes", "Rugs"]
+    filled = order_lines.predict_sub_category(gaps, str(tmp_path))
+    assert [row.predicted for row in sorted(filled.collect())] == ["Wardrobes", "Rugs"]
 
 
 def test_profits_are_estimated_from_the_saved_model(spark, orders, tmp_path):
@@ -63,16 +66,20 @@ def test_nothing_is_predicted_without_labels(spark, tmp_path):
 def test_wrong_numbers_stand_out(spark, orders, tmp_path):
     wrong = {"hundredfold": ("6000", "12", "1"), "wrapped": ("-2147483000", "12", "1"), "defaulted": ("60", "12", "0")}
     planted = order_rows(spark, [(name, *numbers, "Home", "Lamps") for name, numbers in wrong.items()])
-    flagged = order_lines.learn_unusual(orders.union(planted), str(tmp_path)).where("unusual").select("order_id", "reason")
-    assert dict(flagged.collect()) == {"hundredfold": "unit_price", "wrapped": "unit_price", "defaulted": "quantity"}
+    flagged = order_lines.learn_unusual(orders.union(planted), str(tmp_path)).where("unusual")
+    reasons = dict(flagged.select("order_id", "reason").collect())
+    assert reasons == {"hundredfold": "unit_price", "wrapped": "unit_price", "defaulted": "quantity"}
 
 
 def test_the_codec_is_chosen_from_the_saved_model(spark, tmp_path):
-    bodies = [(number, "\n".join([message_line(f'"{number}"')] * 20) if number % 2 else str(number)) for number in range(200)]
+    bodies = [
+        (number, "\n".join([message_line(f'"{number}"')] * 20) if number % 2 else str(number)) for number in range(200)
+    ]
     codec_choice.learn_codec_choice(spark.createDataFrame(bodies, "message_id long, body string"), str(tmp_path))
     assert read_report(spark, str(tmp_path))["accuracy"] == 1
     fresh = spark.createDataFrame([("77",), ("\n".join([message_line()] * 30),)], "body string")
-    assert [row.predicted_codec for row in codec_choice.predict_codec(fresh, str(tmp_path)).collect()] == ["plain", "gzip"]
+    chosen = codec_choice.predict_codec(fresh, str(tmp_path))
+    assert [row.predicted_codec for row in chosen.collect()] == ["plain", "gzip"]
 
 
 def test_volume_follows_the_day_and_the_week_and_never_sees_the_future(spark, tmp_path):
@@ -105,5 +112,7 @@ def test_failures_group_by_cause_across_wordings_and_without_them(spark):
         payload, wording = causes[cause][0](number), chance.choice([*causes[cause][1], None])
         rows.append((NOON + timedelta(seconds=number), "", payload, None, wording and wording.format(number), None))
         truth[sha256(payload)] = cause
-    groups = grouped(group_by_cause(spark.createDataFrame(rows, ERROR_TABLE_SCHEMA)).collect(), lambda row: row.group_id)
-    assert sorted(sorted({truth[row.payload_sha256] for row in group}) for group in groups.values()) == [[c] for c in sorted(causes)]
+    result = group_by_cause(spark.createDataFrame(rows, ERROR_TABLE_SCHEMA)).collect()
+    groups = grouped(result, lambda row: row.group_id).values()
+    causes_per_group = [sorted({truth[row.payload_sha256] for row in group}) for group in groups]
+    assert sorted(causes_per_group) == [[cause] for cause in sorted(causes)]

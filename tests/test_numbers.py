@@ -33,7 +33,9 @@ def evaluate(spark, texts, *columns):
 
 def test_text_is_read_strictly(spark, column):
     texts = [*awkward.NUMBER_TEXTS, "12d", "0x10", "٣", "1_000", "+", ".", "e5", *number_literals(1000)]
-    readers = numbers.to_integer(column), numbers.to_integer(column, "bigint"), numbers.to_double(column), numbers.to_money(column)
+    readers = numbers.to_integer(column), numbers.to_integer(
+        column, "bigint"
+    ), numbers.to_double(column), numbers.to_money(column)
     for text, *values in evaluate(spark, texts, *readers):
         assert values == [rules.integer(text), rules.integer(text, 64), rules.number(text), rules.decimal(text)], text
 

@@ -64,7 +64,9 @@ def test_hostile_lines_neither_hang_nor_overflow_the_stack(spark):
         '{"a":' + "[" * long: False,
         " " * long: False,
     }
-    assert_rows(parse_message_lines(frame_of(spark, lines)).selectExpr("line_text", "error IS NULL AS ok"), lines.items())
+    assert_rows(
+        parse_message_lines(frame_of(spark, lines)).selectExpr("line_text", "error IS NULL AS ok"), lines.items()
+    )
 
 
 def test_every_mix_of_line_breaks(spark):

@@ -54,7 +54,9 @@ def test_payloads_are_decoded_once_without_a_shuffle(scan):
     assert "ReadSchema: struct<payload:binary>" in plan
 
 
-@pytest.mark.parametrize(("report", "table"), [(feeds.sample_lines, "text_messages"), (sales.top_products, "sales_csv_lines")])
+@pytest.mark.parametrize(
+    ("report", "table"), [(feeds.sample_lines, "text_messages"), (sales.top_products, "sales_csv_lines")]
+)
 def test_best_rows_are_picked_before_the_shuffle(scan, report, table):
     assert re.search("WindowGroupLimit .*Partial", plan_of(report(scan(table))))
 
@@ -105,7 +107,9 @@ def test_product_pairs_are_exact_with_giant_sales(spark, baskets):
     lines = [(f"{sale},{product},1,1,d",) for sale, products in enumerate(contents) for product in products]
     pairs = Counter(pair for products in contents for pair in combinations(products, 2))
     result = sales.bought_together(spark.createDataFrame(lines, "line_text string"), tile=3)
-    assert_rows(result.select("product_a", "product_b", "together"), [(*pair, n) for pair, n in pairs.items() if n >= 2])
+    assert_rows(
+        result.select("product_a", "product_b", "together"), [(*pair, n) for pair, n in pairs.items() if n >= 2]
+    )
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):

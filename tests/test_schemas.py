@@ -29,8 +29,10 @@ def test_both_forms_of_a_schema_file_agree():
 
 
 @pytest.mark.parametrize(
-    "text", ["", "[", "{}", "[NaN]", "[" * 100_000, json.dumps([field("a", "MONEY")]), json.dumps([field("a", "DATE")] * 2)]
-, ids=range(7))
+    "text",
+    ["", "[", "{}", "[NaN]", "[" * 100_000, json.dumps([field("a", "MONEY")]), json.dumps([field("a", "DATE")] * 2)],
+    ids=["empty", "cut off", "no fields", "not standard", "too deep", "unknown type", "name twice"],
+)
 def test_malformed_schema_files_are_refused(text):
     with pytest.raises(SchemaError):
         parse_schema(text)
@@ -52,7 +54,9 @@ def test_text_is_converted_or_its_column_is_named(spark, kind, text, value, unfi
 
 
 def test_nested_and_repeated_fields_are_checked(spark):
-    rows = spark.createDataFrame([([("1",), ("2",)],), ([("x",)],), ([(None,)],), (None,)], "items array<struct<n:string>>")
+    rows = spark.createDataFrame(
+        [([("1",), ("2",)],), ([("x",)],), ([(None,)],), (None,)], "items array<struct<n:string>>"
+    )
     result = conformed(rows, field("items", "RECORD", "REPEATED", fields=[field("n", "INTEGER", "REQUIRED")]))
     assert [item.n for item in result[0].row["items"]] == [1, 2]
     assert [row.error for row in result] == [None, "items.n is no bigint", "items.n is required", None]
@@ -60,7 +64,10 @@ def test_nested_and_repeated_fields_are_checked(spark):
 
 @pytest.mark.parametrize(
     ("fields", "complaint"),
-    [([field("A", "STRING")], "does not declare a"), ([field("a", "STRING"), field("b", "DATE", "REQUIRED")], "requires b")],
+    [
+        ([field("A", "STRING")], "does not declare a"),
+        ([field("a", "STRING"), field("b", "DATE", "REQUIRED")], "requires b"),
+    ],
 )
 def test_a_schema_that_does_not_fit_stops_the_job(spark, fields, complaint):
     with pytest.raises(SchemaError, match=complaint):
@@ -72,7 +79,8 @@ def test_migration_quarantines_rows_with_the_column_at_fault(spark, tmp_path):
     rows = spark.createDataFrame([("a", "1"), (None, "2"), ("c", "3.5")], "id string, n string")
     table = migrate_to_schema(rows, f"{tmp_path}/schema.json", f"{tmp_path}/typed")
     assert table.read().collect() == [("a", 1)]
-    assert sorted(Table(spark, f"{tmp_path}/typed_errors").read().select("errorMessage", "payloadString").collect()) == [
+    failures = Table(spark, f"{tmp_path}/typed_errors").read()
+    assert sorted(failures.select("errorMessage", "payloadString").collect()) == [
         ("id is required", '{"id":null,"n":"2"}'),
         ("n is no bigint", '{"id":"c","n":"3.5"}'),
     ]

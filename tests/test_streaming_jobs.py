@@ -5,6 +5,7 @@ import random
 import time
 from collections import namedtuple
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from loadbay.operators.orders import TABLE_COLUMNS
 from loadbay.sources.messages import PACKED_MESSAGE_SCHEMA, TEXT_MESSAGE_SCHEMA, kafka_deliveries
 from loadbay.sources.schema_files import SchemaError
 from loadbay.streaming import loaders, matching, monitors
-from loadbay.streaming.runner import DRAIN, wait_for
+from loadbay.streaming.runner import DRAIN, Feeds
 from tests.awkward import NOON, file_line, message_line, packed
 from tests.plans import test_streams as expected
 from tests.support import assert_rows, stopped_before_commit
@@ -50,7 +51,7 @@ def as_packed(messages):
 @pytest.mark.parametrize("stop_at", ["orders_audit", "orders_errors", "orders"])
 def test_a_stopped_loader_loses_and_repeats_nothing(spark, site, stop_at):
     def drain():
-        wait_for(loaders.load_packed_messages(spark, site.packed, site.table, trigger=DRAIN))
+        loaders.load_packed_messages(spark, site.packed, site.table, trigger=DRAIN).awaitTermination()
 
     site.deliver(site.packed, [delivery(1, packed(f"{order('a')}\noops", "gzip")), delivery(2, b"\xa0")])
     with stopped_before_commit(stop_at):
@@ -64,14 +65,14 @@ def test_a_stopped_loader_loses_and_repeats_nothing(spark, site, stop_at):
 def test_a_strict_loader_stops_at_an_invalid_line(spark, site):
     site.deliver(site.text, [delivery(1, f"{order('a')}\noops")])
     with pytest.raises(StreamingQueryException, match="oops"):
-        wait_for(loaders.load_text_messages(spark, site.text, site.table, strict=True, trigger=DRAIN))
+        loaders.load_text_messages(spark, site.text, site.table, strict=True, trigger=DRAIN).awaitTermination()
     assert site.loaded() == []
     assert "oops" in site.column("content", "_audit")
 
 
 def test_redeliveries_are_recognised_after_a_batch_is_replayed(spark, site, monkeypatch):
     def drain():
-        wait_for(loaders.load_each_message_once(spark, site.packed, site.table, trigger=DRAIN))
+        loaders.load_each_message_once(spark, site.packed, site.table, trigger=DRAIN).awaitTermination()
 
     def load_then_stop(*arguments):
         load(*arguments)
@@ -91,7 +92,8 @@ def test_a_loader_refuses_a_schema_that_does_not_fit(spark, site):
     def start(*extra, columns=TABLE_COLUMNS):
         path = site.folder / "schema.json"
         path.write_text(json.dumps([{"name": name, "type": "STRING"} for name in columns] + list(extra)))
-        wait_for(loaders.load_text_messages(spark, site.text, site.table, schema_file=str(path), trigger=DRAIN))
+        query = loaders.load_text_messages(spark, site.text, site.table, schema_file=str(path), trigger=DRAIN)
+        query.awaitTermination()
 
     with pytest.raises(SchemaError, match="no schema file"):
         loaders.load_packed_messages(spark, site.packed, site.table, schema_file=f"{site.folder}/absent.json")
@@ -108,7 +110,7 @@ def test_a_loader_refuses_a_schema_that_does_not_fit(spark, site):
 @pytest.mark.parametrize("stop_at", ["moves", "orders"])
 def test_the_watcher_survives_a_stop_between_move_and_load(spark, site, stop_at):
     def drain():
-        wait_for(loaders.watch_inbox(spark, site.bucket, site.table, trigger=DRAIN))
+        loaders.watch_inbox(spark, site.bucket, site.table, trigger=DRAIN).awaitTermination()
 
     drain()
     site.upload(daily=file_line('"first"') + "\noops", empty="")
@@ -129,37 +131,51 @@ def test_feeds_share_a_table_and_restart_on_their_own(spark, site):
             time.sleep(0.3)
         assert site.loaded() == list(order_ids)
 
-    queries = loaders.load_all_feeds(spark, site.bucket, site.text, site.packed, site.table, trigger="1 second")
+    feeds = loaders.load_all_feeds(spark, site.bucket, site.text, site.packed, site.table, trigger="1 second")
     try:
         site.deliver(site.text, [delivery(1, order("a"))])
         wait_until_loaded("a")
-        queries[1].stop()
+        feeds.stop("text")
         site.deliver(site.text, [delivery(2, order("d"))])
         site.deliver(site.packed, [delivery(1, packed(order("b"), "gzip"))])
         Path(site.bucket, "input_data").mkdir()
         Path(site.bucket, "input_data/c.tmp").write_text(file_line('"c"'))
         Path(site.bucket, "input_data/c.tmp").rename(Path(site.bucket, "input_data/c.json"))
         wait_until_loaded("a", "b", "c")
-        queries.append(loaders.load_text_messages(spark, site.text, site.table, trigger="1 second"))
+        feeds.start("text")
         wait_until_loaded("a", "b", "c", "d")
     finally:
-        for query in queries:
-            query.stop()
+        feeds.stop()
+
+
+def test_a_failed_feed_is_restarted_until_it_keeps_failing(spark, site):
+    def start_loader(strictness):
+        return loaders.load_text_messages(
+            spark, site.text, site.table, strict=strictness.pop(0), audit=False, trigger=DRAIN
+        )
+
+    site.deliver(site.text, [delivery(1, f"{order('a')}\noops")])
+    with pytest.raises(StreamingQueryException, match="oops"):
+        Feeds(text=partial(start_loader, [True, True])).start().wait(restarts=1)
+    Feeds(text=partial(start_loader, [True, False])).start().wait(restarts=1)
+    assert site.loaded() == ["a"]
 
 
 def test_landing_resumes_in_daily_folders(spark, site):
     for message_id in (1, 2):
         site.deliver(site.packed, [delivery(message_id, b"\xa0")])
-        wait_for(loaders.land_deliveries(spark, site.packed, site.table, trigger=DRAIN))
+        loaders.land_deliveries(spark, site.packed, site.table, trigger=DRAIN).awaitTermination()
     assert sorted(row.message_id for row in loaders.landed_deliveries(spark, site.table).collect()) == [1, 2]
     assert Path(site.table, f"publish_day={NOON.date()}").is_dir()
 
 
 def test_published_orders_load_through_the_stream(spark, site):
-    lines = spark.createDataFrame(enumerate([file_line(), file_line(amount="1e10"), "oops"]), "line_no long, line_text string")
+    lines = spark.createDataFrame(
+        enumerate([file_line(), file_line(amount="1e10"), "oops"]), "line_no long, line_text string"
+    )
     for _ in range(2):
         publish_orders(lines, site.packed, errors=f"{site.table}_unpublished")
-    wait_for(loaders.load_packed_messages(spark, site.packed, site.table, strict=True, trigger=DRAIN))
+    loaders.load_packed_messages(spark, site.packed, site.table, strict=True, trigger=DRAIN).awaitTermination()
     assert site.column("Profit") == ["-12"]
     assert site.column("payloadString", "_unpublished") == ["oops", file_line(amount="1e10")]
 
@@ -174,21 +190,22 @@ def test_published_orders_load_through_the_stream(spark, site):
     ],
 )
 def test_monitors_ignore_arrival_order_and_restarts(spark, site, track, opened, brute_force):
-    is_packed = track is monitors.track_sessions
-    source, deliveries = (site.packed, as_packed(shuffled_deliveries(5))) if is_packed else (site.text, shuffled_deliveries(5))
+    source, deliveries = site.text, shuffled_deliveries(5)
+    if track is monitors.track_sessions:
+        source, deliveries = site.packed, as_packed(deliveries)
     for wave in range(3):
         site.deliver(source, deliveries[wave::3])
         if wave == 1:
             with stopped_before_commit("orders"):
-                wait_for(track(spark, source, site.table, trigger=DRAIN))
+                track(spark, source, site.table, trigger=DRAIN).awaitTermination()
         else:
-            wait_for(track(spark, source, site.table, trigger=DRAIN))
+            track(spark, source, site.table, trigger=DRAIN).awaitTermination()
     assert_rows(opened(spark, site.table).read(), brute_force(deliveries))
 
 
 def test_matches_do_not_depend_on_which_feed_comes_first(spark, site):
     def drain():
-        wait_for(matching.track_cross_feed_matches(spark, site.text, site.packed, site.table, trigger=DRAIN))
+        matching.track_cross_feed_matches(spark, site.text, site.packed, site.table, trigger=DRAIN).awaitTermination()
 
     text = sorted(shuffled_deliveries(6), key=lambda message: message.publish_time)
     binary = as_packed(sorted(shuffled_deliveries(7), key=lambda message: message.publish_time))
@@ -204,6 +221,11 @@ def test_matches_do_not_depend_on_which_feed_comes_first(spark, site):
 
 
 def test_kafka_records_become_deliveries(spark):
-    schema = "key binary, value binary, partition int, offset long, timestamp timestamp, headers array<struct<key:string,value:binary>>"
+    schema = (
+        "key binary, value binary, partition int, offset long, timestamp timestamp, "
+        "headers array<struct<key:string,value:binary>>"
+    )
     records = spark.createDataFrame([(b"shop", b"\xa0", 1, 5, NOON, [("zone", b"east")])], schema)
-    assert_rows(kafka_deliveries(records), [(2**48 + 5, NOON, None, "shop", [{"key": "zone", "value": "east"}], b"\xa0")])
+    assert_rows(
+        kafka_deliveries(records), [(2**48 + 5, NOON, None, "shop", [{"key": "zone", "value": "east"}], b"\xa0")]
+    )

@@ -33,7 +33,13 @@ def write_word_counts(spark: SparkSession, source: str, output: str) -> None:
 
 
 def reload_orders(
-    spark: SparkSession, source: str, table: str, *, errors: str | None = None, strict: bool = False, append: bool = False
+    spark: SparkSession,
+    source: str,
+    table: str,
+    *,
+    errors: str | None = None,
+    strict: bool = False,
+    append: bool = False,
 ) -> Table:
     """Replace the rows of the order table by those of a JSON-lines export, or append them."""
     checked = with_table_row(parse_file_lines(read_lines(spark, source)))

@@ -38,7 +38,7 @@ def _with_features(orders: DataFrame, read: Callable[[Column], Column]) -> DataF
     """
     numbers = F.struct(*(read(F.col(name)).alias(name) for name in NUMBER_FIELDS))
     raw = {
-        "unit_price": "100 * numbers.amount / greatest(abs(numbers.quantity), 1)",
+        "unit_price": "100 * numbers.amount / if(abs(numbers.quantity) < 1, 1, abs(numbers.quantity))",
         "margin": "try_divide(numbers.profit, numbers.amount)",
         "quantity": "100 * numbers.quantity",
     }

@@ -207,10 +207,10 @@ def score_unusual(orders: DataFrame, model: str, *, threshold: float = 6.0) -> D
     ``reason`` names that feature. A line without any readable number has no score.
     """
     lines = _with_closest_profile(_with_features(orders, to_double), model)
-    sizes = [
-        F.struct(F.abs(deviation).alias("score"), F.lit(name).alias("reason"))
-        for name, deviation in _deviations(F.col("profile")).items()
-    ]
+    deviations = _deviations(F.col("profile"))
+    # A lenient load stores a missing profit as zero, so a margin that is off at exactly zero counts double.
+    deviations["margin"] *= F.when(F.col("numbers.profit") == 0, 2).otherwise(1)
+    sizes = [F.struct(F.abs(value).alias("score"), F.lit(name).alias("reason")) for name, value in deviations.items()]
     return lines.withColumn("oddest", F.greatest(*sizes)).select(
         *FIELDS,
         "oddest.score",

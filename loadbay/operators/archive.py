@@ -9,7 +9,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.sources.bucket import ARCHIVE_FOLDER, INBOX_FOLDER, Bucket
+from loadbay.operators.frames import useful_tasks
+from loadbay.sources.bucket import ARCHIVE_FOLDER, INBOX_FOLDER, OPENING_BYTES, Bucket
 
 # An archived file that a move is about to replace is first copied to this folder of the bucket.
 REPLACED_FOLDER = "_loadbay/replaced"
@@ -58,6 +59,6 @@ def move_files(bucket: Bucket, planned: DataFrame, run: str) -> DataFrame:
     """
     keep_in = f"{REPLACED_FOLDER}/{run}"
     moves = planned.selectExpr("file_path", "target_path", "size_bytes", "unix_micros(modified_at) AS micros")
-    moves = moves.repartition(bucket.spark.sparkContext.defaultParallelism, "file_path")
+    moves = moves.repartition(useful_tasks(bucket.spark, planned.count() * OPENING_BYTES), "file_path")
     done = bucket.for_each(moves, lambda files, listed: [(_move(files, listed, keep_in),)], outcome=pa.string())
     return done.drop("micros")

@@ -1,15 +1,16 @@
 """Small DataFrame idioms that keep plans lean and hot keys harmless."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import floor_divide
 
-_SMALL_BYTES_PER_CORE = 1 << 20
+_OVERHEAD_BYTES, _LEAST_PACKED_BYTES = 20_000, 1 << 20
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
@@ -21,13 +22,25 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """What the optimizer expects the rows to weigh, going by the sizes of the files they come from."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def useful_tasks(spark: SparkSession, work_bytes: int) -> int:
+    """How many cores are worth waking for costly work on so many bytes: 8 for 1 MB, 80 for 100 MB, at most all.
+
+    Every task has an overhead and leaves a file of its own, so a small batch should not use a whole cluster.
+    """
+    return min(spark.sparkContext.defaultParallelism, math.isqrt(work_bytes // _OVERHEAD_BYTES) + 1)
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of a few files among all cores ahead of costly per-row work. A large scan is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
+    """Share a scan of a few files among more cores ahead of costly per-row work. A large scan is not shuffled."""
+    tasks, splits = useful_tasks(scan.sparkSession, estimated_bytes(scan)), scan.rdd.getNumPartitions()
     # Spark cuts even one file into a split per core, but only splits that start a row group have rows.
-    if splits < cores or (splits == cores and 0 < len(scan.inputFiles()) < cores):
-        return scan.repartition(cores)
+    if splits < tasks or (splits == tasks and 0 < len(scan.inputFiles()) < tasks):
+        return scan.repartition(tasks)
     return scan
 
 
@@ -36,9 +49,9 @@ def spread_if_small(shuffled: DataFrame, like: DataFrame | None = None) -> DataF
 
     Spark cannot estimate the size of a join, so ``like`` may name an earlier frame of about the same size.
     """
-    cores = shuffled.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = (shuffled if like is None else like)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return shuffled.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else shuffled
+    size = estimated_bytes(shuffled if like is None else like)
+    tasks = useful_tasks(shuffled.sparkSession, size)
+    return shuffled.repartition(tasks) if tasks > 1 and size < tasks * _LEAST_PACKED_BYTES else shuffled
 
 
 @contextmanager
@@ -62,7 +75,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str
     return rows.join(renamed, matches, how).drop(*(f"summary_{key}" for key in keys))
 
 
-def rank_within(rows: DataFrame, key: str, position: str, stretch: int = 1 << 20) -> DataFrame:
+def rank_within(rows: DataFrame, key: str, position: str, stretch: int = 1 << 16) -> DataFrame:
     """Add ``rank``, from 0, by a unique integer ``position`` within each non-null ``key``.
 
     A window over the key would sort a hot key in one task. Instead each stretch of positions is ranked on its

@@ -34,14 +34,13 @@ def unique_name(purpose: str) -> str:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if folder:
+    context = spark.sparkContext
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder.rstrip("/")
     if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="loadbay-")
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="loadbay-"))
+    return context.getCheckpointDir()
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:

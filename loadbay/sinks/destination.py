@@ -56,7 +56,8 @@ class Quarantine:
 
     def stage(self, failures: DataFrame, load: str | None = None) -> StagedLoad | None:
         if not self.strict:
-            return self.create().stage_append(failures, load)
+            # Failures are few and scattered, and would otherwise leave a tiny file for every task of the load.
+            return self.create().stage_append(failures.hint("rebalance"), load)
         quote = F.substring("payloadString", 1, QUOTED_CHARACTERS)
         if first := failures.select("errorMessage", quote, "stacktrace").first():
             raise InvalidRecord(f"{first[0]}: {first[1]!r}\n{first[2] or ''}".strip())

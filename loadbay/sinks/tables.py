@@ -52,6 +52,10 @@ def _write(rows: DataFrame, schema: StructType, folder: Location) -> None:
     rows.write.parquet(folder.path)
 
 
+class ConcurrentChange(RuntimeError):
+    """Another job changed the table in a way that would make this commit lose rows."""
+
+
 @dataclass(frozen=True)
 class StagedLoad:
     """Rows that are written but that no reader sees yet."""
@@ -59,14 +63,14 @@ class StagedLoad:
     draft: Location
     target: Location
     schema: StructType
+    is_overtaken: Callable[[], bool]
 
     def read(self) -> DataFrame:
         return _read(self.draft.spark, self.schema, [self.draft.path])
 
     def commit(self) -> None:
-        # Losing the race for a load means that it is in. Losing it for a version means that these rows are not.
-        if not self.target.publish(self.draft) and self.target.name.startswith("version-"):
-            raise RuntimeError(f"another job has replaced {self.target.parent.path} in the meantime")
+        if self.is_overtaken() or not self.target.publish(self.draft):
+            raise ConcurrentChange(f"another job has changed {self.target.parent.path}; run this one again")
 
 
 class Table:
@@ -115,17 +119,17 @@ class Table:
         paths = [f"{folder.path}/{_load_folder(load)}" for load in loads] or [folder.path]
         return _read(self.spark, self._schema_in(folder), paths)
 
-    def _stage_version(self, number: int, schema: StructType) -> StagedLoad:
+    def _draft_version(self, number: int, schema: StructType) -> tuple[Location, Location]:
         target = self.location / f"version-{number:06d}"
-        staged = StagedLoad(target.draft(), target, schema)
-        (staged.draft / "_schema-000001.json").write_text(schema.json())
-        return staged
+        draft = target.draft()
+        (draft / "_schema-000001.json").write_text(schema.json())
+        return draft, target
 
     def create(self, schema: StructType) -> "Table":
         """Create the table unless it exists. Jobs that start together may all call this."""
         if not self.exists():
-            staged = self._stage_version(1, schema)
-            staged.target.publish(staged.draft)
+            draft, target = self._draft_version(1, schema)
+            target.publish(draft)
         return self
 
     def widen(self, schema: StructType) -> "Table":
@@ -151,16 +155,17 @@ class Table:
             return None
         folder = self.create(_all_nullable(rows.schema)).folder
         target = folder / _load_folder(load)
-        staged = StagedLoad(target.draft(), target, self._schema_in(folder))
+        staged = StagedLoad(target.draft(), target, self._schema_in(folder), lambda: self.folder.path != folder.path)
         _write(rows, staged.schema, staged.draft)
         return staged
 
     def stage_replace(self, rows: DataFrame, load: str | None = None, schema: StructType | None = None) -> StagedLoad:
         """Write rows that are to become the whole table. They may be computed from the table itself."""
         latest = int(self.folder.name.removeprefix("version-")) if self.exists() else 0
-        staged = self._stage_version(latest + 1, schema or _all_nullable(rows.schema))
-        _write(rows, staged.schema, staged.draft / _load_folder(load))
-        return staged
+        schema, replaced = schema or _all_nullable(rows.schema), self.loads()
+        draft, target = self._draft_version(latest + 1, schema)
+        _write(rows, schema, draft / _load_folder(load))
+        return StagedLoad(draft, target, schema, lambda: self.loads() != replaced)
 
     def append(self, rows: DataFrame, load: str | None = None) -> "Table":
         if staged := self.stage_append(rows, load):

@@ -19,7 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay.functions.decoders import BrokenPayload, inflate_blocks
+from loadbay.functions.numbers import total
 from loadbay.functions.text import read_utf8, split_file
+from loadbay.operators.frames import useful_tasks
 from loadbay.storage import Location
 
 INBOX_FOLDER, ARCHIVE_FOLDER = "input_data", "archive"
@@ -30,7 +32,7 @@ _LINE_END = re.compile(rb"\r\n?|\n")
 _WILDCARDS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 # Work is dealt out in tasks of about this many bytes, and opening a file counts like reading that many.
-_TASK_BYTES, _OPENING_BYTES = 128 << 20, 16 << 10
+_TASK_BYTES, OPENING_BYTES = 128 << 20, 16 << 10
 _FLUSH_BYTES = 16 << 20
 
 FileAction = Callable[[fs.FileSystem, dict], Iterable[tuple]]
@@ -202,8 +204,8 @@ class Bucket:
     def _ranges(self, manifest: DataFrame) -> tuple[DataFrame, int, bool]:
         """The byte ranges of the files, the number of tasks to read them in, and whether any file has several."""
         size = F.col("size_bytes")
-        cost, largest = manifest.agg(F.sum(size + _OPENING_BYTES), F.max(size)).first()
-        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil((cost or 0) / _TASK_BYTES))
+        cost, largest = manifest.agg(total(size + OPENING_BYTES), F.max(size)).first()
+        tasks = max(useful_tasks(self.spark, cost), math.ceil(cost / _TASK_BYTES))
         step, last_byte = f"{self.range_bytes}L", "if(endswith(file_path, '.gz'), 0, greatest(size_bytes - 1, 0))"
         ranges = manifest.selectExpr("*", f"explode(sequence(0L, {last_byte}, {step})) AS range_start").selectExpr(
             "*", f"if(range_start + {step} <= {last_byte}, range_start + {step}, NULL) AS range_end"

@@ -31,7 +31,8 @@ def spark(tmp_path_factory):
         # Results are in UTC whatever the session says, and a zone with a quarter-hour offset would show otherwise.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

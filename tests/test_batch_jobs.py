@@ -1,12 +1,15 @@
 """What the batch jobs leave behind, also when they fail, are stopped or run twice."""
 
+import os
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from loadbay.jobs import archive, exports, inbox, payloads, upkeep
+from loadbay.operators import archive as moving
 from loadbay.operators.compression import compress
 from loadbay.operators.dead_letters import ERROR_TABLE_SCHEMA
 from loadbay.reports.files import preview_load
@@ -79,6 +82,22 @@ def test_a_restarted_inbox_reload_finishes_its_moves_and_lets_later_files_wait(s
     assert site.column("stacktrace", "_errors") == ["at file_path input_data/b.json\nat line_no 2"]
 
 
+def test_tasks_that_die_after_a_move_are_retried_safely(spark, site, monkeypatch):
+    move = moving._move
+
+    def move_then_die(*arguments):
+        outcome = move(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return outcome
+
+    monkeypatch.setattr(moving, "_move", move_then_die)
+    site.upload(a=order("a"), b=order("b"))
+    log = inbox.archive_inbox(spark, site.bucket, site.table)
+    assert [row.outcome for row in log.read().collect()] == ["moved", "moved"]
+    assert site.files() == ["archive/a.json", "archive/b.json"]
+
+
 def test_whole_files_load_once_and_refused_ones_stay(spark, site):
     site.upload(sound=order("a") * 2, spoilt=order("b") + "first\nsecond", empty="")
     with stopped_before_commit("moves"):

@@ -61,9 +61,11 @@ def test_best_rows_are_picked_before_the_shuffle(scan, report, table):
     assert re.search("WindowGroupLimit .*Partial", plan_of(report(scan(table))))
 
 
-def test_a_large_scan_is_not_shuffled_to_spread_it(spark):
-    rows = spark.range(0, 100, 1, 4 * spark.sparkContext.defaultParallelism)
-    assert spread(rows) is rows
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    tiny, wide, narrow = spark.range(0, 10, 1, 1), spark.range(0, 10**9, 1, 4 * cores), spark.range(0, 10**9, 1, 1)
+    assert spread(tiny) is tiny and spread(wide) is wide
+    assert cores == 1 or f"RoundRobinPartitioning({cores})" in plan_of(spread(narrow))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
@@ -115,6 +117,7 @@ def test_product_pairs_are_exact_with_giant_sales(spark, baskets):
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     assert session.new_workspace(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
     monkeypatch.setattr(session, "SHARED_FOLDER_SETTING", "loadbay.test.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="all executors share"):
         session.shared_folder(spark)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadbay.sinks.tables import KeyedTable, Table
+from loadbay.sinks.tables import ConcurrentChange, KeyedTable, Table
 from loadbay.sinks.text import write_shards
 from loadbay.sources.schema_files import SchemaError
 
@@ -39,11 +39,15 @@ def test_a_replacement_does_not_disturb_readers(spark, table):
     assert (ids(earlier), ids(table.read()), len(table.superseded())) == ([0, 1, 2], [5], 1)
 
 
-def test_of_two_competing_replacements_one_fails(spark, table):
-    first, second = table.stage_replace(spark.range(1)), table.stage_replace(spark.range(2))
-    first.commit()
-    with pytest.raises(RuntimeError, match="another job"):
-        second.commit()
+@pytest.mark.parametrize(
+    ("stage", "overtake"),
+    [(Table.stage_replace, Table.replace), (Table.stage_replace, Table.append), (Table.stage_append, Table.replace)],
+)
+def test_a_commit_that_would_lose_rows_to_another_job_fails(spark, table, stage, overtake):
+    staged = stage(table, spark.range(5))
+    overtake(table, spark.range(1))
+    with pytest.raises(ConcurrentChange):
+        staged.commit()
     assert ids(table.read()) == [0]
 
 

@@ -10,6 +10,7 @@ from loadbay.operators.orders import parse_file_lines, with_table_row
 from loadbay.session import materialize, unique_name
 from loadbay.sinks.destination import Destination
 from loadbay.sinks.tables import Table
+from loadbay.sinks.text import new_folder
 from loadbay.sources.bucket import ARCHIVE_PATTERN, Bucket, StoredFiles
 from loadbay.storage import Location
 
@@ -62,18 +63,15 @@ def bundle_files(files: Bucket | StoredFiles, pattern: str, output: str, bundle_
     # Slices keep a small file together and spread a huge one over the bundles of its day.
     bundle = F.pmod(F.xxhash64("file_path", F.expr(f"line_no div {_LINES_PER_SLICE}")), "bundles")
     line = F.coalesce("line_text", F.raise_error(F.concat_ws(": ", "file_path", "read_error")))
-    target = Location(spark, output) / unique_name("run")
-    draft = target.draft()
-    (
+    bundled = (
         files.lines(join_summary(fresh, per_day, ["archive_day"]))
         .repartition(bundles, "archive_day", bundle)
         .sortWithinPartitions("archive_day", "file_path", "line_no")
         .select("archive_day", line)
-        .write.partitionBy("archive_day")
-        .text(draft.path, compression="gzip")
     )
-    fresh.write.parquet((draft / "sources").path)
-    target.publish(draft)
+    with new_folder(spark, f"{output}/{unique_name('run')}") as draft:
+        bundled.write.partitionBy("archive_day").text(draft, compression="gzip")
+        fresh.write.parquet(f"{draft}/sources")
 
 
 def compact_archive(spark: SparkSession, bucket: str, output: str, *, pattern: str = ARCHIVE_PATTERN) -> None:

@@ -10,7 +10,7 @@ from loadbay.operators.words import count_words
 from loadbay.session import unique_name
 from loadbay.sinks.destination import Destination, Quarantine, beside, commit_all, sorted_out
 from loadbay.sinks.tables import Table
-from loadbay.sinks.text import write_shards
+from loadbay.sinks.text import new_folder, write_shards
 from loadbay.sources.text import read_lines
 
 
@@ -18,11 +18,11 @@ def extract_sales(
     spark: SparkSession, source: str, output: str, *, errors: str | None = None, strict: bool = False
 ) -> None:
     """Turn a sales CSV export into text files of product, line total and time."""
-    sales = parse_sale_lines(read_lines(spark, source))
+    sales = parse_sale_lines(read_lines(spark, source)).withColumn("row", F.struct(extract_line()))
     quarantine = Quarantine(spark, errors or beside(output, "errors"), strict)
-    with sorted_out(sales.withColumn("row", F.struct(extract_line()))) as (lines, failures):
+    with new_folder(spark, output) as draft, sorted_out(sales) as (lines, failures):
         rejected = quarantine.stage(failures)
-        write_shards(lines, output)
+        lines.write.text(draft)
         commit_all(rejected)
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import read_utf8
 from loadbay.operators.audit import daily_counts
 from loadbay.operators.messages import message_lines
 from loadbay.operators.orders import parse_file_lines, parse_message_lines, table_rows
@@ -91,7 +90,7 @@ def stream_binary_messages(spark: SparkSession, folder: str) -> DataFrame:
 def stream_text_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Land the text subscription in a table, one row per delivery, with each body as well-formed UTF-8."""
     snapshot = Snapshot(spark, folder)
-    deliveries = text_messages(spark, snapshot.path("text_messages")).withColumn("body", read_utf8(F.col("body")))
+    deliveries = text_messages(spark, snapshot.path("text_messages"))
     append_stream(deliveries, snapshot.scratch("landed"), "text", DRAIN).awaitTermination()
     return Table(spark, snapshot.scratch("landed")).read()
 

@@ -11,6 +11,7 @@ ever deleted. Like Structured Streaming's own checkpoints, this needs a file sys
 """
 
 import json
+import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from loadbay.session import unique_name
 from loadbay.sources.schema_files import SchemaError
 from loadbay.storage import Location
 
+log = logging.getLogger(__name__)
+
 
 def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
@@ -71,6 +74,8 @@ class StagedLoad:
     def commit(self) -> None:
         if self.is_overtaken() or not self.target.publish(self.draft):
             raise ConcurrentChange(f"another job has changed {self.target.parent.path}; run this one again")
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: %d rows", self.target.path, _read(self.target.spark, self.schema, [self.target.path]).count())
 
 
 class Table:
@@ -202,7 +207,7 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, load: str) -> None:
         if self._is_due_for_rewrite() and not self.table.holds(load):
-            self.table.replace(self.merge(changes.unionByName(self.table.read())), load)
+            self.table.replace(self.merge(changes.unionByName(self.table.read())), load, self.table.schema)
         else:
             self.table.append(changes, load)
 

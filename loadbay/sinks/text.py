@@ -1,16 +1,26 @@
 """Sharded text output."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.storage import Location
 
 
-def write_shards(lines: DataFrame, folder: str) -> None:
-    """Write one text column as part files, one per task, into a new folder that appears only when it is whole."""
-    target = Location(lines.sparkSession, folder)
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden place to write to, which becomes ``path`` only if the block succeeds."""
+    target = Location(spark, path)
     if not target.exists():
         draft = target.draft()
-        lines.write.text(draft.path)
+        yield draft.path
         if target.publish(draft):
             return
-    raise FileExistsError(f"{folder} exists; earlier output is never overwritten")
+    raise FileExistsError(f"{path} exists; earlier output is never overwritten")
+
+
+def write_shards(lines: DataFrame, folder: str) -> None:
+    """Write one text column as part files, one per task, into a new folder."""
+    with new_folder(lines.sparkSession, folder) as draft:
+        lines.write.text(draft)

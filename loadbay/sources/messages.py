@@ -58,7 +58,7 @@ def packed_messages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def text_messages(spark: SparkSession, source: str) -> DataFrame:
-    """A stream of deliveries whose ``body`` is text."""
+    """A stream of deliveries whose ``body`` is well-formed text."""
     if not source.startswith(_KAFKA):
-        return _folder_stream(spark, source, TEXT_MESSAGE_SCHEMA)
+        return _folder_stream(spark, source, TEXT_MESSAGE_SCHEMA).withColumn("body", read_utf8(F.col("body")))
     return packed_messages(spark, source).withColumn("body", read_utf8(F.col("payload"))).drop("payload")

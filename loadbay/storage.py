@@ -49,7 +49,8 @@ class Location:
         # One text, "{path,path}", crosses over from the JVM much faster than thousands of entries.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
         listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
-        return sorted(path.rpartition("/")[2] for path in listed.split(f",{self.qualified}/"))
+        scheme = listed.partition("/")[0]
+        return sorted(path.rpartition("/")[2] for path in listed.split(f",{scheme}/"))
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

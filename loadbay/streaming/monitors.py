@@ -24,8 +24,10 @@ ALERT_MIN_LINES, ALERT_ONE_IN = 20, 5
 
 
 def _latest_revisions(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The last row written for each key. Rows that a rewrite has merged have no revision and are the oldest."""
     values = [name for name in rows.columns if name not in (*keys, "revision")]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "revision").alias("latest")).select(*keys, "latest.*")
+    latest = F.max_by(F.struct(*values), F.coalesce("revision", F.lit("")))
+    return rows.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
 
 
 def _track_aggregate(totals: DataFrame, target: KeyedTable, state: str, trigger: str) -> StreamingQuery:

@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Tests plan many tiny jobs, which the JVM's quick compiler gets through sooner.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Results are in UTC whatever the session says, and a zone with a quarter-hour offset would show otherwise.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

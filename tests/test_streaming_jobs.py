@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from loadbay.jobs.payloads import publish_orders
 from loadbay.operators.orders import TABLE_COLUMNS
+from loadbay.sinks.tables import KeyedTable
 from loadbay.sources.messages import PACKED_MESSAGE_SCHEMA, TEXT_MESSAGE_SCHEMA, kafka_deliveries
 from loadbay.sources.schema_files import SchemaError
 from loadbay.streaming import loaders, matching, monitors
@@ -189,7 +190,11 @@ def test_published_orders_load_through_the_stream(spark, site):
         (monitors.track_sessions, monitors.publisher_sessions, expected.sessions),
     ],
 )
-def test_monitors_ignore_arrival_order_and_restarts(spark, site, track, opened, brute_force):
+def test_monitors_ignore_arrival_order_restarts_and_rewrites(spark, site, monkeypatch, track, opened, brute_force):
+    def is_second_batch(keyed):
+        return bool(keyed.table.loads()) and not keyed.table.superseded()
+
+    monkeypatch.setattr(KeyedTable, "_is_due_for_rewrite", is_second_batch)
     source, deliveries = site.text, shuffled_deliveries(5)
     if track is monitors.track_sessions:
         source, deliveries = site.packed, as_packed(deliveries)

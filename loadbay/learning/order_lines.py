@@ -208,6 +208,11 @@ def score_unusual(orders: DataFrame, model: str, *, threshold: float = 6.0) -> D
     """
     lines = _with_closest_profile(_with_features(orders, to_double), model)
     deviations = _deviations(F.col("profile"))
+    # Without a quantity the amount is judged at the usual one, allowing for the spread of both.
+    at_usual_quantity = F.expr("""
+        (asinh(numbers.amount / greatest(sinh(profile.quantity.centre) / 100, 1) * 100) - profile.unit_price.centre)
+        / hypot(profile.unit_price.spread, profile.quantity.spread)""")
+    deviations["unit_price"] = F.coalesce(deviations["unit_price"], at_usual_quantity)
     # A lenient load stores a missing profit as zero, so a margin that is off at exactly zero counts double.
     deviations["margin"] *= F.when(F.col("numbers.profit") == 0, 2).otherwise(1)
     sizes = [F.struct(F.abs(value).alias("score"), F.lit(name).alias("reason")) for name, value in deviations.items()]

@@ -65,10 +65,17 @@ def test_nothing_is_predicted_without_labels(spark, tmp_path):
 
 def test_wrong_numbers_stand_out(spark, orders, tmp_path):
     wrong = {"hundredfold": ("6000", "12", "1"), "wrapped": ("-2147483000", "12", "1"), "defaulted": ("60", "12", "0")}
+    wrong |= {"wrapped without quantity": ("2147483000", "12", None), "zero profit": ("60", "0", "1")}
     planted = order_rows(spark, [(name, *numbers, "Home", "Lamps") for name, numbers in wrong.items()])
     flagged = order_lines.learn_unusual(orders.union(planted), str(tmp_path)).where("unusual")
     reasons = dict(flagged.select("order_id", "reason").collect())
-    assert reasons == {"hundredfold": "unit_price", "wrapped": "unit_price", "defaulted": "quantity"}
+    assert reasons == {
+        "hundredfold": "unit_price",
+        "wrapped": "unit_price",
+        "defaulted": "quantity",
+        "wrapped without quantity": "unit_price",
+        "zero profit": "margin",
+    }
 
 
 def test_the_codec_is_chosen_from_the_saved_model(spark, tmp_path):

@@ -1,6 +1,7 @@
 """From deliveries to lines: dropping redeliveries, decoding payloads and splitting bodies."""
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,15 +37,20 @@ def both_feeds(text: DataFrame, packed: DataFrame) -> DataFrame:
     return as_packed.withColumn("feed", F.lit("text")).unionByName(packed.withColumn("feed", F.lit("packed")))
 
 
-def decode(messages: DataFrame, payload: str = "payload", max_bytes: int = MAX_TEXT_BYTES) -> DataFrame:
-    """Add each payload's ``codec`` and ``body``, or a ``read_error`` and no body if it is broken."""
+@cache
+def _decoded(payload: str) -> Column:
     data = F.coalesce("unpacked.data", F.when(F.isnull("unpacked"), F.col(payload)))
-    decoded = F.struct(
+    return F.struct(
         codec_of(F.col(payload)).alias("codec"),
         read_utf8(data).alias("body"),
         F.col("unpacked.error").alias("read_error"),
     )
-    return with_fields(messages.withColumn("unpacked", unpack(F.col(payload), max_bytes)), decoded).drop("unpacked")
+
+
+def decode(messages: DataFrame, payload: str = "payload", max_bytes: int = MAX_TEXT_BYTES) -> DataFrame:
+    """Add each payload's ``codec`` and ``body``, or a ``read_error`` and no body if it is broken."""
+    unpacked = messages.withColumn("unpacked", unpack(F.col(payload), max_bytes))
+    return with_fields(unpacked, _decoded(payload)).drop("unpacked")
 
 
 def message_lines(messages: DataFrame, keep_lineless: bool = False) -> DataFrame:

@@ -45,7 +45,11 @@ _FRACTION = r"(?:\.[0-9]{1,18}+)?+"
 
 @dataclass(frozen=True)
 class _Format:
-    """The rules of one record format, as expressions over a line and its members."""
+    """The rules of one record format. They are built once, because a stream plans anew for every batch.
+
+    ``routine`` reads the six values of a routine line. For any other line, ``texts`` and ``numbers`` read the three
+    fields of each kind from its members, and ``error`` gives its first fault.
+    """
 
     money_type: str
     routine: Column
@@ -82,6 +86,7 @@ def _first_fault(faults: Sequence[tuple[Column, str]]) -> Column:
 
 
 def _unread(values: str, keys: Sequence[str], complaint: str) -> list[tuple[Column, str]]:
+    """A fault for each key whose place in the array ``values`` is null."""
     return [(F.expr(f"{values}[{place}] IS NULL"), f"{key} {complaint}") for place, key in enumerate(keys)]
 
 
@@ -216,9 +221,14 @@ def fields_as(names: Sequence[str]) -> list[Column]:
     return [F.col(field).alias(name) for field, name in zip(FIELDS, names)]
 
 
+@cache
+def _as_text(name: str, kind: str) -> Column:
+    return double_text(F.col(name)) if kind == "double" else F.col(name).cast("string")
+
+
 def _field_texts(orders: DataFrame) -> list[Column]:
     types = dict(orders.dtypes)
-    return [double_text(F.col(name)) if types[name] == "double" else F.col(name).cast("string") for name in FIELDS]
+    return [_as_text(name, types[name]) for name in FIELDS]
 
 
 def with_table_row(orders: DataFrame, origin: Sequence[str] = ()) -> DataFrame:

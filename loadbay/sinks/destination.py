@@ -39,6 +39,7 @@ def sorted_out(checked: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
 
 
 def commit_all(*loads: StagedLoad | None) -> None:
+    """Commit in the given order. The table whose load marks a job as done must come last."""
     for load in loads:
         if load is not None:
             load.commit()

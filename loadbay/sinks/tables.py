@@ -173,11 +173,13 @@ class Table:
         return StagedLoad(draft, target, schema, lambda: self.loads() != replaced)
 
     def append(self, rows: DataFrame, load: str | None = None) -> "Table":
+        """Add rows in one step. A named load that is already in is not even computed."""
         if staged := self.stage_append(rows, load):
             staged.commit()
         return self
 
     def replace(self, rows: DataFrame, load: str | None = None, schema: StructType | None = None) -> "Table":
+        """Make these rows the whole table in one step, with their own schema unless one is given."""
         self.stage_replace(rows, load, schema).commit()
         return self
 

@@ -5,7 +5,7 @@ quadratic for a placeholder id. Instead, the *sightings* of orders are stored, a
 through time.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -37,7 +37,7 @@ def count_matches(sightings: DataFrame) -> DataFrame:
         "order_id", "message_id", f"inline(if(feed = 'text', array({enters}, {leaves}), array({asks})))"
     ).withColumn("slot", floor_divide(F.col("moment"), _SLOT))
 
-    def before(window, *order):
+    def before(window: WindowSpec, *order: Column | str) -> WindowSpec:
         return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
     of_order, of_slot = Window.partitionBy("order_id"), Window.partitionBy("order_id", "slot")
@@ -78,6 +78,7 @@ def _fullest_counts(counts: DataFrame) -> DataFrame:
 
 
 def cross_feed_matches(spark: SparkSession, table: str) -> KeyedTable:
+    """The live table with one row per packed message and order that has a match."""
     return KeyedTable(spark, table, _fullest_counts)
 
 

@@ -54,6 +54,7 @@ def track_category_totals(
 
 
 def category_totals(spark: SparkSession, table: str) -> KeyedTable:
+    """The live table with one row per hour and category."""
     return KeyedTable(spark, table, partial(_latest_revisions, keys=["hour_start", "category"]))
 
 
@@ -77,6 +78,7 @@ def track_error_rate(
 
 
 def error_rates(spark: SparkSession, table: str) -> KeyedTable:
+    """The live table with one row per window. A window starts every quarter of an hour."""
     return KeyedTable(spark, table, partial(_latest_revisions, keys=["window_start"]))
 
 
@@ -111,6 +113,7 @@ def track_current_orders(
 
 
 def current_orders(spark: SparkSession, table: str) -> KeyedTable:
+    """The live table with one row per order."""
     return KeyedTable(spark, table, merge_versions)
 
 
@@ -156,4 +159,5 @@ def track_sessions(spark: SparkSession, source: str, table: str, *, trigger: str
 
 
 def publisher_sessions(spark: SparkSession, table: str) -> KeyedTable:
+    """The live table with one row per session, open ones included."""
     return KeyedTable(spark, table, merge_sessions)

@@ -18,8 +18,8 @@ from loadbay.sources.messages import PACKED_MESSAGE_SCHEMA, TEXT_MESSAGE_SCHEMA,
 from loadbay.sources.schema_files import SchemaError
 from loadbay.streaming import loaders, matching, monitors
 from loadbay.streaming.runner import DRAIN, Feeds
+from tests import live_tables
 from tests.awkward import NOON, file_line, message_line, packed
-from tests.plans import test_streams as expected
 from tests.support import assert_rows, stopped_before_commit
 
 TextMessage = namedtuple("TextMessage", TEXT_MESSAGE_SCHEMA.names)
@@ -184,10 +184,10 @@ def test_published_orders_load_through_the_stream(spark, site):
 @pytest.mark.parametrize(
     ("track", "opened", "brute_force"),
     [
-        (monitors.track_category_totals, monitors.category_totals, expected.category_totals),
-        (monitors.track_error_rate, monitors.error_rates, expected.error_rates),
-        (monitors.track_current_orders, monitors.current_orders, expected.current_orders),
-        (monitors.track_sessions, monitors.publisher_sessions, expected.sessions),
+        (monitors.track_category_totals, monitors.category_totals, live_tables.category_totals),
+        (monitors.track_error_rate, monitors.error_rates, live_tables.error_rates),
+        (monitors.track_current_orders, monitors.current_orders, live_tables.current_orders),
+        (monitors.track_sessions, monitors.publisher_sessions, live_tables.sessions),
     ],
 )
 def test_monitors_ignore_arrival_order_restarts_and_rewrites(spark, site, monkeypatch, track, opened, brute_force):
@@ -222,7 +222,7 @@ def test_matches_do_not_depend_on_which_feed_comes_first(spark, site):
         drain()
     site.deliver(site.packed, binary[80:])
     drain()
-    assert_rows(matching.cross_feed_matches(spark, site.table).read(), expected.cross_feed_matches(text, binary))
+    assert_rows(matching.cross_feed_matches(spark, site.table).read(), live_tables.cross_feed_matches(text, binary))
 
 
 def test_kafka_records_become_deliveries(spark):

@@ -13,8 +13,6 @@ import numpy as np
 
 GZIP_TAG, GZIP_MAGIC, GZIP_FRAMING = b"\xbf", b"\x1f\x8b", 16 + zlib.MAX_WBITS
 
-# A text is one Spark value and must fit in a task. A payload that inflates beyond this is reported, not cut.
-MAX_TEXT_BYTES = 512 << 20
 # An optimal code only gets longer than this for a text of over ten billion characters.
 MAX_CODE_BITS = 48
 # A code and the number of its payload share one 64-bit search key, which bounds the size of a batch.
@@ -178,8 +176,8 @@ def inflate_blocks(stream: BinaryIO) -> Iterator[bytes]:
             data += stream.read(block_bytes)
 
 
-def inflate(data: bytes, max_bytes: int = MAX_TEXT_BYTES) -> tuple[bytes | None, str | None]:
-    """The contents of gzip data, or what is wrong with it."""
+def inflate(data: bytes, max_bytes: int) -> tuple[bytes | None, str | None]:
+    """The contents of gzip data, or what is wrong with it. Contents beyond ``max_bytes`` are refused, not cut."""
     contents = io.BytesIO()
     try:
         for block in inflate_blocks(io.BytesIO(data)):

@@ -10,15 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from loadbay.functions.decoders import (
-    GZIP_MAGIC,
-    GZIP_TAG,
-    MAX_BATCH_ROWS,
-    MAX_TEXT_BYTES,
-    inflate,
-    unpack_five_bit,
-    unpack_huffman,
-)
+from loadbay.functions.decoders import GZIP_MAGIC, GZIP_TAG, MAX_BATCH_ROWS, inflate, unpack_five_bit, unpack_huffman
 from loadbay.functions.encoders import FiveBit, Huffman, prepare
 
 # The codecs in order of preference, and the first bytes that name them. Any other first byte is plain text.
@@ -72,7 +64,7 @@ def payload_size(payload: Column | str) -> Column:
     return F.coalesce(F.octet_length(payload), F.lit(0)).cast("bigint")
 
 
-def unpack(payload: Column, max_bytes: int = MAX_TEXT_BYTES) -> Column:
+def unpack(payload: Column, max_bytes: int) -> Column:
     """``data`` or an ``error`` for a compressed payload. Null for a plain one, which never leaves the JVM."""
 
     def compute(payloads: list[bytes]) -> Iterator[tuple]:
@@ -88,14 +80,14 @@ def unpack(payload: Column, max_bytes: int = MAX_TEXT_BYTES) -> Column:
     return _apply(compute, F.when(codec_of(payload) != "plain", payload), data=pa.binary(), error=pa.string())
 
 
-def unwrap(payload: Column, max_layers: int) -> Column:
+def unwrap(payload: Column, max_layers: int, max_bytes: int) -> Column:
     """The ``remainder`` after inflating all gzip ``layers`` of a payload, tagged or bare, or an ``error``."""
 
     def peel(data: bytes) -> tuple:
         for layers in range(max_layers + 1):
             if not data.startswith((GZIP_TAG, GZIP_MAGIC)):
                 return data, layers, None
-            data, error = inflate(data.removeprefix(GZIP_TAG))
+            data, error = inflate(data.removeprefix(GZIP_TAG), max_bytes)
             if error:
                 return None, layers, error
         return None, max_layers, f"more than {max_layers} gzip layers"

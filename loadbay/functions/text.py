@@ -5,6 +5,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LINES_PER_BLOCK = 10_000
+_HUGE_BODY_BYTES = 1 << 20
+
 
 def read_utf8(data: Column) -> Column:
     """Bytes as text; each ill-formed sequence becomes U+FFFD."""
@@ -21,16 +24,21 @@ def sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
-def split_message(body: Column) -> Column:
-    """The lines of a message: it splits at LF or CRLF, and empty pieces at its end are dropped.
+def message_blocks(body: Column) -> Column:
+    """The lines of a message in blocks, each of which splits into its lines at LF.
 
-    A lone CR is data. A null or empty body is one empty line, and a body of only line breaks has none.
+    Lines end at LF or CRLF, and empty ones at the end are dropped. A lone CR is data. A null or empty body is one
+    empty line, and a body of only line breaks has none. An ordinary body is one block. A huge one is cut after every
+    ``LINES_PER_BLOCK`` lines, because an array of all its lines could take fifty times its own memory.
     """
-    trimmed = F.rtrim(F.replace(body, F.lit("\r\n"), F.lit("\n")), F.lit("\n"))
+    uniform = F.replace(body, F.lit("\r\n"), F.lit("\n"))
+    one_final_break = F.regexp_replace(uniform, r"(?<!\n)\n*+\z", "\n")
+    block = rf"((?:[^\n]*+\n(?!\z)){{0,{LINES_PER_BLOCK - 1}}}+[^\n]*+)\n"
     return (
         F.when(body.isNull(), F.array(F.lit("")))
-        .when(body.substr(1, 1).isin("\r", "\n") & (trimmed == ""), F.array())
-        .otherwise(F.split(trimmed, "\n"))
+        .when(body.substr(1, 1).isin("\r", "\n") & body.rlike(r"\A(?:\r?\n)++\z"), F.array())
+        .when(F.octet_length(body) > _HUGE_BODY_BYTES, F.regexp_extract_all(one_final_break, F.lit(block)))
+        .otherwise(F.array(F.rtrim(uniform, F.lit("\n"))))
     )
 
 

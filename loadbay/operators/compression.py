@@ -10,6 +10,7 @@ from loadbay.functions.text import sha256
 from loadbay.operators.frames import rank_within, spread_if_small, with_fields
 from loadbay.operators.messages import decode
 from loadbay.operators.orders import MESSAGE_KEYS, TEXT_FIELDS, fields_as
+from loadbay.session import max_text_bytes
 
 MAX_GZIP_LAYERS = 16
 
@@ -73,7 +74,8 @@ def rescue(messages: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     suspects = messages.where(codec_of(payload).isin("gzip", "huffman") | is_bare_gzip(payload))
-    opened = decode(with_fields(suspects, unwrap(payload, MAX_GZIP_LAYERS)), "remainder")
+    peeled = with_fields(suspects, unwrap(payload, MAX_GZIP_LAYERS, max_text_bytes(messages.sparkSession)))
+    opened = decode(peeled, "remainder")
     expected_layers = ((codec_of(payload) == "gzip") & (F.col("codec") == "plain")).cast("int")
     return (
         opened.withColumn("error", F.coalesce("error", "read_error"))

@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.decoders import MAX_TEXT_BYTES
 from loadbay.functions.payloads import codec_of, unpack
-from loadbay.functions.text import read_utf8, split_message
+from loadbay.functions.text import LINES_PER_BLOCK, message_blocks, read_utf8
 from loadbay.operators.frames import spread_if_small, with_fields
 from loadbay.operators.orders import parse_message_lines, valid
+from loadbay.session import max_text_bytes
 
 
 def first_deliveries(deliveries: DataFrame, key: Sequence[str] = ("message_id",)) -> DataFrame:
@@ -47,8 +47,9 @@ def _decoded(payload: str) -> Column:
     )
 
 
-def decode(messages: DataFrame, payload: str = "payload", max_bytes: int = MAX_TEXT_BYTES) -> DataFrame:
-    """Add each payload's ``codec`` and ``body``, or a ``read_error`` and no body if it is broken."""
+def decode(messages: DataFrame, payload: str = "payload", max_bytes: int | None = None) -> DataFrame:
+    """Add each payload's ``codec`` and ``body``, or a ``read_error`` and no body if it is broken or too large."""
+    max_bytes = max_bytes or max_text_bytes(messages.sparkSession)
     unpacked = messages.withColumn("unpacked", unpack(F.col(payload), max_bytes))
     return with_fields(unpacked, _decoded(payload)).drop("unpacked")
 
@@ -59,16 +60,17 @@ def message_lines(messages: DataFrame, keep_lineless: bool = False) -> DataFrame
     A broken payload gives one row without a line that keeps the ``payload`` and has a ``read_error``. With
     ``keep_lineless`` a body of only line breaks gives a row without a line too, so every delivery has a row.
     """
-    lines = split_message(F.col("body"))
+    blocks = message_blocks(F.col("body"))
     if "payload" in messages.columns:
         is_broken = F.isnotnull("read_error")
         messages = decode(messages).withColumn("payload", F.when(is_broken, F.col("payload"))).drop("codec")
-        lines = F.when(is_broken, F.array(F.lit(None))).otherwise(lines)
+        blocks = F.when(is_broken, F.array(F.lit(None))).otherwise(blocks)
+    kept = [name for name in messages.columns if name != "body"]
     explode = F.posexplode_outer if keep_lineless else F.posexplode
     return (
-        messages.select("*", explode(lines).alias("line_no", "line_text"))
-        .withColumn("line_no", F.when(F.isnotnull("line_text"), F.col("line_no") + 1))
-        .drop("body")
+        messages.select(*kept, explode(blocks).alias("block_no", "block"))
+        .select(*kept, "block_no", F.posexplode_outer(F.split("block", "\n")).alias("place", "line_text"))
+        .select(*kept, F.expr(f"block_no * {LINES_PER_BLOCK} + place + 1 AS line_no"), "line_text")
     )
 
 

@@ -27,6 +27,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def max_text_bytes(spark: SparkSession) -> int:
+    """How far a payload may inflate before it is reported instead of decoded: 8 MiB per GiB of executor memory.
+
+    A few hundred kilobytes of gzip can hold one ill-formed line of any size, which triples as text and is then
+    copied many times on its way into the error table. Beyond the cap it would not fit in one row at all.
+    """
+    if is_local(spark):
+        memory = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    else:
+        memory = spark._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") << 20
+    return min(memory // 128, 256 << 20)
+
+
 def unique_name(purpose: str) -> str:
     """A name no other run uses. Names with the same purpose sort by age."""
     return f"{purpose}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

@@ -144,7 +144,7 @@ class Bucket:
     A file larger than ``range_bytes`` is read in ranges by many tasks, unless it is gzipped.
     """
 
-    def __init__(self, spark: SparkSession, root: str, range_bytes: int = 16 << 20):
+    def __init__(self, spark: SparkSession, root: str, range_bytes: int = 8 << 20):
         self.spark = spark
         self.root = Location(spark, root).qualified
         self.range_bytes = range_bytes

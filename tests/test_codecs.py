@@ -32,7 +32,7 @@ UNPACKERS = {
     "plain": lambda payloads: [(payload, None) for payload in payloads],
     "five_bit": decoders.unpack_five_bit,
     "huffman": decoders.unpack_huffman,
-    "gzip": lambda payloads: [decoders.inflate(payload[1:]) for payload in payloads],
+    "gzip": lambda payloads: [decoders.inflate(payload[1:], 1 << 20) for payload in payloads],
 }
 
 

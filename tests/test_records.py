@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import read_utf8, split_file, split_message
+from loadbay.functions.text import LINES_PER_BLOCK, read_utf8, split_file
+from loadbay.operators.messages import message_lines
 from loadbay.operators.orders import parse_file_lines, parse_message_lines
 from tests import awkward, rules
 from tests.awkward import file_line, message_line
@@ -71,9 +72,24 @@ def test_hostile_lines_neither_hang_nor_overflow_the_stack(spark):
 
 def test_every_mix_of_line_breaks(spark):
     texts = ["".join(chars) for length in range(7) for chars in itertools.product("a\r\n", repeat=length)]
-    text = F.col("line_text")
-    result = frame_of(spark, texts).select(text, split_message(text).alias("message"), split_file(text).alias("file"))
-    assert_rows(result, [(text, rules.message_lines(text), rules.file_lines("", text.encode())) for text in texts])
+    frame = frame_of(spark, texts, "text")
+    as_files = frame.withColumn("lines", split_file(F.col("text")))
+    assert_rows(as_files, [(text, rules.file_lines("", text.encode())) for text in texts])
+    as_messages = message_lines(frame.withColumn("body", F.col("text")))
+    assert_rows(as_messages, [(text, *line) for text in texts for line in enumerate(rules.message_lines(text), 1)])
+
+
+def test_a_huge_body_has_the_same_lines_as_any_other(spark):
+    bulk = "x" * (1 << 20)
+    bodies = [
+        bulk + "\n" * breaks + ending
+        for breaks in (LINES_PER_BLOCK - 1, LINES_PER_BLOCK, 2 * LINES_PER_BLOCK + 1)
+        for ending in ("", "a", "a\r\r\nb\r\n\n")
+    ]
+    bodies += [bulk, "\r\n" * (1 << 20), "\n" + bulk]
+    messages = spark.createDataFrame(pa.table({"message_id": range(len(bodies)), "body": bodies}))
+    expected = [(no, *line) for no, body in enumerate(bodies) for line in enumerate(rules.message_lines(body), 1)]
+    assert_rows(message_lines(messages), expected)
 
 
 def test_ill_formed_utf8_is_replaced_as_unicode_recommends(spark):

@@ -121,3 +121,8 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="all executors share"):
         session.shared_folder(spark)
+
+
+def test_the_size_of_a_text_is_bounded_by_executor_memory(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert session.max_text_bytes(spark) == 8 << 20

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.numbers import double_text
 from loadbay.functions.text import sha256
 from loadbay.operators.compression import tag_bare_gzip
 from loadbay.operators.dead_letters import dead_letter
@@ -74,19 +75,19 @@ def unify_feeds(
 
 
 def _reprocess(payloads: DataFrame) -> DataFrame:
-    """Each line of the payloads with the format it was ``read_as`` and its ``row``, or with its ``failure``."""
+    """Each line of the payloads with the format it was ``read_as`` and its fields, or with its ``failure``."""
     orders = parse_any_lines(message_lines(payloads.withColumn("payload", tag_bare_gzip(F.col("payload")))))
-    row = F.col("row")
-    for field, column in (("amount", "Amount"), ("profit", "Profit")):
-        as_integer = F.when(F.col("dialect") == "message", F.col(field).try_cast("int").cast("string"))
-        row = row.withField(column, F.coalesce(as_integer, f"row.{column}"))
-    return with_table_row(orders).select(
-        "payload_sha256",
-        "line_no",
-        F.col("dialect").alias("read_as"),
-        F.when(F.isnull("error"), row).alias("row"),
-        F.when(F.isnotnull("error"), dead_letter(orders)).alias("failure"),
-    )
+    failure = F.when(F.isnotnull("error"), dead_letter(orders)).alias("failure")
+    return orders.select("payload_sha256", "line_no", F.col("dialect").alias("read_as"), *FIELDS, failure)
+
+
+def _saved_lines(outcomes: DataFrame) -> DataFrame:
+    """The lines that could be read, with their money spelt as the loader of their format spells it."""
+    saved = outcomes.where("read_as IS NOT NULL")
+    for name in ("amount", "profit"):
+        as_integer = F.when(F.col("read_as") == "message", F.col(name).try_cast("int").cast("string"))
+        saved = saved.withColumn(name, F.coalesce(as_integer, double_text(F.col(name))))
+    return with_table_row(saved, origin=("payload_sha256", "line_no", "read_as")).select("row.*")
 
 
 def replay_dead_letters(failures: DataFrame, table: str, *, errors: str | None = None) -> DataFrame:
@@ -113,6 +114,6 @@ def replay_dead_letters(failures: DataFrame, table: str, *, errors: str | None =
     for load in ledger.loads():
         if not destination.table.holds(load):
             outcomes = ledger.read(load)
-            saved, unsaved = outcomes.where("row IS NOT NULL"), outcomes.where("failure IS NOT NULL")
-            destination.commit(saved.select("row.*"), unsaved.select("failure.*"), load)
-    return ledger.read().where("row IS NOT NULL").select("payload_sha256", "line_no", "read_as", "row.*")
+            unsaved = outcomes.where("read_as IS NULL").select("failure.*")
+            destination.commit(_saved_lines(outcomes).select(*TABLE_COLUMNS), unsaved, load)
+    return _saved_lines(ledger.read())

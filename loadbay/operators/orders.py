@@ -187,21 +187,19 @@ def parse_any_lines(lines: DataFrame) -> DataFrame:
 
     The id is demanded because nearly any object passes as a file record of nulls and zeros.
     """
-    record = F.struct(*FIELDS)
     first_try = parse_message_lines(lines).withColumns(
         {
-            "as_message": F.when(F.isnull("error"), record),
+            "as_message": F.when(F.isnull("error"), F.struct(*FIELDS)),
             "whole_line": F.col("line_text"),
             "line_text": F.when(F.isnotnull("error"), F.col("line_text")),
         }
     )
     both = parse_file_lines(first_try.drop(*FIELDS, "error")).withColumn("line_text", F.col("whole_line"))
     dialect = F.when(F.isnotnull("as_message"), "message").when(F.isnotnull("order_id"), "file")
-    chosen = F.coalesce("as_message", F.when(F.isnotnull("order_id"), record))
     return both.select(
         *lines.columns,
         dialect.alias("dialect"),
-        *(chosen[name].alias(name) for name in FIELDS),
+        *(F.expr(f"if(order_id IS NULL, as_message.{name}, {name}) AS {name}") for name in FIELDS),
         F.when(dialect.isNull(), F.coalesce("error", F.lit("line is in neither order format"))).alias("error"),
     )
 

@@ -10,15 +10,9 @@ from loadbay.session import build_session
 from tests import awkward
 from tests.support import Site, Tables
 
-WITH_ODD_ROWS, WITHOUT_ROWS = "with-odd-rows", "without-rows"
-
 
 def pytest_addoption(parser):
-    parser.addoption(
-        "--snapshot",
-        default=WITH_ODD_ROWS,
-        help=f"what the whole-table tests run on: {WITH_ODD_ROWS}, {WITHOUT_ROWS} or a folder in TEST_DATA_DIR",
-    )
+    parser.addoption("--snapshot", help="a folder in TEST_DATA_DIR on which to run the whole-table tests")
 
 
 @pytest.fixture(scope="session")
@@ -43,15 +37,14 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables(request, tmp_path_factory):
     """The snapshot of the whole-table tests: by default the smallest given one, with the odd rows added."""
-    given, choice = Path(os.environ["TEST_DATA_DIR"]), request.config.getoption("--snapshot", WITH_ODD_ROWS)
-    if choice not in (WITH_ODD_ROWS, WITHOUT_ROWS):
+    given, choice = Path(os.environ["TEST_DATA_DIR"]), request.config.getoption("--snapshot", None)
+    if choice:
         return Tables(given / choice)
     folder = tmp_path_factory.mktemp("snapshot")
     for name, rows in awkward.rows_by_table().items():
         table = pq.read_table(given / "sf0.001" / f"{name}.parquet")
         added = pa.Table.from_pylist([dict(zip(table.column_names, row)) for row in rows], table.schema)
-        whole = pa.concat_tables([table, added])
-        pq.write_table(whole if choice == WITH_ODD_ROWS else whole.slice(0, 0), folder / f"{name}.parquet")
+        pq.write_table(pa.concat_tables([table, added]), folder / f"{name}.parquet")
     return Tables(folder)
 
 

@@ -1,26 +1,27 @@
 """Unpacking payloads inside a task: the one step of the loaders that Spark has no function for.
 
 Where a token starts depends on the token before it, so one payload cannot be vectorised. Thousands can: each numpy
-step reads the next token of every payload in the batch. The README describes the layouts.
+step reads the next token of every payload in the batch. A long payload is read alone, a window at a time, and comes
+out in blocks. The README describes the layouts.
 """
 
-import io
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
 
 GZIP_TAG, GZIP_MAGIC, GZIP_FRAMING = b"\xbf", b"\x1f\x8b", 16 + zlib.MAX_WBITS
 
-# An optimal code only gets longer than this for a text of over ten billion characters.
-MAX_CODE_BITS = 48
-# A code and the number of its payload share one 64-bit search key, which bounds the size of a batch.
-MAX_BATCH_ROWS = 1 << 14
+# In a batch, a code and the number of its payload share one 64-bit search key. Longer codes are read alone.
+_KEY_BITS, MAX_BATCH_ROWS = 48, 1 << 14
+_WINDOW_BITS, _BLOCK_BYTES = 1 << 16, 1 << 16
 
 # The bytes in a literal, by its first byte.
 _LITERAL_BYTES = np.repeat([1, 2, 3, 4, 1], [0xC0, 0x20, 0x10, 8, 8])
 _CASE_FLIP, _SPACE, _FIRST_LITERAL = 0b00000, 0b11011, 0b11100
+_BAD_TABLE, _BAD_CODE = "huffman table is cut off or is no prefix code", "huffman code is unknown or cut off"
 
 
 class BrokenPayload(ValueError):
@@ -50,19 +51,11 @@ class _Bits:
         is_token = np.zeros(8 * len(self.data), bool)
         row = np.flatnonzero(first < self.ends)
         at = first[row]
-        while len(row) > 32:
+        while len(row):
             is_token[at] = True
             at = at + width_at(at, row)
             going = at < self.ends[row]
             at, row = at[going], row[going]
-        # The last few are long ones. Taking the width at every bit of a stretch leaves only the hops to Python.
-        for position, long_row in zip(at.tolist(), row.tolist()):
-            while (span := min(self.ends[long_row] - position, 1 << 16)) > 0:
-                widths, hops = width_at(position + np.arange(span), long_row).tolist(), [0]
-                while (hop := hops[-1] + widths[hops[-1]]) < len(widths):
-                    hops.append(hop)
-                is_token[position:][hops] = True
-                position += hop
         at = np.flatnonzero(is_token)
         return at, np.repeat(np.arange(len(first)), np.diff(at.searchsorted(self.ends), prepend=0))
 
@@ -73,8 +66,8 @@ class _Bits:
         return [data[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
-def unpack_five_bit(payloads: Sequence[bytes]) -> list[tuple[bytes, None]]:
-    """The bytes of each five-bit payload. None is ever broken."""
+def unpack_five_bit(payloads: Sequence[bytes]) -> list[bytes]:
+    """The bytes of each of many short five-bit payloads. None is ever broken."""
     bits = _Bits(payloads)
     widths = np.append(np.full(_FIRST_LITERAL << 6, 5), 3 + 8 * _LITERAL_BYTES)
     at, row = bits.tokens(bits.starts + 4, lambda at, _: widths[bits.read(at, 11)])
@@ -86,11 +79,11 @@ def unpack_five_bit(payloads: Sequence[bytes]) -> list[tuple[bytes, None]]:
     size = ((token != _CASE_FLIP) & (bits_left >= 5)).astype(np.int64)
     literals = np.flatnonzero((token >= _FIRST_LITERAL) & (bits_left >= 3))
     value[literals], size[literals] = bits.literal(at[literals] + 3, row[literals])
-    return [(data, None) for data in bits.texts(at, value, size)]
+    return bits.texts(at, value, size)
 
 
 def _code_tables(bits: _Bits) -> tuple[np.ndarray, np.ndarray]:
-    """Where each payload's codes begin (-1 if its table is unsound), and all table entries sorted by search key.
+    """Where each payload's codes begin (-1 if its table is unsound or too deep), and all entries by search key.
 
     An entry has a key, a code length, and the value and size of its literal; the escape symbol has size zero.
     The first entry is a sentinel below all keys. ``used`` is how much of a payload's code space is taken.
@@ -98,42 +91,42 @@ def _code_tables(bits: _Bits) -> tuple[np.ndarray, np.ndarray]:
     ones = np.flatnonzero(np.unpackbits(bits.data).view(bool))
     row, at = np.arange(len(bits.starts)), ones[ones.searchsorted(bits.starts + 4)] + 1
     length, used, first = np.zeros_like(row), np.zeros_like(row), np.full(len(row), -1)
-    entries = [np.array([[-1], [MAX_CODE_BITS], [0], [1]])]
+    entries = [np.array([[-1], [_KEY_BITS], [0], [1]])]
     while len(row):
         is_closed = (bits.read(at, 2) == 0b11) & (at + 2 <= bits.ends[row])
         first[row[is_closed]] = at[is_closed] + 2
         growth = ones.take(ones.searchsorted(at), mode="clip") - at
         length = length + growth
         at = at + np.maximum(growth, 1) + 1 + length
-        has_room = (length > 0) & (length <= MAX_CODE_BITS) & (used < 1 << MAX_CODE_BITS)
+        has_room = (length > 0) & (length <= _KEY_BITS) & (used < 1 << _KEY_BITS)
         going = ~is_closed & has_room & (at < bits.ends[row])
         row, at, length, used = row[going], at[going], length[going], used[going]
 
-        span = 1 << (MAX_CODE_BITS - length)
+        span = 1 << (_KEY_BITS - length)
         value, size = bits.literal(at, row)
         size[bits.read(at, 2) == 0b10] = 0
-        key = (row << MAX_CODE_BITS) | (bits.read(at - length, MAX_CODE_BITS) & -span)
+        key = (row << _KEY_BITS) | (bits.read(at - length, _KEY_BITS) & -span)
         entries.append(np.array([key, length, value, size]))
         at, used = at + np.maximum(8 * size, 2), used + span
     entries = np.hstack(entries)
     return first, entries[:, entries[0].argsort()]
 
 
-def unpack_huffman(payloads: Sequence[bytes]) -> list[tuple[bytes | None, str | None]]:
-    """The bytes of each Huffman payload, or what is wrong with it."""
+def unpack_huffman(payloads: Sequence[bytes]) -> list[bytes | None]:
+    """The bytes of each of many short Huffman payloads. None leaves it to ``huffman_blocks`` to read or refuse."""
     bits = _Bits(payloads)
     first, entries = _code_tables(bits)
     keys, lengths, values, sizes = np.ascontiguousarray(entries)
     # A code owns all keys that start with it, so codes that start each other own overlapping ranges.
-    key_ends = keys + (1 << (MAX_CODE_BITS - lengths))
-    first[keys[1:][keys[1:] < key_ends[:-1]] >> MAX_CODE_BITS] = -1
+    key_ends = keys + (1 << (_KEY_BITS - lengths))
+    first[keys[1:][keys[1:] < key_ends[:-1]] >> _KEY_BITS] = -1
 
     # Most codes are found by their first byte in a direct table, and only longer ones by a search.
-    spare = MAX_CODE_BITS - 8
+    spare = _KEY_BITS - 8
     by_first_byte = np.repeat(np.arange(len(keys)), np.diff(-(-keys >> spare), append=len(payloads) << 8))
 
     def look_up(at: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        key = row << MAX_CODE_BITS | bits.read(at, MAX_CODE_BITS)
+        key = row << _KEY_BITS | bits.read(at, _KEY_BITS)
         entry = by_first_byte[key >> spare]
         missed = (key >= key_ends[entry]).nonzero()
         entry[missed] = keys.searchsorted(key[missed], "right") - 1
@@ -151,39 +144,100 @@ def unpack_huffman(payloads: Sequence[bytes]) -> list[tuple[bytes | None, str |
     escapes = np.flatnonzero(size == 0)
     value[escapes], size[escapes] = bits.literal(after[escapes], row[escapes])
 
-    errors = np.where(first < 0, "huffman table is cut off or is no prefix code", None)
-    errors[row[(key >= key_ends[entry]) | (after > bits.ends[row])]] = "huffman code is unknown or cut off"
-    return [(None if error else data, error) for data, error in zip(bits.texts(at, value, size), errors)]
+    first[row[(key >= key_ends[entry]) | (after > bits.ends[row])]] = -1
+    return [data if start >= 0 else None for data, start in zip(bits.texts(at, value, size), first)]
+
+
+def _window(payload: bytes, at: int, width: int) -> str:
+    """Up to ``width`` bits from bit ``at`` on, as zeros and ones."""
+    return bin(int.from_bytes(b"\1" + payload[at >> 3 : (at + width + 7) >> 3]))[3 + (at & 7) :][:width]
+
+
+def _literal(bits: str, at: int) -> bytes:
+    lead = int(bits[at : at + 8], 2) if at + 8 <= len(bits) else 0
+    if lead < 0xC0:
+        return lead.to_bytes()
+    size = int(_LITERAL_BYTES[lead])
+    whole = min(size, (len(bits) - at) // 8)
+    return int(bits[at : at + 8 * whole], 2).to_bytes(whole).ljust(size, b"\0")
+
+
+def five_bit_blocks(payload: bytes) -> Iterator[bytes]:
+    """The bytes of one five-bit payload of any length, in bounded blocks."""
+    start, before_a = 4, ord("A" if payload[0] & 0x10 else "a") - 1
+    while bits := _window(payload, start, _WINDOW_BITS + 64):
+        block, at, stop = bytearray(), 0, min(len(bits), _WINDOW_BITS)
+        while at < stop:
+            if bits.startswith("111", at):
+                block += (literal := _literal(bits, at + 3))
+                at += 3 + 8 * len(literal)
+            elif (at := at + 5) <= len(bits):
+                if token := int(bits[at - 5 : at], 2):
+                    block.append(ord(" ") if token == _SPACE else before_a + token)
+                else:
+                    before_a ^= 0x20
+        yield bytes(block)
+        start += at
+
+
+def _code_table(payload: bytes) -> tuple[dict[str, bytes], int]:
+    """Each code's literal, which is empty for the escape symbol, and the bit at which the codes begin."""
+
+    def zeros(at: int) -> int:
+        for start in range(at, 8 * len(payload), 64):
+            if (place := _window(payload, start, 64).find("1")) >= 0:
+                return start + place - at
+        raise BrokenPayload(_BAD_TABLE)
+
+    table, length, at = {}, 0, 5 + zeros(4)
+    while _window(payload, at, 2) != "11":
+        length += (growth := zeros(at))
+        at += max(growth, 1) + 1
+        entry = _window(payload, at, length + 32)
+        if not length or entry[:length] in table:
+            raise BrokenPayload(_BAD_TABLE)
+        table[entry[:length]] = literal = b"" if entry.startswith("10", length) else _literal(entry, length)
+        at += length + (8 * len(literal) or 2)
+    if any(longer.startswith(code) for code, longer in pairwise(sorted(table))):
+        raise BrokenPayload(_BAD_TABLE)
+    return table, at + 2
+
+
+def huffman_blocks(payload: bytes) -> Iterator[bytes]:
+    """The bytes of one Huffman payload of any length and with codes of any length, in bounded blocks."""
+    table, start = _code_table(payload)
+    lengths = sorted({*map(len, table)})
+    while bits := _window(payload, start, _WINDOW_BITS + max(lengths, default=0) + 32):
+        block, at, stop = bytearray(), 0, min(len(bits), _WINDOW_BITS)
+        while at < stop:
+            for length in lengths:
+                if (literal := table.get(bits[at : at + length])) is not None:
+                    break
+            else:
+                raise BrokenPayload(_BAD_CODE)
+            at += length
+            if not literal:
+                at += 8 * len(literal := _literal(bits, at))
+            block += literal
+        yield bytes(block)
+        start += at
 
 
 def inflate_blocks(stream: BinaryIO) -> Iterator[bytes]:
     """The contents of one or more gzip members, in bounded blocks. Later bytes that start no member are ignored."""
-    block_bytes = 1 << 14
-    data = stream.read(block_bytes)
+    read_bytes = 1 << 14
+    data = stream.read(read_bytes)
     if not data.startswith(GZIP_MAGIC):
         raise BrokenPayload("gzip data has no member")
     while data.startswith(GZIP_MAGIC):
         member = zlib.decompressobj(GZIP_FRAMING)
         while not member.eof:
-            if not (data := data or stream.read(block_bytes)):
+            if not (data := data or stream.read(read_bytes)):
                 raise BrokenPayload("gzip data ends early")
             try:
-                yield member.decompress(data)
+                yield member.decompress(data, _BLOCK_BYTES)
             except zlib.error as error:
                 raise BrokenPayload(f"gzip data is damaged: {error}") from error
-            data = member.unused_data
+            data = member.unused_data if member.eof else member.unconsumed_tail
         if len(data) < len(GZIP_MAGIC):
-            data += stream.read(block_bytes)
-
-
-def inflate(data: bytes, max_bytes: int) -> tuple[bytes | None, str | None]:
-    """The contents of gzip data, or what is wrong with it. Contents beyond ``max_bytes`` are refused, not cut."""
-    contents = io.BytesIO()
-    try:
-        for block in inflate_blocks(io.BytesIO(data)):
-            contents.write(block)
-            if contents.tell() > max_bytes:
-                return None, f"gzip data inflates beyond {max_bytes} bytes"
-    except BrokenPayload as error:
-        return None, str(error)
-    return contents.getvalue(), None
+            data += stream.read(read_bytes)

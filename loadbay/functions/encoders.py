@@ -1,131 +1,180 @@
-"""Packing one text inside a task. The README describes the layouts.
+"""Packing texts inside a task, a whole Arrow array at a time. The README describes the layouts.
 
-Each codec can tell its size long before it has packed anything, so only the winner is ever built. Bits are written
-as strings of ``0`` and ``1``, which leaves the loop over the characters to ``str.translate``.
+Each codec knows the ``sizes`` of its payloads long before it has packed anything, so only the winner is ever built.
 """
 
-import heapq
-import re
-import string
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from loadbay.functions.buffers import from_bytes, offsets_of, run_sums, utf8_bytes
 from loadbay.functions.decoders import GZIP_FRAMING, GZIP_TAG
 
-# Five-bit tokens besides the letters, which are numbered 1 to 26.
-_CASE_FLIP, _SPACE, _LITERAL_MARK = "00000", "11011", "111"
+_SPACE, _LITERAL_MARK = 0b11011, 0b111
+_STEP = 1 << 16
 
-# A run in one case goes on through a lone letter of the other, which is cheaper as a literal than as two flips.
-_LOWER_RUN, _UPPER_RUN = r"((?:[^A-Z]+|[A-Z](?=[a-z]))*+)", r"((?:[^a-z]+|[a-z](?=[A-Z]))*+)"
-_RUN_PAIRS = re.compile(_LOWER_RUN + _UPPER_RUN), re.compile(_UPPER_RUN + _LOWER_RUN)
-_STARTS_UPPER = re.compile("[^A-Za-z]*+[A-Z]")
 
+def _assemble(sizes: np.ndarray, *fields: tuple[np.ndarray | int, np.ndarray]) -> pa.Array:
+    """Payloads of these sizes, all zeros but for the fields: values below 2**32 and the bits before which they end."""
+    words = np.zeros(sizes.sum() // 4 + 2, np.uint64)
+    for values, ends in fields:
+        for low in range(0, len(ends), _STEP):
+            value, end = np.broadcast_to(values, ends.shape)[low : low + _STEP], ends[low : low + _STEP]
+            np.add.at(words, (end - 1) >> 5, value.astype(np.uint64) << (-end & 31).astype(np.uint64))
+    data = (words[:-1] & 0xFFFFFFFF | words[1:] >> 32).astype(">u4")
+    return from_bytes(data.view(np.uint8), offsets_of(sizes))
 
-def _literal(code_point: int) -> str:
-    return f"{int.from_bytes(chr(code_point).encode()):08b}"
 
+def _ends(widths: np.ndarray, offsets: np.ndarray, starts: np.ndarray | int) -> np.ndarray:
+    """Where consecutive fields end, if those between each two offsets begin at their own start."""
+    totals = offsets_of(widths)
+    return totals[1:] + np.repeat(starts - totals[offsets[:-1]], np.diff(offsets))
 
-def _to_bytes(bits: str) -> bytes:
-    return np.packbits(np.frombuffer(bits.encode(), np.uint8) & 1).tobytes()
 
+class Plain:
+    def __init__(self, texts: pa.Array):
+        self._payloads = texts.cast(pa.large_binary())
+        self.sizes = pc.binary_length(self._payloads).to_numpy()
 
-class _Tokens(dict):
-    """The five-bit token of each code point while ``letters`` are the current case."""
+    def payloads(self) -> pa.Array:
+        return self._payloads
 
-    def __init__(self, letters: str):
-        super().__init__({ord(" "): _SPACE} | {ord(letter): f"{place:05b}" for place, letter in enumerate(letters, 1)})
-        self.short = f" {letters}".encode()
 
-    def __missing__(self, code_point: int) -> str:
-        return self.setdefault(code_point, _LITERAL_MARK + _literal(code_point))
-
-
-_TOKENS = _Tokens(string.ascii_lowercase), _Tokens(string.ascii_uppercase)
+class Gzip(Plain):
+    def __init__(self, texts: pa.Array):
+        members = (zlib.compress(text, wbits=GZIP_FRAMING) for text in texts.cast(pa.large_binary()).to_pylist())
+        super().__init__(pa.array([GZIP_TAG + member for member in members], pa.large_binary()))
 
 
 class FiveBit:
-    """A text cut into runs of alternating case."""
-
-    def __init__(self, text: str):
-        self.case = 1 if _STARTS_UPPER.match(text) else 0
-        self.runs = [run for pair in _RUN_PAIRS[self.case].findall(text) for run in pair if run] or [""]
-
-    def __len__(self) -> int:
-        bits = 4 + 5 * (len(self.runs) - 1)
-        for turn in (0, 1):
-            text = "".join(self.runs[turn::2])
-            data = text.encode()
-            literal_bytes = len(data.translate(None, _TOKENS[self.case ^ turn].short))
-            short = len(data) - literal_bytes
-            bits += 5 * short + 3 * (len(text) - short) + 8 * literal_bytes
-        return (bits + 7) // 8
-
-    def __bytes__(self) -> bytes:
-        runs = [run.translate(_TOKENS[turn % 2]) for turn, run in enumerate(self.runs, self.case)]
-        return _to_bytes(f"100{self.case}{_CASE_FLIP.join(runs)}")
+    """One token per byte. A letter sets the current case unless one of the other case follows it at once."""
+
+    def __init__(self, texts: pa.Array):
+        data, offsets = self._data, self._offsets = utf8_bytes(texts)
+        is_letter, is_upper = (data | 0x20) - np.uint8(ord("a")) < 26, data & 0x20 == 0
+        gives_way = np.roll(is_letter, -1) & (np.roll(is_upper, -1) != is_upper)
+        gives_way[offsets[offsets > 0] - 1] = False
+        first_letter = pc.find_substring_regex(texts.cast(pa.large_binary()), "[A-Za-z]").to_numpy()
+        firsts = (offsets[:-1] + first_letter)[first_letter >= 0]
+        self._starts_upper = np.zeros(len(texts), bool)
+        self._starts_upper[first_letter >= 0] = is_upper[firsts]
+
+        sets_case, flips = is_letter & ~gives_way, np.zeros(len(data), bool)
+        sets_case[firsts] = True
+        flips[sets_case] = np.diff(is_upper[sets_case], prepend=False)
+        self._is_short = is_letter & (is_upper == np.logical_xor.accumulate(flips)) | (data == ord(" "))
+        flips[firsts] = False
+        # A flip is five zeros, so it only widens the letter after it. Only a literal's first byte has the mark.
+        self._is_lead = data & 0xC0 != 0x80
+        self._widths = np.where(self._is_short, 5 + flips * np.uint8(5), 8 + self._is_lead * np.uint8(3))
+        self.sizes = (4 + run_sums(self._widths, offsets) + 7) // 8
+
+    def payloads(self) -> pa.Array:
+        short = np.where(self._data == ord(" "), np.uint8(_SPACE), self._data & 0x1F)
+        tokens = np.where(self._is_short, short, self._data | self._is_lead * np.uint16(_LITERAL_MARK << 8))
+        starts = 8 * offsets_of(self.sizes)[:-1] + 4
+        ends = _ends(self._widths, self._offsets, starts)
+        return _assemble(self.sizes, (0b1000 + self._starts_upper, starts), (tokens, ends))
+
+
+def _code_lengths(weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Optimal code lengths for the ascending weights between each two offsets.
+
+    All trees grow together. Merged nodes come out in ascending order too, so the two lightest nodes of a tree are
+    always at the heads of its two queues.
+    """
+    count, sizes = len(weights), np.diff(offsets)
+    nodes, parents = np.append(weights, np.full(count, np.iinfo(np.int64).max)), np.arange(2 * count)
+    next_leaf, next_merged = offsets[:-1].copy(), offsets[:-1] + count
+    for step in range(sizes.max(initial=0) - 1):
+        trees, total = np.flatnonzero(sizes > step + 1), 0
+        new = count + offsets[trees] + step
+        for _ in range(2):
+            leaf, merged = next_leaf[trees], next_merged[trees]
+            is_leaf = (leaf < offsets[trees + 1]) & (nodes[leaf] <= nodes[merged])
+            child = np.where(is_leaf, leaf, merged)
+            parents[child], total = new, total + nodes[child]
+            next_leaf[trees], next_merged[trees] = leaf + is_leaf, merged + ~is_leaf
+        nodes[new] = total
+    at, depths = np.arange(count), np.zeros(count, np.int64)
+    while (climbs := parents[at] != at).any():
+        at, depths = parents[at], depths + climbs
+    return np.maximum(depths, 1)
+
+
+def _literals(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of code points as integers, and their number of bits."""
+    distinct, places = np.unique(points, return_inverse=True)
+    spelt = [chr(point).encode() for point in distinct.tolist()]
+    return np.int64([*map(int.from_bytes, spelt)])[places], 8 * np.int64([*map(len, spelt)])[places]
 
 
-def _code_lengths(weights: list[int]) -> list[int]:
-    """The lengths of an optimal prefix code, shortest first.
+class Huffman:
+    """An optimal prefix code for each text. Characters that occur once in it share the escape symbol.
 
-    A subtree is one integer whose 32-bit digits count its leaves at each depth, so a merge is a sum and a shift.
+    A *kind* is one character in one text, and an *entry* is one line of one text's table.
     """
-    if len(weights) < 2:
-        return [1] * len(weights)
-    subtrees = [(weight, 1) for weight in sorted(weights)]
-    while len(subtrees) > 1:
-        (weight, leaves), (other_weight, other_leaves) = heapq.heappop(subtrees), subtrees[0]
-        heapq.heapreplace(subtrees, (weight + other_weight, leaves + other_leaves << 32))
-    lengths, leaves = [], subtrees[0][1]
-    for depth in range(leaves.bit_length() // 32 + 1):
-        lengths += [depth] * (leaves >> 32 * depth & 0xFFFFFFFF)
-    return lengths
 
-
-class Huffman:
-    """An optimal canonical prefix code for one text. Characters that occur once share the escape symbol."""
-
-    def __init__(self, text: str):
-        self.text = text
-        points, counts = np.unique(np.frombuffer(text.encode("utf-32-le"), "<u4"), return_counts=True)
-        self.symbols, self.weights = points[counts > 1].tolist(), counts[counts > 1].tolist()
-        self.rare = points[counts == 1].tolist()
-        self.literal_bits = 8 * len(points.tobytes().decode("utf-32-le").encode())
-        if self.rare:
-            self.symbols.append(None)
-            self.weights.append(len(self.rare))
-        self.lengths = _code_lengths(self.weights)
-        self.code_bits = sum(map(int.__mul__, sorted(self.weights, reverse=True), self.lengths))
-
-    def __len__(self) -> int:
-        if not self.text:
-            return 0
-        openings = 2 * len(self.lengths) + self.lengths[-1] - len(set(self.lengths))
-        marks = len("1010" + "1" + "11") + (len("10") if self.rare else 0)
-        return (marks + openings + sum(self.lengths) + self.literal_bits + self.code_bits + 7) // 8
-
-    def __bytes__(self) -> bytes:
-        if not self.text:
-            return b""
-        heaviest_first = sorted(range(len(self.weights)), key=self.weights.__getitem__, reverse=True)
-        codes, table, code, width = {}, [], int(len(self.symbols) == 1), 0
-        for length, place in sorted(zip(self.lengths, heaviest_first)):
-            symbol, code = self.symbols[place], code << length - (width or length)
-            codes[symbol] = f"{code:0{length}b}"
-            opening = "0" * (length - width) + "1" if length > width else "10"
-            table += opening, codes[symbol], "10" if symbol is None else _literal(symbol)
-            code, width = code + 1, length
-        codes |= {point: codes[None] + _literal(point) for point in self.rare}
-        return _to_bytes("1010" + f"1{''.join(table)}11{self.text.translate(codes)}".zfill(8 * len(self) - 4))
-
-
-def prepare(text: str, codec: str) -> bytes | FiveBit | Huffman:
-    """A text in one codec: ``len`` gives the size of its payload, and ``bytes`` the payload itself."""
-    if codec == "five_bit":
-        return FiveBit(text)
-    if codec == "huffman":
-        return Huffman(text)
-    if codec == "gzip":
-        return GZIP_TAG + zlib.compress(text.encode(), wbits=GZIP_FRAMING)
-    return text.encode()
+    def __init__(self, texts: pa.Array):
+        self._offsets, numbers = offsets_of(pc.utf8_length(texts)), np.arange(len(texts) + 1)
+        points = np.frombuffer(str(utf8_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
+        keys = pa.array(np.repeat(numbers[:-1] << 21, np.diff(self._offsets)) | points).dictionary_encode()
+        self._kinds, kinds = keys.indices.to_numpy(), keys.dictionary.to_numpy()
+        counts = np.bincount(self._kinds)
+        self._literals, literal_bits = _literals(kinds & 0x1FFFFF)
+        self._escaped_bits = literal_bits * (counts == 1)
+
+        symbols = np.where(counts == 1, kinds | 0x1FFFFF, kinds)
+        symbols, examples, self._entries = np.unique(symbols, return_index=True, return_inverse=True)
+        self._owners, weights = symbols >> 21, np.bincount(self._entries, counts).astype(np.int64)
+        self._tables, by_weight = self._owners.searchsorted(numbers), np.lexsort((weights, self._owners))
+        self.lengths = np.empty(len(symbols), np.int64)
+        self.lengths[by_weight] = _code_lengths(weights[by_weight], self._tables)
+        is_escape = counts[examples] == 1
+        self._names = np.where(is_escape, 0b10, self._literals[examples])
+        self._name_bits = np.where(is_escape, 2, literal_bits[examples])
+
+        self._order = np.lexsort((self.lengths, self._owners))
+        lengths = self.lengths[self._order]
+        self._growth = lengths - np.roll(lengths, 1) * (np.diff(self._owners, prepend=-1) == 0)
+        self._entry_bits = np.maximum(self._growth, 1) + 1 + lengths + self._name_bits[self._order]
+        self.symbols, self.code_bits = np.diff(self._tables), run_sums(weights * self.lengths, self._tables)
+        self._text_bits = self.code_bits + np.bincount(kinds >> 21, self._escaped_bits, len(texts)).astype(np.int64)
+        self._table_bits = run_sums(self._entry_bits, self._tables)
+        self.sizes = (len("1010" + "1" + "11") + self._table_bits + self._text_bits + 7) // 8 * (self.symbols > 0)
+
+    def _codes(self) -> np.ndarray:
+        """Counting up from the longest code keeps every value below the number of symbols. A lone symbol has 1."""
+        order, codes = np.lexsort((-self.lengths, self._owners)), np.empty_like(self.lengths)
+        spans = 1 << 62 - self.lengths[order]
+        codes[order] = _ends(spans, self._tables, 0) // spans - (self.symbols[self._owners] > 1)
+        return codes
+
+    def payloads(self) -> pa.Array:
+        bounds, codes, order, filled = 8 * offsets_of(self.sizes), self._codes(), self._order, self.sizes > 0
+        text_starts = bounds[1:] - self._text_bits
+        table_starts = text_starts - 2 - self._table_bits
+        entry_ends = _ends(self._entry_bits, self._tables, table_starts)
+        code_ends = entry_ends - self._name_bits[order]
+        widths = (self.lengths[self._entries] + self._escaped_bits).astype(np.uint8)
+        ends = _ends(widths[self._kinds], self._offsets, text_starts)
+        escapes = np.flatnonzero((self._escaped_bits > 0)[self._kinds])
+        literal_ends = ends[escapes]
+        ends[escapes] -= self._escaped_bits[self._kinds[escapes]]
+        return _assemble(
+            self.sizes,
+            (0b1010, bounds[:-1][filled] + 4),
+            (0b1, table_starts[filled]),
+            (np.where(self._growth > 0, 0b1, 0b10), code_ends - self.lengths[order]),
+            (codes[order], code_ends),
+            (self._names[order], entry_ends),
+            (0b11, text_starts[filled]),
+            (codes[self._entries].astype(np.uint32)[self._kinds], ends),
+            (self._literals[self._kinds[escapes]], literal_ends),
+        )
+
+
+# In order of preference. Each takes an array of texts without nulls.
+ENCODERS = {"plain": Plain, "five_bit": FiveBit, "huffman": Huffman, "gzip": Gzip}

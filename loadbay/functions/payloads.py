@@ -1,49 +1,137 @@
-"""Column functions that pack and unpack message payloads, a batch of Arrow rows at a time."""
+"""Column functions that pack and unpack message payloads, a batch of Arrow rows at a time.
 
+A payload may inflate a thousandfold, so its lines, size and digest are taken block by block. Only a single value
+that no Spark row can hold is refused.
+"""
+
+import codecs
+import hashlib
+import io
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from loadbay.functions.decoders import GZIP_MAGIC, GZIP_TAG, MAX_BATCH_ROWS, inflate, unpack_five_bit, unpack_huffman
-from loadbay.functions.encoders import FiveBit, Huffman, prepare
+from loadbay.functions import decoders
+from loadbay.functions.buffers import FLUSH_BYTES, slice_bounds
+from loadbay.functions.decoders import GZIP_MAGIC, GZIP_TAG, BrokenPayload
+from loadbay.functions.encoders import ENCODERS, Huffman
+from loadbay.functions.numbers import INT32_MAX
 
 # The codecs in order of preference, and the first bytes that name them. Any other first byte is plain text.
-CODECS = ("plain", "five_bit", "huffman", "gzip")
+CODECS = tuple(ENCODERS)
 _TAGS = {"five_bit": range(0x80, 0xA0), "huffman": range(0xA0, 0xB0), "gzip": range(0xBF, 0xC0)}
 
-_PORTION_BYTES, _FLUSH_BYTES = 2 << 20, 32 << 20
+# A JVM array has under 2**31 bytes, and a row needs some of them for its other fields.
+MAX_VALUE_BYTES = INT32_MAX - (1 << 20)
+_PORTION_BYTES, _LINE_BLOCK_BYTES, _LEAST_BATCH = 512 << 10, 256 << 10, 32
+
+# Gives a payload's bytes in blocks, anew each time it is called, or raises BrokenPayload on the way.
+Reader = Callable[[], Iterable[bytes]]
+
+
+class TooLarge(ValueError):
+    """The payload is sound, but a value in it does not fit in a Spark row."""
 
 
-def _portions(batch: pa.Array) -> list[np.ndarray]:
-    """A batch's values in runs that are bounded in bytes and in number, so that working memory is too."""
-    weights = pc.binary_length(batch).fill_null(0).to_numpy() + _PORTION_BYTES // MAX_BATCH_ROWS
-    cuts = np.flatnonzero(np.diff(weights.cumsum() // _PORTION_BYTES)) + 1
-    return np.split(batch.to_numpy(zero_copy_only=False), cuts)
+def _gzip_reader(data: bytes) -> Reader:
+    return lambda: decoders.inflate_blocks(io.BytesIO(data.removeprefix(GZIP_TAG)))
 
 
-def _apply(compute: Callable[[list], Iterable[tuple]], values: Column, **fields: pa.DataType) -> Column:
-    """A struct of ``fields`` for each non-null value; ``compute`` takes many values and gives a tuple for each.
+def _bit_readers(payloads: list[bytes], together: Callable, alone: Callable) -> Iterator[Reader]:
+    """A batch takes as many steps as its longest payload, so the few longest are read alone."""
+    cutoff = sorted(map(len, payloads))[-_LEAST_BATCH] if len(payloads) >= _LEAST_BATCH else 0
+    texts = iter(together([payload for payload in payloads if len(payload) <= cutoff]))
+    for payload in payloads:
+        text = next(texts) if len(payload) <= cutoff else None
+        yield partial(alone, payload) if text is None else partial(iter, [text])
 
-    The first field holds bytes. Results are handed back whenever they add up to some megabytes, because a batch
-    of payloads can inflate a thousandfold.
+
+def readers(payloads: pa.Array) -> Iterator[Reader | None]:
+    """A reader for each compressed payload, and None for each plain or null one."""
+    for bounds in slice_bounds(payloads, _PORTION_BYTES, overhead=_PORTION_BYTES // decoders.MAX_BATCH_ROWS):
+        portion = payloads[bounds].to_numpy(zero_copy_only=False)
+        of = {codec: [value for value in portion if value and value[0] in tags] for codec, tags in _TAGS.items()}
+        opened = {
+            "five_bit": _bit_readers(of["five_bit"], decoders.unpack_five_bit, decoders.five_bit_blocks),
+            "huffman": _bit_readers(of["huffman"], decoders.unpack_huffman, decoders.huffman_blocks),
+            "gzip": map(_gzip_reader, of["gzip"]),
+        }
+        by_tag = {tag: opened[codec] for codec, tags in _TAGS.items() for tag in tags}
+        yield from (next(by_tag[value[0]]) if value and value[0] in by_tag else None for value in portion)
+
+
+def _up_to(read: Reader, max_bytes: int) -> bytes | None:
+    """All of a payload's bytes, or None as soon as they prove to be more."""
+    held = io.BytesIO()
+    for block in read():
+        held.write(block)
+        if held.tell() > max_bytes:
+            return None
+    return held.getvalue()
+
+
+def _whole(read: Reader) -> tuple[bytes | None, str | None]:
+    try:
+        if (data := _up_to(read, FLUSH_BYTES)) is None and sum(map(len, read())) > MAX_VALUE_BYTES:
+            raise TooLarge("payload is sound, but its text is too large for one row")
+        return _up_to(read, MAX_VALUE_BYTES) if data is None else data, None
+    except (BrokenPayload, TooLarge) as error:
+        return None, str(error)
+
+
+def _cut_at_lines(blocks: Iterable[bytes]) -> Iterator[tuple[bytes, int]]:
+    """Runs of whole lines joined by LF, each with the number of lines before it."""
+    held, lines_before = bytearray(), 0
+    for block in blocks:
+        held += block
+        if len(held) > MAX_VALUE_BYTES or lines_before > INT32_MAX - 2 * _LINE_BLOCK_BYTES:
+            raise TooLarge("payload is sound, but a line is too large for one row or there are too many to number")
+        if len(held) >= _LINE_BLOCK_BYTES and b"\n" in block:
+            lines, _, held = held.rpartition(b"\n")
+            yield bytes(lines.removesuffix(b"\r").replace(b"\r\n", b"\n")), lines_before
+            lines_before += lines.count(b"\n") + 1
+    yield bytes(held.replace(b"\r\n", b"\n")), lines_before
+
+
+def line_blocks(read: Reader) -> Iterator[tuple[bytes | None, int | None, str | None]]:
+    """A payload as ``data``, ``lines_before`` and ``error``: whole if it is small, and otherwise in runs of lines.
+
+    A large payload is read twice, first to be sure that it is sound and to find the empty lines at its end.
     """
+    try:
+        if (data := _up_to(read, _LINE_BLOCK_BYTES)) is None:
+            last = max((before for lines, before in _cut_at_lines(read()) if lines.strip(b"\n")), default=None)
+    except (BrokenPayload, TooLarge) as error:
+        yield None, None, str(error)
+        return
+    if data is not None or last is None:
+        yield b"\n" if data is None else data, None, None
+        return
+    for lines, before in _cut_at_lines(read()):
+        yield lines.rstrip(b"\n") if before == last else lines, before, None
+        if before == last:
+            return
+
+
+def _for_each(values: Column, compute: Callable[[pa.Array], Iterable[tuple | None]], **fields: pa.DataType) -> Column:
+    """A struct of ``fields``, the first of which holds bytes, for each value. Results leave as soon as they add up."""
     result_type = pa.struct(fields)
 
     def payload_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for portion in (portion for batch in batches for portion in _portions(batch)):
-            computed, results, held = iter(compute([value for value in portion if value is not None])), [], 0
-            for value in portion:
-                if held > _FLUSH_BYTES:
+        for batch in batches:
+            results, held = [], 0
+            for result in compute(batch):
+                size = len(result[0] or b"") if result else 0
+                if results and held + size > FLUSH_BYTES:
                     yield pa.array(results, result_type)
                     results, held = [], 0
-                results.append(None if value is None else next(computed))
-                held += 0 if value is None else len(results[-1][0] or b"")
+                results.append(result)
+                held += size
             yield pa.array(results, result_type)
 
     return F.arrow_udf(payload_batches, from_arrow_type(result_type))(values)
@@ -64,35 +152,77 @@ def payload_size(payload: Column | str) -> Column:
     return F.coalesce(F.octet_length(payload), F.lit(0)).cast("bigint")
 
 
-def unpack(payload: Column, max_bytes: int) -> Column:
+def _read_compressed(payload: Column, consume: Callable[[Reader], tuple], **fields: pa.DataType) -> Column:
+    compressed = F.when(codec_of(payload) != "plain", payload)
+    return _for_each(compressed, lambda batch: (read and consume(read) for read in readers(batch)), **fields)
+
+
+def unpack(payload: Column) -> Column:
     """``data`` or an ``error`` for a compressed payload. Null for a plain one, which never leaves the JVM."""
+    return _read_compressed(payload, _whole, data=pa.binary(), error=pa.string())
 
-    def compute(payloads: list[bytes]) -> Iterator[tuple]:
-        of = {codec: [value for value in payloads if value[0] in tags] for codec, tags in _TAGS.items()}
-        results = {
-            "five_bit": iter(unpack_five_bit(of["five_bit"])),
-            "huffman": iter(unpack_huffman(of["huffman"])),
-            "gzip": (inflate(value[1:], max_bytes) for value in of["gzip"]),
-        }
-        by_tag = {tag: results[codec] for codec, tags in _TAGS.items() for tag in tags}
-        return (next(by_tag[value[0]]) for value in payloads)
 
-    return _apply(compute, F.when(codec_of(payload) != "plain", payload), data=pa.binary(), error=pa.string())
+def summarise(payload: Column) -> Column:
+    """Like ``unpack``, but only the ``sha256`` and the ``size`` of the well-formed text, which is never held whole."""
+
+    def consume(read: Reader) -> tuple:
+        digest, size = hashlib.sha256(), 0
+        try:
+            for block in map(str.encode, codecs.iterdecode(read(), "utf-8", "replace")):
+                digest.update(block)
+                size += len(block)
+        except BrokenPayload as error:
+            return None, None, str(error)
+        return digest.hexdigest(), size, None
 
+    return _read_compressed(payload, consume, sha256=pa.string(), size=pa.int64(), error=pa.string())
 
-def unwrap(payload: Column, max_layers: int, max_bytes: int) -> Column:
+
+def unwrap(payload: Column, max_layers: int) -> Column:
     """The ``remainder`` after inflating all gzip ``layers`` of a payload, tagged or bare, or an ``error``."""
 
-    def peel(data: bytes) -> tuple:
+    def peel(data: bytes | None) -> tuple:
         for layers in range(max_layers + 1):
-            if not data.startswith((GZIP_TAG, GZIP_MAGIC)):
+            if not data or not data.startswith((GZIP_TAG, GZIP_MAGIC)):
                 return data, layers, None
-            data, error = inflate(data.removeprefix(GZIP_TAG), max_bytes)
+            data, error = _whole(_gzip_reader(data))
             if error:
                 return None, layers, error
         return None, max_layers, f"more than {max_layers} gzip layers"
 
-    return _apply(partial(map, peel), payload, remainder=pa.binary(), layers=pa.int32(), error=pa.string())
+    fields = {"remainder": pa.binary(), "layers": pa.int32(), "error": pa.string()}
+    return _for_each(payload, lambda batch: map(peel, batch.to_pylist()), **fields)
+
+
+def _encode(text: Column, compute: Callable[[pa.Array], list], **fields: pa.DataType) -> Column:
+    """A struct of ``fields`` for each non-null text; ``compute`` takes many texts and gives an array per field."""
+    result_type = pa.struct(fields)
+
+    def text_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in (batch[bounds] for batch in batches for bounds in slice_bounds(batch, _PORTION_BYTES)):
+            computed = zip(compute(texts.fill_null("")), fields.values())
+            columns = [pa.array(values).cast(kind) for values, kind in computed]
+            yield pa.StructArray.from_arrays(columns, fields=result_type, mask=texts.is_null())
+
+    return F.arrow_udf(text_batches, from_arrow_type(result_type))(text)
+
+
+def _check_codec(codec: str) -> None:
+    if codec not in CODECS:
+        raise ValueError(f"unknown codec {codec!r}; choose from {', '.join(CODECS)}")
+
+
+def pack_texts(texts: pa.Array, codec: str | None = None) -> list:
+    """The payloads, their codecs, and the sizes in each codec."""
+    forms = {name: encoder(texts) for name, encoder in ENCODERS.items()}
+    sizes = np.array([form.sizes for form in forms.values()])
+    chosen = sizes.argmin(axis=0) if codec is None else np.full(len(texts), CODECS.index(codec))
+
+    def build(name: str, won: np.ndarray) -> pa.Array:
+        return forms[name].payloads().filter(won) if name == "gzip" else ENCODERS[name](texts.filter(won)).payloads()
+
+    by_codec = pa.concat_arrays([build(CODECS[place], chosen == place) for place in np.unique(chosen)])
+    return [by_codec.take(chosen.argsort(kind="stable").argsort()), pa.array(CODECS).take(chosen), *sizes]
 
 
 def pack(text: Column, codec: str | None = None) -> Column:
@@ -100,29 +230,22 @@ def pack(text: Column, codec: str | None = None) -> Column:
 
     Without a named codec the shortest is taken, and of equally short ones the earliest in ``CODECS``.
     """
-    if codec is not None and codec not in CODECS:
-        raise ValueError(f"unknown codec {codec!r}; choose from {', '.join(CODECS)}")
-
-    def compute(texts: list[str]) -> Iterator[tuple]:
-        for value in texts:
-            forms = {name: prepare(value, name) for name in CODECS}
-            sizes = {name: len(form) for name, form in forms.items()}
-            chosen = codec or min(sizes, key=sizes.get)
-            yield bytes(forms[chosen]), chosen, *sizes.values()
-
+    _check_codec(codec or "plain")
     size_fields = {f"{name}_bytes": pa.int64() for name in CODECS}
-    return _apply(compute, text, payload=pa.binary(), codec=pa.string(), **size_fields)
+    return _encode(text, partial(pack_texts, codec=codec), payload=pa.binary(), codec=pa.string(), **size_fields)
 
 
-def pack_five_bit(text: Column) -> Column:
-    """The five-bit payload of a text, without the cost of sizing the other codecs."""
-    return _apply(lambda texts: ((bytes(FiveBit(value)),) for value in texts), text, payload=pa.binary())["payload"]
+def pack_as(text: Column, codec: str) -> Column:
+    """The payload of a text in one codec, without the cost of sizing the others."""
+    _check_codec(codec)
+    return _encode(text, lambda texts: [ENCODERS[codec](texts).payloads()], payload=pa.binary())["payload"]
 
 
 def pack_huffman(text: Column) -> Column:
     """The Huffman ``payload`` of a text, its number of ``symbols`` and the ``code_bits`` they take."""
 
-    def compute(texts: list[str]) -> Iterator[tuple]:
-        return ((bytes(code), len(code.symbols), code.code_bits) for code in map(Huffman, texts))
+    def compute(texts: pa.Array) -> list:
+        code = Huffman(texts)
+        return [code.payloads(), code.symbols, code.code_bits]
 
-    return _apply(compute, text, payload=pa.binary(), symbols=pa.int32(), code_bits=pa.int64())
+    return _encode(text, compute, payload=pa.binary(), symbols=pa.int32(), code_bits=pa.int64())

@@ -9,7 +9,8 @@ from loadbay.sinks.tables import Table
 
 def sketch_daily_orders(text: DataFrame, packed: DataFrame, table: str) -> Table:
     """Append one mergeable sketch per day of the orders on both feeds. Sketching a message twice does no harm."""
-    return Table(text.sparkSession, table).append(daily_order_sketches(message_orders(both_feeds(text, packed))))
+    orders = message_orders(both_feeds(text, packed).select("publish_time", "payload"))
+    return Table(text.sparkSession, table).append(daily_order_sketches(orders))
 
 
 def sketch_order_ids(orders: DataFrame, table: str) -> Table:

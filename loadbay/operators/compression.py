@@ -8,9 +8,8 @@ from loadbay.functions.numbers import fits_int32
 from loadbay.functions.payloads import codec_of, pack, payload_size, unwrap
 from loadbay.functions.text import sha256
 from loadbay.operators.frames import rank_within, spread_if_small, with_fields
-from loadbay.operators.messages import decode
+from loadbay.operators.messages import decode, measure
 from loadbay.operators.orders import MESSAGE_KEYS, TEXT_FIELDS, fields_as
-from loadbay.session import max_text_bytes
 
 MAX_GZIP_LAYERS = 16
 
@@ -25,8 +24,8 @@ def compare_with_originals(originals: DataFrame, stored: DataFrame) -> DataFrame
 
     Texts are compared by digest, so they do not travel through the join. A message that was not stored fails.
     """
-    decoded = decode(stored).select(
-        "message_id", "payload", sha256("body").alias("decoded_sha256"), F.isnull("read_error").alias("is_readable")
+    decoded = measure(stored).selectExpr(
+        "message_id", "payload", "text_sha256 AS decoded_sha256", "read_error IS NULL AS is_readable"
     )
     expected = originals.select(
         "message_id", F.octet_length("body").cast("bigint").alias("plain_bytes"), sha256("body").alias("body_sha256")
@@ -46,14 +45,14 @@ def recompress(messages: DataFrame) -> DataFrame:
         *messages.columns,
         F.col("codec").alias("old_codec"),
         payload_size("payload").alias("old_bytes"),
-        sha256("body").alias("text_sha256"),
+        sha256("body").alias("old_sha256"),
         pack(F.col("body"))["payload"].alias("candidate"),
     )
     shorter = candidates.withColumn("candidate", F.expr("if(octet_length(candidate) < old_bytes, candidate, NULL)"))
-    proven = F.when(sha256("body") == F.col("text_sha256"), F.col("candidate"))
+    proven = F.when(F.col("text_sha256") == F.col("old_sha256"), F.col("candidate"))
     return (
-        decode(shorter, "candidate")
-        .withColumn("payload", F.coalesce(proven, "payload"))
+        measure(shorter, "candidate")
+        .withColumns({"payload": F.coalesce(proven, "payload"), "text_sha256": F.col("old_sha256")})
         .select(*messages.columns, "old_codec", "old_bytes", "text_sha256")
     )
 
@@ -74,7 +73,7 @@ def rescue(messages: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     suspects = messages.where(codec_of(payload).isin("gzip", "huffman") | is_bare_gzip(payload))
-    peeled = with_fields(suspects, unwrap(payload, MAX_GZIP_LAYERS, max_text_bytes(messages.sparkSession)))
+    peeled = with_fields(suspects, unwrap(payload, MAX_GZIP_LAYERS))
     opened = decode(peeled, "remainder")
     expected_layers = ((codec_of(payload) == "gzip") & (F.col("codec") == "plain")).cast("int")
     return (

@@ -1,13 +1,17 @@
 """Small DataFrame idioms that keep plans lean and hot keys harmless."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from loadbay.functions.buffers import FLUSH_BYTES
 from loadbay.functions.numbers import floor_divide
 
 _OVERHEAD_BYTES, _LEAST_PACKED_BYTES = 20_000, 1 << 20
@@ -22,6 +26,44 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
+def expand_in_tasks(
+    rows: DataFrame,
+    expand: Callable[[pa.RecordBatch], Iterable[Iterable[tuple]]],
+    fields: dict[str, pa.DataType],
+) -> DataFrame:
+    """Repeat each row for every tuple of ``fields`` that ``expand`` gives for it. Fields replace their namesakes.
+
+    Results leave the worker whenever they add up to some megabytes, so one row may expand to any size.
+    """
+    added, kept = pa.schema(fields), [field for field in rows.schema if field.name not in fields]
+
+    def extended(batch: pa.RecordBatch, places: list[int], results: list[tuple]) -> pa.RecordBatch:
+        columns = [batch[field.name].take(places) for field in kept] + pa.array(results, pa.struct(added)).flatten()
+        return pa.RecordBatch.from_arrays(columns, [field.name for field in (*kept, *added)])
+
+    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, results, held = [], [], 0
+            for place, own_results in enumerate(expand(batch)):
+                for result in own_results:
+                    places.append(place)
+                    results.append(result)
+                    held += 256 + sum([len(value) for value in result if isinstance(value, bytes)])
+                    if held > FLUSH_BYTES:
+                        yield extended(batch, places, results)
+                        places, results, held = [], [], 0
+            if results:
+                yield extended(batch, places, results)
+
+    return rows.mapInArrow(expand_batches, StructType([*kept, *from_arrow_schema(added)]))
+
+
+def digest_of(rows: DataFrame) -> str:
+    """A short name for a bag of rows, whatever their order and partitioning."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20,0)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """What the optimizer expects the rows to weigh, going by the sizes of the files they come from."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -1,17 +1,16 @@
 """From deliveries to lines: dropping redeliveries, decoding payloads and splitting bodies."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.payloads import codec_of, unpack
-from loadbay.functions.text import LINES_PER_BLOCK, message_blocks, read_utf8
-from loadbay.operators.frames import spread_if_small, with_fields
+from loadbay.functions.payloads import codec_of, line_blocks, payload_size, readers, summarise, unpack
+from loadbay.functions.text import LINES_PER_BLOCK, message_blocks, read_utf8, sha256
+from loadbay.operators.frames import expand_in_tasks, spread_if_small, with_fields
 from loadbay.operators.orders import parse_message_lines, valid
-from loadbay.session import max_text_bytes
 
 
 def first_deliveries(deliveries: DataFrame, key: Sequence[str] = ("message_id",)) -> DataFrame:
@@ -47,30 +46,60 @@ def _decoded(payload: str) -> Column:
     )
 
 
-def decode(messages: DataFrame, payload: str = "payload", max_bytes: int | None = None) -> DataFrame:
-    """Add each payload's ``codec`` and ``body``, or a ``read_error`` and no body if it is broken or too large."""
-    max_bytes = max_bytes or max_text_bytes(messages.sparkSession)
-    unpacked = messages.withColumn("unpacked", unpack(F.col(payload), max_bytes))
+def decode(messages: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add each payload's ``codec`` and whole ``body``, or a ``read_error`` and no body if it is broken.
+
+    A row holds under 2 GiB, and a sound text beyond that gets an error that says so. ``message_lines`` and
+    ``measure`` need no such row.
+    """
+    unpacked = messages.withColumn("unpacked", unpack(F.col(payload)))
     return with_fields(unpacked, _decoded(payload)).drop("unpacked")
 
 
+def measure(messages: DataFrame, payload: str = "payload") -> DataFrame:
+    """Like ``decode``, but with ``text_bytes`` and ``text_sha256`` in place of the body, however large that is."""
+    plain = F.when(F.isnull("summary"), read_utf8(F.col(payload)))
+    figures = F.struct(
+        codec_of(F.col(payload)).alias("codec"),
+        F.coalesce("summary.size", payload_size(plain)).alias("text_bytes"),
+        F.coalesce("summary.sha256", sha256(plain)).alias("text_sha256"),
+        F.col("summary.error").alias("read_error"),
+    )
+    return with_fields(messages.withColumn("summary", summarise(F.col(payload))), figures).drop("summary")
+
+
+def _unpack_blocks(messages: DataFrame) -> DataFrame:
+    """A row with the ``body`` of each payload, or several for a large one. Only a broken one keeps its ``payload``."""
+
+    def blocks_of(batch: pa.RecordBatch) -> Iterator[Iterable[tuple]]:
+        for payload, read in zip(batch["payload"].to_numpy(zero_copy_only=False), readers(batch["payload"])):
+            blocks = line_blocks(read) if read else [(payload, None, None)]
+            yield ((data, lines_before, error, error and payload) for data, lines_before, error in blocks)
+
+    fields = {"body": pa.binary(), "lines_before": pa.int32(), "read_error": pa.string(), "payload": pa.binary()}
+    return expand_in_tasks(messages, blocks_of, fields).withColumn("body", read_utf8(F.col("body")))
+
+
 def message_lines(messages: DataFrame, keep_lineless: bool = False) -> DataFrame:
     """One row per line of each ``body`` or decoded ``payload``, with ``line_no`` from 1 and ``line_text``.
 
     A broken payload gives one row without a line that keeps the ``payload`` and has a ``read_error``. With
     ``keep_lineless`` a body of only line breaks gives a row without a line too, so every delivery has a row.
+    All columns of packed messages pass through Python, so select the needed ones first.
     """
     blocks = message_blocks(F.col("body"))
     if "payload" in messages.columns:
-        is_broken = F.isnotnull("read_error")
-        messages = decode(messages).withColumn("payload", F.when(is_broken, F.col("payload"))).drop("codec")
-        blocks = F.when(is_broken, F.array(F.lit(None))).otherwise(blocks)
-    kept = [name for name in messages.columns if name != "body"]
+        messages, is_whole = _unpack_blocks(messages), F.isnull("read_error") & F.isnull("lines_before")
+        blocks = F.when(is_whole, blocks).otherwise(F.array("body"))
+    else:
+        messages = messages.withColumn("lines_before", F.lit(0))
+    kept = [name for name in messages.columns if name not in ("body", "lines_before")]
     explode = F.posexplode_outer if keep_lineless else F.posexplode
+    offset = F.expr(f"coalesce(lines_before, 0) + block_no * {LINES_PER_BLOCK} AS lines_before")
     return (
-        messages.select(*kept, explode(blocks).alias("block_no", "block"))
-        .select(*kept, "block_no", F.posexplode_outer(F.split("block", "\n")).alias("place", "line_text"))
-        .select(*kept, F.expr(f"block_no * {LINES_PER_BLOCK} + place + 1 AS line_no"), "line_text")
+        messages.select(*kept, "lines_before", explode(blocks).alias("block_no", "block"))
+        .select(*kept, offset, F.posexplode_outer(F.split("block", "\n")).alias("place", "line_text"))
+        .select(*kept, F.expr("lines_before + place + 1 AS line_no"), "line_text")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.payloads import CODECS, codec_of, pack_five_bit, pack_huffman, payload_size
+from loadbay.functions.payloads import CODECS, codec_of, pack_as, pack_huffman, payload_size
 from loadbay.jobs import payloads as jobs
 from loadbay.learning import codec_choice
 from loadbay.operators.frames import with_fields
@@ -28,7 +28,8 @@ def compress_text_column(spark: SparkSession, folder: str) -> DataFrame:
 
 def compress_five_bit(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each sales line in the five-bit codec, and tell how many bytes that saves."""
-    packed = Snapshot(spark, folder).table("sales_csv_lines").withColumn("payload", pack_five_bit(F.col("line_text")))
+    lines = Snapshot(spark, folder).table("sales_csv_lines")
+    packed = lines.withColumn("payload", pack_as(F.col("line_text"), "five_bit"))
     saved = payload_size("line_text") - payload_size("payload")
     return packed.select("line_no", "payload", saved.alias("saved_bytes"))
 

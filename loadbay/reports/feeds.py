@@ -9,19 +9,19 @@ from loadbay.functions.text import sha256
 from loadbay.functions.times import is_late
 from loadbay.operators.frames import join_summary, spread_if_small
 from loadbay.operators.json_objects import index_of, is_number, literal_at, type_at, with_members
-from loadbay.operators.messages import decode, first_deliveries, message_lines, message_orders, opens_delivery
+from loadbay.operators.messages import first_deliveries, measure, message_lines, message_orders, opens_delivery
 from loadbay.operators.orders import FIELDS, MESSAGE_KEYS, NUMBER_FIELDS, parse_file_lines, parse_message_lines
 from loadbay.sources.bucket import stored_lines
 
 
 def codec_usage(messages: DataFrame) -> DataFrame:
     """Per publisher and codec: how many messages it packed, how many are broken and what the others save."""
-    sizes = decode(messages).select(
+    sizes = measure(messages).select(
         "message_id",
         "publisher",
         "codec",
         F.when(F.isnull("read_error"), payload_size("payload")).alias("payload_bytes"),
-        payload_size("body").alias("text_bytes"),
+        "text_bytes",
     )
     # Redeliveries are dropped once they are mere sizes, so that no payload is shuffled.
     return (
@@ -40,7 +40,7 @@ def codec_usage(messages: DataFrame) -> DataFrame:
 
 def publisher_scorecard(messages: DataFrame) -> DataFrame:
     """Account for each publisher's packed deliveries: redelivered, late, broken, rejected or loaded."""
-    lines = parse_message_lines(message_lines(messages, keep_lineless=True))
+    lines = parse_message_lines(message_lines(messages.drop("attributes"), keep_lineless=True))
     # Deliveries of a message are copies, so its lines are counted over all of them and divided. No payload is shuffled.
     per_message = lines.groupBy(
         "message_id",

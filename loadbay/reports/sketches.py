@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.payloads import payload_size
 from loadbay.functions.times import utc_day
-from loadbay.operators.messages import decode
+from loadbay.operators.messages import measure
 from loadbay.operators.words import words_of
 
 # 2**14 HyperLogLog buckets take at most 16 KB a day and err by 0.8% on average.
@@ -41,15 +41,14 @@ def distinct_orders(sketches: DataFrame) -> DataFrame:
 def payload_size_quantiles(messages: DataFrame) -> DataFrame:
     """Percentiles, and as ``pct`` 100 the exact maximum, of readable payloads' sizes before and after decoding."""
 
-    def quantiles(column: str) -> Column:
-        size = payload_size(column)
+    def quantiles(size: Column | str) -> Column:
         return F.array_append(F.percentile_approx(size, [percent / 100 for percent in _PERCENTS], 2000), F.max(size))
 
     return (
-        decode(messages.where("payload IS NOT NULL"))
+        measure(messages.where("payload IS NOT NULL"))
         .where("read_error IS NULL")
         .groupBy("codec")
-        .agg(quantiles("payload").alias("payload_bytes"), quantiles("body").alias("text_bytes"))
+        .agg(quantiles(payload_size("payload")).alias("payload_bytes"), quantiles("text_bytes").alias("text_bytes"))
         .withColumn("pct", F.lit([*_PERCENTS, 100]))
         .select("codec", F.inline(F.arrays_zip("pct", "payload_bytes", "text_bytes")))
     )

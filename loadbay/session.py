@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,17 +29,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def max_text_bytes(spark: SparkSession) -> int:
-    """How far a payload may inflate before it is reported instead of decoded: 8 MiB per GiB of executor memory.
-
-    A few hundred kilobytes of gzip can hold one ill-formed line of any size, which triples as text and is then
-    copied many times on its way into the error table. Beyond the cap it would not fit in one row at all.
-    """
-    if is_local(spark):
-        memory = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    else:
-        memory = spark._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") << 20
-    return min(memory // 128, 256 << 20)
+@contextmanager
+def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session leaves open."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
 
 
 def unique_name(purpose: str) -> str:

@@ -4,7 +4,9 @@ import gzip
 import json
 from datetime import datetime, timedelta, timezone
 
-from loadbay.functions.encoders import prepare
+import pyarrow as pa
+
+from loadbay.functions.encoders import ENCODERS
 from loadbay.functions.payloads import CODECS
 from tests import rules
 
@@ -25,7 +27,7 @@ def message_line(order_id='"B-1"', amount="1275", profit="-12", quantity="7", ca
 
 
 def packed(text, codec):
-    return bytes(prepare(text, codec))
+    return ENCODERS[codec](pa.array([text])).payloads()[0].as_py()
 
 
 JSON_VALUES = [

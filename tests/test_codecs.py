@@ -1,17 +1,26 @@
 import gzip
 import io
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loadbay.functions import decoders, encoders
+from loadbay.functions import decoders, payloads
+from loadbay.functions.encoders import ENCODERS
 from loadbay.functions.payloads import CODECS
+from loadbay.jobs.payloads import compress_and_verify
 from loadbay.operators.compression import compress
-from loadbay.operators.messages import decode
+from loadbay.operators.messages import decode, measure, message_lines
+from loadbay.reports.sketches import payload_size_quantiles
+from loadbay.streaming.loaders import load_packed_messages
+from loadbay.streaming.runner import DRAIN
 from tests import rules
+from tests.awkward import NOON, message_line, packed
+from tests.support import assert_rows, sha256
 
 VECTORS = [
     ("five_bit", "hello", "84158C78"),
@@ -28,46 +37,52 @@ VECTORS = [
 ]
 TEXTS = st.text(st.characters(codec="utf-8") | st.sampled_from("aAbBzZ  ,"))
 thorough = settings(max_examples=500, deadline=None, database=None)
-UNPACKERS = {
-    "plain": lambda payloads: [(payload, None) for payload in payloads],
-    "five_bit": decoders.unpack_five_bit,
-    "huffman": decoders.unpack_huffman,
-    "gzip": lambda payloads: [decoders.inflate(payload[1:], 1 << 20) for payload in payloads],
-}
 
 
-def outcome(data, error):
-    return (True, data.decode("utf-8", "replace")) if error is None else (False, data)
+def outcome(read):
+    try:
+        return True, b"".join(read()).decode("utf-8", "replace")
+    except decoders.BrokenPayload:
+        return False, None
+
+
+def unpacked_together(values):
+    readers = payloads.readers(pa.array(values, pa.binary()))
+    return [outcome(read or (lambda: [value])) for value, read in zip(values, readers, strict=True)]
 
 
 def unpacked(payload):
-    return outcome(*UNPACKERS[rules.codec(payload)]([payload])[0])
+    """What a payload decodes to, which must be the same alone and in a batch."""
+    (alone,) = unpacked_together([payload])
+    assert unpacked_together([payload] * 32) == [alone] * 32
+    return alone
 
 
 @pytest.mark.parametrize(("codec", "text", "payload"), VECTORS)
 def test_payloads_worked_out_by_hand(codec, text, payload):
-    assert bytes(encoders.prepare(text, codec)) == bytes.fromhex(payload)
+    assert packed(text, codec) == bytes.fromhex(payload)
     assert unpacked(bytes.fromhex(payload)) == (True, text)
 
 
 @thorough
-@given(TEXTS, st.sampled_from(CODECS))
-def test_text_survives_and_sizes_are_exact(text, codec):
-    form = encoders.prepare(text, codec)
-    assert len(form) == len(bytes(form))
-    assert unpacked(bytes(form)) == rules.decode(bytes(form)) == (True, text)
+@given(st.lists(TEXTS, min_size=1, max_size=4), st.sampled_from(CODECS))
+def test_texts_survive_in_any_company_and_sizes_are_exact(texts, codec):
+    form = ENCODERS[codec](pa.array(["left out", *texts])[1:])
+    for text, size, payload in zip(texts, form.sizes, form.payloads().to_pylist(), strict=True):
+        assert (size, payload) == (len(payload), packed(text, codec))
+        assert unpacked(payload) == rules.decode(payload) == (True, text)
 
 
 @thorough
 @given(TEXTS)
 def test_five_bit_matches_what_senders_write(text):
-    assert bytes(encoders.FiveBit(text)) == rules.five_bit_payload(text)
+    assert packed(text, "five_bit") == rules.five_bit_payload(text)
 
 
 @thorough
 @given(TEXTS.filter(bool))
 def test_huffman_codes_are_optimal(text):
-    assert rules.huffman_contents(bytes(encoders.Huffman(text)))[1:] == rules.optimal_code(text)
+    assert rules.huffman_contents(packed(text, "huffman"))[1:] == rules.optimal_code(text)
 
 
 @thorough
@@ -79,7 +94,7 @@ def test_any_bytes_decode_or_are_refused(tag, rest):
 @thorough
 @given(TEXTS.filter(bool), st.sampled_from(CODECS), st.data())
 def test_damaged_payloads_decode_or_are_refused(text, codec, data):
-    payload = bytearray(bytes(encoders.prepare(text, codec)))
+    payload = bytearray(packed(text, codec))
     payload[data.draw(st.integers(0, len(payload) - 1))] ^= data.draw(st.sampled_from([0, 1, 4, 32]))
     damaged = bytes(payload[: len(payload) - data.draw(st.integers(0, 3))])
     assert unpacked(damaged) == rules.decode(damaged)
@@ -87,20 +102,30 @@ def test_damaged_payloads_decode_or_are_refused(text, codec, data):
 
 @pytest.mark.parametrize("codec", ["five_bit", "huffman"])
 def test_payloads_in_one_batch_do_not_affect_each_other(codec):
-    chance, payloads = random.Random(12), []
-    for _ in range(6000):
-        text = "".join(chance.choices("aaabZZ ,é🪁", k=chance.choice([1, 2, 5, 30, 30, 30 * chance.randint(1, 9)])))
-        sound = bytes(encoders.prepare(text, codec))
+    chance, values = random.Random(12), [packed("one long Text, é" * 30_000, codec)]
+    lengths = (chance.choice([1, 2, 5, 30, 30, 30 * chance.randint(1, 9)]) for _ in range(6000))
+    texts = pa.array(["".join(chance.choices("aaabZZ ,é🪁", k=length)) for length in lengths])
+    for sound in ENCODERS[codec](texts).payloads().to_pylist():
         cut = sound[: chance.randint(1, len(sound))]
-        payloads.append(chance.choice([sound, cut, cut + chance.randbytes(chance.randint(1, 4))]))
-    payloads.append(bytes(encoders.prepare("one long text, é" * 3000, codec)))
-    assert [outcome(*result) for result in UNPACKERS[codec](payloads)] == list(map(rules.decode, payloads))
+        values.append(chance.choice([sound, cut, cut + chance.randbytes(chance.randint(1, 4))]))
+    assert unpacked_together(values) == list(map(rules.decode, values))
 
 
 def test_deep_huffman_codes_decode():
     text = "".join(chr(65 + place) * round(2 * 1.7**place) for place in range(22))
-    code = encoders.Huffman(text)
-    assert (code.lengths[-1], unpacked(bytes(code))) == (21, (True, text))
+    code = ENCODERS["huffman"](pa.array([text]))
+    assert (code.lengths.max(), unpacked_together(code.payloads().to_pylist())) == (21, [(True, text)])
+    with_49_bits = "A04000000000001FFFFFFFFFFFFB0FFFFFFFFFFFFF"
+    assert unpacked(bytes.fromhex(with_49_bits)) == (True, "a")
+
+
+@pytest.mark.parametrize("codec", CODECS[1:])
+def test_a_long_payload_is_read_in_less_memory_than_its_text(codec):
+    (read,) = payloads.readers(pa.array([packed("a" * 1_000_000, codec)]))
+    tracemalloc.start()
+    size, (_, peak) = sum(map(len, read())), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < size == 1_000_000
 
 
 def test_many_gzip_members_are_joined():
@@ -116,11 +141,37 @@ def test_the_shortest_codec_wins_unless_one_is_named(spark):
         compress(texts, "text", "zip")
 
 
-def test_a_payload_that_inflates_too_far_is_reported(spark):
-    payloads = [(b"\xbf" + gzip.compress(b"a" * length),) for length in (1000, 1001)]
-    fitting, oversized = decode(spark.createDataFrame(payloads, "payload binary"), max_bytes=1000).collect()
-    assert (fitting.body, oversized.body) == ("a" * 1000, None)
-    assert "beyond 1000 bytes" in oversized.read_error
+def test_a_small_payload_of_very_many_orders_is_taken_whole(spark, site):
+    body = "\n".join([message_line(extra=f',"note":"{"x" * 300}"')] * 100_000)
+    site.deliver(site.packed, [(1, NOON, None, None, None, packed(body, "gzip"))])
+    load_packed_messages(spark, site.packed, site.table, audit=False, trigger=DRAIN).awaitTermination()
+    assert (len(site.loaded()), site.rejected()) == (100_000, [])
+
+    messages = spark.read.parquet(site.packed)
+    assert payload_size_quantiles(messages).where("pct = 100").first().text_bytes == len(body)
+    proof = compress_and_verify(decode(messages).select("message_id", "body"), f"{site.table}_again")
+    assert proof.read().select("decoded_sha256", "ok").collect() == [(sha256(body), True)]
+
+
+def test_large_payloads_have_the_same_lines_and_digests_as_small_ones(spark):
+    bulk, chance = 300_000, random.Random(13)
+    mixed = b"".join(chance.choices([b"x" * 200, b"\r", b"\n", b"\r\n", b"\xc3", "🪁".encode() * 50], k=20_000))
+    bodies = [mixed, b"\r\n" * bulk, b"x" * bulk + b"\r", b"a\r" + b"\r\n" * bulk, b"\n" * 2 * bulk + b"z\n"]
+    values = [b"\xbf" + gzip.compress(body) for body in bodies] + [b"\xbf" + gzip.compress(mixed)[:-1]]
+    messages = spark.createDataFrame(enumerate(values), "message_id int, payload binary")
+    texts = dict(enumerate(body.decode("utf-8", "replace") for body in bodies))
+    lines = [(number, *line) for number, text in texts.items() for line in enumerate(rules.message_lines(text), 1)]
+    assert_rows(message_lines(messages).select("message_id", "line_no", "line_text"), [*lines, (5, None, None)])
+    figures = [(len(text.encode()), sha256(text)) for text in texts.values()]
+    assert_rows(measure(messages).select("text_bytes", "text_sha256"), [*figures, (0, None)])
+
+
+def test_only_a_value_beyond_any_row_is_refused(monkeypatch):
+    monkeypatch.setattr(payloads, "MAX_VALUE_BYTES", 20_000_000)
+    one_line, many = payloads.readers(pa.array([packed(piece * 11_000_000, "gzip") for piece in ("ab", "a\n")]))
+    assert "too large for one row" in payloads._whole(many)[1]
+    assert [error for _, _, error in payloads.line_blocks(many) if error] == []
+    assert "a line is too large" in next(payloads.line_blocks(one_line))[2]
 
 
 def test_rows_stay_aligned_when_a_batch_inflates_into_several(spark):

@@ -49,8 +49,8 @@ def test_lines_are_parsed_once_in_the_jvm_without_a_shuffle(scan):
 
 
 def test_payloads_are_decoded_once_without_a_shuffle(scan):
-    plan = plan_of(message_orders(scan("packed_messages")).select("order_id"))
-    assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 0)
+    plan = plan_of(message_orders(scan("packed_messages").select("payload")).select("order_id"))
+    assert re.findall("EvalPython|MapInArrow|Exchange", plan) == ["MapInArrow"]
     assert "ReadSchema: struct<payload:binary>" in plan
 
 
@@ -121,8 +121,3 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="all executors share"):
         session.shared_folder(spark)
-
-
-def test_the_size_of_a_text_is_bounded_by_executor_memory(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    assert session.max_text_bytes(spark) == 8 << 20

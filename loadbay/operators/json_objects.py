@@ -6,6 +6,8 @@ from the line's *outline*, which has no keys or white space, one quote for each
 ``{"id": "A", "n": 1.50}`` has the outline ``[',1.50]``.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,21 +17,68 @@ _SYNTAX = {
     "allowSingleQuotes": "true",
     "allowUnquotedFieldNames": "true",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
+# Two limits of Spark's JSON reader have no option: the levels it can copy, and the UTF-16 length of a key.
+_MOST_LEVELS, _LONGEST_KEY = 1000, 25_000
 # The closing quote is optional so that cut-off text is still scanned in linear time.
 _STRING = r"""(?:"(?:[^"\\]++|\\.)*+"?+|'(?:[^'\\]++|\\.)*+'?+)"""
 _KEY = rf"(?<=[{{,\s])(?:{_STRING}|[\p{{L}}\p{{Nd}}_]++)\s*+:"
 _DETAIL = rf"""{_KEY}|[ \t\r\n]++|(?=(["'])){_STRING}"""
+_PIECE = rf"""(?s:(?:[^\[\]{{}}"']++|{_STRING})++|.)"""
 
 # A flat outline splits at its commas. One with nested values becomes a JSON array once its literals are quoted.
 _LITERALS = r"""
     CASE WHEN parsed IS NULL THEN NULL
          WHEN outline RLIKE r'\A\[[^\[\]]*+\]' THEN split(substr(substring_index(outline, ']', 1), 2), ',')
-         ELSE from_json(regexp_replace(outline, r'[^\[\],]++', '"$0"'), 'array<string>')
+         ELSE from_json(
+             regexp_replace(outline, r'[^\[\],]++', '"$0"'), 'array<string>', map('maxStringLen', '2147483647'))
     END"""
 
 
+def _with_short_keys(line: Column) -> Column:
+    """The line with each overlong key replaced by its digest, which is as unknown and as unique as the key."""
+
+    def digest(key: Column) -> Column:
+        return F.when(F.length(key) > _LONGEST_KEY, F.format_string('"sha256 %s":', F.sha2(key, 256)))
+
+    def shorten(piece: Column) -> Column:
+        written = F.regexp_extract(piece, rf"\A(?:{_STRING}|[^\s:]++)", 0)
+        unquoted = F.get(F.from_json(F.concat(F.lit("["), written, F.lit("]")), "array<string>", _SYNTAX), 0)
+        key = F.when(written.rlike(r"""\A["']"""), unquoted).otherwise(written)
+        is_long_key = (F.octet_length(piece) > _LONGEST_KEY) & piece.endswith(":")
+        return F.coalesce(F.when(is_long_key, F.transform(F.array(key), digest)[0]), piece)
+
+    pieces = F.regexp_extract_all(line, F.lit(rf"(?s){_KEY}|{_STRING}|\w++|."), 0)
+    return F.when(F.octet_length(line) > _LONGEST_KEY, F.array_join(F.transform(pieces, shorten), "")).otherwise(line)
+
+
+def _with_few_levels(line: Column) -> Column:
+    """The line with its nested values emptied, if it is sound and may be too deep. Only their type is ever read."""
+
+    def step(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+        kept = F.when(F.least(depth, state["depth"]) <= 1, F.concat(state["kept"], piece)).otherwise(state["kept"])
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    def run(state: Column, stretch: Column) -> Column:
+        """Gathering a stretch at a time keeps the kept text from being copied for every piece."""
+        pieces, fresh = F.regexp_extract_all(stretch, F.lit(_PIECE), 0), state.withField("kept", F.lit(""))
+        return F.aggregate(pieces, fresh, step, lambda own: own.withField("kept", F.concat(state["kept"], own["kept"])))
+
+    stretches = F.regexp_extract_all(line, F.lit(f"{_PIECE}{{1,500}}+"), 0)
+    emptied = F.aggregate(stretches, F.expr("struct(0 AS depth, '' AS kept)"), run)["kept"]
+    is_sound = F.from_json(line, "_corrupt_record string", _SYNTAX)["_corrupt_record"].isNull()
+    may_be_deep = (F.octet_length(line) > _MOST_LEVELS) & (F.regexp_count(line, F.lit(r"[\[{]")) >= _MOST_LEVELS)
+    return F.when(may_be_deep & is_sound, emptied).otherwise(line)
+
+
+@cache
+def _within_limits(line: str) -> Column:
+    """The line in a form that Spark's JSON reader can take, however long its keys or deep its values."""
+    return F.transform(F.array(_with_short_keys(F.col(line))), _with_few_levels)[0]
+
+
 def with_members(lines: DataFrame, line: str = "line_text") -> DataFrame:
     """Add the members of each line's object, last first, so that a lookup finds the last of a repeated key.
 
@@ -37,10 +86,10 @@ def with_members(lines: DataFrame, line: str = "line_text") -> DataFrame:
     ``literals`` holds each value as the outline shows it, ``contents`` the text of those that are strings,
     and ``has_trailing_text`` tells whether anything but white space follows the object.
     """
-    parsed = lines.select(
+    parsed = lines.withColumn("readable", _within_limits(line)).select(
         "*",
-        F.from_json(line, "map<string,string>", _SYNTAX).alias("parsed"),
-        F.translate(F.regexp_replace(line, _DETAIL, "$1"), '{}"', "[]'").alias("outline"),
+        F.from_json("readable", "map<string,string>", _SYNTAX).alias("parsed"),
+        F.translate(F.regexp_replace("readable", _DETAIL, "$1"), '{}"', "[]'").alias("outline"),
     )
     inside = "replace(array_join(in_order, ','), char(34))"
     return parsed.withColumn("in_order", F.expr(_LITERALS)).selectExpr(

@@ -70,6 +70,25 @@ def test_hostile_lines_neither_hang_nor_overflow_the_stack(spark):
     )
 
 
+@pytest.mark.parametrize(("parse", "make"), [(parse_file_lines, file_line), (parse_message_lines, message_line)])
+def test_valid_json_of_any_depth_or_length_parses(spark, parse, make):
+    key, deep = "k" * 60_000, '[{"a]":' * 3000 + "%s" + "}]" * 3000
+    extras = {
+        f',"n":{"7" * 1001},"m":[0.{"3" * 5000}]': True,
+        f',"deep":{"[" * 1001}{"]" * 1001}': True,
+        f',"deep":{deep % 1},"then":{deep % "[]"},"last":1': True,
+        f',"{key}":1,{key}2:2,\'{"🪁" * 30_000}\' :{{"{key}":{deep % 1}}}': True,
+        f',"deep":{deep % "tru"}': False,
+        f',"deep":{deep % "[}"}': False,
+        f',"{key}\\x":1': False,
+        f',"{key}":1,{key}:2': parse is parse_file_lines,
+    }
+    lines = {make(extra=extra): 7 if is_valid else None for extra, is_valid in extras.items()}
+    lines[make(amount=deep % 1)] = None
+    lines[make(quantity="1" + "0" * 1000 + "5")] = 5 if parse is parse_message_lines else None
+    assert_rows(parse(frame_of(spark, lines)).select("line_text", "quantity"), lines.items())
+
+
 def test_every_mix_of_line_breaks(spark):
     texts = ["".join(chars) for length in range(7) for chars in itertools.product("a\r\n", repeat=length)]
     frame = frame_of(spark, texts, "text")

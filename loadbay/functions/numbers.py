@@ -96,6 +96,10 @@ def double_text(number: Column) -> Column:
     # Java rounds digits that it has rounded before, so 17 digits less the last are tried as well as 16.
     printed = F.format_string("%1$.14E %1$.15E %1$.16E_ %1$.16E", number)
     forms = F.split(F.regexp_replace(printed, r"[0-9](E[-+0-9]+)_", "$1"), " ")
+    # Doubles lie further apart above a power of two, so 16 digits that are rounded up may fit where nearer ones fail.
+    nearest = F.split(F.format_string("%.15E", number), "E")
+    raised = nearest[0].cast("decimal(17,15)") + F.sign(number).cast("int") * F.expr("0.000000000000001BD")
+    forms = F.array_insert(forms, 4, F.concat_ws("E", raised.cast("string"), nearest[1]))
     fewest = F.get(forms, F.array_position(forms.cast("array<double>"), number).cast("int") - 1)
     tidied = F.regexp_replace(fewest, r"(?<=[0-9])0*E\+?(-?)0*", "E$1")
     size = F.abs(number)

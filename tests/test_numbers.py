@@ -58,6 +58,7 @@ def test_double_text_is_as_short_as_possible(spark):
     exact = [0.0, -0.0, 6.0, 3 * 11.95, 1e7, 4e-4, 0.001, 2e23, 1e23, -2.82879384806159e17, 1e16, 1e-7, float("inf")]
     scattered = [struct.unpack("d", struct.pack("Q", chance.randrange(1 << 52, 0x7FF << 52)))[0] for _ in range(3000)]
     scattered += [10 ** chance.uniform(15, 20) for _ in range(3000)]
+    scattered += [sign * 2.0**power for power in range(-1022, 1024) for sign in (1, -1)]
     frame = spark.createDataFrame([(value,) for value in exact + scattered], "value double")
     texts = [row[0] for row in frame.select(numbers.double_text(F.col("value"))).collect()]
     assert texts[: len(exact)] == [rules.double_text(value) for value in exact]

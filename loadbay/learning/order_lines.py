@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import to_double, to_money
 from loadbay.learning.evaluation import hold_out, save_report
-from loadbay.operators.frames import cached, join_summary, with_fields
+from loadbay.operators.frames import cached, join_summary, spread_if_small, with_fields
 from loadbay.operators.orders import FIELDS, NUMBER_FIELDS
 from loadbay.session import materialize
 from loadbay.sinks.tables import Table
@@ -22,8 +22,9 @@ from loadbay.sinks.tables import Table
 # The features, each with the least spread that a profile assumes for it.
 _LEAST_SPREAD = {"unit_price": 0.1, "margin": 0.03, "quantity": 0.4}
 _NAMES = ("category", "sub_category")
-_MIN_LINES = 5
-_RAREST_LABEL_SHARE = 0.001
+# A group's profile is drawn toward that of its parent as if it had this many more lines just like the parent's.
+_PRIOR_LINES = 4
+_LABELS_PER_BLOCK = 256
 _TAIL_DEGREES = 4
 
 
@@ -84,19 +85,28 @@ def _deviations(profile: Column) -> dict[str, Column]:
 
 
 def _save_nested_profiles(lines: DataFrame, model: str) -> None:
-    profiles = _fit_profiles(lines, [(), _NAMES[:1], _NAMES]).where(f"lines >= {_MIN_LINES} OR level = 0")
+    profiles = _fit_profiles(lines, [(), _NAMES[:1], _NAMES])
     Table(lines.sparkSession, f"{model}/profiles").replace(profiles)
 
 
+def _blend(own: str, parent: str, lines: str) -> Column:
+    def blended(feature: str, part: str) -> str:
+        ours, theirs = f"{own}.{feature}.{part}", f"{parent}.{feature}.{part}"
+        return f"coalesce({theirs} + ({ours} - {theirs}) * {lines} / ({lines} + {_PRIOR_LINES}), {theirs}) AS {part}"
+
+    shapes = (f"struct({blended(name, 'centre')}, {blended(name, 'spread')}) AS {name}" for name in _LEAST_SPREAD)
+    return F.when(F.isnotnull(parent), F.expr(f"struct({', '.join(shapes)})"))
+
+
 def _with_closest_profile(lines: DataFrame, model: str) -> DataFrame:
-    """Add the saved ``profile`` of the line's sub-category or else of its category, or else of all lines."""
+    """Add the ``profile`` of the line's sub-category, blended by size with those of its category and of all lines."""
     profiles = Table(lines.sparkSession, f"{model}/profiles").read()
     lines = lines.withColumn("profile", profiles.where("level = 0").select("profile").scalar())
     for level in (1, 2):
         names = list(_NAMES[:level])
-        closer = profiles.where(F.col("level") == level).select(*names, F.col("profile").alias("closer"))
+        closer = profiles.where(F.col("level") == level).selectExpr(*names, "lines", "profile AS closer")
         lines = join_summary(lines, closer, names, "left")
-        lines = lines.withColumn("profile", F.coalesce("closer", "profile")).drop("closer")
+        lines = lines.withColumn("profile", _blend("closer", "profile", "lines")).drop("closer", "lines")
     return lines
 
 
@@ -140,16 +150,15 @@ def learn_profit(orders: DataFrame, model: str, *, seed: int = 0) -> DataFrame:
 def _save_label_choices(training: DataFrame, model: str) -> None:
     """Save, per category (level 1) and overall (0), the profiles of the sub-categories to choose from.
 
-    A label on under a thousandth of the lines is taken for a misspelling, unless there is no commoner one. That also
-    bounds the size of a choice.
+    Every label is kept, in blocks of bounded size.
     """
     profiles = materialize(_fit_profiles(training, [_NAMES[1:], _NAMES]))
     commonest = F.min(F.struct((-F.col("lines")).alias("rank"), "sub_category"))["sub_category"]
-    groups = profiles.groupBy("level", "category").agg(F.sum("lines").alias("all_lines"), commonest.alias("commonest"))
+    groups = profiles.groupBy("level", "category").agg(F.count("*").alias("labels"), commonest.alias("commonest"))
+    block = F.pmod(F.xxhash64("sub_category"), F.ceil(F.col("labels") / _LABELS_PER_BLOCK)).alias("block")
     choices = (
         join_summary(profiles, groups, ["level", "category"])
-        .where(f"lines >= all_lines * {_RAREST_LABEL_SHARE} OR sub_category = commonest")
-        .groupBy("level", "category", "all_lines", "commonest")
+        .groupBy("level", "category", "commonest", block)
         .agg(F.collect_list(F.struct("sub_category", "lines", "profile")).alias("choices"))
     )
     Table(training.sparkSession, f"{model}/choices").replace(choices)
@@ -166,11 +175,18 @@ def _with_predicted_label(lines: DataFrame, model: str) -> DataFrame:
         return F.struct(score.alias("score"), choice["sub_category"].alias("label"))
 
     saved = Table(lines.sparkSession, f"{model}/choices").read()
-    overall = saved.where("level = 0").select("choices").scalar()
-    joined = join_summary(lines, saved.where("level = 1"), ["category"], "left")
-    choices = F.when(F.col("all_lines") >= _MIN_LINES, F.col("choices")).otherwise(overall)
-    likeliest = F.array_max(F.transform("choices", scored))["label"]
-    return joined.withColumn("choices", choices).withColumn("predicted", likeliest)
+    categories = saved.where("level = 1").select("category", "commonest").distinct()
+    cases = join_summary(lines.select("category", "features").distinct(), categories, ["category"], "left")
+    # A category that training has not seen chooses among all labels.
+    cases = cases.withColumn("group", F.when(F.isnotnull("commonest"), F.struct("category")))
+    blocks = saved.select(F.when(F.col("level") == 1, F.struct("category")).alias("group"), "choices")
+    likeliest = (
+        join_summary(spread_if_small(cases, like=lines), blocks, ["group"])
+        .withColumn("best", F.array_max(F.transform("choices", scored)))
+        .groupBy("category", "features", "commonest")
+        .agg(F.max("best")["label"].alias("predicted"))
+    )
+    return join_summary(lines, materialize(likeliest), ["category", "features"], "left")
 
 
 def predict_sub_category(orders: DataFrame, model: str) -> DataFrame:

@@ -48,6 +48,13 @@ def test_sub_categories_are_filled_from_the_saved_model(spark, orders, tmp_path)
     assert [row.predicted for row in sorted(filled.collect())] == ["Wardrobes", "Rugs"]
 
 
+def test_very_many_labels_in_one_category_are_all_learnt(spark, tmp_path):
+    kinds = [(f"kind {kind}", 10 * 1.5 ** (kind % 40), 1.3 ** (kind // 40)) for kind in range(1200)] * 8
+    rows = [(str(n), str(price), str(price * rate), "1", "Home", name) for n, (name, price, rate) in enumerate(kinds)]
+    order_lines.learn_sub_category(order_rows(spark, rows), str(tmp_path))
+    assert read_report(spark, str(tmp_path))["accuracy"] > 0.9
+
+
 def test_profits_are_estimated_from_the_saved_model(spark, orders, tmp_path):
     order_lines.learn_profit(orders, str(tmp_path))
     report = read_report(spark, str(tmp_path))

@@ -42,6 +42,11 @@ def message_blocks(body: Column) -> Column:
     )
 
 
+def count_message_lines(body: Column) -> Column:
+    """The number of lines in ``message_blocks``."""
+    return F.aggregate(message_blocks(body), F.lit(0), lambda lines, block: lines + F.size(F.split(block, "\n")))
+
+
 def split_file(text: Column) -> Column:
     """The lines of a file: they end at LF, CRLF or CR. No line follows a final line end."""
     uniform = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import cut_toward_zero, exceeds_int32, has_fraction, ratio, total
 from loadbay.functions.payloads import payload_size
-from loadbay.functions.text import sha256
+from loadbay.functions.text import count_message_lines, sha256
 from loadbay.functions.times import is_late
-from loadbay.operators.frames import join_summary, spread_if_small
+from loadbay.operators.frames import join_summary
 from loadbay.operators.json_objects import index_of, is_number, literal_at, type_at, with_members
 from loadbay.operators.messages import first_deliveries, measure, message_lines, message_orders, opens_delivery
 from loadbay.operators.orders import FIELDS, MESSAGE_KEYS, NUMBER_FIELDS, parse_file_lines, parse_message_lines
@@ -115,11 +115,13 @@ def sample_lines(messages: DataFrame, *, per_publisher: int = 20, seed: int = 0)
 
     Spark keeps only each task's best few before it shuffles a publisher together.
     """
-    lines = message_lines(first_deliveries(messages.drop("publish_time", "sent_at", "attributes")))
+    messages = messages.select("message_id", "publisher", "body")
+    lines = message_lines(first_deliveries(messages))
     lot = F.xxhash64(F.lit(seed), "message_id", "line_no")
     draw = Window.partitionBy("publisher").orderBy(lot, "message_id", "line_no")
     drawn = lines.withColumn("slot", F.row_number().over(draw)).where(F.col("slot") <= per_publisher)
-    populations = lines.groupBy("publisher").agg(F.count("*").alias("population"))
+    counts = messages.select("message_id", "publisher", count_message_lines(F.col("body")).alias("lines")).distinct()
+    populations = counts.groupBy("publisher").agg(F.sum("lines").alias("population"))
     return join_summary(drawn, populations, ["publisher"]).select(
         "publisher", "slot", "population", "message_id", "line_no", "line_text"
     )
@@ -128,13 +130,17 @@ def sample_lines(messages: DataFrame, *, per_publisher: int = 20, seed: int = 0)
 def reconcile(files: DataFrame, messages: DataFrame) -> DataFrame:
     """Compare the file feed with a message feed order by order, on rows and on amounts cut to integers.
 
-    Files with equal bytes count once, and so do redeliveries.
+    Files with equal bytes count once, and so do redeliveries. Copies are dropped once they are mere totals, so that
+    neither files nor bodies are shuffled.
     """
-    distinct_files = files.groupBy(sha256("file_bytes").alias("digest")).agg(F.first("file_bytes").alias("file_bytes"))
-    from_files = parse_file_lines(stored_lines(spread_if_small(distinct_files))).select(
-        "order_id", cut_toward_zero(F.col("amount")).alias("file_amount")
+    records = parse_file_lines(stored_lines(files.withColumn("digest", sha256("file_bytes"))))
+    per_file = records.groupBy("digest", "file_path", "order_id").agg(
+        F.count("*").alias("file_rows"), F.sum(cut_toward_zero(F.col("amount"))).alias("file_amount")
     )
-    from_messages = message_orders(first_deliveries(messages)).selectExpr("order_id", "amount AS message_amount")
+    once = (F.max(name).alias(name) for name in ("file_rows", "file_amount"))
+    from_files = per_file.groupBy("digest", "order_id").agg(*once)
+    sent = message_orders(messages).select("message_id", "line_no", "order_id", "amount").distinct()
+    from_messages = sent.selectExpr("order_id", "1L AS message_rows", "amount AS message_amount")
     status = (
         F.when(F.col("message_rows") == 0, "only_files")
         .when(F.col("file_rows") == 0, "only_messages")
@@ -146,8 +152,8 @@ def reconcile(files: DataFrame, messages: DataFrame) -> DataFrame:
         .where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(
-            F.count("file_amount").alias("file_rows"),
-            F.count("message_amount").alias("message_rows"),
+            total("file_rows").alias("file_rows"),
+            total("message_rows").alias("message_rows"),
             F.sum("file_amount").alias("file_amount"),
             F.sum("message_amount").alias("message_amount"),
         )

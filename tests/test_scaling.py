@@ -43,7 +43,8 @@ def settings(spark):
 
 def test_lines_are_parsed_once_in_the_jvm_without_a_shuffle(scan):
     plan = plan_of(table_rows(parse_file_lines(scan("order_export_lines"))))
-    assert re.findall(r"from_json\((\w+)", plan) == ["ArrayType", "MapType"]
+    # The last two readings are only reached by lines with overlong keys or a thousand brackets.
+    assert re.findall(r"from_json\((\w+)", plan) == ["ArrayType", "MapType", "ArrayType", "StructField"]
     assert not re.search("Exchange|Python|Arrow", plan)
     assert "ReadSchema: struct<line_text:string>" in plan
 
@@ -61,6 +62,23 @@ def test_best_rows_are_picked_before_the_shuffle(scan, report, table):
     assert re.search("WindowGroupLimit .*Partial", plan_of(report(scan(table))))
 
 
+def shuffled_columns(rows):
+    """The names of the columns of each shuffle."""
+    nodes, found = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+        found += [list(node.schema().fieldNames())] * (node.nodeName() == "Exchange")
+    return found
+
+
+def test_reports_shuffle_raw_content_at_most_once(scan):
+    reconciled = shuffled_columns(feeds.reconcile(scan("bucket_files"), scan("text_messages")))
+    assert reconciled and not {"file_bytes", "first", "body"}.intersection(sum(reconciled, []))
+    sampled = shuffled_columns(feeds.sample_lines(scan("text_messages")))
+    assert sum("first" in columns or "body" in columns for columns in sampled) == 1
+
+
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     tiny, wide, narrow = spark.range(0, 10, 1, 1), spark.range(0, 10**9, 1, 4 * cores), spark.range(0, 10**9, 1, 1)

@@ -48,6 +48,12 @@ def tables(request, tmp_path_factory):
     return Tables(folder)
 
 
+@pytest.fixture(scope="session")
+def large_tables():
+    """A snapshot with enough rows to hold the models to their bounds."""
+    return Tables(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def run(spark, tables):
     """The result of a plan over the snapshot as an Arrow table. Each plan runs once, however many tests ask."""

@@ -2,7 +2,6 @@ import math
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
-from statistics import mean
 
 from loadbay.plans import backlogs as plans
 from tests import rules
@@ -125,9 +124,11 @@ def test_forecast_message_volume(run, tables):
     assert_rows([row[:2] for row in result], [(hour, volume[hour]) for hour in week])
     assert all(0 <= row.forecast < math.inf for row in result)
 
-    history = [volume[min(volume) + step * HOUR] for step in range((week[-1] - min(volume)) // HOUR if week else 0)]
-    if len(history) >= 14 * 24 and (usual := mean(history)) >= 20:
-        errors = [
-            sum(abs(row.actual - guess(row)) for row in result) for guess in (lambda r: r.forecast, lambda _: usual)
-        ]
-        assert errors[0] <= 0.75 * errors[1]
+
+def test_the_forecast_beats_the_mean_of_the_past(spark, large_tables):
+    result = rows_of(plans.forecast_message_volume(spark, str(large_tables.folder)))
+    times = [message.publish_time for message in once(large_tables.text_messages) + once(large_tables.packed_messages)]
+    start = min(row.hour_start for row in result)
+    usual = sum(time < start for time in times) / math.ceil((start - min(times)) / HOUR)
+    baseline_error = sum(abs(row.actual - usual) for row in result)
+    assert sum(abs(row.actual - row.forecast) for row in result) <= 0.75 * baseline_error

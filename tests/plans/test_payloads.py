@@ -135,6 +135,9 @@ def test_learn_codec_choice(run, tables):
 
     held_out = [row for row, _ in pairs if row.held_out]
     assert 0.15 * len(pairs) <= len(held_out) <= 0.25 * len(pairs)
-    if len(held_out) >= 100:
-        assert sum(row.predicted_codec == row.best_codec for row in held_out) >= 0.85 * len(held_out)
-        assert sum(row.predicted_bytes for row in held_out) <= 1.01 * sum(row.best_bytes for row in held_out)
+
+
+def test_learnt_codec_choices_are_nearly_the_best(spark, large_tables):
+    held_out = rows_of(plans.learn_codec_choice(spark, str(large_tables.folder)).where("held_out"))
+    assert sum(row.predicted_codec == row.best_codec for row in held_out) >= 0.85 * len(held_out) >= 85
+    assert sum(row.predicted_bytes for row in held_out) <= 1.01 * sum(row.best_bytes for row in held_out)

@@ -8,16 +8,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.jobs import archive, exports, inbox, payloads, summaries, upkeep
+from loadbay.jobs import archive, exports, inbox, landed, payloads, summaries, upkeep
 from loadbay.learning import codec_choice, error_groups, order_lines, volume
 from loadbay.operators import audit
 from loadbay.plans import all_plans
 from loadbay.reports import errors, feeds, files, orders, sales, sketches
 from loadbay.session import build_session
+from loadbay.sinks import catalog
 from loadbay.sinks.destination import InvalidRecord
 from loadbay.sinks.tables import Table
 from loadbay.sources.schema_files import SchemaError
-from loadbay.streaming import loaders, matching, monitors
+from loadbay.streaming import loaders, matching, monitors, silence
 from loadbay.streaming.runner import DRAIN, Feeds
 
 
@@ -31,7 +32,9 @@ COMMANDS: dict[str, Callable] = {
     "count-words": exports.write_word_counts,
     "reload-orders": exports.reload_orders,
     "backfill-orders": exports.backfill_orders,
+    "export-orders": exports.export_orders,
     "reload-from-inbox": inbox.reload_from_inbox,
+    "sync-bucket": inbox.sync_bucket,
     "load-whole-files": inbox.load_whole_files,
     "land-lines": inbox.land_lines,
     "archive-inbox": inbox.archive_inbox,
@@ -43,11 +46,14 @@ COMMANDS: dict[str, Callable] = {
     "load-packed-once": loaders.load_each_message_once,
     "load-all-feeds": loaders.load_all_feeds,
     "land-deliveries": loaders.land_deliveries,
+    "replay-day": landed.replay_day,
     "track-category-totals": monitors.track_category_totals,
     "track-error-rate": monitors.track_error_rate,
     "track-current-orders": monitors.track_current_orders,
     "track-sessions": monitors.track_sessions,
     "track-cross-feed-matches": matching.track_cross_feed_matches,
+    "track-silences": silence.track_silences,
+    "silence-alerts": silence.silence_alerts,
     "migrate": upkeep.migrate_to_schema,
     "upsert-orders": upkeep.upsert_orders,
     "dedupe-orders": upkeep.dedupe_orders,
@@ -93,7 +99,9 @@ COMMANDS: dict[str, Callable] = {
 _HELP = {
     "source": "a file, folder or glob; for messages, a folder of Parquet files or kafka://host:port/topic",
     "bucket": "the folder that holds input_data/ and archive/",
-    "table": "the folder of the table to write",
+    "table": "the table's folder, or a qualified catalog name such as shop.orders",
+    "store": "the folder that land-deliveries writes",
+    "day": "a UTC date such as 2024-03-12",
     "output": "the folder to write",
     "state": "the folder for the job's journal",
     "model": "the folder for the model and its report",
@@ -141,6 +149,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _open_rows(spark: SparkSession, path: str) -> DataFrame:
+    if catalog.is_name(path):
+        return spark.read.parquet(path) if path.endswith(".parquet") else spark.table(path)
     table = Table(spark, path)
     return table.read() if table.exists() else spark.read.parquet(path)
 

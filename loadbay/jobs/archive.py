@@ -11,7 +11,7 @@ from loadbay.session import materialize, unique_name
 from loadbay.sinks.destination import Destination
 from loadbay.sinks.tables import Table
 from loadbay.sinks.text import new_folder
-from loadbay.sources.bucket import ARCHIVE_PATTERN, Bucket, StoredFiles
+from loadbay.sources.bucket import ARCHIVE_PATTERN, Bucket
 from loadbay.storage import Location
 
 _SOURCES_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp, archive_day date"
@@ -46,13 +46,16 @@ def bundled_sources(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(_SOURCES_SCHEMA).parquet(f"{output}/run-*/sources")
 
 
-def bundle_files(files: Bucket | StoredFiles, pattern: str, output: str, bundle_bytes: int = 256 << 20) -> None:
-    """Bundle the lines of the matching files that no earlier run has bundled, by UTC day of modification.
+def compact_archive(
+    spark: SparkSession, bucket: str, output: str, *, pattern: str = ARCHIVE_PATTERN, bundle_bytes: int = 256 << 20
+) -> None:
+    """Bundle the many small archived files into a few gzip files per UTC day, losing and repeating no line.
 
     A run writes ``run-<name>/archive_day=<day>/*.txt.gz`` and the record of its sources, and publishes both with
     one rename. A day gets about one bundle per ``bundle_bytes``, and never more bundles than it has files.
+    Lines are shuffled once, to their bundle.
     """
-    spark, identity = files.spark, ["file_path", "size_bytes", "modified_at"]
+    files, identity = Bucket(spark, bucket), ["file_path", "size_bytes", "modified_at"]
     fresh = files.manifest(pattern).join(bundled_sources(spark, output), identity, "left_anti")
     fresh = materialize(fresh.withColumn("archive_day", utc_day("modified_at")))
     wanted = F.least(F.count("*"), F.floor(F.sum("size_bytes") / bundle_bytes) + 1)
@@ -74,11 +77,6 @@ def bundle_files(files: Bucket | StoredFiles, pattern: str, output: str, bundle_
         fresh.write.parquet(f"{draft}/sources")
 
 
-def compact_archive(spark: SparkSession, bucket: str, output: str, *, pattern: str = ARCHIVE_PATTERN) -> None:
-    """Bundle the many small archived files into a few gzip files per day, losing and repeating no line."""
-    bundle_files(Bucket(spark, bucket), pattern, output)
-
-
 def bundle_summary(spark: SparkSession, output: str) -> DataFrame:
     """For each day, its source files as recorded and its lines as read back from the bundles."""
     folder = Bucket(spark, output)

@@ -1,29 +1,37 @@
-"""Jobs that read text exports: the sales extract, the word count and loads of the order table."""
+"""Jobs on text exports: the sales extract, the word count, and loading and unloading the order table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.operators.dead_letters import dead_letters
 from loadbay.operators.merges import missing_rows
-from loadbay.operators.orders import ORDER_TABLE_SCHEMA, TABLE_COLUMNS, parse_file_lines, with_table_row
+from loadbay.operators.orders import (
+    ORDER_TABLE_SCHEMA,
+    TABLE_COLUMNS,
+    check_file_records,
+    parse_file_lines,
+    valid,
+    with_table_row,
+)
 from loadbay.operators.sales import extract_line, parse_sale_lines
 from loadbay.operators.words import count_words
 from loadbay.session import unique_name
-from loadbay.sinks.destination import Destination, Quarantine, beside, commit_all, sorted_out
+from loadbay.sinks.destination import Destination, Quarantine, beside, commit_all, sorted_out, sorted_out_as_text
 from loadbay.sinks.tables import Table
-from loadbay.sinks.text import new_folder, write_shards
-from loadbay.sources.text import read_lines
+from loadbay.sinks.text import new_folder, replaced_folder, write_shards
+from loadbay.sources.text import export_name, read_lines
+from loadbay.storage import Location
 
 
 def extract_sales(
     spark: SparkSession, source: str, output: str, *, errors: str | None = None, strict: bool = False
 ) -> None:
     """Turn a sales CSV export into text files of product, line total and time."""
-    sales = parse_sale_lines(read_lines(spark, source)).withColumn("row", F.struct(extract_line()))
+    sales = parse_sale_lines(read_lines(spark, source)).withColumn("row", extract_line())
     quarantine = Quarantine(spark, errors or beside(output, "errors"), strict)
-    with new_folder(spark, output) as draft, sorted_out(sales) as (lines, failures):
-        rejected = quarantine.stage(failures)
-        lines.write.text(draft)
-        commit_all(rejected)
+    with new_folder(spark, output) as draft, sorted_out_as_text(sales, Location(spark, output)) as (lines, failures):
+        commit_all(quarantine.stage(failures, export_name(spark, source)))
+        Location(spark, draft).publish(lines)
 
 
 def write_word_counts(spark: SparkSession, source: str, output: str) -> None:
@@ -41,9 +49,9 @@ def reload_orders(
     strict: bool = False,
     append: bool = False,
 ) -> Table:
-    """Replace the rows of the order table by those of a JSON-lines export, or append them."""
+    """Replace the rows of the order table by those of a JSON-lines export, or append them if they are not yet in."""
     checked = with_table_row(parse_file_lines(read_lines(spark, source)))
-    return Destination(spark, table, errors, strict).load(checked, replace=not append)
+    return Destination(spark, table, errors, strict).load(checked, export_name(spark, source), replace=not append)
 
 
 def backfill_orders(
@@ -56,5 +64,18 @@ def backfill_orders(
     checked = with_table_row(parse_file_lines(read_lines(spark, source)))
     destination, load = Destination(spark, table, errors, strict), unique_name("backfill")
     stored = destination.table.create(ORDER_TABLE_SCHEMA).read().select(*TABLE_COLUMNS)
-    with sorted_out(checked) as (rows, failures):
-        return destination.commit(missing_rows(stored, rows), failures, load).read(load)
+    with sorted_out(checked, destination.table.location) as (rows, failures):
+        rejected = destination.quarantine.stage(failures, export_name(spark, source))
+        commit_all(rejected, destination.table.stage_append(missing_rows(stored, rows.read()), load))
+    return destination.table.read(load)
+
+
+def export_orders(spark: SparkSession, table: str, output: str, *, errors: str | None = None) -> None:
+    """Unload the order table as JSON-lines files that the file loader accepts, in place of an earlier export.
+
+    Nulls stay null. Rows whose numbers cannot be read go to the error table with the column at fault.
+    """
+    checked = check_file_records(Table(spark, table).read())
+    with replaced_folder(spark, output) as draft:
+        valid(checked).select("row.*").write.json(draft, ignoreNullFields=False)
+        commit_all(Quarantine(spark, errors or beside(output, "errors")).stage(dead_letters(checked)))

@@ -8,14 +8,14 @@ only once they are complete.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators.archive import archive_path, move_files
+from loadbay.operators.archive import move_files, plan_moves
 from loadbay.operators.dead_letters import dead_letters
 from loadbay.operators.frames import cached
 from loadbay.operators.orders import parse_file_lines, with_table_row
 from loadbay.session import materialize, unique_name
-from loadbay.sinks.destination import Destination, beside
+from loadbay.sinks.destination import Destination, beside, commit_all, sorted_out, state_of
 from loadbay.sinks.tables import Table
-from loadbay.sources.bucket import INBOX_FOLDER, INBOX_PATTERN, Bucket
+from loadbay.sources.bucket import ARCHIVE_PATTERN, INBOX_FOLDER, INBOX_PATTERN, Bucket
 
 
 class Inbox:
@@ -30,7 +30,7 @@ class Inbox:
         self.moves = Table(spark, f"{state}/moves")
 
     def waiting(self) -> DataFrame:
-        return self.bucket.manifest(self.pattern)
+        return plan_moves(self.bucket, self.bucket.manifest(self.pattern))
 
     def claim(self, run: str) -> DataFrame | None:
         """The files of a run, which are those that wait when it first asks. None if there are none."""
@@ -46,9 +46,20 @@ class Inbox:
         runs = self.manifests.loads()
         return runs[-1] if runs and not self.moves.holds(runs[-1]) else None
 
+    def run_for(self, destination: Destination) -> str:
+        """The interrupted run if it has committed rows or failures, which binds it to its files; or else a new run."""
+        run = self.interrupted_run()
+        is_begun = run and (destination.table.holds(run) or destination.quarantine.table.holds(run))
+        return run if is_begun else unique_name("run")
+
+    def claim_some(self, run: str) -> DataFrame:
+        if (files := self.claim(run)) is None:
+            raise FileNotFoundError(f"no file in {self.bucket.root} matches {self.pattern}")
+        return files
+
     def archive(self, run: str, only: Column | None = None) -> DataFrame:
         """Move a run's files to the archive unless that is done, and give the log of old and new names."""
-        planned = self.manifests.read(run).withColumn("target_path", archive_path())
+        planned = self.manifests.read(run)
         moves = move_files(self.bucket, planned if only is None else planned.where(only), run)
         return self.moves.append(moves, run).read(run)
 
@@ -101,17 +112,38 @@ def reload_from_inbox(
 ) -> Table:
     """Replace the rows of the order table by those of all waiting files, then archive those files.
 
-    Files move only after the load is committed. If the last run stopped in between, this one only finishes its
-    moves: loading what is left in the inbox would replace a whole table by a part.
+    Files move only after the load is committed. If the last run stopped after its first commit, this one only finishes
+    it: loading what is left in the inbox would replace a whole table by a part.
     """
-    inbox = Inbox(spark, bucket, pattern, f"{beside(table, 'state')}/reload")
+    inbox = Inbox(spark, bucket, pattern, f"{state_of(spark, table)}/reload")
     destination = Destination(spark, table, errors, strict)
-    run = inbox.interrupted_run()
-    if run is None or not destination.table.holds(run):
-        run = unique_name("run")
-        if (files := inbox.claim(run)) is None:
-            raise FileNotFoundError(f"no file in {bucket} matches {pattern}")
-        destination.load(check_order_files(inbox.bucket, files), run, replace=not append)
+    if not destination.table.holds(run := inbox.run_for(destination)):
+        destination.load(check_order_files(inbox.bucket, inbox.claim_some(run)), run, replace=not append)
+    inbox.archive(run)
+    return destination.table
+
+
+def sync_bucket(spark: SparkSession, bucket: str, table: str, *, errors: str | None = None) -> Table:
+    """Keep a table in step with a bucket: a waiting file replaces the rows of its name and is then archived.
+
+    The first run also loads the archive. Each row has its ``file_name``, its ``line_no`` and the ``status`` with which
+    the file came: ``kept`` from the archive, ``added``, or ``replaced``. The table changes in one step.
+    """
+    inbox = Inbox(spark, bucket, INBOX_PATTERN, f"{state_of(spark, table)}/sync")
+    destination, name = Destination(spark, table, errors), "substring_index(file_path, '/', -1) AS file_name"
+    if not destination.table.holds(run := inbox.run_for(destination)):
+        status = "if(occupant IS NULL, 'added', 'replaced') AS status"
+        files = inbox.claim_some(run).selectExpr(name, "file_path", "size_bytes", status)
+        if is_first := not destination.table.exists():
+            archived = inbox.bucket.manifest(ARCHIVE_PATTERN).selectExpr(name, "file_path", "size_bytes", "'kept'")
+            files = materialize(files.union(archived.join(files, "file_name", "left_anti")))
+        checked = with_table_row(parse_file_lines(inbox.bucket.lines(files)), ("file_name", "line_no", "status"))
+        with sorted_out(checked, destination.table.location) as (rows, failures):
+            if is_first:
+                loaded = destination.table.stage_replace(rows, run)
+            else:
+                loaded = destination.table.stage_overwrite(files.select("file_name"), rows, run)
+            commit_all(destination.quarantine.stage(failures, run), loaded)
     inbox.archive(run)
     return destination.table
 
@@ -121,18 +153,19 @@ def load_whole_files(
 ) -> Table:
     """Append and archive the waiting files that have no bad line; leave the others in the inbox for repair.
 
-    Each refused file is reported in the error table with its first bad line. Sound files are read a second time
+    Each refused file is reported once in the error table, with its first bad line. Sound files are read a second time
     for loading, which is cheaper than holding or shuffling every line until its file is judged.
     """
-    inbox = Inbox(spark, bucket, pattern, f"{beside(table, 'state')}/whole-files")
+    inbox = Inbox(spark, bucket, pattern, f"{state_of(spark, table)}/whole-files")
     destination, is_sound = Destination(spark, table, errors), F.isnull("error")
-    run = inbox.interrupted_run()
-    if run is None or not destination.table.holds(run):
-        run = unique_name("run")
+    if not destination.table.holds(run := inbox.run_for(destination)):
         verdicts = inbox.manifests.append(judge_files(inbox.bucket, materialize(inbox.waiting())), run).read(run)
-        checked = check_order_files(inbox.bucket, verdicts.where(is_sound))
+        checked, unreported = check_order_files(inbox.bucket, verdicts.where(is_sound)), verdicts
+        if finished := inbox.moves.loads():
+            identity = ["file_path", "size_bytes", "modified_at"]
+            unreported = verdicts.join(inbox.manifests.read(finished[-1]), identity, "left_anti")
         still_sound = F.assert_true(is_sound, F.concat("file_path", F.lit(" has changed since it was checked")))
-        destination.commit(checked.where(still_sound.isNull()).select("row.*"), dead_letters(verdicts), run)
+        destination.commit(checked.where(still_sound.isNull()).select("row.*"), dead_letters(unreported), run)
     inbox.archive(run, only=is_sound)
     return destination.table
 

@@ -12,6 +12,7 @@ from loadbay.operators.compression import (
     rescue,
 )
 from loadbay.operators.dead_letters import ATTRIBUTES, dead_letters
+from loadbay.operators.frames import digest_of
 from loadbay.operators.messages import first_deliveries
 from loadbay.operators.orders import FIELDS, parse_file_lines
 from loadbay.sinks.destination import (
@@ -68,27 +69,26 @@ def rescue_payloads(messages: DataFrame, table: str, *, errors: str | None = Non
 
 
 def publish_orders(
-    lines: DataFrame,
-    table: str,
-    *,
-    name: str = "backfill",
-    first_id: int = 0,
-    errors: str | None = None,
-    strict: bool = False,
+    lines: DataFrame, table: str, *, publisher: str = "backfill", errors: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Repack the numbered lines of an order export as compressed messages, for a backfill through the stream.
 
-    The messages are appended to ``table``, which the packed loader can take as its source. A backfill of the same
-    ``name`` is published only once. A message's id is ``first_id`` plus its first line number. Returns the messages.
+    The messages are appended to ``table``, which the packed loader can take as its source. An export is known by its
+    orders, so the same one is published once and any other is added, with ids after all earlier ones. Publish one
+    export at a time. Returns the export's messages.
     """
+    destination = Destination(lines.sparkSession, table, errors, strict)
     checked = check_publishable(parse_file_lines(lines)).withColumn("row", F.struct("line_no", *FIELDS))
-    envelope = {
-        "message_id": F.col("first_line_no") + first_id,
-        "publish_time": F.current_timestamp(),
-        "sent_at": F.current_timestamp(),
-        "publisher": F.lit(name),
-        "attributes": F.array().cast(ATTRIBUTES),
-    }
-    with sorted_out(checked) as (orders, failures):
-        destination = Destination(lines.sparkSession, table, errors, strict)
-        return destination.commit(pack_orders(orders).withColumns(envelope), failures, name).read(name)
+    with sorted_out(checked, destination.table.location) as (written, failures):
+        orders, published = written.read(), destination.table
+        last_id = published.read().agg(F.max("message_id")).first()[0] if published.exists() else None
+        envelope = {
+            "message_id": F.col("first_line_no") - orders.agg(F.min("line_no")).scalar() + (last_id or 0) + 1,
+            "publish_time": F.current_timestamp(),
+            "sent_at": F.current_timestamp(),
+            "publisher": F.lit(publisher),
+            "attributes": F.array().cast(ATTRIBUTES),
+        }
+        load, messages = f"export-{digest_of(orders)}", pack_orders(orders).withColumns(envelope)
+        commit_all(destination.quarantine.stage(failures), published.stage_append(messages, load))
+    return published.read(load)

@@ -1,5 +1,7 @@
 """Jobs that rewrite or repair an order table. Stop its loaders before running one that replaces it."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from loadbay.operators.orders import (
 )
 from loadbay.operators.schemas import conform
 from loadbay.session import unique_name
-from loadbay.sinks.destination import Destination, beside, sorted_out
+from loadbay.sinks.destination import Destination, beside, sorted_out, state_of
 from loadbay.sinks.tables import Table
 from loadbay.sources.schema_files import read_schema_file
 
@@ -40,8 +42,9 @@ def upsert_orders(messages: DataFrame, table: str, *, errors: str | None = None,
     destination = Destination(messages.sparkSession, table, errors, strict)
     stored = destination.table.create(ORDER_TABLE_SCHEMA).read()
     orders = parse_message_lines(message_lines(first_deliveries(messages)))
-    with sorted_out(with_table_row(orders, origin=("message_id", "publish_time"))) as (rows, failures):
-        merged = replace_orders(stored, latest_versions(rows).select(*TABLE_COLUMNS))
+    checked = with_table_row(orders, origin=("message_id", "publish_time"))
+    with sorted_out(checked, destination.table.location) as (rows, failures):
+        merged = replace_orders(stored, latest_versions(rows.read()).select(*TABLE_COLUMNS))
         return destination.commit(merged, failures, replace=True, schema=destination.table.schema)
 
 
@@ -53,10 +56,20 @@ def dedupe_orders(spark: SparkSession, table: str) -> Table:
     return orders.replace(collapse_copies(orders.read()))
 
 
-def compact_table(spark: SparkSession, table: str) -> Table:
-    """Rewrite the many small loads that a stream leaves in a table as one load of large files."""
+def compact_table(spark: SparkSession, table: str, *, target_bytes: int = 128 << 20) -> Table:
+    """Rewrite the many small loads that streams leave in a table as large files, while they go on appending.
+
+    Loads whose files already average half of ``target_bytes`` are left alone. The replaced files leave the table at
+    the commit, but stay on storage for running readers until ``Table.superseded`` is expired.
+    """
     target = Table(spark, table)
-    return target.replace(target.read().hint("rebalance"), schema=target.schema)
+    loads = target.files().groupBy("load").agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))
+    small = loads.where(2 * F.col("size_bytes") < F.col("files") * target_bytes).collect()
+    wanted = math.ceil(sum(load.size_bytes for load in small) / target_bytes)
+    if wanted < sum(load.files for load in small):
+        names = [load.load for load in small]
+        target.stage_rewrite(names, target.read(*names).repartition(wanted), unique_name("compacted")).commit()
+    return target
 
 
 def unify_feeds(
@@ -98,7 +111,7 @@ def replay_dead_letters(failures: DataFrame, table: str, *, errors: str | None =
     Returns all the lines saved so far.
     """
     spark = failures.sparkSession
-    ledger = Table(spark, f"{beside(table, 'state')}/replayed")
+    ledger = Table(spark, f"{state_of(spark, table)}/replayed")
     destination = Destination(spark, table, errors or beside(table, "unsaved"))
 
     first_failure = F.min(F.struct(F.col("timestamp").alias("publish_time"), "attributes"))

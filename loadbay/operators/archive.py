@@ -9,11 +9,12 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.frames import useful_tasks
+from loadbay.operators.frames import estimated_bytes, useful_tasks
 from loadbay.sources.bucket import ARCHIVE_FOLDER, INBOX_FOLDER, OPENING_BYTES, Bucket
 
 # An archived file that a move is about to replace is first copied to this folder of the bucket.
 REPLACED_FOLDER = "_loadbay/replaced"
+_PLANNED_MOVE_BYTES = 32
 
 
 def archive_path(inbox: str = INBOX_FOLDER, archive: str = ARCHIVE_FOLDER) -> Column:
@@ -30,14 +31,39 @@ def _keep_copy(files: fs.FileSystem, path: str, copy: str) -> None:
         files.move(draft, copy)
 
 
+def _identity(found: fs.FileInfo) -> str | None:
+    return f"{found.size} bytes at {found.mtime_ns}" if found.is_file else None
+
+
+def plan_moves(bucket: Bucket, manifest: DataFrame) -> DataFrame:
+    """Add each file's ``target_path`` in the archive, and note as ``occupant`` which file lies there now, if any."""
+
+    def look(files: fs.FileSystem, listed: dict) -> list[tuple]:
+        return [(_identity(files.get_file_info(listed["target_path"])),)]
+
+    return bucket.for_each(manifest.withColumn("target_path", archive_path()), look, occupant=pa.string())
+
+
+def _was_moved(files: fs.FileSystem, listed: dict, kept_copy: str) -> bool:
+    """Whether another attempt has made the move: the target is like the listed file and is not the old occupant."""
+    found = files.get_file_info(listed["target_path"])
+    # Object stores stamp the target anew, so its time can only be later.
+    if not found.is_file or found.size != listed["size_bytes"] or found.mtime_ns // 1000 < listed["micros"]:
+        return False
+    if _identity(found) != listed["occupant"]:
+        return True
+    source, copy = files.get_file_info([listed["file_path"], kept_copy])
+    return found.mtime_ns // 1000 == listed["micros"] and copy.is_file and not source.is_file
+
+
 def _move(files: fs.FileSystem, listed: dict, keep_in: str) -> str:
     source, target = listed["file_path"], listed["target_path"]
     if source == target:
         return "refused"
-    found = files.get_file_info(source)
+    found, kept_copy = files.get_file_info(source), f"{keep_in}/{target}"
     if found.is_file and (found.size, found.mtime_ns // 1000) == (listed["size_bytes"], listed["micros"]):
         if files.get_file_info(target).is_file:
-            _keep_copy(files, target, f"{keep_in}/{target}")
+            _keep_copy(files, target, kept_copy)
         elif folder := posixpath.dirname(target):
             files.create_dir(folder)
         try:
@@ -45,20 +71,17 @@ def _move(files: fs.FileSystem, listed: dict, keep_in: str) -> str:
             return "moved"
         except FileNotFoundError:
             pass
-    # Another attempt may have made the move. Object stores stamp the target anew, so its time can only be later.
-    found = files.get_file_info(target)
-    is_there = found.is_file and found.size == listed["size_bytes"] and found.mtime_ns // 1000 >= listed["micros"]
-    return "moved" if is_there else "changed"
+    return "moved" if _was_moved(files, listed, kept_copy) else "changed"
 
 
 def move_files(bucket: Bucket, planned: DataFrame, run: str) -> DataFrame:
-    """Rename each file of a manifest to its ``target_path`` when the result is computed, and tell the ``outcome``.
+    """Make the stored moves of ``plan_moves`` when the result is computed, and tell the ``outcome`` of each.
 
     That is ``moved``, also if an earlier attempt did it; ``refused`` if the target is the source itself; or
     ``changed`` if the file is no longer the one that was listed, in which case it is left for the next run.
     """
-    keep_in = f"{REPLACED_FOLDER}/{run}"
-    moves = planned.selectExpr("file_path", "target_path", "size_bytes", "unix_micros(modified_at) AS micros")
-    moves = moves.repartition(useful_tasks(bucket.spark, planned.count() * OPENING_BYTES), "file_path")
+    keep_in, work = f"{REPLACED_FOLDER}/{run}", estimated_bytes(planned) // _PLANNED_MOVE_BYTES * OPENING_BYTES
+    moves = planned.selectExpr("file_path", "target_path", "size_bytes", "occupant", "unix_micros(modified_at) micros")
+    moves = moves.repartition(useful_tasks(bucket.spark, work), "file_path")
     done = bucket.for_each(moves, lambda files, listed: [(_move(files, listed, keep_in),)], outcome=pa.string())
-    return done.drop("micros")
+    return done.drop("occupant", "micros")

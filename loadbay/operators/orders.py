@@ -243,6 +243,19 @@ def table_rows(checked: DataFrame) -> DataFrame:
     return with_table_row(valid(checked)).select("row.*")
 
 
+def check_file_records(rows: DataFrame) -> DataFrame:
+    """Turn rows of the all-string order table back into a typed ``row`` under the keys of files, or an ``error``."""
+    fields = {name: F.col(name) for name in TABLE_COLUMNS}
+    numbers = {name: to_double(fields[name]) for name in _keys_of(NUMBER_FIELDS, TABLE_COLUMNS)}
+    numbers["Quantity"] = F.when(numbers["Quantity"] % 1 == 0, numbers["Quantity"].try_cast("int"))
+    faults = [(F.isnotnull(name) & value.isNull(), f"{name} is no fitting number") for name, value in numbers.items()]
+    return rows.select(
+        F.struct(*(value.alias(key) for key, value in zip(FILE_KEYS, (fields | numbers).values()))).alias("row"),
+        _first_fault(faults).alias("error"),
+        F.to_json(F.struct(*TABLE_COLUMNS), {"ignoreNullFields": "false"}).alias("line_text"),
+    )
+
+
 def render(orders: DataFrame) -> DataFrame:
     """Add ``rendered``: each order as one readable line, for logs and spot checks."""
     template = f"OrderDetails({', '.join(f'{key}=%s' for key in FILE_KEYS)})"

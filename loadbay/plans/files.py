@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.jobs.archive import bundle_files, bundle_summary, rebuild_orders
-from loadbay.jobs.inbox import archive_inbox, land_lines, load_whole_files, reload_from_inbox
+from loadbay.jobs import archive
+from loadbay.jobs.inbox import archive_inbox, land_lines, load_whole_files, reload_from_inbox, sync_bucket
 from loadbay.operators.archive import REPLACED_FOLDER
 from loadbay.reports import files as reports
 from loadbay.session import materialize
 from loadbay.sinks.tables import Table
-from loadbay.sources.bucket import ARCHIVE_PATTERN, INBOX_PATTERN, Bucket, StoredFiles, matches
+from loadbay.sources.bucket import ARCHIVE_PATTERN, INBOX_PATTERN, Bucket, matches
 from loadbay.sources.snapshot import Snapshot
 from loadbay.streaming.loaders import watch_inbox
 from loadbay.streaming.runner import DRAIN
@@ -34,6 +34,12 @@ def job_orders_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     return load_whole_files(spark, snapshot.restore_bucket(), snapshot.scratch("orders")).read()
 
 
+def job_object_store_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring a new table in step with the bucket, where a resent file replaces the rows of its archived namesake."""
+    snapshot = Snapshot(spark, folder)
+    return sync_bucket(spark, snapshot.restore_bucket(), snapshot.scratch("orders")).read()
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """List the files that wait in the inbox, empty ones included."""
     bucket = Bucket(spark, Snapshot(spark, folder).restore_bucket())
@@ -63,14 +69,14 @@ def file_load_report(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the order table from the archived files, with the origin of each row."""
     snapshot = Snapshot(spark, folder)
-    return rebuild_orders(spark, snapshot.restore_bucket(), snapshot.scratch("orders")).read()
+    return archive.rebuild_orders(spark, snapshot.restore_bucket(), snapshot.scratch("orders")).read()
 
 
 def compact_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Bundle the archived files into a few gzip files per day, and account for each day's lines."""
     snapshot = Snapshot(spark, folder)
-    bundle_files(StoredFiles(snapshot.scan("bucket_files")), ARCHIVE_PATTERN, snapshot.scratch("bundles"))
-    return bundle_summary(spark, snapshot.scratch("bundles"))
+    archive.compact_archive(spark, snapshot.restore_bucket(), snapshot.scratch("bundles"))
+    return archive.bundle_summary(spark, snapshot.scratch("bundles"))
 
 
 def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Runs over the order table as earlier loads left it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadbay.jobs import summaries, upkeep
+from loadbay.functions.numbers import total
+from loadbay.jobs import exports, summaries, upkeep
 from loadbay.learning import order_lines
+from loadbay.operators.frames import with_fields
 from loadbay.operators.messages import message_orders
 from loadbay.operators.orders import FIELDS, TABLE_COLUMNS
 from loadbay.reports import orders as reports
 from loadbay.reports.sketches import screen_order_ids
+from loadbay.sinks.tables import Table
 from loadbay.sources.snapshot import Snapshot
 
 
@@ -30,6 +34,24 @@ def dedupe_order_table(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.dedupe_orders(spark, Snapshot(spark, folder).restore_orders()).read().toDF(*FIELDS, "copies")
 
 
+def compact_order_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact an order table that arrived in many small loads, and give its rows with the change in its files."""
+    table = Table(spark, Snapshot(spark, folder).restore_orders_piecemeal(loads=8, files_per_load=8))
+    files_before, bytes_before = table.files().agg(F.count("*"), total("size_bytes")).first()
+    upkeep.compact_table(spark, table.location.path, target_bytes=128 << 20)
+    figures = {"files_before": files_before, "bytes_before": bytes_before, "files_after": table.files().count()}
+    return table.read().withColumns({name: F.lit(value).cast("bigint") for name, value in figures.items()})
+
+
+def export_order_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Unload the order table as JSON lines for another system, and give each written line with its values."""
+    snapshot = Snapshot(spark, folder)
+    exports.export_orders(spark, snapshot.restore_orders(), snapshot.scratch("export"))
+    record = "orderID string, amount double, profit double, quantity int, category string, subCategory string"
+    lines = spark.read.text(snapshot.scratch("export")).toDF("line")
+    return with_fields(lines, F.from_json("line", record, {"maxStringLen": str(2**31 - 1)}))
+
+
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Roll the lines up to one row per order, and mark the orders that lose money."""
     return reports.order_totals(Snapshot(spark, folder).table("order_details"))

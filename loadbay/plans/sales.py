@@ -19,7 +19,7 @@ def job_sales_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the sales export into text files of product, line total and time, and read those back."""
     snapshot = Snapshot(spark, folder)
     extract_sales(spark, snapshot.restore_text("sales_csv_lines"), snapshot.scratch("extract"))
-    return read_lines(spark, snapshot.scratch("extract")).selectExpr("line_text AS line")
+    return spark.read.text(snapshot.scratch("extract")).toDF("line")
 
 
 def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.jobs import landed
+from loadbay.jobs.exports import reload_orders
 from loadbay.operators.audit import daily_counts
 from loadbay.operators.messages import message_lines
 from loadbay.operators.orders import parse_file_lines, parse_message_lines, table_rows
-from loadbay.sinks.destination import beside
+from loadbay.session import materialize
+from loadbay.sinks.destination import Destination, beside
 from loadbay.sinks.tables import Table
 from loadbay.sources.messages import text_messages
 from loadbay.sources.snapshot import Snapshot
 from loadbay.sources.text import watch_lines
-from loadbay.streaming import loaders, matching, monitors
+from loadbay.streaming import loaders, matching, monitors, silence
 from loadbay.streaming.runner import DRAIN, MESSAGE_INTERVAL, append_stream
 
 # When the schema with the Channel column takes over.
 CHANNEL_CUTOVER = "2024-03-25T00:00:00Z"
+# The day whose afternoon an outage lost.
+OUTAGE_DAY = "2024-03-12"
 
 
 def job_orders_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +40,17 @@ def job_orders_compressed(spark: SparkSession, folder: str) -> DataFrame:
     return Table(spark, table).read()
 
 
+def job_orders_named_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload a table that has a catalog name and then stream into it, and give what a query by name sees each time."""
+    snapshot = Snapshot(spark, folder)
+    table = snapshot.restore_orders(f"{snapshot.new_database()}.orders")
+    reload_orders(spark, snapshot.restore_text("order_export_lines"), table)
+    reloaded = materialize(spark.sql(f"SELECT 'reload' AS seen_after, * FROM {table}"))
+    source = snapshot.path("text_messages")
+    loaders.load_text_messages(spark, source, table, audit=False, trigger=DRAIN).awaitTermination()
+    return reloaded.union(spark.sql(f"SELECT 'stream', * FROM {table}"))
+
+
 def job_all_feeds_one_table(spark: SparkSession, folder: str) -> DataFrame:
     """Run the inbox watcher and both message loaders side by side into one order table."""
     snapshot = Snapshot(spark, folder)
@@ -84,7 +100,17 @@ def stream_binary_messages(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = snapshot.scratch("landed")
     loaders.land_deliveries(spark, snapshot.path("packed_messages"), store, trigger=DRAIN).awaitTermination()
-    return loaders.landed_deliveries(spark, store)
+    return landed.landed_deliveries(spark, store)
+
+
+def replay_landed_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair a table that lost the second half of a day, by loading that day again from the landed subscription."""
+    snapshot = Snapshot(spark, folder)
+    store, table = snapshot.scratch("landed"), snapshot.scratch("orders")
+    loaders.land_deliveries(spark, snapshot.path("packed_messages"), store, trigger=DRAIN).awaitTermination()
+    is_lost = F.col("publish_time").between(f"{OUTAGE_DAY}T12:00:00Z", f"{OUTAGE_DAY}T23:59:59.999999Z")
+    Destination(spark, table).load(landed.check_deliveries(landed.landed_deliveries(spark, store).where(~is_lost)))
+    return landed.replay_day(spark, store, OUTAGE_DAY, table).read()
 
 
 def stream_text_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,3 +188,11 @@ def stream_cross_feed_match(spark: SparkSession, folder: str) -> DataFrame:
     sources, table = (snapshot.path("text_messages"), snapshot.path("packed_messages")), snapshot.scratch("matches")
     matching.track_cross_feed_matches(spark, *sources, table, trigger=DRAIN).awaitTermination()
     return matching.cross_feed_matches(spark, table).read()
+
+
+def stream_publisher_silence(spark: SparkSession, folder: str) -> DataFrame:
+    """The times when a shop was silent on both subscriptions for much longer than is usual for it."""
+    snapshot = Snapshot(spark, folder)
+    sources, table = (snapshot.path("text_messages"), snapshot.path("packed_messages")), snapshot.scratch("silences")
+    silence.track_silences(spark, *sources, table, trigger=DRAIN).awaitTermination()
+    return silence.silence_alerts(spark, table)

@@ -7,13 +7,16 @@ line or payload it came from.
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.operators.dead_letters import ERROR_TABLE_SCHEMA, dead_letter
-from loadbay.operators.frames import cached
-from loadbay.sinks.tables import StagedLoad, Table
+from loadbay.operators.frames import digest_of
+from loadbay.session import defaults
+from loadbay.sinks import catalog
+from loadbay.sinks.tables import StagedLoad, Table, Written
+from loadbay.storage import Location
 
 QUOTED_CHARACTERS = 100
 
@@ -23,19 +26,49 @@ class InvalidRecord(ValueError):
 
 
 def beside(table: str, purpose: str) -> str:
-    """The default path of something that belongs to a table, such as ``orders_errors`` for ``orders``."""
+    """The default path or name of a table that belongs to another, such as ``orders_errors`` for ``orders``."""
     return f"{table.rstrip('/')}_{purpose}"
 
 
+def state_of(spark: SparkSession, table: str) -> str:
+    """The folder in which the jobs that load a table keep their progress."""
+    return beside(catalog.folder_of(spark, table), "state")
+
+
+def failure_of(checked: DataFrame) -> Column:
+    """The error-table row of a checked row, or null if it is good."""
+    return F.when(F.isnotnull("error"), dead_letter(checked))
+
+
+@contextmanager
+def _written_apart(checked: DataFrame, values: list, near: Location, form: str) -> Iterator[list[Location]]:
+    """Write ``values`` in one pass to two folders, for good and for failed rows, that last as long as the block."""
+    with near.scratch() as scratch:
+        # Without this every task would first sort its rows by outcome.
+        with defaults(near.spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+            outcomes = checked.select(*values, F.isnotnull("error").alias("has_failed"))
+            outcomes.write.partitionBy("has_failed").save(scratch.path, form)
+        parts = [scratch / "has_failed=false", scratch / "has_failed=true"]
+        for part in parts:
+            part.make_folder()
+        yield parts
+
+
+@contextmanager
+def sorted_out(checked: DataFrame, near: Location) -> Iterator[tuple[Written, DataFrame]]:
+    """The good rows as Parquet files beside ``near``, and the error-table rows. Nothing is cached or parsed twice."""
+    values = ["row.*", failure_of(checked).alias("_failure")]
+    with _written_apart(checked, values, near, "parquet") as (good, failed):
+        failures = Written(failed, StructType().add("_failure", ERROR_TABLE_SCHEMA)).read()
+        yield Written(good, checked.schema["row"].dataType), failures.select("_failure.*")
+
+
 @contextmanager
-def sorted_out(checked: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The good rows and the error-table rows. Both come from one pass that keeps raw text only for failures."""
-    failure = F.when(F.isnotnull("error"), dead_letter(checked))
-    with cached(checked.select("row.*", failure.alias("_failure"))) as outcomes:
-        yield (
-            outcomes.where("_failure IS NULL").drop("_failure"),
-            outcomes.where("_failure IS NOT NULL").select("_failure.*"),
-        )
+def sorted_out_as_text(checked: DataFrame, near: Location) -> Iterator[tuple[Location, DataFrame]]:
+    """Like ``sorted_out``, where each ``row`` is a line and the good ones go to a folder of text files."""
+    with _written_apart(checked, [F.coalesce(F.to_json(failure_of(checked)), "row")], near, "text") as (good, failed):
+        failure = F.from_json("value", ERROR_TABLE_SCHEMA, {"maxStringLen": str(2**31 - 1)})
+        yield good, near.spark.read.text(failed.path).select(F.inline(F.array(failure)))
 
 
 def commit_all(*loads: StagedLoad | None) -> None:
@@ -49,14 +82,16 @@ class Quarantine:
     """An error table. A ``strict`` one takes nothing and raises ``InvalidRecord`` for the first failure instead."""
 
     def __init__(self, spark: SparkSession, path: str, strict: bool = False):
-        self.table = Table(spark, path)
+        self.table = Table(spark, path).announce()
         self.strict = strict
 
     def create(self) -> Table:
         return self.table.create(ERROR_TABLE_SCHEMA)
 
     def stage(self, failures: DataFrame, load: str | None = None) -> StagedLoad | None:
+        """Stage failures unless they are in. An unnamed load is named after them, so a rerun doubles nothing."""
         if not self.strict:
+            load = load or f"failures-{digest_of(failures.drop('timestamp'))}"
             # Failures are few and scattered, and would otherwise leave a tiny file for every task of the load.
             return self.create().stage_append(failures.hint("rebalance"), load)
         quote = F.substring("payloadString", 1, QUOTED_CHARACTERS)
@@ -69,12 +104,13 @@ class Destination:
     """A table and its quarantine. Both are written before either is committed, so a failed run changes neither."""
 
     def __init__(self, spark: SparkSession, table: str, errors: str | None = None, strict: bool = False):
-        self.table = Table(spark, table)
+        # An earlier run may have stopped between its commit and telling the catalog.
+        self.table = Table(spark, table).announce()
         self.quarantine = Quarantine(spark, errors or beside(table, "errors"), strict)
 
     def commit(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Written,
         failures: DataFrame,
         load: str | None = None,
         *,
@@ -90,6 +126,6 @@ class Destination:
     def load(
         self, checked: DataFrame, load: str | None = None, *, replace: bool = False, schema: StructType | None = None
     ) -> Table:
-        """Sort checked rows out and commit them."""
-        with sorted_out(checked) as (rows, failures):
+        """Sort checked rows out and commit them. Good rows are written once, and that file becomes the table's."""
+        with sorted_out(checked, self.table.location) as (rows, failures):
             return self.commit(rows, failures, load, replace=replace, schema=schema)

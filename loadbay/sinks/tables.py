@@ -3,56 +3,91 @@
 Overwriting a Parquet folder deletes it before the new rows exist, and appending to one repeats rows when a job
 is retried. So every load is written to a hidden draft and then published with one rename::
 
-    orders/version-000002/_schema-000001.json
-    orders/version-000002/load-<name>/part-*.parquet
+    orders/_draft-<token>/
+    orders/version-000002~<token>/_schema-000001.json
+    orders/version-000002~<token>/load-<name>~<token>/part-*.parquet
 
-The table is its highest version. An append adds a named load to it, and a replacement adds a version. Nothing is
-ever deleted. Like Structured Streaming's own checkpoints, this needs a file system that renames atomically.
+A folder counts only once the draft with its token is gone, so the rename may be an object store's slow copy. The
+table is its highest version. An append adds a named load to it, and a replacement adds a version. A rewrite adds a
+version that replaces some loads and refers to the others. No stored row is ever deleted.
 """
 
 import json
 import logging
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from loadbay.session import unique_name
+from loadbay.sinks import catalog
 from loadbay.sources.schema_files import SchemaError
-from loadbay.storage import Location
+from loadbay.storage import DRAFT_PREFIX, Location
 
 log = logging.getLogger(__name__)
 
+_FIRST_SCHEMA, _REWRITE_NOTE = "_schema-000001.json", "_rewrite.json"
+
 
 def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
-def _load_folder(load: str | None) -> str:
+def _all_nullable(schema: StructType) -> StructType:
+    return StructType([StructField(field.name, field.dataType) for field in schema.toNullable()])
+
+
+def _load_folder(load: str | None, token: str) -> str:
     if load is not None and not re.fullmatch(r"[\w.-]+", load):
         raise ValueError(f"the name of a load may only have letters, digits, dots and dashes: {load!r}")
-    return f"load-{load or unique_name('batch')}"
+    return f"load-{load or unique_name('batch')}~{token}"
+
+
+def _load_name(folder: str) -> str:
+    return folder.rpartition("/")[2].removeprefix("load-").partition("~")[0]
+
+
+def load_of(file_path: str) -> Column:
+    """The name of the load that a data file of a table belongs to."""
+    return F.regexp_extract(file_path, r"/load-([^/~]+)[^/]*/[^/]+\z", 1)
 
 
-def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+def _read(spark: SparkSession, schema: StructType, paths: Iterable[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
-def _write(rows: DataFrame, schema: StructType, folder: Location) -> None:
+@dataclass(frozen=True)
+class Written:
+    """Rows in a folder of Parquet files. A table takes the folder over instead of writing them again."""
+
+    folder: Location
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        return _read(self.folder.spark, self.schema, [self.folder.path])
+
+
+def _write(rows: DataFrame | Written, schema: StructType, folder: Location) -> Written:
     """Write rows that must fit the schema. They may lack nullable columns; a null in a required one fails."""
     given = _types(rows.schema)
     if unfit := given.items() - _types(schema).items():
         raise SchemaError(f"the table has no column {', '.join(f'{name} {kind}' for name, kind in sorted(unfit))}")
-    for field in schema:
-        if field.nullable:
-            continue
-        if field.name not in given:
-            raise SchemaError(f"the table requires the column {field.name}")
-        rows = rows.withColumn(field.name, F.coalesce(f"`{field.name}`", F.raise_error(f"{field.name} is required")))
-    rows.write.parquet(folder.path)
+    for name in (field.name for field in schema if not field.nullable):
+        if name not in given:
+            raise SchemaError(f"the table requires the column {name}")
+        if isinstance(rows, DataFrame):
+            rows = rows.withColumn(name, F.coalesce(f"`{name}`", F.raise_error(f"{name} is required")))
+        elif not rows.read().where(F.isnull(f"`{name}`")).isEmpty():
+            raise SchemaError(f"{name} is required")
+    if isinstance(rows, DataFrame):
+        rows.write.parquet(folder.path)
+    else:
+        folder.publish(rows.folder)
+    return Written(folder, schema)
 
 
 class ConcurrentChange(RuntimeError):
@@ -61,40 +96,61 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class StagedLoad:
-    """Rows that are written but that no reader sees yet."""
+    """Rows that are written but that no reader sees yet. ``place`` tells where they go, or None if overtaken."""
 
+    table: "Table"
     draft: Location
-    target: Location
-    schema: StructType
-    is_overtaken: Callable[[], bool]
+    rows: Written
+    place: Callable[[], Location | None]
 
     def read(self) -> DataFrame:
-        return _read(self.draft.spark, self.schema, [self.draft.path])
+        return self.rows.read()
 
     def commit(self) -> None:
-        if self.is_overtaken() or not self.target.publish(self.draft):
-            raise ConcurrentChange(f"another job has changed {self.target.parent.path}; run this one again")
-        if log.isEnabledFor(logging.INFO):
-            log.info("%s: %d rows", self.target.path, _read(self.target.spark, self.schema, [self.target.path]).count())
+        count = self.read().count() if log.isEnabledFor(logging.INFO) else None
+        if (target := self.place()) is None or not target.publish(self.draft):
+            raise ConcurrentChange(f"another job has changed {self.table.location.path}; run this one again")
+        log.info("%s: %s rows", target.path, count)
+        self.table.announce()
 
 
 class Table:
-    """The table in the folder ``path``. Any number of jobs may append at once; stop them before replacing it."""
+    """The table in a folder, or under a qualified catalog name such as ``shop.orders``.
+
+    Any number of jobs may append at once, also during a rewrite. Stop them before replacing the table.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, table: str):
         self.spark = spark
-        self.location = Location(spark, path)
+        self.catalog_name = table if catalog.is_name(table) else None
+        self.location = Location(spark, catalog.folder_of(spark, table))
+
+    def _published(self, pattern: str) -> list[str]:
+        """The matching folders whose rename is complete. They are listed before the drafts, or one could slip by."""
+        names = self.location.names(pattern)
+        drafts = set(self.location.names(f"{DRAFT_PREFIX}*") if names else ())
+        return [name for name in names if DRAFT_PREFIX + name.rpartition("~")[2] not in drafts]
 
     def _versions(self) -> list[str]:
-        return self.location.names("version-*")
+        return self._published("version-*")
 
     @property
     def folder(self) -> Location:
-        """The folder that holds the current rows, for tools that read Parquet files directly."""
+        """The folder of the current version."""
         if not (versions := self._versions()):
             raise FileNotFoundError(f"there is no table at {self.location.path}")
         return self.location / versions[-1]
 
+    def _load_folders(self, version: Location) -> dict[str, str]:
+        """The folder of each load, relative to the table, in order of name."""
+        folders = [f"{version.name}/{name}" for name in self._published(f"{version.name}/load-*")]
+        if (note := version / _REWRITE_NOTE).exists():
+            # Loads may have reached the earlier version at any time until this one appeared.
+            earlier, kept, dropped = json.loads(note.read_text())
+            carried = {f"{earlier}/{name}" for name in self._published(f"{earlier}/load-*")}
+            folders += sorted(carried.union(kept).difference(dropped))
+        return dict(sorted((_load_name(folder), folder) for folder in folders))
+
     @staticmethod
     def _schema_in(folder: Location) -> StructType:
         return StructType.fromJson(json.loads((folder / folder.names("_schema-*")[-1]).read_text()))
@@ -107,34 +163,55 @@ class Table:
         return bool(self._versions())
 
     def superseded(self) -> list[str]:
-        """The folders of earlier versions. They allow a rollback, and it is up to the operator to expire them."""
-        return [(self.location / name).path for name in self._versions()[:-1]]
+        """The folders of loads that are no longer part of the table. It is up to the operator to expire them."""
+        *earlier, current = self._versions()
+        folders = [f"{version}/{name}" for version in earlier for name in self._published(f"{version}/load-*")]
+        needed = set(self._load_folders(self.location / current).values())
+        return [f"{self.location.path}/{folder}" for folder in folders if folder not in needed]
 
     def loads(self) -> list[str]:
         """The names of the loads that make up the table, sorted."""
-        return [name.removeprefix("load-") for name in self.folder.names("load-*")] if self.exists() else []
+        return list(self._load_folders(self.location / versions[-1])) if (versions := self._versions()) else []
 
     def holds(self, load: str) -> bool:
         """Whether a load was ever committed, even if a later version has absorbed it."""
-        return bool(self.location.names(f"version-*/{_load_folder(load)}"))
+        return load in map(_load_name, self._published(f"version-*/load-{load}*"))
+
+    def _paths(self, version: Location, loads: Collection[str] = ()) -> list[str]:
+        folders = self._load_folders(version)
+        return [f"{self.location.path}/{folders[load]}" for load in loads or folders]
 
     def read(self, *loads: str) -> DataFrame:
         """The table as it is now, or only the named loads."""
-        folder = self.folder
-        paths = [f"{folder.path}/{_load_folder(load)}" for load in loads] or [folder.path]
-        return _read(self.spark, self._schema_in(folder), paths)
+        version = self.folder
+        return _read(self.spark, self._schema_in(version), self._paths(version, loads))
+
+    def files(self) -> DataFrame:
+        """The ``load`` and ``size_bytes`` of each data file."""
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet").format("binaryFile")
+        return reader.load(self._paths(self.folder)).select(load_of("path"), "length").toDF("load", "size_bytes")
+
+    def announce(self) -> "Table":
+        """Bring the catalog up to date with the folder, if the table has a name. Every commit does this."""
+        while self.catalog_name and (versions := self._versions()):
+            version = self.location / versions[-1]
+            catalog.publish(self.spark, self.catalog_name, version.path, self._schema_in(version), self._paths(version))
+            if self._versions() == versions:
+                break
+        return self
 
-    def _draft_version(self, number: int, schema: StructType) -> tuple[Location, Location]:
-        target = self.location / f"version-{number:06d}"
-        draft = target.draft()
-        (draft / "_schema-000001.json").write_text(schema.json())
-        return draft, target
+    def _draft(self) -> tuple[Location, str]:
+        token = uuid.uuid4().hex[:16]
+        return self.location / f"{DRAFT_PREFIX}{token}", token
 
     def create(self, schema: StructType) -> "Table":
         """Create the table unless it exists. Jobs that start together may all call this."""
         if not self.exists():
-            draft, target = self._draft_version(1, schema)
-            target.publish(draft)
+            # A folder with one file appears at once on any store, so it needs no token.
+            draft, _ = self._draft()
+            (draft / _FIRST_SCHEMA).write_text(schema.json())
+            (self.location / "version-000001").publish(draft)
+            self.announce()
         return self
 
     def widen(self, schema: StructType) -> "Table":
@@ -152,25 +229,64 @@ class Table:
             draft.write_text(schema.json())
             if not target.publish(draft):
                 return self.widen(schema)
-        return self
+        return self.announce()
 
-    def stage_append(self, rows: DataFrame, load: str | None = None) -> StagedLoad | None:
+    def stage_append(self, rows: DataFrame | Written, load: str | None = None) -> StagedLoad | None:
         """Write rows to be added, creating the table if need be. Gives None if the named load is already in."""
+        draft, token = self._draft()
+        name = _load_folder(load, token)
         if load is not None and self.holds(load):
             return None
         folder = self.create(_all_nullable(rows.schema)).folder
-        target = folder / _load_folder(load)
-        staged = StagedLoad(target.draft(), target, self._schema_in(folder), lambda: self.folder.path != folder.path)
-        _write(rows, staged.schema, staged.draft)
-        return staged
 
-    def stage_replace(self, rows: DataFrame, load: str | None = None, schema: StructType | None = None) -> StagedLoad:
+        def place() -> Location | None:
+            later = [self.location / version for version in self._versions() if version > folder.name]
+            is_replaced = not all((version / _REWRITE_NOTE).exists() for version in later)
+            return None if is_replaced or (load and self.holds(load)) else [folder, *later][-1] / name
+
+        return StagedLoad(self, draft, _write(rows, self._schema_in(folder), draft), place)
+
+    def _stage_version(
+        self, rows: DataFrame | Written, load: str | None, schema: StructType, state: Callable[[], object]
+    ) -> StagedLoad:
+        """Stage the next version, which is overtaken if another appears or ``state`` gives a different answer."""
+        versions, expected, (draft, token) = self._versions(), state(), self._draft()
+        number = int(re.search(r"\d+", versions[-1])[0]) + 1 if versions else 1
+        (draft / _FIRST_SCHEMA).write_text(schema.json())
+
+        def place() -> Location | None:
+            is_current = (self._versions(), state()) == (versions, expected)
+            return self.location / f"version-{number:06d}~{token}" if is_current else None
+
+        return StagedLoad(self, draft, _write(rows, schema, draft / _load_folder(load, token)), place)
+
+    def stage_replace(
+        self, rows: DataFrame | Written, load: str | None = None, schema: StructType | None = None
+    ) -> StagedLoad:
         """Write rows that are to become the whole table. They may be computed from the table itself."""
-        latest = int(self.folder.name.removeprefix("version-")) if self.exists() else 0
-        schema, replaced = schema or _all_nullable(rows.schema), self.loads()
-        draft, target = self._draft_version(latest + 1, schema)
-        _write(rows, schema, draft / _load_folder(load))
-        return StagedLoad(draft, target, schema, lambda: self.loads() != replaced)
+        return self._stage_version(rows, load, schema or _all_nullable(rows.schema), self.loads)
+
+    def stage_rewrite(self, loads: Collection[str], rows: DataFrame, load: str | None = None) -> StagedLoad:
+        """Write rows that are to take the place of some loads. All others stay, also those appended meanwhile."""
+        version = self.folder
+        folders = self._load_folders(version)
+        if not folders.keys() >= set(loads):
+            raise ConcurrentChange(f"another job has rewritten {self.location.path}; run this one again")
+        dropped = [folders.pop(name) for name in loads]
+        staged = self._stage_version(rows, load, self._schema_in(version), lambda: self.schema)
+        if self.folder.name != version.name:
+            raise ConcurrentChange(f"another job has rewritten {self.location.path}; run this one again")
+        (staged.draft / _REWRITE_NOTE).write_text(json.dumps([version.name, list(folders.values()), dropped]))
+        return staged
+
+    def stage_overwrite(self, keys: DataFrame, rows: Written, load: str | None = None) -> StagedLoad | None:
+        """Write rows that replace the stored ones with these ``keys``. Only loads that have any are rewritten."""
+        stored = self.read().select(*keys.columns, load_of("_metadata.file_path").alias("_load"))
+        loads = [row[0] for row in stored.join(keys, keys.columns, "left_semi").select("_load").distinct().collect()]
+        if not loads:
+            return self.stage_append(rows, load)
+        others = self.read(*loads).join(keys, keys.columns, "left_anti")
+        return self.stage_rewrite(loads, others.unionByName(rows.read(), allowMissingColumns=True), load)
 
     def append(self, rows: DataFrame, load: str | None = None) -> "Table":
         """Add rows in one step. A named load that is already in is not even computed."""
@@ -184,10 +300,6 @@ class Table:
         return self
 
 
-def _all_nullable(schema: StructType) -> StructType:
-    return StructType([StructField(field.name, field.dataType) for field in schema.toNullable()])
-
-
 class KeyedTable:
     """A table that streams upsert into, at a cost that follows the changes and not the size of the table.
 
@@ -204,8 +316,8 @@ class KeyedTable:
         loads = self.table.loads()
         if not loads or len(loads) % self.weigh_every:
             return False
-        folder = self.table.folder
-        return folder.size() >= 2 * (folder / f"load-{loads[0]}").size()
+        base = F.sum(F.when(F.col("load") == loads[0], F.col("size_bytes")).otherwise(0))
+        return self.table.files().agg(F.sum("size_bytes") >= 2 * base).first()[0]
 
     def upsert(self, changes: DataFrame, load: str) -> None:
         if self._is_due_for_rewrite() and not self.table.holds(load):

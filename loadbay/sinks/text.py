@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.session import unique_name
 from loadbay.storage import Location
 
 
@@ -24,3 +25,18 @@ def write_shards(lines: DataFrame, folder: str) -> None:
     """Write one text column as part files, one per task, into a new folder."""
     with new_folder(lines.sparkSession, folder) as draft:
         lines.write.text(draft)
+
+
+@contextmanager
+def replaced_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Like ``new_folder``, but an earlier folder that was written this way is kept beside it under a hidden name."""
+    target, mark = Location(spark, path), "_REPLACEABLE"
+    if target.names("*") and not (target / mark).exists():
+        raise FileExistsError(f"{path} holds files that this job did not write")
+    draft = target.draft()
+    yield draft.path
+    (draft / mark).write_text("")
+    if target.exists():
+        (target.parent / unique_name(f"_superseded-{target.name}")).publish(target)
+    if not target.publish(draft):
+        raise FileExistsError(f"another job has written {path}")

@@ -6,22 +6,25 @@ from a local list and do not number lines. So the manifest is a DataFrame here,
 """
 
 import math
+import os
+import posixpath
 import re
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
-from urllib.parse import quote
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
+from loadbay.functions.buffers import FLUSH_BYTES
 from loadbay.functions.decoders import BrokenPayload, inflate_blocks
 from loadbay.functions.numbers import total
 from loadbay.functions.text import read_utf8, split_file
-from loadbay.operators.frames import useful_tasks
+from loadbay.operators.frames import expand_in_tasks, useful_tasks
+from loadbay.sources.stores import Store
 from loadbay.storage import Location
 
 INBOX_FOLDER, ARCHIVE_FOLDER = "input_data", "archive"
@@ -33,7 +36,7 @@ _WILDCARDS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 # Work is dealt out in tasks of about this many bytes, and opening a file counts like reading that many.
 _TASK_BYTES, OPENING_BYTES = 128 << 20, 16 << 10
-_FLUSH_BYTES = 16 << 20
+_LISTING_PAGE, _MOST_LISTERS = 1000, 32
 
 FileAction = Callable[[fs.FileSystem, dict], Iterable[tuple]]
 
@@ -45,12 +48,23 @@ def matches(pattern: str) -> Column:
     return F.col("file_path").rlike(rf"(?s)\A{body}\z")
 
 
-def _file_system(root: str) -> fs.FileSystem:
-    scheme, _, rest = root.partition(":")
-    if scheme == "file":
-        return fs.SubTreeFileSystem(rest, fs.LocalFileSystem())
-    files, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-    return fs.SubTreeFileSystem(base, files)
+def _list_share(files: fs.SubTreeFileSystem, folder: str, share: int = 0, shares: int = 1) -> Iterator[fs.FileInfo]:
+    """One of several shares of a folder's entries. A mounted folder is read and looked up a page at a time."""
+    if not isinstance(files.base_fs, fs.LocalFileSystem):
+        yield from files.get_file_info(fs.FileSelector(folder, allow_not_found=True)) if share == 0 else ()
+    elif os.path.isdir(files.base_path + folder):
+        with os.scandir(files.base_path + folder) as entries:
+            names = (entry.name for entry in entries if zlib.crc32(os.fsencode(entry.name)) % shares == share)
+            while page := [posixpath.join(folder, name) for name in islice(names, _LISTING_PAGE)]:
+                yield from files.get_file_info(page)
+
+
+def _files_among(files: fs.FileSystem, entries: Iterable[fs.FileInfo], recursive: bool) -> Iterator[fs.FileInfo]:
+    for entry in entries:
+        if entry.is_file:
+            yield entry
+        elif recursive and entry.type == fs.FileType.Directory:
+            yield from _files_among(files, _list_share(files, entry.path), recursive)
 
 
 def _line_start(file: pa.NativeFile, offset: int) -> int:
@@ -80,8 +94,8 @@ def _digest_range(files: fs.FileSystem, part: dict) -> list[tuple]:
     summary = sha256()
     with files.open_input_file(part["file_path"]) as file:
         end = part.get("range_end") or file.size()
-        for at in range(part.get("range_start", 0), end, _FLUSH_BYTES):
-            summary.update(file.read_at(min(_FLUSH_BYTES, end - at), at))
+        for at in range(part.get("range_start", 0), end, FLUSH_BYTES):
+            summary.update(file.read_at(min(FLUSH_BYTES, end - at), at))
     return [(summary.hexdigest(),)]
 
 
@@ -123,21 +137,6 @@ def stored_lines(files: DataFrame) -> DataFrame:
     return _block_lines(blocks.selectExpr("*", "0L AS lines_before", "string(NULL) AS read_error"))
 
 
-class StoredFiles:
-    """A table of uncompressed files (``file_path``, ``modified_at``, ``file_bytes``), read like a bucket."""
-
-    def __init__(self, files: DataFrame):
-        self.spark = files.sparkSession
-        self.files = files
-
-    def manifest(self, pattern: str) -> DataFrame:
-        size = F.octet_length("file_bytes").cast("bigint")
-        return self.files.where(matches(pattern)).select("file_path", size.alias("size_bytes"), "modified_at")
-
-    def lines(self, manifest: DataFrame) -> DataFrame:
-        return stored_lines(manifest.join(self.files.select("file_path", "file_bytes"), "file_path"))
-
-
 class Bucket:
     """The files below ``root``, named by their path relative to it.
 
@@ -146,60 +145,40 @@ class Bucket:
 
     def __init__(self, spark: SparkSession, root: str, range_bytes: int = 8 << 20):
         self.spark = spark
-        self.root = Location(spark, root).qualified
+        self.root = root
+        self.store = Store.of(Location(spark, root))
         self.range_bytes = range_bytes
 
     def for_each(self, rows: DataFrame, action: FileAction, **fields: pa.DataType) -> DataFrame:
         """Run ``action(file system, row)`` in tasks. Each tuple that it gives extends the row by ``fields``."""
-        root, added = self.root, pa.schema(fields)
-
-        def extended(batch: pa.RecordBatch, places: list[int], results: list[tuple]) -> pa.RecordBatch:
-            columns = batch.take(places).columns + pa.array(results, pa.struct(added)).flatten()
-            return pa.RecordBatch.from_arrays(columns, batch.schema.names + added.names)
-
-        def visit_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files = _file_system(root)
-            for batch in batches:
-                places, results, held = [], [], 0
-                for place, row in enumerate(batch.to_pylist()):
-                    for result in action(files, row):
-                        places.append(place)
-                        results.append(result)
-                        held += 256 + sum(len(value) for value in result if isinstance(value, bytes))
-                        if held > _FLUSH_BYTES:
-                            yield extended(batch, places, results)
-                            places, results, held = [], [], 0
-                if results:
-                    yield extended(batch, places, results)
-
-        return rows.mapInArrow(visit_files, StructType([*rows.schema, *from_arrow_schema(added)]))
+        store = self.store
+
+        def visit_files(batch: pa.RecordBatch) -> Iterator[Iterable[tuple]]:
+            files = store.open()
+            return (action(files, row) for row in batch.to_pylist())
+
+        return expand_in_tasks(rows, visit_files, fields)
 
     def manifest(self, pattern: str) -> DataFrame:
         """``file_path``, ``size_bytes`` and ``modified_at`` of each matching file, empty ones included.
 
+        Tasks share the entries of a mounted folder, and the trees below them, by a hash of the name. PyArrow gives a
+        folder of any other store only as a whole, so there one task lists and the manifest is spread afterwards.
         Every action lists again, so store the manifest before relying on it twice.
         """
-
-        def opened(entries: DataFrame, recursive: bool) -> DataFrame:
-            """Replace each folder, which is an entry without a size, by what it holds."""
-
-            def contents(files: fs.FileSystem, entry: dict) -> Iterable[tuple]:
-                if entry["size_bytes"] is not None:
-                    return [tuple(entry.values())]
-                found = files.get_file_info(fs.FileSelector(entry["file_path"], True, recursive))
-                return ((info.path, info.size if info.is_file else None, info.mtime_ns) for info in found)
-
-            listed = self.for_each(entries, contents, path=pa.string(), size=pa.int64(), time=pa.int64())
-            return listed.select("path", "size", "time").toDF(*entries.columns)
-
         folder = re.split(r"[*?]", pattern)[0].rpartition("/")[0]
-        start = self.spark.range(0, 1, 1, 1).select(F.lit(folder).alias("file_path"))
-        entries = opened(start.selectExpr("*", "bigint(NULL) AS size_bytes", "0L AS nanos"), recursive=False)
-        if re.search(r"/|\*\*", pattern.removeprefix(f"{folder}/")):
-            entries = opened(entries.repartition(self.spark.sparkContext.defaultParallelism, "file_path"), True)
-        return entries.where(F.isnotnull("size_bytes") & matches(pattern)).selectExpr(
-            "file_path", "size_bytes", "timestamp_micros(nanos div 1000) AS modified_at"
-        )
+        recursive = bool(re.search(r"/|\*\*", pattern.removeprefix(f"{folder}/")))
+        tasks = min(self.spark.sparkContext.defaultParallelism, _MOST_LISTERS)
+        shares = tasks if self.store.is_mounted else 1
+
+        def list_files(files: fs.FileSystem, share: dict) -> Iterator[tuple]:
+            found = _files_among(files, _list_share(files, folder, share["id"], shares), recursive)
+            return ((info.path, info.size, info.mtime_ns // 1000) for info in found)
+
+        fields = {"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+        listed = self.for_each(self.spark.range(0, shares, 1, shares), list_files, **fields)
+        listed = listed.where(matches(pattern)).drop("id")
+        return listed if shares == tasks else listed.repartition(tasks, "file_path")
 
     def _ranges(self, manifest: DataFrame) -> tuple[DataFrame, int, bool]:
         """The byte ranges of the files, the number of tasks to read them in, and whether any file has several."""

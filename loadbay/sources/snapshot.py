@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from loadbay.operators.dead_letters import ERROR_TABLE_SCHEMA
 from loadbay.operators.frames import spread
 from loadbay.operators.orders import FIELDS, TABLE_COLUMNS
-from loadbay.session import new_workspace
+from loadbay.session import materialize, new_workspace, unique_name
+from loadbay.sinks.catalog import sql_text
 from loadbay.sinks.tables import Table
 from loadbay.sinks.text import write_shards
 from loadbay.sources.bucket import Bucket, matches
@@ -96,11 +97,27 @@ class Snapshot:
         bucket.for_each(files, _restore_file, restored=pa.bool_()).write.format("noop").mode("append").save()
         return bucket.root
 
-    def restore_orders(self) -> str:
-        """Create an order table that holds the captured rows, and give its path."""
-        Table(self.spark, self.scratch("orders")).replace(self.scan("order_details").toDF(*TABLE_COLUMNS), "restored")
+    def restore_orders(self, table: str | None = None) -> str:
+        """Create an order table of the captured rows, by default in the workspace, and give its path or name."""
+        table = table or self.scratch("orders")
+        Table(self.spark, table).replace(self.scan("order_details").toDF(*TABLE_COLUMNS), "restored")
+        return table
+
+    def restore_orders_piecemeal(self, loads: int, files_per_load: int) -> str:
+        """Create an order table that holds the captured rows as a stream would have left them, and give its path."""
+        rows = self.scan("order_details").toDF(*TABLE_COLUMNS)
+        rows = materialize(rows.withColumn("load", F.monotonically_increasing_id() % loads))
+        for load in range(loads):
+            share = rows.where(F.col("load") == load).drop("load").repartition(files_per_load)
+            Table(self.spark, self.scratch("orders")).append(share)
         return self.scratch("orders")
 
+    def new_database(self) -> str:
+        """Create a database of this rehearsal's own, stored in its workspace, and give its name."""
+        name = unique_name("rehearsal").replace("-", "_")
+        self.spark.sql(f"CREATE DATABASE {name} LOCATION {sql_text(self.scratch('database'))}")
+        return name
+
     def deploy_schema(self, name: str) -> str:
         """Put one of the schema files that ship with the package into the workspace, and give its path."""
         path = self.scratch(f"{name}.json")

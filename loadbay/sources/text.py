@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import read_utf8
+from loadbay.operators.frames import digest_of
 
 # A file stream otherwise skips files that are a week older than its newest, and copies often keep their time.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -18,7 +19,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Lines end at LF, CRLF or CR, compressed files are inflated, and there is no header handling.
     """
-    return _as_lines(spark.read.text(path))
+    text = spark.read.text(path)
+    if not text.inputFiles():
+        raise FileNotFoundError(f"there is no file in {path}")
+    return _as_lines(text)
+
+
+def export_name(spark: SparkSession, path: str) -> str:
+    """A name for the files that ``read_lines`` takes, which changes when any of their paths, sizes or times do."""
+    files = spark.read.load(path, "binaryFile").select("path", "length", "modificationTime")
+    return f"export-{digest_of(files)}"
 
 
 def watch_lines(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:

@@ -1,9 +1,21 @@
 """Folder and small-file operations on any file system that the Spark session can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache, cached_property
 
 from pyspark.sql import SparkSession
 
+DRAFT_PREFIX = "_draft-"
+
+
+@cache
+def _java(jvm, name: str):
+    """A Java class or static method. Looking one up takes several calls into the JVM."""
+    owner, _, member = name.partition("#")
+    return getattr(getattr(jvm, owner), member) if member else getattr(jvm, owner)
+
 
 class Location:
     """A path, used for the bookkeeping of tables and jobs. Data itself is only read and written by tasks."""
@@ -11,27 +23,35 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+    @cached_property
+    def _path(self):
+        return _java(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
     @property
     def name(self) -> str:
-        return self._path.getName()
+        return self.path.rpartition("/")[2]
 
     @property
     def parent(self) -> "Location":
         return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
 
     @property
-    def qualified(self) -> str:
-        """The absolute path with its scheme, such as ``file:/data/in box``. It is not percent-encoded."""
-        return self._files.makeQualified(self._path).toString()
+    def resolved(self) -> str:
+        """The absolute path behind any mount table, such as ``file:/data/in box``. It is not percent-encoded."""
+        return (self._files.resolvePath if self.exists() else self._files.makeQualified)(self._path).toString()
+
+    def setting(self, key: str) -> str | None:
+        """A storage setting of the session, which may also come from one of Hadoop's credential providers."""
+        value = self.spark.conf.get(key, None) or self.spark._jsc.hadoopConfiguration().getPassword(key)
+        return "".join(value) if value else None
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -39,16 +59,13 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def size(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
-
     def names(self, pattern: str) -> list[str]:
         """The sorted last path components of the entries below this folder that match a glob."""
         if not (matches := self._files.globStatus((self / pattern)._path)):
             return []
         # One text, "{path,path}", crosses over from the JVM much faster than thousands of entries.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        paths = _java(self.spark._jvm, "org.apache.hadoop.fs.FileUtil#stat2Paths")(matches)
+        listed = _java(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils#toString")(paths)[1:-1]
         scheme = listed.partition("/")[0]
         return sorted(path.rpartition("/")[2] for path in listed.split(f",{scheme}/"))
 
@@ -69,7 +86,16 @@ class Location:
 
     def draft(self) -> "Location":
         """A fresh sibling path in which to prepare this one. Spark's readers skip its name."""
-        return self.parent / f"_draft-{uuid.uuid4().hex}"
+        return self.parent / f"{DRAFT_PREFIX}{uuid.uuid4().hex}"
+
+    @contextmanager
+    def scratch(self) -> Iterator["Location"]:
+        """A fresh sibling path for the length of a block. What the block leaves in it is removed."""
+        folder = self.draft()
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)
 
     def publish(self, draft: "Location") -> bool:
         """Rename ``draft`` to this path. Returns False if another writer got there first."""

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from loadbay.functions.times import utc_day
 from loadbay.jobs.inbox import Inbox, check_order_files
@@ -21,10 +21,10 @@ from loadbay.operators.json_objects import index_of, string_at, with_members
 from loadbay.operators.messages import first_deliveries, message_lines, without_lineless
 from loadbay.operators.orders import ORDER_TABLE_SCHEMA, TABLE_COLUMNS, fields_as, parse_message_lines, with_table_row
 from loadbay.operators.schemas import check_fits_orders, conform
-from loadbay.sinks.destination import Destination, beside, sorted_out
+from loadbay.sinks.destination import Destination, beside, failure_of
 from loadbay.sinks.tables import Table
 from loadbay.sources.bucket import INBOX_PATTERN
-from loadbay.sources.messages import PACKED_MESSAGE_SCHEMA, packed_messages, text_messages
+from loadbay.sources.messages import packed_messages, text_messages
 from loadbay.sources.schema_files import read_schema_file
 from loadbay.streaming.runner import FILE_INTERVAL, MESSAGE_INTERVAL, Feeds, start, state_folder, writer
 
@@ -36,15 +36,21 @@ def _start_loader(
 ) -> StreamingQuery:
     """Decode, split, parse and ``shape`` each batch once, however many tables it is written to."""
 
+    def lines_of(batch: DataFrame, keep_lineless: bool = False) -> DataFrame:
+        return message_lines(spread(batch).drop("sent_at", "publisher"), keep_lineless)
+
     def commit(batch: DataFrame, load: str) -> None:
-        destination.load(shape(parse_message_lines(message_lines(spread(batch)))), load)
+        destination.load(shape(parse_message_lines(lines_of(batch))), load)
 
     def commit_with_trail(batch: DataFrame, load: str) -> None:
-        with cached(message_lines(spread(batch).drop("sent_at", "publisher"), keep_lineless=True)) as lines:
+        """A micro-batch is bounded in size, so it may be cached for its four writes."""
+        with cached(lines_of(batch, keep_lineless=True)) as lines:
             trail.append(lines_seen(lines), f"{load}-lines")
             checked = shape(parse_message_lines(without_lineless(lines)))
-            origin = F.struct("message_id", "publish_time", "line_no")
-            with sorted_out(checked.withColumn("row", F.col("row").withField("_origin", origin))) as (rows, failures):
+            origin = F.struct("message_id", "publish_time", "line_no").alias("_origin")
+            with cached(checked.select("row.*", origin, failure_of(checked).alias("_failure"))) as outcomes:
+                rows = outcomes.where("_failure IS NULL").drop("_failure")
+                failures = outcomes.where("_failure IS NOT NULL").select("_failure.*")
                 trail.append(rows_made(rows, origin="_origin"), f"{load}-rows")
                 destination.commit(rows.drop("_origin"), failures, load)
 
@@ -97,7 +103,7 @@ def load_text_messages(
     """
     destination = Destination(spark, table, errors, strict)
     shape = _prepare_table(destination.table, schema_file, fill_extra)
-    trail, state = _trail(spark, table, audit), state_folder(table, "text", source)
+    trail, state = _trail(spark, table, audit), state_folder(spark, table, "text", source)
     return _start_loader(text_messages(spark, source), shape, destination, trail, state, trigger)
 
 
@@ -120,7 +126,7 @@ def load_packed_messages(
     """
     destination = Destination(spark, table, errors, strict)
     shape = _prepare_table(destination.table, schema_file, fill_extra)
-    trail, state = _trail(spark, table, audit), state_folder(table, "packed", source)
+    trail, state = _trail(spark, table, audit), state_folder(spark, table, "packed", source)
     return _start_loader(packed_messages(spark, source), shape, destination, trail, state, trigger)
 
 
@@ -138,7 +144,7 @@ def load_each_message_once(
     destination = Destination(spark, table, errors, strict)
     destination.table.create(StructType([*origin, *ORDER_TABLE_SCHEMA]))
     messages = first_deliveries(packed_messages(spark, source))
-    state = state_folder(table, "once", source)
+    state = state_folder(spark, table, "once", source)
     return _start_loader(messages, partial(with_table_row, origin=origin.names), destination, None, state, trigger)
 
 
@@ -157,7 +163,7 @@ def watch_inbox(
     The stream only ticks and numbers the sweeps. Spark's file stream would not do as the watcher: it never shows
     an empty file, and it ignores a new file under a name that it has seen before.
     """
-    state = state_folder(table, "files", bucket, pattern)
+    state = state_folder(spark, table, "files", bucket, pattern)
     inbox, destination = Inbox(spark, bucket, pattern, state), Destination(spark, table, errors, strict)
     destination.table.create(ORDER_TABLE_SCHEMA)
     destination.quarantine.create()
@@ -200,11 +206,5 @@ def land_deliveries(
 ) -> StreamingQuery:
     """Store a binary subscription untouched in one folder per UTC day, so that any day can be replayed."""
     deliveries = packed_messages(spark, source).withColumn("publish_day", utc_day("publish_time"))
-    landing = writer(deliveries, state_folder(output, "landing", source), trigger)
+    landing = writer(deliveries, state_folder(spark, output, "landing", source), trigger)
     return landing.start(output, format="parquet", partitionBy="publish_day")
-
-
-def landed_deliveries(spark: SparkSession, output: str) -> DataFrame:
-    """The deliveries that :func:`land_deliveries` has committed. A filter on ``publish_day`` prunes folders."""
-    schema = StructType([*PACKED_MESSAGE_SCHEMA, StructField("publish_day", DateType())])
-    return spark.read.schema(schema).parquet(output)

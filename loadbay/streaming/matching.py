@@ -12,14 +12,16 @@ from pyspark.sql.types import StructType
 
 from loadbay.functions.numbers import floor_divide
 from loadbay.functions.times import HOUR, MINUTE
-from loadbay.operators.frames import cached, join_summary
-from loadbay.operators.messages import both_feeds, first_deliveries, message_orders
-from loadbay.sinks.tables import KeyedTable, Table
+from loadbay.operators.frames import cached, join_summary, spread
+from loadbay.operators.messages import both_feeds, message_orders
+from loadbay.sinks.tables import KeyedTable
 from loadbay.sources.messages import packed_messages, text_messages
+from loadbay.streaming.history import PERIOD, History
 from loadbay.streaming.runner import start, state_folder
 
 REACH = HOUR
 _SLOT = MINUTE // 6
+_SIGHTING_SCHEMA = "feed string, message_id bigint, order_id string, at bigint"
 _MATCH_SCHEMA = "packed_message_id bigint, order_id string, matches bigint, first_match_at timestamp"
 
 
@@ -82,33 +84,33 @@ def cross_feed_matches(spark: SparkSession, table: str) -> KeyedTable:
     return KeyedTable(spark, table, _fullest_counts)
 
 
-def _sightings_between(history: Table, first: int, last: int) -> DataFrame:
-    """Read only the loads that overlap a span of time. Each load's name ends in its own span."""
-    spans = ((load, *map(int, load.split("_")[-2:])) for load in history.loads())
-    loads = [load for load, earliest, latest in spans if earliest <= last and latest >= first]
-    return history.read(*loads).where(F.col("at").between(first, last))
+def sightings_near(history: History, fresh: DataFrame) -> DataFrame:
+    """The stored sightings that the counts of fresh ones depend on. Only the periods around those are read.
+
+    A fresh sighting changes the counts of its order within one reach, and those depend on sightings within another.
+    """
+    stretch = floor_divide(F.col("at"), REACH)
+    around = fresh.select("order_id", F.explode(F.sequence(stretch - 2, stretch + 2)).alias("stretch")).distinct()
+    periods = around.select(floor_divide(F.col("stretch") * REACH, PERIOD)).distinct().collect()
+    nearby = history.read(period for period, in periods).withColumn("stretch", stretch)
+    return join_summary(nearby, around, ["order_id", "stretch"], "left_semi").distinct()
 
 
 def track_cross_feed_matches(
     spark: SparkSession, text_source: str, packed_source: str, table: str, *, trigger: str = "1 minute"
 ) -> StreamingQuery:
     """Record the packed messages whose orders also came as text within an hour, whichever arrived first."""
-    state = state_folder(table, "matches", text_source, packed_source)
-    history, target = Table(spark, f"{state}/sightings"), cross_feed_matches(spark, table)
+    state = state_folder(spark, table, "matches", text_source, packed_source)
+    history, target = History(spark, f"{state}/history", _SIGHTING_SCHEMA), cross_feed_matches(spark, table)
 
     def commit(messages: DataFrame, load: str) -> None:
-        seen = message_orders(messages).selectExpr("feed", "message_id", "order_id", "unix_micros(publish_time) AS at")
-        with cached(seen.distinct()) as sightings:
-            first, last = sightings.agg(F.min("at"), F.max("at")).first()
-            if first is None:
-                return
-            fresh = history.append(sightings, f"{load}_{first}_{last}").read(f"{load}_{first}_{last}")
-        # New sightings change the counts within one reach, and those counts depend on sightings within another.
-        nearby = _sightings_between(history, first - 2 * REACH, last + 2 * REACH)
-        nearby = nearby.where((F.col("feed") == "text") | F.col("at").between(first - REACH, last + REACH))
-        affected = join_summary(nearby, fresh.select("order_id").distinct(), ["order_id"], "left_semi")
-        target.upsert(count_matches(affected), load)
+        orders = message_orders(spread(messages))
+        seen = orders.selectExpr("feed", "message_id", "order_id", "unix_micros(publish_time) AS at")
+        with cached(seen.distinct()) as fresh:
+            if history.add(fresh):
+                target.upsert(count_matches(sightings_near(history, fresh)), load)
 
     deliveries = both_feeds(text_messages(spark, text_source), packed_messages(spark, packed_source))
-    messages = first_deliveries(deliveries.drop("sent_at", "publisher", "attributes"), key=("feed", "message_id"))
+    # Sightings form a set, so a redelivery changes nothing and no message ids need to be remembered.
+    messages = deliveries.drop("sent_at", "publisher", "attributes")
     return start(messages, commit, target.table.create(StructType.fromDDL(_MATCH_SCHEMA)), state, trigger)

@@ -23,7 +23,7 @@ SESSION_GAP = 30 * MINUTE
 ALERT_MIN_LINES, ALERT_ONE_IN = 20, 5
 
 
-def _latest_revisions(rows: DataFrame, keys: list[str]) -> DataFrame:
+def latest_revisions(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The last row written for each key. Rows that a rewrite has merged have no revision and are the oldest."""
     values = [name for name in rows.columns if name not in (*keys, "revision")]
     latest = F.max_by(F.struct(*values), F.coalesce("revision", F.lit("")))
@@ -50,12 +50,13 @@ def track_category_totals(
         *(F.sum(name).alias(name) for name in NUMBER_FIELDS),
         F.count_if(is_late("sent_at", "publish_time")).alias("late_lines"),
     )
-    return _track_aggregate(totals, category_totals(spark, table), state_folder(table, "totals", source), trigger)
+    state = state_folder(spark, table, "totals", source)
+    return _track_aggregate(totals, category_totals(spark, table), state, trigger)
 
 
 def category_totals(spark: SparkSession, table: str) -> KeyedTable:
     """The live table with one row per hour and category."""
-    return KeyedTable(spark, table, partial(_latest_revisions, keys=["hour_start", "category"]))
+    return KeyedTable(spark, table, partial(latest_revisions, keys=["hour_start", "category"]))
 
 
 def track_error_rate(
@@ -74,12 +75,13 @@ def track_error_rate(
             f"lines >= {ALERT_MIN_LINES} AND invalid_lines * {ALERT_ONE_IN} > lines AS alert",
         )
     )
-    return _track_aggregate(windows, error_rates(spark, table), state_folder(table, "error-rate", source), trigger)
+    state = state_folder(spark, table, "error-rate", source)
+    return _track_aggregate(windows, error_rates(spark, table), state, trigger)
 
 
 def error_rates(spark: SparkSession, table: str) -> KeyedTable:
     """The live table with one row per window. A window starts every quarter of an hour."""
-    return KeyedTable(spark, table, partial(_latest_revisions, keys=["window_start"]))
+    return KeyedTable(spark, table, partial(latest_revisions, keys=["window_start"]))
 
 
 def merge_versions(versions: DataFrame) -> DataFrame:
@@ -109,7 +111,8 @@ def track_current_orders(
         target.upsert(merge_versions(versions), load)
 
     messages = first_deliveries(text_messages(spark, source).select("message_id", "publish_time", "body"))
-    return start(messages, commit, target.table.create(schema), state_folder(table, "current", source), trigger)
+    state = state_folder(spark, table, "current", source)
+    return start(messages, commit, target.table.create(schema), state, trigger)
 
 
 def current_orders(spark: SparkSession, table: str) -> KeyedTable:
@@ -155,7 +158,8 @@ def track_sessions(spark: SparkSession, source: str, table: str, *, trigger: str
         target.upsert(merge_sessions(batch), load)
 
     target.table.create(pieces.schema.toNullable())
-    return start(pieces, commit, target.table, state_folder(table, "sessions", source), trigger)
+    state = state_folder(spark, table, "sessions", source)
+    return start(pieces, commit, target.table, state, trigger)
 
 
 def publisher_sessions(spark: SparkSession, table: str) -> KeyedTable:

@@ -6,16 +6,15 @@ query and the batch number, and tables ignore a load that they already hold.
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from hashlib import sha256
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loadbay.session import is_local
-from loadbay.sinks.destination import beside
+from loadbay.session import defaults, is_local
+from loadbay.sinks.destination import state_of
 from loadbay.sinks.tables import Table
 
 # A trigger is an interval, or DRAIN to take what has arrived and then stop.
@@ -33,26 +32,16 @@ _STATE_SETTINGS = {
 log = logging.getLogger(__name__)
 
 
-def state_folder(table: str, feed: str, *sources: str) -> str:
+def state_folder(spark: SparkSession, table: str, feed: str, *sources: str) -> str:
     """Where a feed keeps its progress. Each pair of sources and table has a folder of its own."""
     digest = sha256(" ".join(source.rstrip("/") for source in sources).encode()).hexdigest()
-    return f"{beside(table, 'state')}/{feed}-{digest[:12]}"
+    return f"{state_of(spark, table)}/{feed}-{digest[:12]}"
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    wanted = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    applied = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, wanted[key])
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """A query copies these as it starts."""
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_SETTINGS | partitions if is_local(spark) else _STATE_SETTINGS
 
 
 def writer(stream: DataFrame, state: str, trigger: str) -> DataStreamWriter:
@@ -79,14 +68,14 @@ def start(
         else:
             commit(batch, load)
 
-    with _state_defaults(stream.sparkSession):
+    with defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer(stream, state, trigger).outputMode(output_mode).foreachBatch(each_batch).start()
 
 
 def append_stream(rows: DataFrame, table: str, feed: str, trigger: str = MESSAGE_INTERVAL) -> StreamingQuery:
     """Append any stream to a table, creating it if it is absent. Feeds of different names may share the table."""
     target = Table(rows.sparkSession, table).create(rows.schema.toNullable())
-    return start(rows, target.append, target, state_folder(table, feed), trigger)
+    return start(rows, target.append, target, state_folder(rows.sparkSession, table, feed), trigger)
 
 
 class Feeds:

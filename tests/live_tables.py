@@ -64,3 +64,13 @@ def cross_feed_matches(text, packed):
     for message_id, order_id, time in sightings(packed):
         if times := [other for _, _, other in in_text[order_id] if abs(other - time) <= HOUR]:
             yield message_id, order_id, len(times), min(times)
+
+
+def silences(messages):
+    now = max(message.publish_time for message in messages)
+    for publisher, own in grouped((m for m in messages if m.publisher is not None), lambda m: m.publisher).items():
+        times = sorted({message.publish_time for message in own})
+        for earlier, (since, until) in enumerate(zip(times, [*times[1:], None])):
+            length, past = (until or now) - since, since - times[0]
+            if earlier >= 10 and length * earlier > 10 * past:
+                yield publisher, since, until, length.total_seconds(), past.total_seconds() / earlier

@@ -21,6 +21,15 @@ def test_job_orders_whole_files(run, tables):
     assert_rows(run(plans.job_orders_whole_files), table_rows(tables.file_lines(sound)))
 
 
+def test_job_object_store_sync(run, tables):
+    expected = []
+    for name, files in grouped(sorted(tables.json_files("archive|input_data")), lambda f: f[0].split("/")[1]).items():
+        status = "replaced" if len(files) == 2 else "kept" if files[0].file_path.startswith("archive") else "added"
+        lines = valid(tables.file_lines(files[-1:]))
+        expected += [(name, line.line_no, status, *rules.table_row(line.order)) for line in lines]
+    assert_rows(run(plans.job_object_store_sync), expected)
+
+
 def test_list_files(run, tables):
     assert_rows(run(plans.list_files), [(file.file_path, len(file.file_bytes)) for file in tables.json_files()])
 

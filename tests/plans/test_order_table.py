@@ -169,3 +169,22 @@ def test_learn_unusual_orders(run, tables):
     assert_rows([row[:6] for row in result], tables.order_details)
     assert all(row.unusual for row in result if abs(rules.number(row.amount) or 0) > 1e8)
     assert sum(row.unusual for row in result) <= 0.1 * len(result)
+
+
+def test_compact_order_table(run, tables):
+    result = rows_of(run(plans.compact_order_table))
+    assert_rows([row[:6] for row in result], tables.order_details)
+    ((files_before, bytes_before, files_after),) = {row[6:] for row in result}
+    assert files_after == 1 and bytes_before > files_before >= 64
+
+
+def test_export_order_table(run, tables):
+    expected = []
+    for row in tables.order_details:
+        numbers = [rules.number(text) for text in row[1:4]]
+        is_whole = not numbers[2] or (numbers[2] % 1 == 0 and -(2**31) <= numbers[2] < 2**31)
+        if is_whole and numbers.count(None) == row[1:4].count(None):
+            expected.append((row.order_id, *numbers, *row[4:]))
+    result = rows_of(run(plans.export_order_table))
+    assert_rows([row[1:] for row in result], expected)
+    assert all(json.loads(row.line) == dict(zip(rules.FILE_KEYS, row[1:])) for row in result)

@@ -1,4 +1,4 @@
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pytest
 
@@ -96,3 +96,23 @@ def test_stream_cross_feed_match(run, tables):
     assert_rows(
         run(plans.stream_cross_feed_match), live_tables.cross_feed_matches(tables.text_messages, tables.packed_messages)
     )
+
+
+def test_stream_publisher_silence(run, tables):
+    expected = live_tables.silences(tables.text_messages + tables.packed_messages)
+    assert_rows(run(plans.stream_publisher_silence), expected, digits=12)
+
+
+def test_job_orders_named_table(run, tables):
+    reloaded, streamed = table_rows(tables.export), table_rows(lines_of(tables.text_messages))
+    expected = [("reload", *row) for row in reloaded] + [("stream", *row) for row in reloaded + streamed]
+    assert_rows(run(plans.job_orders_named_table), expected)
+
+
+def test_replay_landed_day(run, tables):
+    on_the_day = grouped(tables.packed_messages, lambda message: message.publish_time.date() == date(2024, 3, 12))
+    expected = [
+        (line.source.publish_time.date(), line.source.message_id, line.line_no, *rules.table_row(line.order))
+        for line in valid(lines_of(once(on_the_day[True]) + on_the_day[False]))
+    ]
+    assert_rows(run(plans.replay_landed_day), expected)

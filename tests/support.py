@@ -184,7 +184,7 @@ def stopped_before_commit(table_name):
     commit = StagedLoad.commit
 
     def commit_or_stop(load):
-        if f"/{table_name}/version-" in load.target.path:
+        if load.table.location.name == table_name:
             raise Stop("the job was stopped")
         commit(load)
 

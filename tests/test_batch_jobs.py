@@ -1,5 +1,6 @@
 """What the batch jobs leave behind, also when they fail, are stopped or run twice."""
 
+import json
 import os
 from pathlib import Path
 
@@ -7,11 +8,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from loadbay.jobs import archive, exports, inbox, payloads, upkeep
 from loadbay.operators import archive as moving
 from loadbay.operators.compression import compress
 from loadbay.operators.dead_letters import ERROR_TABLE_SCHEMA
+from loadbay.operators.orders import ORDER_TABLE_SCHEMA
 from loadbay.reports.files import preview_load
 from loadbay.sinks.destination import InvalidRecord
 from loadbay.sinks.tables import Table
@@ -48,6 +51,89 @@ def test_a_strict_reload_leaves_the_old_table_whole(spark, site):
     assert (site.loaded(), site.rejected()) == (["new"], ["oops"])
 
 
+def test_an_empty_folder_does_not_empty_the_table(spark, site):
+    site.upload(old=order("old"))
+    exports.reload_orders(spark, f"{site.bucket}/input_data", site.table)
+    with pytest.raises(FileNotFoundError):
+        exports.reload_orders(spark, site.text, site.table)
+    assert site.loaded() == ["old"]
+
+
+@pytest.mark.parametrize("stop_at", ["orders_errors", "orders"])
+@pytest.mark.parametrize(
+    ("job", "source"),
+    [
+        (exports.reload_orders, "input_data"),
+        (exports.backfill_orders, "input_data"),
+        (inbox.reload_from_inbox, ""),
+        (inbox.load_whole_files, ""),
+        (inbox.sync_bucket, ""),
+    ],
+)
+def test_a_restart_accounts_for_each_line_once(spark, site, job, source, stop_at):
+    site.upload(good=order("a"), bad="oops")
+    with stopped_before_commit(stop_at):
+        job(spark, f"{site.bucket}/{source}", site.table)
+    job(spark, f"{site.bucket}/{source}", site.table)
+    assert (site.loaded(), site.rejected()) == (["a"], ["oops"])
+
+
+def test_appending_takes_each_export_once_and_caches_nothing(spark, site, monkeypatch):
+    site.upload(a=order("a"))
+    inbox.reload_from_inbox(spark, site.bucket, site.table)
+    site.upload(b=order("b"))
+    inbox.reload_from_inbox(spark, site.bucket, site.table, append=True)
+    monkeypatch.setattr(DataFrame, "persist", None)
+    for upload in ("c", None, "dd"):
+        site.upload(**{"export": order(upload) + "oops"} if upload else {})
+        exports.reload_orders(spark, f"{site.bucket}/input_data", site.table, append=True)
+    assert (site.loaded(), site.rejected()) == (["a", "b", "c", "dd"], ["oops", "oops"])
+    assert not list(site.folder.glob("_draft-*"))
+
+
+def test_a_synced_table_follows_resent_files_in_a_store_that_only_the_session_knows(spark, site):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.depot.link./site", site.folder.as_uri())
+    places = "viewfs://depot/site/bucket", "viewfs://depot/site/orders"
+    write_files(Path(site.bucket), {"archive/kept.json": order("kept"), "archive/a.json": order("outdated")})
+    site.upload(a=order("a"), b=order("b") * 2)
+    assert sorted(inbox.sync_bucket(spark, *places).read().select("Order_ID", "line_no", "status").collect()) == [
+        ("a", 1, "replaced"), ("b", 1, "added"), ("b", 2, "added"), ("kept", 1, "kept")
+    ]
+    for uploads in ({"c": order("c")}, {"a": order("again"), "b": ""}):
+        site.upload(**uploads)
+        inbox.sync_bucket(spark, *places)
+    with pytest.raises(FileNotFoundError):
+        inbox.sync_bucket(spark, *places)
+    assert site.loaded() == ["again", "c", "kept"]
+    assert site.files() == [f"archive/{name}.json" for name in ("a", "b", "c", "kept")]
+
+
+def test_an_export_replaces_only_an_earlier_export(spark, site):
+    output = f"{site.folder}/export"
+    for order_id in ("first", "second"):
+        rows = [(order_id, "1275", None, "+4", "a\nb", None), ("unfit", "1", "1", "3.5", None, None)]
+        Table(spark, site.table).replace(spark.createDataFrame(rows, ORDER_TABLE_SCHEMA))
+        exports.export_orders(spark, site.table, output, errors=f"{site.table}_errors")
+    (line,) = spark.read.text(f"{output}/*.json").collect()
+    assert list(json.loads(line.value).values()) == ["second", 1275.0, None, 4, "a\nb", None]
+    assert site.column("errorMessage", "_errors") == ["Quantity is no fitting number"]
+    with pytest.raises(FileExistsError):
+        exports.export_orders(spark, site.table, site.table)
+
+
+def test_rebuilding_and_unifying_quarantine_with_the_origin(spark, site):
+    write_files(Path(site.bucket), {"archive/a.json": order("a") + "oops", "archive/copy.json": order("a") + "oops"})
+    for _ in range(2):
+        archive.rebuild_orders(spark, site.bucket, site.table)
+    assert site.column("stacktrace", "_errors") == ["at file_path archive/a.json\nat line_no 2"]
+
+    lines = spark.createDataFrame([("f", 1, "{}")], "file_path string, line_no long, line_text string")
+    text = spark.createDataFrame([(1, NOON, None, None, None, order("b") + "neither")] * 2, TEXT_MESSAGE_SCHEMA)
+    binary = spark.createDataFrame([(1, NOON, None, None, None, b"\xa0")], PACKED_MESSAGE_SCHEMA)
+    upkeep.unify_feeds(lines, text, binary, site.table, errors=f"{site.table}_mixed")
+    assert (site.loaded(), site.column("payloadBytes", "_mixed")) == (["b"], [b"neither", b"{}", b"\xa0"])
+
+
 def test_a_repeated_backfill_appends_nothing(spark, site):
     site.upload(export=order("a") * 2)
     appended = [exports.backfill_orders(spark, f"{site.bucket}/input_data", site.table).count() for _ in range(2)]
@@ -107,7 +193,7 @@ def test_whole_files_load_once_and_refused_ones_stay(spark, site):
     assert site.rejected() == ["first"]
 
     inbox.load_whole_files(spark, site.bucket, site.table)
-    assert site.loaded() == ["a", "a"]
+    assert (site.loaded(), site.rejected()) == (["a", "a"], ["first"])
     assert site.files() == ["archive/empty.json", "archive/sound.json", "input_data/spoilt.json"]
 
 
@@ -145,7 +231,7 @@ def test_upsert_and_dedupe_can_be_repeated(spark, site):
     upkeep.upsert_orders(messages, site.table)
     assert site.rejected() == ["oops"]
     upkeep.upsert_orders(messages, site.table)
-    assert site.loaded() == ["B-1", "B-1"]
+    assert (site.loaded(), site.rejected()) == (["B-1", "B-1"], ["oops"])
     for _ in range(2):
         upkeep.dedupe_orders(spark, site.table)
     assert site.column("copies") == [2]

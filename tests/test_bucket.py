@@ -1,12 +1,15 @@
 import gzip
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from loadbay.operators.archive import archive_path, move_files
+from loadbay.operators.archive import move_files, plan_moves
 from loadbay.session import materialize
 from loadbay.sources.bucket import Bucket
+from loadbay.sources.stores import Store
+from loadbay.storage import Location
 from tests import rules
 from tests.support import assert_rows, files_in, write_files
 
@@ -52,10 +55,10 @@ def test_moves_can_be_repeated_and_lose_nothing(spark, tmp_path):
     waiting = {"input_data/input_data": "new", "input_data/grows": "1", "input_data/again": "first", "other/stays": "x"}
     write_files(tmp_path, {**waiting, "archive/input_data": "old"})
     bucket = Bucket(spark, str(tmp_path))
-    planned = materialize(bucket.manifest("**").where(F.col("file_path").isin(*waiting)))
+    planned = materialize(plan_moves(bucket, bucket.manifest("**").where(F.col("file_path").isin(*waiting))))
 
     def outcomes():
-        moves = move_files(bucket, planned.withColumn("target_path", archive_path()), "run")
+        moves = move_files(bucket, planned, "run")
         return {row.file_path: row.outcome for row in moves.collect()}
 
     write_files(tmp_path, {"input_data/grows": "12"})
@@ -71,3 +74,33 @@ def test_moves_can_be_repeated_and_lose_nothing(spark, tmp_path):
         "other/stays": b"x",
     }
     assert (tmp_path / "_loadbay/replaced/run/archive/input_data").read_text() == "old"
+
+
+@pytest.mark.parametrize("touched", [False, True])
+def test_an_occupant_with_the_same_size_and_time_is_not_taken_for_the_move(spark, tmp_path, touched):
+    write_files(tmp_path, {"input_data/a": "new", "archive/a": "old"})
+    for folder in ("input_data", "archive"):
+        os.utime(tmp_path / folder / "a", (1000, 1000))
+    bucket = Bucket(spark, str(tmp_path))
+    planned = materialize(plan_moves(bucket, bucket.manifest("input_data/*")))
+    if touched:
+        os.utime(tmp_path / "input_data/a")
+    outcomes = [move_files(bucket, planned, "run").first().outcome for _ in range(2)]
+    assert outcomes == ["changed" if touched else "moved"] * 2
+
+
+def test_a_flat_folder_is_listed_by_many_tasks(spark, tmp_path):
+    write_files(tmp_path, {f"{number}.json": "" for number in range(3000)})
+    shares = Bucket(spark, str(tmp_path)).manifest("*.json").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in shares) == 3000
+    assert len(shares) == min(spark.sparkContext.defaultParallelism, 32)
+
+
+def test_tasks_get_the_credentials_of_the_session(spark, tmp_path):
+    # The credentials are made up for the test.
+    settings = {"access.key": "general", "bucket.shop.access.key": "own", "secret.key": "hush", "endpoint.region": "r"}
+    for key, value in settings.items():
+        spark._jsc.hadoopConfiguration().set(f"fs.s3a.{key}", value)
+    store = Store.at("s3a://shop/in box", Location(spark, str(tmp_path)).setting)
+    assert (store.base, store.options) == ("shop/in box", {"access_key": "own", "secret_key": "hush", "region": "r"})
+    assert "hush" not in repr(store)

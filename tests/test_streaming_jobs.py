@@ -1,6 +1,7 @@
 """Streams give the same tables however their input is batched, and wherever they are stopped."""
 
 import json
+import os
 import random
 import time
 from collections import namedtuple
@@ -11,16 +12,21 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadbay.jobs import landed
+from loadbay.jobs.inbox import Inbox
 from loadbay.jobs.payloads import publish_orders
 from loadbay.operators.orders import TABLE_COLUMNS
+from loadbay.sinks.destination import Destination
 from loadbay.sinks.tables import KeyedTable
 from loadbay.sources.messages import PACKED_MESSAGE_SCHEMA, TEXT_MESSAGE_SCHEMA, kafka_deliveries
 from loadbay.sources.schema_files import SchemaError
-from loadbay.streaming import loaders, matching, monitors
-from loadbay.streaming.runner import DRAIN, Feeds
+from loadbay.sources.text import watch_lines
+from loadbay.streaming import loaders, matching, monitors, silence
+from loadbay.streaming.history import History
+from loadbay.streaming.runner import DRAIN, Feeds, append_stream
 from tests import live_tables
 from tests.awkward import NOON, file_line, message_line, packed
-from tests.support import assert_rows, stopped_before_commit
+from tests.support import assert_rows, stopped_before_commit, write_files
 
 TextMessage = namedtuple("TextMessage", TEXT_MESSAGE_SCHEMA.names)
 PackedMessage = namedtuple("PackedMessage", PACKED_MESSAGE_SCHEMA.names)
@@ -125,6 +131,53 @@ def test_the_watcher_survives_a_stop_between_move_and_load(spark, site, stop_at)
     assert site.files() == ["archive/daily.json", "archive/empty.json"]
 
 
+def test_a_file_that_changes_after_listing_does_not_load_its_archived_namesake(spark, site, monkeypatch):
+    def touch_then_archive(*arguments):
+        os.utime(f"{site.bucket}/input_data/a.json")
+        return archive(*arguments)
+
+    site.upload(a=file_line('"new"'))
+    write_files(Path(site.bucket), {"archive/a.json": file_line('"old"')})
+    archive = Inbox.archive
+    for step, expected in ((touch_then_archive, []), (archive, ["new"]), (archive, ["new"])):
+        monkeypatch.setattr(Inbox, "archive", step)
+        loaders.watch_inbox(spark, site.bucket, site.table, trigger=DRAIN).awaitTermination()
+        assert site.loaded() == expected
+
+
+def test_loaders_tick_every_five_seconds_and_the_watcher_every_thirty(spark, site):
+    queries = [
+        loaders.load_text_messages(spark, site.text, site.table),
+        loaders.load_packed_messages(spark, site.packed, site.table),
+        append_stream(watch_lines(spark, site.text), f"{site.table}_raw", "lines"),
+        loaders.watch_inbox(spark, site.bucket, site.table),
+    ]
+    intervals = [query._jsq.streamingQuery().trigger().intervalMs() for query in queries]
+    for query in queries:
+        query.stop()
+    assert intervals == [5000, 5000, 5000, 30_000]
+
+
+def test_watched_files_are_appended_once_across_arrivals_and_restarts(spark, site):
+    def start(trigger):
+        return append_stream(watch_lines(spark, site.text).select("line_text"), site.table, "lines", trigger)
+
+    write_files(Path(site.text), {"first": "a\nb"})
+    with stopped_before_commit("orders"):
+        start(DRAIN).awaitTermination()
+    query = start("1 second")
+    query.processAllAvailable()
+    write_files(Path(site.text), {"_arriving": "a"})
+    Path(site.text, "_arriving").rename(Path(site.text, "second"))
+    deadline = time.monotonic() + 120
+    while len(site.column("line_text")) < 3 and time.monotonic() < deadline:
+        query.processAllAvailable()
+    query.stop()
+    write_files(Path(site.text), {"third": "c"})
+    start(DRAIN).awaitTermination()
+    assert site.column("line_text") == ["a", "a", "b", "c"]
+
+
 def test_feeds_share_a_table_and_restart_on_their_own(spark, site):
     def wait_until_loaded(*order_ids):
         deadline = time.monotonic() + 120
@@ -166,10 +219,34 @@ def test_landing_resumes_in_daily_folders(spark, site):
     for message_id in (1, 2):
         site.deliver(site.packed, [delivery(message_id, b"\xa0")])
         loaders.land_deliveries(spark, site.packed, site.table, trigger=DRAIN).awaitTermination()
-    assert sorted(row.message_id for row in loaders.landed_deliveries(spark, site.table).collect()) == [1, 2]
+    assert sorted(row.message_id for row in landed.landed_deliveries(spark, site.table).collect()) == [1, 2]
     assert Path(site.table, f"publish_day={NOON.date()}").is_dir()
 
 
+def test_replaying_a_day_fills_its_gaps_and_touches_no_other(spark, site):
+    arrived, lost = (delivery(number, f"{order(number)}\noops {number}".encode()) for number in (1, 2))
+    next_day = (3, NOON + timedelta(days=1), *arrived[2:])
+    site.deliver(site.packed, [arrived, arrived, lost, lost, next_day, next_day])
+    store = f"{site.table}_landed"
+    loaders.land_deliveries(spark, site.packed, store, trigger=DRAIN).awaitTermination()
+    before = landed.landed_deliveries(spark, store).where("message_id != 2")
+    Destination(spark, site.table).load(landed.check_deliveries(before))
+    with stopped_before_commit("orders"):
+        landed.replay_day(spark, store, str(NOON.date()), site.table)
+    assert site.column("message_id") == [1, 1, 3, 3]
+    for day in (NOON.date(), NOON.date(), "2001-01-01"):
+        landed.replay_day(spark, store, str(day), site.table)
+    assert (site.column("message_id"), site.rejected()) == ([1, 2, 3, 3], ["oops 1"] * 4 + ["oops 2"])
+
+
+def test_a_second_export_is_published_under_new_ids(spark, site):
+    for order_id in "aba":
+        lines = spark.createDataFrame([(0, file_line(f'"{order_id}"'))], "line_no long, line_text string")
+        assert [row.order_id for row in publish_orders(lines, site.packed).collect()] == [order_id]
+    loaders.load_each_message_once(spark, site.packed, site.table, trigger=DRAIN).awaitTermination()
+    assert site.loaded() == ["a", "b"]
+
+
 def test_published_orders_load_through_the_stream(spark, site):
     lines = spark.createDataFrame(
         enumerate([file_line(), file_line(amount="1e10"), "oops"]), "line_no long, line_text string"
@@ -225,6 +302,39 @@ def test_matches_do_not_depend_on_which_feed_comes_first(spark, site):
     assert_rows(matching.cross_feed_matches(spark, site.table).read(), live_tables.cross_feed_matches(text, binary))
 
 
+def test_a_late_sighting_reads_only_the_history_around_it(spark, site):
+    hourly = spark.range(240).selectExpr("'text' feed", "id message_id", "'a' order_id", "id * 3600000000 AS at")
+    history = History(spark, site.table, hourly.schema.toDDL())
+    history.add(hourly)
+    nearby = matching.sightings_near(history, hourly.where("message_id IN (3, 237)"))
+    assert sorted(row.message_id for row in nearby.collect()) == [1, 2, 3, 4, 5, 235, 236, 237, 238, 239]
+    assert len(nearby.inputFiles()) == 2
+
+
+def test_silence_alerts_open_close_and_are_withdrawn(spark, site):
+    def messages(publisher, *minutes):
+        return [TextMessage(n, NOON + timedelta(minutes=n), None, publisher, None, None) for n in minutes]
+
+    def drain():
+        silence.track_silences(spark, site.text, site.packed, site.table, trigger=DRAIN).awaitTermination()
+
+    waves = [
+        (site.text, messages("x", *range(0, 110, 10), 100) + messages("y", *range(11), 20) + messages(None, 400), 2),
+        (site.packed, messages("x", 100, 300), 2),
+        (site.text, messages("x", 200) + messages("y", -900), 0),
+    ]
+    seen = []
+    for source, wave, alerts in waves:
+        site.deliver(source, wave)
+        if source == site.packed:
+            with stopped_before_commit("orders"):
+                drain()
+        drain()
+        expected = list(live_tables.silences(seen := seen + wave))
+        assert len(expected) == alerts
+        assert_rows(silence.silence_alerts(spark, site.table), expected, digits=12)
+
+
 def test_kafka_records_become_deliveries(spark):
     schema = (
         "key binary, value binary, partition int, offset long, timestamp timestamp, "

@@ -1,12 +1,15 @@
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadbay.jobs.upkeep import compact_table
 from loadbay.sinks.tables import ConcurrentChange, KeyedTable, Table
 from loadbay.sinks.text import write_shards
 from loadbay.sources.schema_files import SchemaError
+from loadbay.storage import Location
 
 
 @pytest.fixture
@@ -51,6 +54,59 @@ def test_a_commit_that_would_lose_rows_to_another_job_fails(spark, table, stage,
     assert ids(table.read()) == [0]
 
 
+@pytest.mark.parametrize(("write", "after"), [(Table.append, [0, 7, 8]), (Table.replace, [7, 8])])
+def test_a_rename_that_stops_halfway_shows_nothing(spark, table, monkeypatch, write, after):
+    def copy_then_stop(target, draft):
+        shutil.copytree(draft.path, target.path)
+        raise OSError("stopped before the source was gone")
+
+    table.append(spark.range(1))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(Location, "publish", copy_then_stop)
+        write(table, spark.range(7, 9), "second")
+    assert (ids(table.read()), table.holds("second")) == ([0], False)
+    assert ids(write(table, spark.range(7, 9), "second").read()) == after
+
+
+def test_compaction_leaves_fewer_files_and_the_same_rows(spark, table):
+    for load in range(4):
+        table.append(spark.range(0, 12, 1, 3), f"batch-{load}")
+    for _ in range(2):
+        compact_table(spark, table.location.path).append(spark.range(1), "batch-2")
+    assert (ids(table.read()), table.files().count(), len(table.superseded())) == (sorted([*range(12)] * 4), 1, 4)
+
+    table.append(spark.range(0, 50_000, 1, 1), "large").append(spark.range(0, 2, 1, 2))
+    compact_table(spark, table.location.path, target_bytes=100_000)
+    assert (table.read().count(), table.loads()[1:], table.files().count()) == (50_050, ["large"], 2)
+
+
+def test_appends_at_any_moment_of_a_rewrite_survive_it(spark, table):
+    table.append(spark.range(1), "old")
+    rewrite = table.stage_rewrite(["old"], table.read("old"))
+    table.append(spark.range(1, 2))
+    racing, slow = table.stage_append(spark.range(2, 3)), table.stage_append(spark.range(3, 4))
+    in_the_old_version = racing.place()
+    rewrite.commit()
+    in_the_old_version.publish(racing.draft)
+    slow.commit()
+    assert ids(table.read()) == ids(compact_table(spark, table.location.path).read()) == [0, 1, 2, 3]
+
+
+def test_a_named_table_shows_every_session_its_committed_loads(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE shop LOCATION '{tmp_path}/a shop'")
+    table, other = Table(spark, "shop.items").create(spark.range(0).schema), spark.newSession()
+    assert ids(other.table("shop.items")) == []
+    staged = table.append(spark.range(2)).stage_append(spark.range(2, 3))
+    assert ids(other.table("shop.items")) == [0, 1]
+    staged.commit()
+    compact_table(spark, "shop.items").widen(StructType.fromDDL("id bigint, note string")).append(spark.range(1))
+    assert sorted(other.table("shop.items").collect()) == [(0, None), (0, None), (1, None), (2, None)]
+    table.replace(spark.range(9, 10))
+    assert other.table("shop.items").collect() == [(9,)]
+    with pytest.raises(Exception, match="SCHEMA_NOT_FOUND"):
+        Table(spark, "misspelt.items")
+
+
 def test_jobs_that_start_together_lose_no_append(spark, table):
     with ThreadPoolExecutor(6) as pool:
         list(pool.map(lambda number: table.append(spark.range(number, number + 1)), range(6)))

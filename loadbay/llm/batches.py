@@ -3,13 +3,13 @@
 import uuid
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from loadbay.functions.buffers import slice_bounds
+
 SLICE_BYTES = 1 << 20
 
 
@@ -18,41 +18,6 @@ def spare_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:12]}"
 
 
-def slice_bounds(values: pa.Array, max_size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts or lists into runs of at most ``max_size`` bytes or items; a larger value is a run of its own."""
-    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
-    start = 0
-    while start < len(values):
-        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + max_size, side="right")))
-        yield slice(start, stop)
-        start = stop
-
-
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts end to end, and the offsets between them from 0 to the total. Null counts as empty."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def from_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.large_binary()) -> pa.Array:
-    """The inverse of ``utf8_bytes``, without copying; ``kind`` is large binary or large string."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
-
-
-def offsets_of(sizes) -> np.ndarray:
-    """Where consecutive items of these sizes start, followed by their total."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sums of integers or flags between consecutive offsets; an empty run gives 0."""
-    return np.diff(offsets_of(values)[offsets])
-
-
 def with_computed(
     rows: DataFrame,
     sources: list[Column],

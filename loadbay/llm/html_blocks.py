@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from loadbay.llm.batches import offsets_of
+from loadbay.functions.buffers import offsets_of
 from loadbay.llm.recurrent import Sequence
 
 # On training pages this attribute marks main text ("1") and everything else ("0"). It is never a feature.
@@ -60,7 +60,6 @@ class Element:
     names: tuple[str, ...] = ()
     furniture: "Element | None" = None
     hint: str = "none"
-    label: str | None = None
     first: int = 0
     stop: int = 0
     child_chars: int = 0
@@ -73,6 +72,15 @@ class Block(NamedTuple):
     link_chars: int
     element: Element
     shared_depth: int
+    label: str | None
+
+
+class _OpenTag(NamedTuple):
+    """Plain inline tags add no element, so ``element`` may be that of an enclosing tag."""
+
+    name: str
+    element: Element
+    label: str | None
 
 
 class Page(HTMLParser):
@@ -82,9 +90,8 @@ class Page(HTMLParser):
         super().__init__()
         self.title, self.blocks = "", []
         root = Element("root")
-        # Each open tag with the innermost structural element at that point; plain inline tags add no element.
-        self._stack, self._open = [("", root)], Counter()
-        self._pieces, self._link_chars, self._holder = [], 0, None
+        self._stack, self._open = [_OpenTag("", root, None)], Counter()
+        self._pieces, self._link_chars, self._holder, self._label = [], 0, None, None
         self._unseen, self._shared_depth, self._after_break = 0, 0, False
         # Browsers read a marked section as a comment, whereas some versions of this parser refuse unknown ones.
         self.feed(html.replace("<![", "<!-["))
@@ -101,36 +108,36 @@ class Page(HTMLParser):
     def _end_block(self) -> None:
         if self._holder:
             text = " ".join("".join(self._pieces).split())
-            link_chars = min(self._link_chars, len(text))
-            self.blocks.append(Block(text, link_chars, self._holder, min(self._shared_depth, self._holder.depth)))
+            link_chars, shared_depth = min(self._link_chars, len(text)), min(self._shared_depth, self._holder.depth)
+            self.blocks.append(Block(text, link_chars, self._holder, shared_depth, self._label))
             (self._holder.parent or self._holder).child_chars += len(text) - link_chars
             self._shared_depth = self._holder.depth
         self._pieces, self._link_chars, self._holder = [], 0, None
 
     def _pop(self) -> str:
-        if self._stack[-1][0] in _BLOCK_TAGS and not self._unseen:
+        if self._stack[-1].name in _BLOCK_TAGS and not self._unseen:
             self._end_block()
-        tag, element = self._stack.pop()
+        tag, element, _ = self._stack.pop()
         element.stop = len(self.blocks) + bool(self._holder)
         self._open[tag] -= 1
         self._unseen -= tag in _UNSEEN_TAGS
-        self._shared_depth = min(self._shared_depth, self._stack[-1][1].depth)
+        self._shared_depth = min(self._shared_depth, self._stack[-1].element.depth)
         return tag
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> Element:
-        parent = self._stack[-1][1]
+        parent = self._stack[-1].element
         named = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop")) if attributes else ""
         names = tuple(word.lower() for word in _NAME_WORD.findall(named))
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         furnishes = hidden or tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(names)
-        if tag in ("html", "body") or not (tag in _BLOCK_TAGS or furnishes or LABEL_ATTRIBUTE in attributes):
+        if tag in ("html", "body") or not (tag in _BLOCK_TAGS or furnishes):
             return parent
         tag = tag if tag in _BLOCK_TAGS else "span"
         element = Element(tag, parent, parent.depth + 1, parent.tags | {tag}, (names + parent.names)[:_NAMES_PER_PATH])
         main = tag in ("article", "main") or not _MAIN_NAMES.isdisjoint(names)
         element.furniture = element if furnishes else parent.furniture
         element.hint = "furniture" if furnishes else "main" if main else parent.hint
-        element.label, element.first = attributes.get(LABEL_ATTRIBUTE, parent.label), len(self.blocks)
+        element.first = len(self.blocks)
         return element
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
@@ -144,10 +151,12 @@ class Page(HTMLParser):
                 self._close("a")
             elif tag in _BLOCK_TAGS and tag not in ("button", "label", "select", "textarea"):
                 self._close("p")
-                while self._stack[-1][1].tag in _ENDED_BY.get(tag, ()):
+                while self._stack[-1].element.tag in _ENDED_BY.get(tag, ()):
                     self._pop()
         if tag not in _VOID_TAGS:
-            self._stack.append((tag, self._enter(tag, dict(attributes))))
+            attributes = dict(attributes)
+            label = attributes.get(LABEL_ATTRIBUTE, self._stack[-1].label)
+            self._stack.append(_OpenTag(tag, self._enter(tag, attributes), label))
             self._open[tag] += 1
             self._unseen += tag in _UNSEEN_TAGS
 
@@ -160,14 +169,14 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self._unseen:
-            if self._stack[-1][0] == "title" and not self._open["svg"]:
+            if self._stack[-1].name == "title" and not self._open["svg"]:
                 self.title = self.title or " ".join(data.split())
             return
         self._pieces.append(data)
         if data and not data.isspace():
-            element, self._after_break = self._stack[-1][1], False
+            element, self._after_break = self._stack[-1].element, False
             if not self._holder or element.depth < self._holder.depth:
-                self._holder = element
+                self._holder, self._label = element, self._stack[-1].label
             self._link_chars += len(data) * bool(self._open["a"])
 
 

@@ -38,8 +38,8 @@ def _weak_labels(page: Page) -> np.ndarray:
     labels = np.full(len(page.blocks), np.nan)
     for number, block in enumerate(page.blocks):
         furniture = block.element.furniture
-        if block.element.label in ("0", "1"):
-            labels[number] = int(block.element.label)
+        if block.label in ("0", "1"):
+            labels[number] = int(block.label)
         elif len(articles) == 1 and in_article(block) and 2 * block.link_chars < len(block.text):
             labels[number] = 1
         elif len(articles) == 1 and furniture and block.element.tag != "h1":
@@ -52,8 +52,8 @@ def train_block_labeller(
     html: str = "html",
     sampled_pages: int = 200,
     max_page_chars: int = 200_000,
-    composed_pages: int = 1200,
-    steps: int = 400,
+    composed_pages: int = 2000,
+    steps: int = 700,
     seed: int = 0,
 ) -> recurrent.Weights:
     """Fit the labeller, which takes about half a megabyte, without labels made by hand.
@@ -71,7 +71,7 @@ def train_block_labeller(
     for _ in range(composed_pages):
         if (page := Page(composer.page())).blocks:
             sequences.append(describe(page))
-            labels.append(np.array([block.element.label != "0" for block in page.blocks], float))
+            labels.append(np.array([block.label != "0" for block in page.blocks], float))
     return recurrent.fit(sequences, labels, steps, seed)
 
 

@@ -15,20 +15,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.batches import from_bytes, offsets_of, slice_bounds, utf8_bytes, with_computed
+from loadbay.functions.buffers import from_bytes, offsets_of, slice_bounds, utf8_bytes
+from loadbay.llm.batches import with_computed
 
 UNDETERMINED = "und"
 
 _ORDERS, _BUCKET_BITS = 4, 17
 _BUCKETS = 1 << _BUCKET_BITS
-_SLICE_BYTES, _WORD_BYTES, _PASSES = 2 << 20, 12, 8
+_SLICE_BYTES, _WORD_CHARACTERS, _PASSES = 2 << 20, 12, 8
 # No single word can speak against a language by more than this.
 _LEAST_LOG_RATIO = -12.0
+# The likelihood of an n-gram in a language that has never shown it, and of any n-gram in an unknown language.
+_UNSEEN, _FOREIGN = 1e-7, 1e-6
 _LETTERS_ONLY = np.array([byte if byte >= 0x80 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
 
 
 class LanguageModel(NamedTuple):
-    """``log_likelihoods`` has a column per language and a row per n-gram bucket, then one of zeros for no n-gram."""
+    """``log_likelihoods`` has a row per n-gram bucket and a column per language.
+
+    A last row of zeros stands for no n-gram, and a last column for any language that was not learnt.
+    """
 
     languages: list[str]
     log_likelihoods: np.ndarray
@@ -106,8 +112,9 @@ def train_language_model(
     learnt = np.flatnonzero(counts.any(axis=0))
     shares = counts[:, learnt] / counts[:, learnt].sum(axis=0)
     # All languages are smoothed alike, so an n-gram that none has seen favours none.
-    smoothed = 0.99 * shares + 0.01 * shares.sum(axis=1, keepdims=True) / max(len(learnt), 1) + 1e-7
-    return LanguageModel([languages[column] for column in learnt], np.pad(np.log(smoothed), ((0, 1), (0, 0))))
+    smoothed = 0.99 * shares + 0.01 * shares.sum(axis=1, keepdims=True) / max(len(learnt), 1) + _UNSEEN
+    logs = np.log(np.pad(smoothed, ((0, 0), (0, 1)), constant_values=_FOREIGN))
+    return LanguageModel([languages[column] for column in learnt], np.pad(logs, ((0, 1), (0, 0))))
 
 
 class _Evidence(NamedTuple):
@@ -148,7 +155,8 @@ def _read_evidence(bags: Iterator[_Bag], table: np.ndarray, documents: int) -> _
         orders, offsets = _ngrams(bag.vocabulary)
         logs = np.add.reduceat(sum(table.take(buckets, axis=0) for buckets in orders), offsets[:-1]).T
         # Every byte was counted once per order, and a long run, as in scripts without spaces, is several words.
-        units = np.ceil((np.diff(offsets) - 2) / _WORD_BYTES).astype(np.float32)
+        characters = pc.utf8_length(bag.vocabulary.view(pa.large_string())).to_numpy()
+        units = np.ceil(np.maximum(characters, 1) / _WORD_CHARACTERS).astype(np.float32)
         logs = np.ascontiguousarray(logs) / (_ORDERS * units)
         likelihoods.append(np.exp(np.maximum(logs - logs.max(axis=0), _LEAST_LOG_RATIO)).take(bag.words, axis=1))
         weights.append(bag.counts.astype(np.float32) * units[bag.words])
@@ -175,7 +183,7 @@ def _select_languages(evidence: _Evidence, penalty: float) -> np.ndarray:
 
 
 def _confidence(evidence: _Evidence, proportions: np.ndarray) -> np.ndarray:
-    """The probability that the words given to each document's main language are in that language and no other."""
+    """The probability that the words given to each document's main language are in no other, learnt or not."""
     main = proportions.argmax(axis=0)[None]
     given = np.take_along_axis(evidence.explain(proportions)[0], np.repeat(main, evidence.sizes, axis=1), axis=0)
     logs = evidence.total(np.log(evidence.likelihoods) * given)
@@ -188,8 +196,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     ``languages`` is the selected set by falling share of the words, ``proportions`` has those shares, and
     ``lang_pred`` is the first; ties go to the language that sorts first. ``score``, from 0 to 1, is its share times
-    the probability that it is the right name for that share. Each further language must raise the log likelihood by
-    ``penalty`` times the log of the number of words.
+    the probability that it is the right name for that share, which is low for a script that training has not seen.
+    Each further language must raise the log likelihood by ``penalty`` times the log of the number of words.
 
     A null text, a text without a letter, and any text under a model without languages get ``und``, score 0 and empty
     lists. Rows are independent and nothing is shuffled, so repeated rows stay.
@@ -204,8 +212,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
             evidence = _read_evidence(_bags(texts, 2 * slice_bytes), table.value, len(texts))
             if (worded := evidence.sizes > 0).any():
                 evidence = evidence._replace(sizes=evidence.sizes[worded])
-                proportions = _select_languages(evidence, penalty)
-                shares[worded, :-1] = proportions.T
+                learnt = evidence._replace(likelihoods=evidence.likelihoods[:-1])
+                proportions = np.pad(_select_languages(learnt, penalty), ((0, 1), (0, 0)))
+                shares[worded] = proportions.T
                 scores[worded] = proportions.max(axis=0) * _confidence(evidence, proportions)
         order = np.argsort(-shares, axis=1, kind="stable")
         shares = np.take_along_axis(shares, order, axis=1)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from loadbay.llm.batches import offsets_of
+from loadbay.functions.buffers import offsets_of
 from loadbay.llm.vector_tiles import Block, is_finite, search_tiles
 
 _TILE_CELLS, _OUTPUT_ROWS = 1 << 20, 1 << 14

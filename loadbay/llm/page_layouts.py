@@ -6,6 +6,7 @@ layouts use semantic tags, some only class names and some neither, so it must al
 
 import html
 import random
+import re
 import string
 
 from loadbay.llm.html_blocks import LABEL_ATTRIBUTE
@@ -14,7 +15,7 @@ from loadbay.llm.html_blocks import LABEL_ATTRIBUTE
 _PARTS = {
     "page": ("div", "page wrapper container site layout row has-sidebar with-nav site-content"),
     "main": ("main", "main content primary main-content column"),
-    "article": ("article", "article post entry story content blog-post"),
+    "article": ("article", "article post entry story content blog-post post-has-comments content-no-sidebar"),
     "body": ("section", "article-body entry-content post-body story-text prose section"),
     "heading": ("header", "entry-header post-header article-head title"),
     "byline": ("div", "byline meta post-meta"),
@@ -49,7 +50,8 @@ class PageComposer:
     """Makes labelled pages at random from some paragraphs of prose."""
 
     def __init__(self, paragraphs: list[str], seed: int):
-        self._paragraphs, self._random, self._style = paragraphs, random.Random(seed), "semantic"
+        self._paragraphs, self._random = paragraphs, random.Random(seed)
+        self._style, self._stock_share = "semantic", 0.0
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
@@ -65,7 +67,8 @@ class PageComposer:
         return html.escape(" ".join(self._random.choice(self._paragraphs).split(" ", count)[:count]))
 
     def _wording(self, part: str, most: int = 3) -> str:
-        return self._random.choice(_PHRASES[part].split("|")) if self._chance(0.4) else self._prose(1, most)
+        is_stock = self._chance(self._stock_share)
+        return self._random.choice(_PHRASES[part].split("|")) if is_stock else self._prose(1, most)
 
     def _link(self, text: str) -> str:
         return f'<a href="/">{text}</a>'
@@ -76,7 +79,7 @@ class PageComposer:
 
     def _part(self, part: str, inner: str, label: int | None = 0) -> str:
         semantic_tag, names = _PARTS[part]
-        style = self._style if self._chance(0.85) else self._random.choice(["semantic", "named", "plain"])
+        style = self._style if self._chance(0.9) else self._random.choice(["semantic", "named", "plain"])
         tag = semantic_tag if style == "semantic" or (part == "form" and self._chance(0.8)) else "div"
         if style == "named" or (style == "semantic" and (tag in ("div", "section") or self._chance(0.4))):
             name = self._random.choice(names.split())
@@ -134,16 +137,19 @@ class PageComposer:
 
     def _comments(self) -> str:
         signed, answerable, wrapped = self._chance(0.75), self._chance(0.4), self._chance(0.3)
+        tag, listed = self._random.choice(["p", "p", "div", "span"]), self._chance(0.2)
 
         def comment() -> str:
             author = self._leaf("b a span", self._prose(1, 2)) + " " + self._wording("comment", 1)
-            text = self._several(1, 2, lambda: f"<p>{self._prose()}</p>")
+            text = self._several(1, 2, lambda: self._leaf(tag, self._prose()))
             reply = self._leaf("div p", self._link(self._wording("comment", 1)))
             text = self._part("box", text) if wrapped else text
-            return self._part("comment", signed * self._leaf("div p h4 span", author) + text + answerable * reply)
+            inner = signed * self._leaf("div p h4 span", author) + text + answerable * reply
+            return f"<li>{inner}</li>" if listed else self._part("comment", inner)
 
         title = self._maybe(0.75, lambda: self._leaf("h2 h3 h4", self._wording("comments")))
-        return self._part("comments", title + self._several(1, 6, comment) + self._maybe(0.3, self._form))
+        thread = self._leaf("ol ul" if listed else "span", self._several(1, 6, comment))
+        return self._part("comments", title + thread + self._maybe(0.3, self._form))
 
     def _footer(self, site: str) -> str:
         line = f"{self._maybe(0.7, lambda: f'&copy; {site}')} {self._wording('footer', 30)}"
@@ -151,10 +157,14 @@ class PageComposer:
         links = self._maybe(0.5, lambda: self._links("menu"))
         return self._part("footer", about + links + self._leaf("p div span", line))
 
-    def _paragraph(self, tag: str) -> str:
+    def _paragraph_markup(self) -> str:
+        markups = "<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"
+        return self._random.choices(markups, (12, 3, 3, 2))[0]
+
+    def _paragraph(self, markup: str) -> str:
         text = self._prose(1, 8) if self._chance(0.12) else self._prose()
         linked = self._maybe(0.2, lambda: f" {self._link(self._prose(1, 6))} {self._prose(1, 30)}")
-        return f"{text}{linked}<br><br>" if tag == "br" else f"<{tag}>{text}{linked}</{tag}>"
+        return markup.format(text + linked)
 
     def _insert(self) -> str:
         """Main text that is no plain paragraph."""
@@ -178,32 +188,46 @@ class PageComposer:
         return self._random.choices(makers, (4, 2, 1, 2))[0]()
 
     def _article(self, headline: str) -> str:
-        tag = self._random.choices(["p", "div", "br"], (8, 1.5, 0.5))[0]
+        markup = self._paragraph_markup()
         variety, clutter = self._random.choice([0, 0.15, 0.4]), self._random.choice([0, 0, 0.15])
 
         def passage() -> str:
-            return self._paragraph(tag) + self._maybe(variety, self._insert) + self._maybe(clutter, self._interruption)
+            extras = self._maybe(variety, self._insert) + self._maybe(clutter, self._interruption)
+            return self._paragraph(markup) + extras
 
         def section() -> str:
             title = self._maybe(0.6, lambda: self._leaf("h2 h3", self._prose(1, 7)))
-            return self._part("body", title + self._several(1, 4, passage), 1) + self._maybe(clutter, self._interruption)
+            text = self._part("body", title + self._several(1, 4, passage), 1)
+            return text + self._maybe(clutter, self._interruption)
 
         if self._chance(0.15):
             body = self._several(2, 4, section)
         else:
             body = self._several(1, self._random.choice([2, 6, 12, 24]), passage)
             body = self._part("body", body, 1) if self._chance(0.35) else body
-        title = self._maybe(0.9, lambda: self._leaf("h1 h1 h1 h1 h2", headline))
+        title = self._maybe(0.8, lambda: self._leaf("h1 h1 h1 h1 h2", headline))
         title += self._maybe(0.2, lambda: self._part("byline", f"By {self._leaf('a span', self._prose(2, 2))} 2024"))
         title = self._part("heading", title, 1) if self._chance(0.2) else title
         ending = self._maybe(0.25, self._interruption) + self._maybe(0.12, self._comments)
+        if self._chance(0.1):
+            return f'<span {LABEL_ATTRIBUTE}="1">{title}{body}</span>{ending}'
         if self._chance(0.1):
             return self._part("main", title + self._part("article", body + ending, 1), 1)
         return self._part("article", title + body + ending, 1)
 
+    def _table_row(self, parts: list[str]) -> str:
+        """Each part in a cell, which often takes the place of the part's own element."""
+
+        def cell(part: str) -> str:
+            alone = re.fullmatch(r"<div( [^>]*>.*)</div>", part) if self._chance(0.7) else None
+            return f"<td{alone[1]}</td>" if alone else f"<td>{part}</td>"
+
+        return f"<tr>{''.join(map(cell, parts))}</tr>"
+
     def page(self) -> str:
         """A new page in which ``LABEL_ATTRIBUTE`` says of every block whether it is main text."""
-        self._style = self._random.choice(["semantic", "named", "plain"])
+        self._style = self._random.choice(["semantic", "named", "plain", "plain"])
+        self._stock_share = self._random.choice([0, 0.6])
         site, headline = self._prose(1, 2), self._prose(2, 12)
         header = self._maybe(0.7, lambda: self._header(site))
         top = [header, self._maybe(0.6, self._menu), self._maybe(0.5, self._banner)]
@@ -213,15 +237,15 @@ class PageComposer:
         centre = self._maybe(0.15, self._menu) + self._maybe(0.96, lambda: self._article(headline)) + "".join(after)
         columns = [self._part("main", centre) if self._chance(0.5) else centre]
         columns.insert(self._chance(0.7), self._maybe(0.55, self._sidebar))
-        middle = "".join(columns)
-        if self._chance(0.08):
-            middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
-        elif self._chance(0.4):
-            middle = self._part("page", middle)
-        body = "".join(top) + middle + self._maybe(0.9, lambda: self._footer(site)) + self._maybe(0.2, self._banner)
-        if self._chance(0.06):
-            tag = self._random.choice(["p", "p", "div", "br"])
-            body = self._maybe(0.4, lambda: f"<h1>{headline}</h1>") + self._several(1, 4, lambda: self._paragraph(tag))
+        bottom = [self._maybe(0.9, lambda: self._footer(site)), self._maybe(0.2, self._banner)]
+        middle = self._part("page", "".join(columns)) if self._chance(0.4) else "".join(columns)
+        body = "".join([*top, middle, *bottom])
+        if self._chance(0.12):
+            rows = [*([part] for part in top), columns, *([part] for part in bottom)]
+            body = f"<table>{''.join(map(self._table_row, rows))}</table>"
+        elif self._chance(0.06):
+            markup, heading = self._paragraph_markup(), self._maybe(0.4, lambda: f"<h1>{headline}</h1>")
+            body = heading + self._several(1, 4, lambda: self._paragraph(markup))
         elif self._chance(0.05):
             body = self._article(headline)
         elif self._chance(0.3):

@@ -28,6 +28,30 @@ SOURCE_WEIGHTS = [1, 2, 3]
 
 _REHEARSAL_KEY = "a public key that protects nothing"
 
+# The two searches by brute force in DuckDB, as a second opinion on small tables.
+EXACT_TOP_K_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS fixed FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.fixed, c.fixed)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, embedding::DOUBLE[] AS exact FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_distance(q.exact, c.exact) AS score
+    FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
 
 def piece_codec(spark: SparkSession) -> PieceCodec:
     """The model file that ``spark.loadbay.pieceModel`` names, by default ``piece_bpe_32k.model`` in TOKENIZER_DIR."""

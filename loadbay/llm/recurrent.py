@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from loadbay.llm.batches import offsets_of
+from loadbay.functions.buffers import offsets_of
 
 Weights = dict[str, np.ndarray]
 

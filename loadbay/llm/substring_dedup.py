@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.llm.batches import slice_bounds, spare_name, utf8_bytes, with_computed
+from loadbay.functions.buffers import slice_bounds, utf8_bytes
+from loadbay.llm.batches import spare_name, with_computed
 from loadbay.llm.chunking import CONTEXT_BYTES, chunk_bounds, digests
 from loadbay.operators.frames import join_summary
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from loadbay.llm.batches import from_bytes, offsets_of, run_sums, slice_bounds, utf8_bytes, with_computed
+from loadbay.functions.buffers import from_bytes, offsets_of, run_sums, slice_bounds, utf8_bytes
+from loadbay.llm.batches import with_computed
 from loadbay.llm.piece_model import METASPACE, PieceModel
 
 _BATCH_BYTES, _CALL_BYTES = 8 << 20, 128 << 10
@@ -64,7 +65,9 @@ def _decode(ids: pa.ListArray, surfaces: pa.Array, padding: str | None) -> pa.Ar
         escaped = (value.decode(errors="surrogateescape") for value in joined.to_pylist())
         texts = pa.array([_ESCAPED_BYTE.sub("�", text) for text in escaped], pa.string())
     if padding:
-        texts = pc.replace_substring_regex(texts, padding, "", max_replacements=1)
+        # The mark of the unknown piece keeps its own leading space.
+        front = rf"^(?:{padding}(\Q{surfaces[-1].as_py().decode()}\E)|{padding})"
+        texts = pc.replace_substring_regex(texts, front, r"\1")
     return pc.if_else(ids.is_valid(), texts, None)
 
 
@@ -77,7 +80,7 @@ class PieceCodec:
         self._encoders = share((model.tokenizer(), SentencePieceProcessor(model_proto=serialized_model)))
         self._surfaces = share(pa.array([*model.surfaces(), model.unknown_surface], pa.large_binary()))
         self._by_word = model.encodes_words_alone
-        self._padding = "^ +" if model.collapses_spaces else "^ " if model.adds_leading_space else None
+        self._padding = " *" if model.collapses_spaces else " ?" if model.adds_leading_space else None
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "PieceCodec":

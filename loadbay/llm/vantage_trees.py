@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loadbay.llm.batches import offsets_of
+from loadbay.functions.buffers import offsets_of
 
 _LEAF_SIZE, _VANTAGE_TRIALS, _CHUNK = 128, 8, 1 << 20
 _SHARD_SIZES = (1 << 10, 1 << 18)

@@ -10,8 +10,6 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from loadbay.functions.buffers import slice_bounds
 
-SLICE_BYTES = 1 << 20
-
 
 def spare_name(purpose: str) -> str:
     """A name for a working column that no input has."""
@@ -23,25 +21,28 @@ def with_computed(
     sources: list[Column],
     compute: Callable[..., list[pa.Array]],
     fields: dict[str, pa.DataType],
-    max_size: int = SLICE_BYTES,
+    max_size: int = 1 << 20,
 ) -> DataFrame:
     """Add ``fields``, which ``compute`` derives from ``sources``. Columns of the same names are replaced.
 
-    Each call gets one array per source, cut so that the first holds about ``max_size`` bytes or items.
+    Each call gets one array per source, cut so that the first holds about ``max_size`` bytes or items, and its result
+    leaves the worker at once.
     """
     record = pa.struct(fields)
 
-    def by_slices(*columns: pa.Array) -> pa.Array:
-        parts = [pa.array([], record)]
-        for bounds in slice_bounds(columns[0], max_size):
-            # Slices are copied because Arrow's if_else misreads strings that do not start at offset zero.
-            copies = [pa.concat_arrays([column[bounds]]) for column in columns]
-            computed = zip(compute(*copies), fields.values(), strict=True)
-            parts.append(pa.StructArray.from_arrays([array.cast(kind) for array, kind in computed], fields=record))
-        return pa.concat_arrays(parts)
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for columns in (batch.flatten() for batch in batches):
+            for bounds in slice_bounds(columns[0], max_size):
+                # Slices are copied because Arrow's if_else misreads strings that do not start at offset zero.
+                computed = compute(*(pa.concat_arrays([column[bounds]]) for column in columns))
+                arrays = [array.cast(kind) for array, kind in zip(computed, fields.values(), strict=True)]
+                yield pa.StructArray.from_arrays(arrays, fields=record)
+        # An idle worker would otherwise keep its peak while other stages run beside it.
+        pa.default_memory_pool().release_unused()
 
     # Otherwise the optimizer would copy the call into every filter on one of its fields.
     once = F.arrow_udf(by_slices, from_arrow_type(record)).asNondeterministic()
+    inputs = F.struct(*(source.alias(f"source_{place}") for place, source in enumerate(sources)))
     result = spare_name("computed")
     added = {name: F.col(result)[name] for name in fields}
-    return rows.withColumn(result, once(*sources)).withColumns(added).drop(result)
+    return rows.withColumn(result, once(inputs)).withColumns(added).drop(result)

@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 
 _ORDERS, _BUCKET_BITS = 4, 17
 _BUCKETS = 1 << _BUCKET_BITS
-_SLICE_BYTES, _WORD_CHARACTERS, _PASSES = 2 << 20, 12, 8
+_SLICE_BYTES, _WORD_CHARACTERS, _PASSES = 1 << 20, 12, 8
 # No single word can speak against a language by more than this.
 _LEAST_LOG_RATIO = -12.0
 # The likelihood of an n-gram in a language that has never shown it, and of any n-gram in an unknown language.

@@ -21,7 +21,7 @@ from loadbay.functions.buffers import from_bytes, offsets_of, run_sums, slice_bo
 from loadbay.llm.batches import with_computed
 from loadbay.llm.piece_model import METASPACE, PieceModel
 
-_BATCH_BYTES, _CALL_BYTES = 8 << 20, 128 << 10
+_BATCH_BYTES, _CALL_BYTES, _DECODED_IDS = 4 << 20, 32 << 10, 1 << 17
 _NEVER_IN_UTF8 = b"\xff"
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 _IDS = pa.list_(pa.int32())
@@ -106,7 +106,8 @@ class PieceCodec:
             offsets = in_order.offsets.to_numpy()[bounds]
             ids = pa.ListArray.from_arrays(offsets, in_order.values, mask=texts.is_null())
             parity = run_sums(differs[distinct.indices.to_numpy()], bounds) == 0
-            round_trip = pc.equal(_decode(ids, surfaces.value, padding), texts).fill_null(True)
+            decoded = [_decode(ids[part], surfaces.value, padding) for part in slice_bounds(ids, _DECODED_IDS)]
+            round_trip = pc.equal(pa.concat_arrays(decoded), texts).fill_null(True)
             return [ids, pa.array(np.diff(offsets)), pa.array(parity), round_trip]
 
         fields = {"token_ids": _IDS, "n_tokens": pa.int64(), "parity": pa.bool_(), "round_trip": pa.bool_()}
@@ -119,5 +120,5 @@ class PieceCodec:
         the vocabulary give the mark of the unknown piece, and each byte that is not part of a character gives U+FFFD.
         """
         surfaces, padding = self._surfaces, self._padding
-        source = F.col(token_ids).cast("array<bigint>")
-        return with_computed(rows, [source], lambda ids: [_decode(ids, surfaces.value, padding)], {output: pa.string()})
+        sources, fields = [F.col(token_ids).cast("array<bigint>")], {output: pa.string()}
+        return with_computed(rows, sources, lambda ids: [_decode(ids, surfaces.value, padding)], fields, _DECODED_IDS)

@@ -8,7 +8,7 @@ An event has ``conv_id``, the ``turn`` it belongs to, a ``seq`` that orders the
 - ``edit`` replaces the text;
 - ``regenerate`` discards the answer and starts a new one, which further deltas continue.
 
-The log is shuffled once, by conversation and stretch of turns, and every later step reuses that partitioning. So an
+Texts are shuffled once, by conversation and stretch of turns, and every later step reuses that partitioning. So an
 endless conversation is spread over tasks and comes out in parts, which joined in order are its whole text.
 """
 
@@ -73,15 +73,8 @@ class ChatTemplate:
         return self.unescape(F.array_join(pieces, ""))
 
 
-def fold_events(events: DataFrame, turns_per_part: int = 512) -> DataFrame:
-    """The final messages of an event log: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
-
-    An event applies to the last message opened in its turn; events before the first ``message`` make up one of their
-    own. A message has the first role that its events name. Null roles and texts are empty, a null ``conv_id`` is one
-    conversation, a null ``turn`` or ``seq`` comes last, a null kind is a ``message``, and other kinds are ignored.
-    Events that tie in ``seq`` apply by kind, role and text. Copies of an event are redeliveries and count once,
-    unless they have no ``seq``. Other columns are ignored.
-    """
+def _known_events(events: DataFrame, turns_per_part: int) -> DataFrame:
+    """The events with their nulls filled, their kind as a number and their ``part``."""
     kinds = F.array(*map(F.lit, EVENT_KINDS))
     log = events.select(
         "conv_id",
@@ -91,7 +84,19 @@ def fold_events(events: DataFrame, turns_per_part: int = 512) -> DataFrame:
         F.col("role").cast("string").alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    log = log.where("kind > 0").withColumn("part", floor_divide(F.col("turn"), turns_per_part))
+    return log.where("kind > 0").withColumn("part", floor_divide(F.col("turn"), turns_per_part))
+
+
+def fold_events(events: DataFrame, turns_per_part: int = 512) -> DataFrame:
+    """The final messages of an event log: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
+
+    An event applies to the last message opened in its turn; events before the first ``message`` make up one of their
+    own. A message has the first role that its events name. Null roles and texts are empty, a null ``conv_id`` is one
+    conversation, a null ``turn`` or ``seq`` comes last, a null kind is a ``message``, and other kinds are ignored.
+    Events that tie in ``seq`` apply by kind, role and text. Copies of an event are redeliveries and count once,
+    unless they have no ``seq``. Other columns are ignored.
+    """
+    log = _known_events(events, turns_per_part)
     opens, appends = (F.col("kind") == EVENT_KINDS.index(kind) + 1 for kind in ("message", "delta"))
 
     in_turn = Window.partitionBy("conv_id", "part", "turn").orderBy(F.asc_nulls_last("seq"), "kind", "role", "text")
@@ -115,7 +120,7 @@ def format_conversations(
     Events are folded as ``fold_events`` describes, odd rows included. Turns 0 to ``turns_per_part`` - 1 are part 0,
     and so on; nothing is truncated. Messages that share a turn all stay, ordered by role and text. A loss span gives
     the ``start`` (from 0) and ``length``, in code points, of the escaped text of a turn in one of the template's
-    ``loss_roles``. An empty log gives no rows.
+    ``loss_roles``. ``is_whole`` marks the only part of a conversation that has an id. An empty log gives no rows.
     """
     header = F.concat(F.lit(template.start), template.escape(F.col("role")), F.lit(template.separator))
     turns = fold_events(events, turns_per_part).select(
@@ -127,33 +132,37 @@ def format_conversations(
     rendered = F.struct("end", F.concat("header", "body", F.lit(template.end)).alias("text"))
     start = (F.col("end") - len(template.end) - F.length("body")).cast("int")
     span = F.struct(start.alias("start"), F.length("body").alias("length"))
-    return turns.groupBy("conv_id", "part").agg(
+    parts = turns.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_turns"),
         F.array_join(F.sort_array(F.collect_list(rendered))["text"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.loss_roles), span))).alias("loss_spans"),
     )
+    extents = _known_events(events, turns_per_part).groupBy("conv_id").agg(F.min("part"), F.max("part"))
+    firsts = extents.toDF("conv_id", "part", "last_part")
+    is_whole = F.coalesce(F.col("part") == F.col("last_part"), F.lit(False))
+    return parts.join(firsts, ["conv_id", "part"], "left").withColumn("is_whole", is_whole).drop("last_part")
 
 
 def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read formatted conversations back, to audit them against their source. One row per ``conv_id``.
 
     ``turns_sha256`` covers role, newline, text and newline of each of the ``n_turns`` turns. ``loss_sha256`` and
-    ``loss_chars`` cover the text under the loss mask. SHA-256 cannot be split, so unlike formatting, this needs each
-    conversation to fit in one row.
+    ``loss_chars`` cover the text under the loss mask. A whole conversation is hashed where it lies. SHA-256 cannot be
+    split, so the parts of a longer one are brought together, and unlike for formatting they must fit in one row.
     """
-    parts = formatted.select(
-        "conv_id",
-        "part",
-        template.read_turns(F.col("formatted")).alias("turns"),
-        template.read_loss(F.col("formatted"), F.col("loss_spans")).alias("loss"),
-        F.length("formatted").alias("chars"),
-    )
+    parts = formatted.withColumn("turns", template.read_turns(F.col("formatted")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    in_order = F.sort_array(F.collect_list(F.struct("part", F.array_join(lines, "").alias("lines"), "loss")))
-    return parts.groupBy("conv_id").agg(
+    loss = template.read_loss(F.col("formatted"), F.col("loss_spans"))
+
+    def digest(text: str) -> Column:
+        piece = F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(F.col(text)).alias("piece")
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", piece)))["piece"], "")
+        return F.when(F.bool_or("is_whole"), joined).otherwise(F.sha2(joined, 256))
+
+    return parts.withColumns({"lines": F.array_join(lines, ""), "loss": loss}).groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sha2(F.array_join(in_order["lines"], ""), 256).alias("turns_sha256"),
+        digest("lines").alias("turns_sha256"),
         F.sum(F.length("loss")).alias("loss_chars"),
-        F.sha2(F.array_join(in_order["loss"], ""), 256).alias("loss_sha256"),
-        F.sum("chars").alias("formatted_chars"),
+        digest("loss").alias("loss_sha256"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
     )

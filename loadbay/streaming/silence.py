@@ -51,7 +51,8 @@ def _judge_hours(times: DataFrame, earlier_hours: DataFrame) -> DataFrame:
     in_hour = Window.partitionBy("publisher", "hour").orderBy("at")
     since = F.coalesce(F.lag("at").over(in_hour), "last_before")
     silences = F.col("times_before") + F.row_number().over(in_hour) - 2
-    judged = times.join(carried, ["publisher", "hour"])
+    # Messages without a shop find no totals and raise nothing, but their hours are kept because they move the clock.
+    judged = times.join(carried, ["publisher", "hour"], "left")
     judged = judged.withColumn("alert", _alert(since, F.col("at"), silences, F.col("began")))
     return judged.groupBy("publisher", "hour").agg(*totals, F.collect_list("alert").alias("alerts"))
 

@@ -3,13 +3,17 @@
 A node splits fingerprints by their Hamming distance to a vantage point. By the triangle inequality, one that lies
 further than the search radius from the split cannot be close to any on the other side.
 
-The top of the tree is fitted on a sample, and its leaves are the shards. Every fingerprint lives in one shard and
+Distances over all 64 bits crowd so tightly around 32 that a radius of 4 prunes little. But two fingerprints within 4
+bits are within 1, 1 or 0 bits on one of the three thirds. So there is a tree for each third, which measures on that
+third with its small radius, and on all bits wherever that splits better.
+
+The top of each tree is fitted on a sample, and its leaves are the shards. Every fingerprint lives in one shard and
 visits, as a guest, the earlier shards whose boundary it overlaps. Each shard continues the tree over its own
-fingerprints and streams its guests through it. The sample only balances the shards; any tree finds every pair.
+fingerprints and streams its guests through it. The sample only balances the shards; any trees find every pair.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from itertools import chain, count, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -17,46 +21,65 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loadbay.functions.buffers import offsets_of
+from loadbay.session import materialize
 
-_LEAF_SIZE, _VANTAGE_TRIALS, _CHUNK = 128, 8, 1 << 20
+_TREES, _LEAF_SIZE, _VANTAGE_TRIALS, _CHUNK = 3, 128, 8, 1 << 20
 _SHARD_SIZES = (1 << 10, 1 << 18)
 _SAMPLED_PER_SHARD, _MOST_SAMPLED = 32, 1 << 20
 _NONE = np.empty(0, np.int64)
 
 
+class _Measure(NamedTuple):
+    """The Hamming distance on the bits of ``mask``, which is at most ``radius`` for the pairs that are sought."""
+
+    mask: np.uint64
+    radius: int
+
+
 class _Split(NamedTuple):
     """Fingerprints within ``boundary`` of ``vantage`` are inner ones. A child is a split or the number of a leaf."""
 
+    measure: _Measure
     vantage: np.uint64
     boundary: int
     inner: "_Split | int"
     outer: "_Split | int"
 
 
-def _grow(points: np.ndarray, leaf_size: int, radius: int) -> tuple[_Split | int, int]:
+def _forest(radius: int) -> list[tuple[_Measure, _Measure]]:
+    """For each tree, its own measure and the one on all bits. A pair beyond all the own radii is beyond ``radius``."""
+    trees, whole = min(_TREES, radius + 1), _Measure(np.uint64(2**64 - 1), radius)
+    masks = (np.uint64(sum(1 << bit for bit in range(tree, 64, trees))) for tree in range(trees))
+    return [(_Measure(mask, (radius - tree) // trees), whole) for tree, mask in enumerate(masks)]
+
+
+def _best_split(points: np.ndarray, measure: _Measure) -> tuple[float, _Measure, np.uint64, int]:
+    """Of a few vantage points, the one that leaves few comparisons and even halves, which keep the tree shallow."""
+    trials = points[:: -(-len(points) // _VANTAGE_TRIALS)]
+    distances = np.bitwise_count((trials[:, None] ^ points) & measure.mask)
+    within = np.cumsum([np.bincount(row, minlength=65 + measure.radius) for row in distances], axis=1) / len(points)
+    inner, visiting = within[:, :65], within[:, measure.radius :]
+    cost = np.where(inner < 1, inner * visiting + (1 - inner) ** 2 + abs(inner - 0.5), np.inf)
+    trial, boundary = np.unravel_index(cost.argmin(), cost.shape)
+    return cost.min(), measure, trials[trial], int(boundary)
+
+
+def _grow(points: np.ndarray, leaf_size: int, measures: tuple[_Measure, ...]) -> tuple[_Split | int, int]:
     """A tree over distinct fingerprints, and its number of leaves."""
-    leaves = 0
+    numbers = count()
 
     def grow(points: np.ndarray) -> _Split | int:
-        nonlocal leaves
         if len(points) <= leaf_size:
-            leaves += 1
-            return leaves - 1
-        trials = points[:: -(-len(points) // _VANTAGE_TRIALS)]
-        distances = np.bitwise_count(trials[:, None] ^ points)
-        inner = np.cumsum([np.bincount(row, minlength=65 + radius) for row in distances], axis=1) / len(points)
-        inner, visiting = inner[:, :65], inner[:, radius:]
-        # Prefer few comparisons after the split, and even halves, which keep the tree shallow.
-        cost = np.where(inner < 1, inner * visiting + (1 - inner) ** 2 + abs(inner - 0.5), np.inf)
-        trial, boundary = np.unravel_index(cost.argmin(), cost.shape)
-        inside = distances[trial] <= boundary
-        return _Split(trials[trial], int(boundary), grow(points[inside]), grow(points[~inside]))
+            return next(numbers)
+        _, measure, vantage, boundary = min(_best_split(points, measure) for measure in measures)
+        inside = np.bitwise_count((points ^ vantage) & measure.mask) <= boundary
+        return _Split(measure, vantage, boundary, grow(points[inside]), grow(points[~inside]))
 
-    return grow(points), leaves
+    return grow(points), next(numbers)
 
 
 def _descend(
-    node: _Split | int, points: np.ndarray, residents: np.ndarray, guests: np.ndarray, radius: int
+    node: _Split | int, points: np.ndarray, residents: np.ndarray, guests: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each leaf with the indices of the points that live in it and of those that must be compared with them.
 
@@ -67,11 +90,12 @@ def _descend(
     if isinstance(node, int):
         yield node, residents, guests
         return
-    here, visiting = (np.bitwise_count(points[indices] ^ node.vantage) for indices in (residents, guests))
+    mask, radius = node.measure
+    here, visiting = (np.bitwise_count((points[indices] ^ node.vantage) & mask) for indices in (residents, guests))
     outside, reach = here > node.boundary, node.boundary + radius
     crossing = np.concatenate([residents[outside & (here <= reach)], guests[visiting <= reach]])
-    yield from _descend(node.inner, points, residents[~outside], crossing, radius)
-    yield from _descend(node.outer, points, residents[outside], guests[visiting > node.boundary - radius], radius)
+    yield from _descend(node.inner, points, residents[~outside], crossing)
+    yield from _descend(node.outer, points, residents[outside], guests[visiting > node.boundary - radius])
 
 
 def _gather(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -111,13 +135,15 @@ def _spanning_links(points: np.ndarray, pairs: Iterable[np.ndarray]) -> pa.Recor
     return pa.record_batch({"a": signed[linked], "b": signed[roots[linked]]})
 
 
-def _search_shard(residents: np.ndarray, guests: Iterable[np.ndarray], radius: int) -> Iterator[pa.RecordBatch]:
-    tree, _ = _grow(residents, _LEAF_SIZE, radius)
-    everyone = np.arange(len(residents))
-    members = {leaf: own for leaf, own, _ in _descend(tree, residents, everyone, _NONE, 0)}
+def _search_shard(
+    residents: np.ndarray, guests: Iterable[np.ndarray], measures: tuple[_Measure, _Measure]
+) -> Iterator[pa.RecordBatch]:
+    tree, _ = _grow(residents, _LEAF_SIZE, measures)
+    everyone, radius = np.arange(len(residents)), measures[-1].radius
+    members = {leaf: own for leaf, own, _ in _descend(tree, residents, everyone, _NONE)}
 
     def search(points: np.ndarray, own: np.ndarray, visitors: np.ndarray) -> pa.RecordBatch:
-        visits = _descend(tree, points, own, visitors, radius)
+        visits = _descend(tree, points, own, visitors)
         pairs = (_close_pairs(points, np.concatenate(queries), members[leaf], radius) for leaf, *queries in visits)
         return _spanning_links(points, chain.from_iterable(pairs))
 
@@ -131,29 +157,35 @@ def close_links(fingerprints: DataFrame, radius: int, shard_size: int | None = N
 
     ``fingerprints`` is one stored column of distinct, non-null longs. Every close pair is found, but each task
     reduces its pairs to a spanning forest, so a dense cluster gives as many links as it has members. By default
-    there are two shards per core, of 1,024 to 262,144 fingerprints. The sample has 32 per shard and 2^20 at most.
+    each tree has a shard per core, of 1,024 to 262,144 fingerprints. The sample has 32 per shard and 2^20 at most.
     """
-    spark, count = fingerprints.sparkSession, fingerprints.count()
-    shard_size = shard_size or int(np.clip(count // (2 * spark.sparkContext.defaultParallelism), *_SHARD_SIZES))
-    fraction = min(1.0, _SAMPLED_PER_SHARD / shard_size, _MOST_SAMPLED / max(count, 1))
+    cores, total = fingerprints.sparkSession.sparkContext.defaultParallelism, fingerprints.count()
+    shard_size = shard_size or int(np.clip(total // cores, *_SHARD_SIZES))
+    fraction = min(1.0, _SAMPLED_PER_SHARD / shard_size, _MOST_SAMPLED / max(total, 1))
     sample = fingerprints.sample(fraction, seed=0).toArrow()[0].to_numpy().view(np.uint64)
-    top, shards = _grow(sample, 3 * _SAMPLED_PER_SHARD // 2, radius)
+    forest = _forest(radius)
+    tops, leaves = zip(*(_grow(sample, 3 * _SAMPLED_PER_SHARD // 2, measures) for measures in forest))
+    first_shards = offsets_of(leaves)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for points in _gather(batch[0].to_numpy() for batch in batches):
-            for shard, *groups in _descend(top, points.view(np.uint64), np.arange(len(points)), _NONE, radius):
-                lists = pa.ListArray.from_arrays(offsets_of([*map(len, groups)]), points[np.concatenate(groups)])
-                yield pa.record_batch({"shard": np.int32([shard, shard]), "guest": [False, True], "points": lists})
+            for top, first in zip(tops, first_shards):
+                for leaf, *groups in _descend(top, points.view(np.uint64), np.arange(len(points)), _NONE):
+                    lists = pa.ListArray.from_arrays(offsets_of([*map(len, groups)]), points[np.concatenate(groups)])
+                    shard = np.full(2, first + leaf, np.int32)
+                    yield pa.record_batch({"shard": shard, "guest": [False, True], "points": lists})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = chain.from_iterable(zip(batch["guest"].to_pylist(), batch["points"]) for batch in batches)
+        parcels = (zip(batch["shard"].to_pylist(), batch["guest"].to_pylist(), batch["points"]) for batch in batches)
         residents = _NONE
-        for guest, group in groupby(parcels, key=lambda parcel: parcel[0]):
-            arrays = (points.values.to_numpy().view(np.uint64) for _, points in group)
+        for (shard, guest), group in groupby(chain.from_iterable(parcels), key=lambda parcel: parcel[:2]):
+            arrays = (points.values.to_numpy().view(np.uint64) for _, _, points in group)
             if not guest:
                 residents = np.concatenate(list(arrays))
             elif len(residents):
-                yield from _search_shard(residents, arrays, radius)
+                yield from _search_shard(residents, arrays, forest[first_shards.searchsorted(shard, "right") - 1])
 
     dealt = fingerprints.mapInArrow(deal, "shard int, guest boolean, points array<bigint>")
-    return dealt.repartitionById(shards, "shard").sortWithinPartitions("guest").mapInArrow(search, "a bigint, b bigint")
+    shards = dealt.repartitionById(sum(leaves), "shard").sortWithinPartitions("guest")
+    # A retried task may span its clusters with other links, so each task's links are stored as a whole.
+    return materialize(shards.mapInArrow(search, "a bigint, b bigint"))

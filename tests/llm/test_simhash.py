@@ -45,7 +45,7 @@ def test_fingerprints_follow_the_definition(spark):
         assert [row.fingerprint % 2**64 for row in found] == [simhash(value, length) for value in values]
 
 
-@pytest.mark.parametrize(("radius", "shard_size"), [(4, 100), (4, None), (9, 400)])
+@pytest.mark.parametrize(("radius", "shard_size"), [(4, 100), (4, None), (9, 400), (3, 400), (1, 400)])
 def test_trees_connect_exactly_the_close_fingerprints(spark, radius, shard_size):
     chance = random.Random(radius)
 
@@ -65,9 +65,10 @@ def test_trees_connect_exactly_the_close_fingerprints(spark, radius, shard_size)
 
 def test_triangle_bounds_spare_most_comparisons():
     points = np.random.default_rng(0).integers(0, 2**64, 30_000, np.uint64)
-    tree, _ = vantage_trees._grow(points, 128, 4)
-    visits = vantage_trees._descend(tree, points, np.arange(len(points)), np.arange(0), 4)
-    assert sum(len(own) * (len(own) + len(guests)) for _, own, guests in visits) < 0.3 * len(points) ** 2 / 2
+    trees = (vantage_trees._grow(points, 128, measures)[0] for measures in vantage_trees._forest(4))
+    visits = (vantage_trees._descend(tree, points, np.arange(len(points)), np.arange(0)) for tree in trees)
+    compared = sum(len(own) * (len(own) + len(guests)) for leaves in visits for _, own, guests in leaves)
+    assert compared < 0.15 * len(points) ** 2 / 2
 
 
 @pytest.fixture(scope="module")

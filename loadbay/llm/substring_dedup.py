@@ -60,7 +60,9 @@ def _repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
             for bounds in slice_bounds(batch["text"], _BATCH_BYTES):
                 yield from _chunks(batch[bounds], window)
 
-    chunks = docs.mapInArrow(chunk, "digest bigint, doc bigint, content bigint, span bigint")
+    # Sorting makes a retried task cut the same batches, and so send the same rows to each reducer.
+    in_order = docs.sortWithinPartitions("doc", "content")
+    chunks = in_order.mapInArrow(chunk, "digest bigint, doc bigint, content bigint, span bigint")
     # Repeats that are settled already only pass through, under a key that spreads them.
     key = F.coalesce("digest", F.xxhash64("doc", "content", "span"))
     chunks = chunks.withColumns({"settled": F.isnull("digest"), "digest": key})

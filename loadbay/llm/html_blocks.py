@@ -45,6 +45,8 @@ _FURNITURE_NAMES = frozenset(
 _MAIN_NAMES = frozenset("article body content entry main post prose story text".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as "has-sidebar" or "comments-open" tells a state of the page, not what the element is.
+_STATE_NAME = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S+|(?<![a-z])[a-z]++-(?:open|closed|enabled)\b")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAMES_PER_PATH = 12
 
@@ -127,7 +129,7 @@ class Page(HTMLParser):
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> Element:
         parent = self._stack[-1].element
         named = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop")) if attributes else ""
-        names = tuple(word.lower() for word in _NAME_WORD.findall(named))
+        names = tuple(word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub(" ", named))) if named else ()
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         furnishes = hidden or tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(names)
         if tag in ("html", "body") or not (tag in _BLOCK_TAGS or furnishes):
@@ -192,7 +194,7 @@ def _bag(token_lists: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _measures(page: Page) -> np.ndarray:
-    texts, link_chars, elements, shared = zip(*page.blocks)
+    texts, link_chars, elements, shared, _ = zip(*page.blocks)
     parents = [element.parent or element for element in elements]
     chars, links = np.array([*map(len, texts)]), np.array(link_chars)
     depths, shared, place = np.array([element.depth for element in elements]), np.array(shared), np.arange(len(texts))

@@ -65,7 +65,8 @@ def train_block_labeller(
     """
     sources = _sample_pages(pages, html, sampled_pages, max_page_chars, seed)
     sample = [page for page in map(Page, sources) if page.blocks]
-    prose = [block.text for page in sample for block in page.blocks if not block.link_chars and " " in block.text]
+    plain = (block.text for page in sample for block in page.blocks if not block.link_chars)
+    prose = [text for text in plain if " " in text and "©" not in text]
     sequences, labels = [*map(describe, sample)], [*map(_weak_labels, sample)]
     composer = PageComposer([*prose, _FILLER], seed)
     for _ in range(composed_pages):

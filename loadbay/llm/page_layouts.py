@@ -13,9 +13,9 @@ from loadbay.llm.html_blocks import LABEL_ATTRIBUTE
 
 # For each part of a page: its semantic tag, and class names that sites commonly give it.
 _PARTS = {
-    "page": ("div", "page wrapper container site layout row has-sidebar with-nav site-content"),
+    "page": ("div", "page wrapper container site layout row sidebar-right nav-fixed site-content"),
     "main": ("main", "main content primary main-content column"),
-    "article": ("article", "article post entry story content blog-post post-has-comments content-no-sidebar"),
+    "article": ("article", "article post entry story content blog-post node sidebar-layout-content"),
     "body": ("section", "article-body entry-content post-body story-text prose section"),
     "heading": ("header", "entry-header post-header article-head title"),
     "byline": ("div", "byline meta post-meta"),
@@ -137,7 +137,7 @@ class PageComposer:
 
     def _comments(self) -> str:
         signed, answerable, wrapped = self._chance(0.75), self._chance(0.4), self._chance(0.3)
-        tag, listed = self._random.choice(["p", "p", "div", "span"]), self._chance(0.2)
+        tag, listed, is_flat = self._random.choice(["p", "p", "div", "span"]), self._chance(0.2), self._chance(0.25)
 
         def comment() -> str:
             author = self._leaf("b a span", self._prose(1, 2)) + " " + self._wording("comment", 1)
@@ -145,7 +145,7 @@ class PageComposer:
             reply = self._leaf("div p", self._link(self._wording("comment", 1)))
             text = self._part("box", text) if wrapped else text
             inner = signed * self._leaf("div p h4 span", author) + text + answerable * reply
-            return f"<li>{inner}</li>" if listed else self._part("comment", inner)
+            return f"<li>{inner}</li>" if listed else inner if is_flat else self._part("comment", inner)
 
         title = self._maybe(0.75, lambda: self._leaf("h2 h3 h4", self._wording("comments")))
         thread = self._leaf("ol ul" if listed else "span", self._several(1, 6, comment))
@@ -162,8 +162,10 @@ class PageComposer:
         return self._random.choices(markups, (12, 3, 3, 2))[0]
 
     def _paragraph(self, markup: str) -> str:
-        text = self._prose(1, 8) if self._chance(0.12) else self._prose()
+        text = (self._prose(1, 8) if self._chance(0.12) else self._prose()) + " &copy;" * self._chance(0.005)
         linked = self._maybe(0.2, lambda: f" {self._link(self._prose(1, 6))} {self._prose(1, 30)}")
+        if self._chance(0.04):
+            text, linked = self._several(1, 3, lambda: f"{self._prose(1, 3)} {self._link(self._prose(2, 8))}", " "), "."
         return markup.format(text + linked)
 
     def _insert(self) -> str:
@@ -208,7 +210,7 @@ class PageComposer:
         title = self._maybe(0.8, lambda: self._leaf("h1 h1 h1 h1 h2", headline))
         title += self._maybe(0.2, lambda: self._part("byline", f"By {self._leaf('a span', self._prose(2, 2))} 2024"))
         title = self._part("heading", title, 1) if self._chance(0.2) else title
-        ending = self._maybe(0.25, self._interruption) + self._maybe(0.12, self._comments)
+        ending = self._maybe(0.25, self._interruption) + self._maybe(0.2, self._comments)
         if self._chance(0.1):
             return f'<span {LABEL_ATTRIBUTE}="1">{title}{body}</span>{ending}'
         if self._chance(0.1):

@@ -1,5 +1,5 @@
 """Operators that turn raw documents, pages, chats and embeddings into training data for language models.
 
 Each module holds one operator on DataFrames; ``plans`` applies them to the tables of a snapshot. Nothing else in
-loadbay depends on this package.
+loadbay depends on this package. Operators that work on characters read ill-formed UTF-8 as U+FFFD.
 """

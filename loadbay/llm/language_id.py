@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.buffers import from_bytes, offsets_of, slice_bounds, utf8_bytes
+from loadbay.functions.text import read_utf8
 from loadbay.llm.batches import with_computed
 
 UNDETERMINED = "und"
@@ -100,7 +101,7 @@ def train_language_model(
     Tasks count before they shuffle, so a dominant language costs nothing extra. The model takes 512 KiB per
     language whatever the corpus; more than ``max_languages`` distinct labels raise ValueError.
     """
-    labelled = docs.select(F.col(text).cast("string"), F.col(label).cast("string")).toDF("text", "language")
+    labelled = docs.select(read_utf8(F.col(text)), F.col(label).cast("string")).toDF("text", "language")
     languages = sorted(row[0] for row in labelled.select("language").dropna().distinct().take(max_languages + 1))
     if len(languages) > max_languages:
         raise ValueError(f"column {label} has more than {max_languages} distinct values")
@@ -232,4 +233,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         "languages": pa.list_(pa.string()),
         "proportions": pa.list_(pa.float64()),
     }
-    return with_computed(docs, [F.col(text).cast("string")], compute, fields, slice_bytes)
+    return with_computed(docs, [read_utf8(F.col(text))], compute, fields, slice_bytes)

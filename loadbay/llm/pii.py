@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.text import read_utf8
 from loadbay.llm.batches import with_computed
 from loadbay.llm.feistel import Feistel
 from loadbay.llm.pii_formats import FORMATS, Format
@@ -61,7 +62,7 @@ def _permute_values(docs: DataFrame, key: bytes, step: int, text: str, kinds: Co
             pa.array([next(spans) if searched else [] for searched in suspect.to_pylist()], _SPANS),
         ]
 
-    return with_computed(docs, [F.col(text).cast("string")], compute, {text: pa.string(), "pii_spans": _SPANS})
+    return with_computed(docs, [read_utf8(F.col(text))], compute, {text: pa.string(), "pii_spans": _SPANS})
 
 
 def pseudonymize(docs: DataFrame, key: bytes, text: str = "text", kinds: Collection[str] = KINDS) -> DataFrame:

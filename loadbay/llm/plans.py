@@ -4,6 +4,7 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings
 (page_id, url, html).
 """
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,9 @@ def piece_codec(spark: SparkSession) -> PieceCodec:
 
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The key in ``spark.loadbay.pseudonym.secret``. The default is public, so it serves for rehearsals only."""
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, _REHEARSAL_KEY).encode()
+    if not (key := spark.conf.get(PSEUDONYM_KEY_SETTING, None)):
+        logging.getLogger(__name__).warning("%s is not set, so anyone can undo the pseudonyms", PSEUDONYM_KEY_SETTING)
+    return (key or _REHEARSAL_KEY).encode()
 
 
 def with_size_and_quality(docs: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from loadbay.functions.buffers import from_bytes, offsets_of, run_sums, slice_bounds, utf8_bytes
+from loadbay.functions.text import read_utf8
 from loadbay.llm.batches import with_computed
 from loadbay.llm.piece_model import METASPACE, PieceModel
 
@@ -111,7 +112,7 @@ class PieceCodec:
             return [ids, pa.array(np.diff(offsets)), pa.array(parity), round_trip]
 
         fields = {"token_ids": _IDS, "n_tokens": pa.int64(), "parity": pa.bool_(), "round_trip": pa.bool_()}
-        return with_computed(docs, [F.col(text).cast("string")], compute, fields, _BATCH_BYTES)
+        return with_computed(docs, [read_utf8(F.col(text))], compute, fields, _BATCH_BYTES)
 
     def decode(self, rows: DataFrame, token_ids: str = "token_ids", output: str = "text") -> DataFrame:
         """Add the text of each row's ids as ``output``, replacing such a column.

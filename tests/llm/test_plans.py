@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from loadbay.llm import plans
@@ -94,7 +95,7 @@ def test_substring_dedup(result, documents):
     for row in rows:
         text, words = documents[row.doc_id].text or "", (row.text or "").split()
         assert len(row.text or "") == len(text) - row.removed_chars
-        for start, length in row.removed_spans:
+        for start, length in map(dict.values, row.removed_spans):
             assert all(text[at : at + 8] in seen + text[: at + 7] for at in range(start, start + length - 8, 400))
         seen += text
         for passage in (" ".join(words[at : at + 60]) for at in range(len(words) - 59)):
@@ -108,3 +109,29 @@ def test_html_main_text(result, given):
         blocks = (" ".join(html.unescape(piece).split()) for piece in re.split("<[^>]*>", article))
         expected.append((page.page_id, page.url, text := "\n".join(filter(None, blocks)), len(text)))
     assert_rows([row[:4] for row in result(plans.html_main_text)], expected)
+
+
+@pytest.mark.parametrize(
+    ("plan", "table", "rows"),
+    [
+        (plans.sentencepiece_tokens, "documents", 6),
+        (plans.source_mixture, "documents", 6),
+        (plans.language_mixtures, "documents", 6),
+        (plans.simhash_groups, "documents", 6),
+        (plans.pii_pseudonyms, "documents", 6),
+        (plans.substring_dedup, "documents", 6),
+        (plans.html_main_text, "pages", 6),
+        (plans.exact_top_k, "embeddings", 1),
+        (plans.nearest_embeddings, "embeddings", 1),
+    ],
+)
+def test_plans_take_odd_and_empty_tables(spark, given, tmp_path, plan, table, rows):
+    few = spark.read.parquet(f"{given.folder}/{table}.parquet")
+    few = few.where(F.col(few.columns[0]) < 2)
+    # The ill-formed ending is made up for the test.
+    damage = {name: F.concat(name, F.lit(b" 1\xff\xc3").cast("string")) for name in {"text", "html"} & {*few.columns}}
+    odd = few.withColumns(damage).union(spark.range(1).select(*(F.lit(None) for _ in few.columns)))
+    clashes = dict.fromkeys(["size", "score", "rank", "held_out", "taken", "n_pii", "n_blocks", "a.b"], F.lit("clash"))
+    for name, frame, expected in (("odd", odd.union(odd), rows), ("empty", odd.limit(0), 0)):
+        frame.withColumns(clashes).write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+        assert len(plan(spark, f"{tmp_path}/{name}").collect()) == expected

@@ -21,7 +21,7 @@ def folder_of(spark: SparkSession, table: str) -> str:
     if not is_name(table):
         return table
     database, _, name = table.lower().rpartition(".")
-    details = {key: value for key, value in spark.sql(f"DESCRIBE DATABASE {database}").collect()}
+    details = dict(spark.sql(f"DESCRIBE DATABASE {database}").collect())
     return f"{details['Location']}/{name}"
 
 
@@ -30,18 +30,27 @@ def sql_text(text: str) -> str:
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
 
 
+def _backing(name: str, version: str, schema: StructType) -> str:
+    return f"{name}_loads_{sha256((version + schema.json()).encode()).hexdigest()[:10]}"
+
+
+def add_loads(spark: SparkSession, name: str, version: str, schema: StructType, loads: list[str]) -> bool:
+    """Add the folders ``loads`` to a version that has been published. Returns False if it has not."""
+    if not spark.catalog.tableExists(backing := _backing(name, version, schema)):
+        return False
+    if added := [f"PARTITION (load_folder = '{path.rpartition('/')[2]}') LOCATION {sql_text(path)}" for path in loads]:
+        spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {' '.join(added)}")
+    return True
+
+
 def publish(spark: SparkSession, name: str, version: str, schema: StructType, loads: list[str]) -> None:
-    """Make ``name`` show the folders ``loads`` of a version. Fails if a table that is no view has the name."""
-    backing = f"{name}_loads_{sha256((version + schema.json()).encode()).hexdigest()[:10]}"
+    """Make ``name`` show a version, once all its ``loads`` are known to the catalog."""
+    backing = _backing(name, version, schema)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {backing} ({schema.toNullable().toDDL()}, load_folder STRING) "
         f"USING parquet PARTITIONED BY (load_folder) LOCATION {sql_text(version)}"
     )
-    known = {row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {backing}").collect()}
-    folders = {path.rpartition("/")[2]: path for path in loads}
-    added = [f"PARTITION (load_folder = '{key}') LOCATION {sql_text(folders[key])}" for key in folders.keys() - known]
-    if added:
-        spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {' '.join(added)}")
+    add_loads(spark, name, version, schema, loads)
     query = f"SELECT * EXCEPT (load_folder) FROM {backing}"
     spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {query}")
     spark.sql(f"ALTER VIEW {name} AS {query}")

@@ -111,7 +111,7 @@ class StagedLoad:
         if (target := self.place()) is None or not target.publish(self.draft):
             raise ConcurrentChange(f"another job has changed {self.table.location.path}; run this one again")
         log.info("%s: %s rows", target.path, count)
-        self.table.announce()
+        self.table.announce(target)
 
 
 class Table:
@@ -124,6 +124,8 @@ class Table:
         self.spark = spark
         self.catalog_name = table if catalog.is_name(table) else None
         self.location = Location(spark, catalog.folder_of(spark, table))
+        if self.catalog_name and spark.catalog.tableExists(table) and not self.exists():
+            raise FileExistsError(f"the catalog has a {table} that this library did not create")
 
     def _published(self, pattern: str) -> list[str]:
         """The matching folders whose rename is complete. They are listed before the drafts, or one could slip by."""
@@ -191,11 +193,14 @@ class Table:
         reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet").format("binaryFile")
         return reader.load(self._paths(self.folder)).select(load_of("path"), "length").toDF("load", "size_bytes")
 
-    def announce(self) -> "Table":
-        """Bring the catalog up to date with the folder, if the table has a name. Every commit does this."""
+    def announce(self, added: Location | None = None) -> "Table":
+        """Bring the catalog up to date, if the table has a name. A commit does so for the folder that it ``added``."""
         while self.catalog_name and (versions := self._versions()):
             version = self.location / versions[-1]
-            catalog.publish(self.spark, self.catalog_name, version.path, self._schema_in(version), self._paths(version))
+            entry = self.spark, self.catalog_name, version.path, self._schema_in(version)
+            is_append = added and added.path.startswith(f"{version.path}/")
+            if not (is_append and catalog.add_loads(*entry, [added.path])):
+                catalog.publish(*entry, self._paths(version))
             if self._versions() == versions:
                 break
         return self

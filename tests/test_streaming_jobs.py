@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from loadbay.jobs import landed
 from loadbay.jobs.inbox import Inbox
 from loadbay.jobs.payloads import publish_orders
+from loadbay.jobs.upkeep import compact_table
 from loadbay.operators.orders import TABLE_COLUMNS
 from loadbay.sinks.destination import Destination
 from loadbay.sinks.tables import KeyedTable
@@ -145,6 +146,21 @@ def test_a_file_that_changes_after_listing_does_not_load_its_archived_namesake(s
         assert site.loaded() == expected
 
 
+def test_a_running_loader_shows_its_loads_by_name_and_survives_compaction(spark, site):
+    spark.sql(f"CREATE DATABASE live LOCATION '{site.folder}'")
+    query = loaders.load_text_messages(spark, site.text, "live.orders", audit=False, trigger="1 second")
+    for number in range(3):
+        site.deliver(site.text, [delivery(number, f"{order(number)}\noops")])
+        compact_table(spark, "live.orders")
+        deadline = time.monotonic() + 120
+        while spark.table("live.orders").count() <= number and time.monotonic() < deadline:
+            query.processAllAvailable()
+    query.stop()
+    loaders.load_text_messages(spark, site.text, "live.orders", audit=False, trigger=DRAIN).awaitTermination()
+    assert sorted(row.Order_ID for row in spark.table("live.orders").collect()) == ["0", "1", "2"]
+    assert spark.table("live.orders_errors").count() == 3
+
+
 def test_loaders_tick_every_five_seconds_and_the_watcher_every_thirty(spark, site):
     queries = [
         loaders.load_text_messages(spark, site.text, site.table),

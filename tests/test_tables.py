@@ -105,6 +105,9 @@ def test_a_named_table_shows_every_session_its_committed_loads(spark, tmp_path):
     assert other.table("shop.items").collect() == [(9,)]
     with pytest.raises(Exception, match="SCHEMA_NOT_FOUND"):
         Table(spark, "misspelt.items")
+    spark.range(1).write.saveAsTable("shop.foreign")
+    with pytest.raises(FileExistsError):
+        Table(spark, "shop.foreign")
 
 
 def test_jobs_that_start_together_lose_no_append(spark, table):

@@ -119,6 +119,7 @@ def top_inner_products(
         lambda vectors: approximate(vectors, cell_bits),
         lambda asking, file: search_block(asking, file, k),
         "query_id bigint, ids array<bigint>, scores array<bigint>, read bigint",
+        k,
         block_rows,
     )
     scored = found.select("query_id", F.inline(F.arrays_zip("ids", "scores"))).toDF("query_id", "vec_id", "score")

@@ -114,6 +114,7 @@ def nearest_neighbours(
         quantise,
         lambda asking, offered: search_block(asking, offered, k),
         "query_id bigint, ids array<bigint>, distances array<double>, measured bigint",
+        k,
         block_rows,
     )
     together = answers.drop("measured").repartition("query_id").sortWithinPartitions("query_id")

@@ -34,14 +34,24 @@ def _stored(rows: DataFrame) -> tuple[DataFrame, int, int]:
     return rows, count, width or 0
 
 
-def _blocks(rows: DataFrame, blocks: int, width: int, prepare: Callable[[np.ndarray], Block]) -> DataFrame:
+def _first_copies(vectors: np.ndarray, copies: int) -> np.ndarray:
+    """The ascending numbers of the rows that have fewer than ``copies`` equal rows before them."""
+    _, kinds = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)
+    order = kinds.argsort(kind="stable")
+    return np.sort(order[np.arange(len(order)) - kinds[order].searchsorted(kinds[order]) < copies])
+
+
+def _blocks(
+    rows: DataFrame, blocks: int, width: int, prepare: Callable[[np.ndarray], Block], copies: int | None = None
+) -> DataFrame:
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         lists = table["vector"].combine_chunks()
         values = lists.flatten().to_numpy()
         vectors = np.zeros((len(table), width), values.dtype)
         vectors[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = values
-        np.savez(packed := io.BytesIO(), ids=table["id"].to_numpy(), **prepare(vectors))
+        needed = _first_copies(vectors, copies) if copies else slice(None)
+        np.savez(packed := io.BytesIO(), ids=table["id"].to_numpy()[needed], **prepare(vectors[needed]))
         return pa.table({"block": table["block"][:1], "arrays": [packed.getvalue()]})
 
     numbered = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
@@ -55,14 +65,16 @@ def search_tiles(
     prepare_candidates: Callable[[np.ndarray], Block],
     search: Callable[[Block, Block], pa.Table],
     schema: str,
+    k: int,
     block_rows: int | None = None,
 ) -> DataFrame:
-    """The rows that ``search`` gives for every pair of a query block and a candidate block.
+    """The rows that ``search`` gives for every pair of a query block and a candidate block, in a search for ``k``.
 
     Both inputs are an integer id and a vector. Rows with a null in either are left out, an id that has several
     vectors keeps the least, and shorter vectors are padded with zeros. A block holds ascending ``ids`` and whatever
     its side's ``prepare`` makes of their matrix. It has about ``block_rows`` rows: by default two million components,
-    or fewer if that leaves cores idle.
+    or fewer if that leaves cores idle. Ties go to the smaller id, so of a block's equal candidates only the first
+    ``k`` + 1 can be an answer, and a huge group of copies is never compared with itself.
     """
     (queries, query_count, query_width), (candidates, count, width) = _stored(queries), _stored(candidates)
     width = max(1, width, query_width)
@@ -74,7 +86,8 @@ def search_tiles(
     in_row = F.sequence(block * across, (block + 1) * across - 1)
     in_column = F.sequence(block, F.lit(down * across - 1).cast("bigint"), F.lit(across).cast("bigint"))
     asking = _blocks(queries, down, width, prepare_queries).select(F.explode(in_row), F.lit(0), "arrays")
-    offered = _blocks(candidates, across, width, prepare_candidates).select(F.explode(in_column), F.lit(1), "arrays")
+    offered = _blocks(candidates, across, width, prepare_candidates, copies=k + 1)
+    offered = offered.select(F.explode(in_column), F.lit(1), "arrays")
 
     def search_tile(table: pa.Table) -> pa.Table:
         blocks = [dict(np.load(io.BytesIO(packed.as_py()))) for packed in table.sort_by("side")["arrays"]]

@@ -1,11 +1,12 @@
 """Read a SentencePiece model file and rebuild it from the parts of the ``tokenizers`` library."""
 
+import re
 import struct
 from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 METASPACE = "▁"
 
@@ -111,10 +112,14 @@ class PieceModel:
         """A tokenizer that gives the same ids. Control strings such as ``<s>`` in a text are ordinary text."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
         tokenizer.normalizer = self._normaliser()
-        whole = [AddedToken(piece.text, normalized=True) for piece in self.pieces if piece.kind == USER_DEFINED]
-        tokenizer.add_tokens(whole)
+        if symbols := self._user_symbols():
+            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("|".join(map(re.escape, symbols))), "isolated")
         return tokenizer
 
+    def _user_symbols(self) -> list[str]:
+        """The pieces that are always taken whole, longest first."""
+        return sorted((piece.text for piece in self.pieces if piece.kind == USER_DEFINED), key=len, reverse=True)
+
     def _normaliser(self) -> normalizers.Normalizer:
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.collapses_spaces:
@@ -147,5 +152,5 @@ class PieceModel:
             if text[:cut] in scores and text[cut:] in scores
         ]
         ids = {text: number for number, text in enumerate(spellings)}
-        unknown = spellings[self._unknown_id()]
-        return models.BPE(ids, merges, unk_token=unknown, fuse_unk=True, byte_fallback=self.byte_fallback)
+        unknown = {"unk_token": spellings[self._unknown_id()], "fuse_unk": True, "byte_fallback": self.byte_fallback}
+        return models.BPE(ids, merges, **unknown, ignore_merges=bool(self._user_symbols()))

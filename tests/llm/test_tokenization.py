@@ -38,13 +38,14 @@ def field(number, value):
     return varint(number << 3 | 2) + varint(len(value)) + value
 
 
-def unigram_model(byte_fallback=True, normaliser=b"", algorithm=kinds.UNIGRAM):
+def unigram_model(byte_fallback=True, normaliser=b"", algorithm=kinds.UNIGRAM, symbols=()):
     """A model written by hand, with scores that are made up for the test."""
     chance = random.Random(1)
     pieces = [("<unk>", 0.0, kinds.UNKNOWN), ("<s>", 0.0, kinds.CONTROL), ("</s>", 0.0, kinds.CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, kinds.BYTE) for byte in range(256 * byte_fallback)]
     spellings = "▁ a b c s < > 0 x 4 1 ▁a ▁b ab bc ca abc ▁ab bca cab ▁cab é".split()
     pieces += [(text, -chance.uniform(1, 9), kinds.NORMAL) for text in spellings]
+    pieces += [(text, 0.0, kinds.USER_DEFINED) for text in symbols]
     entries = b"".join(field(1, field(1, text.encode()) + field(2, p) + field(3, kind)) for text, p, kind in pieces)
     return entries + field(2, field(3, algorithm) + field(35, int(byte_fallback))) + normaliser
 
@@ -78,17 +79,19 @@ def test_a_wrongly_rebuilt_model_fails_the_parity_check(spark, monkeypatch):
     [
         {},
         {"byte_fallback": False},
+        {"symbols": ["[x]"]},
+        {"symbols": ["[x]"], "algorithm": kinds.BPE, "byte_fallback": False},
         {"normaliser": field(3, field(4, 0))},
         {"normaliser": field(3, field(3, 0) + field(4, 0))},
         {"normaliser": SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()},
     ],
 )
-def test_unigram_models_are_rebuilt_with_their_normaliser(spark, options):
+def test_models_are_rebuilt_with_their_options(spark, options):
     serialized = unigram_model(**options)
     original, rebuilt = SentencePieceProcessor(model_proto=serialized), PieceModel.parse(serialized).tokenizer()
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-    @given(st.lists(st.sampled_from([*"aabbc  é\tａ🪁", "<s>", "<0x41>", "<unk>"])).map("".join))
+    @given(st.lists(st.sampled_from([*"aabbc  é\tａ🪁", "<s>", "<0x41>", "<unk>", "[x]"])).map("".join))
     def agrees(text):
         assert rebuilt.encode(text).ids == original.encode(text)
 

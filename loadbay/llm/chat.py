@@ -23,6 +23,7 @@ from loadbay.functions.numbers import floor_divide
 # In the order in which events with the same sequence number apply.
 EVENT_KINDS = ("message", "regenerate", "edit", "delta")
 
+_MESSAGE, _DELTA = (EVENT_KINDS.index(kind) + 1 for kind in ("message", "delta"))
 _LAST = 2**63 - 1
 
 
@@ -97,19 +98,19 @@ def fold_events(events: DataFrame, turns_per_part: int = 512) -> DataFrame:
     unless they have no ``seq``. Other columns are ignored.
     """
     log = _known_events(events, turns_per_part)
-    opens, appends = (F.col("kind") == EVENT_KINDS.index(kind) + 1 for kind in ("message", "delta"))
-
     in_turn = Window.partitionBy("conv_id", "part", "turn").orderBy(F.asc_nulls_last("seq"), "kind", "role", "text")
     numbering = {"step": F.row_number().over(in_turn), "first_copy": F.rank().over(in_turn)}
     log = log.repartition("conv_id", "part").withColumns(numbering).where("step = first_copy OR seq IS NULL")
-    log = log.withColumn("message", F.count_if(opens).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)))
+    message = F.count_if(F.col("kind") == _MESSAGE).over(in_turn.rowsBetween(Window.unboundedPreceding, 0))
+    # A piece lasts unless the next event that is no delta replaces it, so superseded text is never gathered.
+    next_start = F.expr(f"lead(nullif(kind, {_DELTA}), 1, {_MESSAGE}) IGNORE NULLS").over(in_turn)
+    log = log.withColumns({"message": message, "lasts": next_start == _MESSAGE})
+    pieces = F.sort_array(F.collect_list(F.when(F.col("lasts"), F.struct("step", "text"))))
     messages = log.groupBy("conv_id", "part", "turn", "message").agg(
-        F.min_by("role", F.when(F.isnotnull("role"), F.col("step"))).alias("role"),
-        F.max(F.when(appends, 0).otherwise(F.col("step"))).alias("last_reset"),
-        F.sort_array(F.collect_list(F.struct("step", "text"))).alias("pieces"),
+        F.coalesce(F.min_by("role", F.when(F.isnotnull("role"), F.col("step"))), F.lit("")).alias("role"),
+        F.array_join(pieces["text"], "").alias("text"),
     )
-    text = F.array_join(F.filter("pieces", lambda piece: piece["step"] >= F.col("last_reset"))["text"], "")
-    return messages.select("conv_id", "part", "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"))
+    return messages.drop("message")
 
 
 def format_conversations(

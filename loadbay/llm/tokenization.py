@@ -1,10 +1,11 @@
 """SentencePiece encoding and decoding of a text column, on the ``tokenizers`` library.
 
 The model file is parsed and rebuilt once and broadcast; its size is that of the vocabulary. Where the vocabulary
-proves that no piece joins two words, each distinct word of a batch is encoded only once. That leaves time to
+proves that no piece joins two words, a task encodes each of its common words only once. That leaves time to
 compare everything that is encoded with the ``sentencepiece`` library.
 """
 
+import operator
 import os
 import re
 from pathlib import Path
@@ -12,17 +13,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from loadbay.functions.buffers import from_bytes, offsets_of, run_sums, slice_bounds, utf8_bytes
 from loadbay.functions.text import read_utf8
 from loadbay.llm.batches import with_computed
 from loadbay.llm.piece_model import METASPACE, PieceModel
 
-_BATCH_BYTES, _CALL_BYTES, _DECODED_IDS = 4 << 20, 32 << 10, 1 << 17
+_BATCH_BYTES, _REMEMBERED_BYTES, _CALL_BYTES, _DECODED_IDS = 4 << 20, 4 << 20, 32 << 10, 1 << 17
 _NEVER_IN_UTF8 = b"\xff"
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 _IDS = pa.list_(pa.int32())
@@ -39,19 +40,32 @@ def _split_words(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(from_bytes(marked, offsets), _NEVER_IN_UTF8)
 
 
-def _encode_each(
-    units: pa.Array, tokenizer: Tokenizer, original: SentencePieceProcessor, threads: int
-) -> tuple[pa.ListArray, np.ndarray]:
-    """The ids of each text, and whether the original library gives other ones."""
-    # The library sizes its thread pool from these when a worker first uses it.
-    os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
-    ids, differs = [], []
-    for bounds in slice_bounds(units, _CALL_BYTES):
-        texts = units[bounds].to_pylist()
-        found = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        differs += [ours != theirs for ours, theirs in zip(found, original.encode(texts, num_threads=threads))]
-        ids.append(pa.array(found, _IDS))
-    return pa.concat_arrays(ids), np.array(differs)
+class _UnitEncoder:
+    """Encodes words or whole texts with both libraries. Each task remembers its first few megabytes of them."""
+
+    def __init__(self, libraries: Broadcast, threads: int):
+        self._libraries, self._threads = libraries, threads
+        self._known = pa.array([], pa.large_binary()), pa.array([], _IDS), np.empty(0, bool)
+
+    def _encode(self, texts: list[str]) -> tuple[pa.ListArray, list[bool]]:
+        # The library sizes its thread pool from these when a worker first uses it.
+        os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(self._threads))
+        tokenizer, original = self._libraries.value
+        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return pa.array(ids, _IDS), [*map(operator.ne, ids, original.encode(texts, num_threads=1))]
+
+    def __call__(self, units: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of each unit, and whether the original library gives other ones."""
+        known, known_ids, known_differs = self._known
+        distinct = pa.concat_arrays([known, units.cast(known.type)]).dictionary_encode()
+        new = distinct.dictionary[len(known) :].cast(pa.large_string())
+        found = (self._encode(new[bounds].to_pylist()) for bounds in slice_bounds(new, _CALL_BYTES))
+        ids, differs = zip((known_ids, known_differs), *found)
+        ids, differs = pa.concat_arrays(ids), np.concatenate(differs)
+        remembered = next(slice_bounds(distinct.dictionary, _REMEMBERED_BYTES))
+        self._known = distinct.dictionary[remembered], ids[remembered], differs[remembered]
+        places = distinct.indices[len(known) :].to_numpy()
+        return ids.take(places), differs[places]
 
 
 def _decode(ids: pa.ListArray, surfaces: pa.Array, padding: str | None) -> pa.Array:
@@ -78,7 +92,7 @@ class PieceCodec:
     def __init__(self, spark: SparkSession, serialized_model: bytes):
         model = PieceModel.parse(serialized_model)
         share = spark.sparkContext.broadcast
-        self._encoders = share((model.tokenizer(), SentencePieceProcessor(model_proto=serialized_model)))
+        self._libraries = share((model.tokenizer(), SentencePieceProcessor(model_proto=serialized_model)))
         self._surfaces = share(pa.array([*model.surfaces(), model.unknown_surface], pa.large_binary()))
         self._by_word = model.encodes_words_alone
         self._padding = " *" if model.collapses_spaces else " ?" if model.adds_leading_space else None
@@ -96,17 +110,16 @@ class PieceCodec:
         and nothing is truncated. An empty text has no ids; a null text has null ids and 0 tokens; both pass both
         checks. Rows are independent, so repeated ones stay. Each task encodes on ``threads`` threads.
         """
-        encoders, surfaces, by_word, padding = self._encoders, self._surfaces, self._by_word, self._padding
+        surfaces, by_word, padding = self._surfaces, self._by_word, self._padding
+        encode_units = _UnitEncoder(self._libraries, threads)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             whole = np.arange(len(texts) + 1)
             units = _split_words(texts) if by_word else pa.ListArray.from_arrays(whole, texts.fill_null(""))
-            distinct, bounds = units.flatten().dictionary_encode(), units.offsets.to_numpy()
-            unit_ids, differs = _encode_each(distinct.dictionary.cast(pa.large_string()), *encoders.value, threads)
-            in_order = unit_ids.take(distinct.indices)
-            offsets = in_order.offsets.to_numpy()[bounds]
-            ids = pa.ListArray.from_arrays(offsets, in_order.values, mask=texts.is_null())
-            parity = run_sums(differs[distinct.indices.to_numpy()], bounds) == 0
+            (unit_ids, differs), bounds = encode_units(units.flatten()), units.offsets.to_numpy()
+            offsets = unit_ids.offsets.to_numpy()[bounds]
+            ids = pa.ListArray.from_arrays(offsets, unit_ids.values, mask=texts.is_null())
+            parity = run_sums(differs, bounds) == 0
             decoded = [_decode(ids[part], surfaces.value, padding) for part in slice_bounds(ids, _DECODED_IDS)]
             round_trip = pc.equal(pa.concat_arrays(decoded), texts).fill_null(True)
             return [ids, pa.array(np.diff(offsets)), pa.array(parity), round_trip]

@@ -146,7 +146,8 @@ class Bucket:
     def __init__(self, spark: SparkSession, root: str, range_bytes: int = 8 << 20):
         self.spark = spark
         self.root = root
-        self.store = Store.of(Location(spark, root))
+        folder = Location(spark, root)
+        self.store = Store.at(folder.resolved, folder.setting)
         self.range_bytes = range_bytes
 
     def for_each(self, rows: DataFrame, action: FileAction, **fields: pa.DataType) -> DataFrame:

@@ -8,8 +8,6 @@ from dataclasses import dataclass, field
 
 from pyarrow import fs
 
-from loadbay.storage import Location
-
 # Hadoop's S3A settings, after "fs.s3a." or "fs.s3a.bucket.<name>.", and PyArrow's options for the same things.
 _S3_OPTIONS = {
     "access.key": "access_key",
@@ -28,10 +26,6 @@ class Store:
     base: str
     options: dict = field(default_factory=dict, repr=False)
 
-    @classmethod
-    def of(cls, folder: Location) -> "Store":
-        return cls.at(folder.resolved, folder.setting)
-
     @classmethod
     def at(cls, address: str, setting: Callable[[str], str | None]) -> "Store":
         """``setting`` gives the value of a Hadoop setting. Where none is set, the machine's own identity is used."""

@@ -20,7 +20,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines end at LF, CRLF or CR, compressed files are inflated, and there is no header handling.
     """
     text = spark.read.text(path)
-    if not text.inputFiles():
+    if not len(text._jdf.inputFiles()):
         raise FileNotFoundError(f"there is no file in {path}")
     return _as_lines(text)
 

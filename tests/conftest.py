@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from functools import cache
 from pathlib import Path
 
@@ -27,8 +28,9 @@ def spark(tmp_path_factory):
         # Results are in UTC whatever the session says, and a zone with a quarter-hour offset would show otherwise.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    # A task gets a second attempt, as it would on a cluster.
-    session = build_session("local[*,2]", settings)
+    # As on a cluster, a task gets a second attempt, and workers start where they cannot import the package.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -16,7 +16,7 @@ GZIP_TAG, GZIP_MAGIC, GZIP_FRAMING = b"\xbf", b"\x1f\x8b", 16 + zlib.MAX_WBITS
 
 # In a batch, a code and the number of its payload share one 64-bit search key. Longer codes are read alone.
 _KEY_BITS, MAX_BATCH_ROWS = 48, 1 << 14
-_WINDOW_BITS, _BLOCK_BYTES = 1 << 16, 1 << 16
+_SPELT_BITS, _WINDOW_BITS, _BLOCK_BYTES = 1 << 17, 1 << 16, 1 << 16
 
 # The bytes in a literal, by its first byte.
 _LITERAL_BYTES = np.repeat([1, 2, 3, 4, 1], [0xC0, 0x20, 0x10, 8, 8])
@@ -46,40 +46,50 @@ class _Bits:
         value = self.read(at, 32) >> cut_bits << cut_bits
         return value, _LITERAL_BYTES[value >> 24]
 
-    def tokens(self, first: np.ndarray, width_at: Callable) -> tuple[np.ndarray, np.ndarray]:
-        """``at`` and ``row`` of every token, in order, given where each payload's ``first`` one is."""
+    def zeros(self, at: np.ndarray) -> np.ndarray:
+        """How many zeros come first, counting to one more than the longest code."""
+        return _KEY_BITS + 1 - np.frexp(self.read(at, _KEY_BITS + 1))[1]
+
+    def texts(self, first: np.ndarray, width_at: Callable, spell: Callable) -> list[bytes]:
+        """The bytes of each payload, given where its ``first`` token is and the width of a token at any place.
+
+        ``spell`` gives four bytes for each token and how many of them count. It sees a few payloads at a time.
+        """
         is_token = np.zeros(8 * len(self.data), bool)
         row = np.flatnonzero(first < self.ends)
-        at = first[row]
+        at, texts = first[row], []
         while len(row):
             is_token[at] = True
             at = at + width_at(at, row)
             going = at < self.ends[row]
             at, row = at[going], row[going]
-        at = np.flatnonzero(is_token)
-        return at, np.repeat(np.arange(len(first)), np.diff(at.searchsorted(self.ends), prepend=0))
-
-    def texts(self, at: np.ndarray, value: np.ndarray, size: np.ndarray) -> list[bytes]:
-        """For each payload, the first ``size`` of the four bytes in each of its tokens' ``value``."""
-        data = value.astype(">u4").view(np.uint8)[np.tri(5, 4, -1, bool).take(size, axis=0).ravel()].tobytes()
-        bounds = np.append(0, size.cumsum())[at.searchsorted(np.append(0, self.ends))].tolist()
-        return [data[start:end] for start, end in zip(bounds, bounds[1:])]
+        for rows in np.split(np.arange(len(first)), np.flatnonzero(np.diff(self.starts // _SPELT_BITS)) + 1):
+            at = self.starts[rows[0]] + np.flatnonzero(is_token[self.starts[rows[0]] : self.ends[rows[-1]]])
+            tokens_before = np.append(0, at.searchsorted(self.ends[rows]))
+            value, size = spell(at, np.repeat(rows, np.diff(tokens_before)))
+            data = value.astype(">u4").view(np.uint8)[np.tri(5, 4, -1, bool).take(size, axis=0).ravel()].tobytes()
+            texts += [data[start:end] for start, end in pairwise(np.append(0, size.cumsum())[tokens_before].tolist())]
+        return texts
 
 
 def unpack_five_bit(payloads: Sequence[bytes]) -> list[bytes]:
     """The bytes of each of many short five-bit payloads. None is ever broken."""
     bits = _Bits(payloads)
     widths = np.append(np.full(_FIRST_LITERAL << 6, 5), 3 + 8 * _LITERAL_BYTES)
-    at, row = bits.tokens(bits.starts + 4, lambda at, _: widths[bits.read(at, 11)])
-    token, bits_left = bits.read(at, 5), bits.ends[row] - at
+    starts_upper = bits.read(bits.starts + 3, 1)
+
+    def spell(at: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        token, bits_left = bits.read(at, 5), bits.ends[row] - at
+        flips = np.append(0, np.cumsum(token == _CASE_FLIP))
+        in_earlier_payloads = np.maximum.accumulate(flips[:-1] * (np.diff(row, prepend=-1) != 0))
+        is_upper = (flips[1:] - in_earlier_payloads + starts_upper[row]) & 1
+        value = np.where(token == _SPACE, ord(" "), ord("a") - 1 + token - 32 * is_upper) << 24
+        size = ((token != _CASE_FLIP) & (bits_left >= 5)).astype(np.int64)
+        literals = np.flatnonzero((token >= _FIRST_LITERAL) & (bits_left >= 3))
+        value[literals], size[literals] = bits.literal(at[literals] + 3, row[literals])
+        return value, size
 
-    flips = np.append(0, np.cumsum(token == _CASE_FLIP))
-    is_upper = (flips[1:] + (bits.read(bits.starts + 3, 1) - flips[at.searchsorted(bits.starts)])[row]) & 1
-    value = np.where(token == _SPACE, ord(" "), ord("a") - 1 + token - 32 * is_upper) << 24
-    size = ((token != _CASE_FLIP) & (bits_left >= 5)).astype(np.int64)
-    literals = np.flatnonzero((token >= _FIRST_LITERAL) & (bits_left >= 3))
-    value[literals], size[literals] = bits.literal(at[literals] + 3, row[literals])
-    return bits.texts(at, value, size)
+    return bits.texts(bits.starts + 4, lambda at, _: widths[bits.read(at, 11)], spell)
 
 
 def _code_tables(bits: _Bits) -> tuple[np.ndarray, np.ndarray]:
@@ -88,14 +98,15 @@ def _code_tables(bits: _Bits) -> tuple[np.ndarray, np.ndarray]:
     An entry has a key, a code length, and the value and size of its literal; the escape symbol has size zero.
     The first entry is a sentinel below all keys. ``used`` is how much of a payload's code space is taken.
     """
-    ones = np.flatnonzero(np.unpackbits(bits.data).view(bool))
-    row, at = np.arange(len(bits.starts)), ones[ones.searchsorted(bits.starts + 4)] + 1
-    length, used, first = np.zeros_like(row), np.zeros_like(row), np.full(len(row), -1)
+    padding = bits.zeros(bits.starts + 4)
+    row = np.flatnonzero(padding <= _KEY_BITS)
+    at = (bits.starts + 5 + padding)[row]
+    length, used, first = np.zeros_like(row), np.zeros_like(row), np.full(len(bits.starts), -1)
     entries = [np.array([[-1], [_KEY_BITS], [0], [1]])]
     while len(row):
         is_closed = (bits.read(at, 2) == 0b11) & (at + 2 <= bits.ends[row])
         first[row[is_closed]] = at[is_closed] + 2
-        growth = ones.take(ones.searchsorted(at), mode="clip") - at
+        growth = bits.zeros(at)
         length = length + growth
         at = at + np.maximum(growth, 1) + 1 + length
         has_room = (length > 0) & (length <= _KEY_BITS) & (used < 1 << _KEY_BITS)
@@ -138,14 +149,16 @@ def unpack_huffman(payloads: Sequence[bytes]) -> list[bytes | None]:
         width[escapes] += 8 * _LITERAL_BYTES[bits.read(at[escapes] + width[escapes], 8)]
         return width
 
-    at, row = bits.tokens(np.where(first < 0, bits.ends, first), width_at)
-    key, entry = look_up(at, row)
-    value, size, after = values[entry], sizes[entry], at + lengths[entry]
-    escapes = np.flatnonzero(size == 0)
-    value[escapes], size[escapes] = bits.literal(after[escapes], row[escapes])
+    def spell(at: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        key, entry = look_up(at, row)
+        value, size, after = values[entry], sizes[entry], at + lengths[entry]
+        escapes = np.flatnonzero(size == 0)
+        value[escapes], size[escapes] = bits.literal(after[escapes], row[escapes])
+        first[row[(key >= key_ends[entry]) | (after > bits.ends[row])]] = -1
+        return value, size
 
-    first[row[(key >= key_ends[entry]) | (after > bits.ends[row])]] = -1
-    return [data if start >= 0 else None for data, start in zip(bits.texts(at, value, size), first)]
+    texts = bits.texts(np.where(first < 0, bits.ends, first), width_at, spell)
+    return [data if start >= 0 else None for data, start in zip(texts, first)]
 
 
 def _window(payload: bytes, at: int, width: int) -> str:

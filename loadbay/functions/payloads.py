@@ -28,7 +28,7 @@ _TAGS = {"five_bit": range(0x80, 0xA0), "huffman": range(0xA0, 0xB0), "gzip": ra
 
 # A JVM array has under 2**31 bytes, and a row needs some of them for its other fields.
 MAX_VALUE_BYTES = INT32_MAX - (1 << 20)
-_PORTION_BYTES, _LINE_BLOCK_BYTES, _LEAST_BATCH = 512 << 10, 256 << 10, 32
+_PORTION_BYTES, _TEXT_BYTES, _LINE_BLOCK_BYTES, _LEAST_BATCH = 2 << 20, 512 << 10, 256 << 10, 32
 
 # Gives a payload's bytes in blocks, anew each time it is called, or raises BrokenPayload on the way.
 Reader = Callable[[], Iterable[bytes]]
@@ -45,7 +45,7 @@ def _gzip_reader(data: bytes) -> Reader:
 def _bit_readers(payloads: list[bytes], together: Callable, alone: Callable) -> Iterator[Reader]:
     """A batch takes as many steps as its longest payload, so the few longest are read alone."""
     cutoff = sorted(map(len, payloads))[-_LEAST_BATCH] if len(payloads) >= _LEAST_BATCH else 0
-    texts = iter(together([payload for payload in payloads if len(payload) <= cutoff]))
+    texts = iter(together([payload for payload in payloads if len(payload) <= cutoff]) if cutoff else ())
     for payload in payloads:
         text = next(texts) if len(payload) <= cutoff else None
         yield partial(alone, payload) if text is None else partial(iter, [text])
@@ -199,7 +199,7 @@ def _encode(text: Column, compute: Callable[[pa.Array], list], **fields: pa.Data
     result_type = pa.struct(fields)
 
     def text_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in (batch[bounds] for batch in batches for bounds in slice_bounds(batch, _PORTION_BYTES)):
+        for texts in (batch[bounds] for batch in batches for bounds in slice_bounds(batch, _TEXT_BYTES)):
             computed = zip(compute(texts.fill_null("")), fields.values())
             columns = [pa.array(values).cast(kind) for values, kind in computed]
             yield pa.StructArray.from_arrays(columns, fields=result_type, mask=texts.is_null())

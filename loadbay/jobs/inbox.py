@@ -30,15 +30,15 @@ class Inbox:
         self.moves = Table(spark, f"{state}/moves")
 
     def waiting(self) -> DataFrame:
-        return plan_moves(self.bucket, self.bucket.manifest(self.pattern))
+        return self.bucket.manifest(self.pattern)
 
     def claim(self, run: str) -> DataFrame | None:
         """The files of a run, which are those that wait when it first asks. None if there are none."""
         if not self.manifests.holds(run):
             with cached(self.waiting()) as files:
-                if files.isEmpty():
+                if not files.count():
                     return None
-                self.manifests.append(files, run)
+                self.manifests.append(plan_moves(self.bucket, files), run)
         return self.manifests.read(run)
 
     def interrupted_run(self) -> str | None:
@@ -159,7 +159,8 @@ def load_whole_files(
     inbox = Inbox(spark, bucket, pattern, f"{state_of(spark, table)}/whole-files")
     destination, is_sound = Destination(spark, table, errors), F.isnull("error")
     if not destination.table.holds(run := inbox.run_for(destination)):
-        verdicts = inbox.manifests.append(judge_files(inbox.bucket, materialize(inbox.waiting())), run).read(run)
+        verdicts = plan_moves(inbox.bucket, judge_files(inbox.bucket, materialize(inbox.waiting())))
+        verdicts = inbox.manifests.append(verdicts, run).read(run)
         checked, unreported = check_order_files(inbox.bucket, verdicts.where(is_sound)), verdicts
         if finished := inbox.moves.loads():
             identity = ["file_path", "size_bytes", "modified_at"]

@@ -155,8 +155,9 @@ class Page(HTMLParser):
                 self._close("p")
                 while self._stack[-1].element.tag in _ENDED_BY.get(tag, ()):
                     self._pop()
-        if tag not in _VOID_TAGS:
-            attributes = dict(attributes)
+        attributes = dict(attributes)
+        is_bookmark = tag == "a" and "name" in attributes and "href" not in attributes
+        if tag not in _VOID_TAGS and not is_bookmark:
             label = attributes.get(LABEL_ATTRIBUTE, self._stack[-1].label)
             self._stack.append(_OpenTag(tag, self._enter(tag, attributes), label))
             self._open[tag] += 1

@@ -5,9 +5,12 @@ with the whole page as context. It is fitted once on a bounded sample and then l
 without a shuffle.
 """
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm import recurrent
@@ -47,13 +50,33 @@ def _weak_labels(page: Page) -> np.ndarray:
     return labels
 
 
+def _composed_examples(
+    spark: SparkSession, prose: list[str], count: int, seed: int
+) -> Iterator[tuple[recurrent.Sequence, np.ndarray]]:
+    """Compose and describe ``count`` labelled pages in tasks. Each takes a few kilobytes."""
+    paragraphs = spark.sparkContext.broadcast(prose)
+
+    def example(number: int) -> bytes | None:
+        if not (page := Page(PageComposer(paragraphs.value, seed * count + number).page())).blocks:
+            return None
+        return pickle.dumps((*describe(page), np.array([block.label != "0" for block in page.blocks], float)))
+
+    @F.arrow_udf("binary")
+    def examples(numbers: pa.Array) -> pa.Array:
+        return pa.array(map(example, numbers.to_pylist()), pa.binary())
+
+    for packed in spark.range(count).select(examples("id")).toArrow()[0].drop_null():
+        measures, bags, labels = pickle.loads(packed.as_py())
+        yield recurrent.Sequence(measures, bags), labels
+
+
 def train_block_labeller(
     pages: DataFrame,
     html: str = "html",
     sampled_pages: int = 200,
     max_page_chars: int = 200_000,
-    composed_pages: int = 2000,
-    steps: int = 700,
+    composed_pages: int = 6000,
+    steps: int = 900,
     seed: int = 0,
 ) -> recurrent.Weights:
     """Fit the labeller, which takes about half a megabyte, without labels made by hand.
@@ -67,12 +90,8 @@ def train_block_labeller(
     sample = [page for page in map(Page, sources) if page.blocks]
     plain = (block.text for page in sample for block in page.blocks if not block.link_chars)
     prose = [text for text in plain if " " in text and "©" not in text]
-    sequences, labels = [*map(describe, sample)], [*map(_weak_labels, sample)]
-    composer = PageComposer([*prose, _FILLER], seed)
-    for _ in range(composed_pages):
-        if (page := Page(composer.page())).blocks:
-            sequences.append(describe(page))
-            labels.append(np.array([block.label != "0" for block in page.blocks], float))
+    composed = _composed_examples(pages.sparkSession, [*prose, _FILLER], composed_pages, seed)
+    sequences, labels = zip(*((describe(page), _weak_labels(page)) for page in sample), *composed)
     return recurrent.fit(sequences, labels, steps, seed)
 
 

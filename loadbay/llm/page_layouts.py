@@ -51,7 +51,7 @@ class PageComposer:
 
     def __init__(self, paragraphs: list[str], seed: int):
         self._paragraphs, self._random = paragraphs, random.Random(seed)
-        self._style, self._stock_share = "semantic", 0.0
+        self._style, self._stock_share, self._spelling = "semantic", 0.0, {}
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
@@ -64,7 +64,8 @@ class PageComposer:
 
     def _prose(self, least: int = 3, most: int = 90) -> str:
         count = self._random.randint(least, most)
-        return html.escape(" ".join(self._random.choice(self._paragraphs).split(" ", count)[:count]))
+        words = " ".join(self._random.choice(self._paragraphs).split(" ", count)[:count])
+        return html.escape(words.translate(self._spelling)) + "." * (most > 20 and self._chance(0.5))
 
     def _wording(self, part: str, most: int = 3) -> str:
         is_stock = self._chance(self._stock_share)
@@ -230,6 +231,9 @@ class PageComposer:
         """A new page in which ``LABEL_ATTRIBUTE`` says of every block whether it is main text."""
         self._style = self._random.choice(["semantic", "named", "plain", "plain"])
         self._stock_share = self._random.choice([0, 0.6])
+        # Swapping letters stands in for the languages that the sample lacks.
+        swapped = str.maketrans(string.ascii_lowercase, "".join(self._random.sample(string.ascii_lowercase, 26)))
+        self._spelling = swapped if self._chance(0.4) else {}
         site, headline = self._prose(1, 2), self._prose(2, 12)
         header = self._maybe(0.7, lambda: self._header(site))
         top = [header, self._maybe(0.6, self._menu), self._maybe(0.5, self._banner)]

@@ -186,6 +186,6 @@ def close_links(fingerprints: DataFrame, radius: int, shard_size: int | None = N
                 yield from _search_shard(residents, arrays, forest[first_shards.searchsorted(shard, "right") - 1])
 
     dealt = fingerprints.mapInArrow(deal, "shard int, guest boolean, points array<bigint>")
-    shards = dealt.repartitionById(sum(leaves), "shard").sortWithinPartitions("guest")
+    shards = dealt.repartitionById(sum(leaves), "shard").sortWithinPartitions("shard", "guest")
     # A retried task may span its clusters with other links, so each task's links are stored as a whole.
     return materialize(shards.mapInArrow(search, "a bigint, b bigint"))

@@ -5,6 +5,8 @@ return the columns of ``documents``; other columns are dropped. ``run`` stores e
 shared folder, so a lost executor repeats part of one stage at most. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from loadbay.llm.pii import pseudonymize
 from loadbay.llm.plans import SOURCE_WEIGHTS, piece_codec, pseudonym_key, with_size_and_quality
 from loadbay.llm.simhash import drop_near_duplicates
 from loadbay.operators.frames import spread
-from loadbay.session import materialize, new_workspace
+from loadbay.session import build_session, materialize, new_workspace
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
@@ -81,3 +83,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{workspace}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{workspace}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the tokenized documents")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -84,18 +84,28 @@ def _whole(read: Reader) -> tuple[bytes | None, str | None]:
         return None, str(error)
 
 
-def _cut_at_lines(blocks: Iterable[bytes]) -> Iterator[tuple[bytes, int]]:
-    """Runs of whole lines joined by LF, each with the number of lines before it."""
-    held, lines_before = bytearray(), 0
+def _with_plain_breaks(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    """The blocks with every CRLF as LF, also where it lies across two of them."""
+    carried = b""
     for block in blocks:
-        held += block
-        if len(held) > MAX_VALUE_BYTES or lines_before > INT32_MAX - 2 * _LINE_BLOCK_BYTES:
-            raise TooLarge("payload is sound, but a line is too large for one row or there are too many to number")
-        if len(held) >= _LINE_BLOCK_BYTES and b"\n" in block:
-            lines, _, held = held.rpartition(b"\n")
-            yield bytes(lines.removesuffix(b"\r").replace(b"\r\n", b"\n")), lines_before
-            lines_before += lines.count(b"\n") + 1
-    yield bytes(held.replace(b"\r\n", b"\n")), lines_before
+        block = carried + block
+        carried = b"\r" if block.endswith(b"\r") else b""
+        yield block.removesuffix(b"\r").replace(b"\r\n", b"\n")
+    yield carried
+
+
+def _size_without_final_breaks(blocks: Iterable[bytes]) -> int:
+    """Also makes sure, without holding any, that each line fits in a row and can be numbered."""
+    seen = size = lines = line_start = 0
+    for block in blocks:
+        if filled := len(block.rstrip(b"\n")):
+            size = seen + filled
+            if size - line_start > MAX_VALUE_BYTES or lines + filled >= INT32_MAX:
+                raise TooLarge("payload is sound, but a line is too large for one row or there are too many to number")
+        if breaks := block.count(b"\n"):
+            lines, line_start = lines + breaks, seen + block.rindex(b"\n")
+        seen += len(block)
+    return size
 
 
 def line_blocks(read: Reader) -> Iterator[tuple[bytes | None, int | None, str | None]]:
@@ -104,18 +114,23 @@ def line_blocks(read: Reader) -> Iterator[tuple[bytes | None, int | None, str |
     A large payload is read twice, first to be sure that it is sound and to find the empty lines at its end.
     """
     try:
-        if (data := _up_to(read, _LINE_BLOCK_BYTES)) is None:
-            last = max((before for lines, before in _cut_at_lines(read()) if lines.strip(b"\n")), default=None)
+        data = _up_to(read, _LINE_BLOCK_BYTES)
+        left = _size_without_final_breaks(_with_plain_breaks(read())) if data is None else 0
     except (BrokenPayload, TooLarge) as error:
         yield None, None, str(error)
         return
-    if data is not None or last is None:
+    if not left:
         yield b"\n" if data is None else data, None, None
         return
-    for lines, before in _cut_at_lines(read()):
-        yield lines.rstrip(b"\n") if before == last else lines, before, None
-        if before == last:
-            return
+    held, lines_before = bytearray(), 0
+    for block in _with_plain_breaks(read()):
+        held += (block := block[:left])
+        left -= len(block)
+        if len(held) >= _LINE_BLOCK_BYTES and b"\n" in block:
+            lines, _, held = held.rpartition(b"\n")
+            yield bytes(lines), lines_before, None
+            lines_before += lines.count(b"\n") + 1
+    yield bytes(held), lines_before, None
 
 
 def _for_each(values: Column, compute: Callable[[pa.Array], Iterable[tuple | None]], **fields: pa.DataType) -> Column:

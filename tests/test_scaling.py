@@ -6,16 +6,18 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loadbay import session
+from loadbay.jobs.archive import compact_archive
 from loadbay.operators.components import connected_components
 from loadbay.operators.frames import join_summary, rank_within, repeat_rows, spread
 from loadbay.operators.messages import message_orders
 from loadbay.operators.orders import parse_file_lines, table_rows
 from loadbay.reports import feeds, sales
 from loadbay.sources.snapshot import Snapshot
-from tests.support import assert_rows, grouped
+from tests.support import assert_rows, grouped, write_files
 
 
 def plan_of(rows):
@@ -79,6 +81,19 @@ def test_reports_shuffle_raw_content_at_most_once(scan):
     assert sum("first" in columns or "body" in columns for columns in sampled) == 1
 
 
+def test_archived_lines_are_shuffled_once_to_their_bundle(spark, site, monkeypatch):
+    written, write = [], DataFrameWriter.text
+
+    def note_and_write(writer, *arguments, **options):
+        written.extend(shuffled_columns(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "text", note_and_write)
+    write_files(site.folder, {"bucket/archive/a.json": "line"})
+    compact_archive(spark, site.bucket, site.table)
+    assert sum("line_text" in columns or "block" in columns for columns in written) == 1
+
+
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     tiny, wide, narrow = spark.range(0, 10, 1, 1), spark.range(0, 10**9, 1, 4 * cores), spark.range(0, 10**9, 1, 1)

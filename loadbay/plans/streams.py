@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.jobs import landed
 from loadbay.jobs.exports import reload_orders
+from loadbay.jobs.landed import landed_deliveries
 from loadbay.operators.audit import daily_counts
 from loadbay.operators.messages import message_lines
 from loadbay.operators.orders import parse_file_lines, parse_message_lines, table_rows
 from loadbay.session import materialize
-from loadbay.sinks.destination import Destination, beside
+from loadbay.sinks.destination import beside
 from loadbay.sinks.tables import Table
 from loadbay.sources.messages import text_messages
 from loadbay.sources.snapshot import Snapshot
@@ -19,8 +19,6 @@ from loadbay.streaming.runner import DRAIN, MESSAGE_INTERVAL, append_stream
 
 # When the schema with the Channel column takes over.
 CHANNEL_CUTOVER = "2024-03-25T00:00:00Z"
-# The day whose afternoon an outage lost.
-OUTAGE_DAY = "2024-03-12"
 
 
 def job_orders_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,17 +98,7 @@ def stream_binary_messages(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = snapshot.scratch("landed")
     loaders.land_deliveries(spark, snapshot.path("packed_messages"), store, trigger=DRAIN).awaitTermination()
-    return landed.landed_deliveries(spark, store)
-
-
-def replay_landed_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Repair a table that lost the second half of a day, by loading that day again from the landed subscription."""
-    snapshot = Snapshot(spark, folder)
-    store, table = snapshot.scratch("landed"), snapshot.scratch("orders")
-    loaders.land_deliveries(spark, snapshot.path("packed_messages"), store, trigger=DRAIN).awaitTermination()
-    is_lost = F.col("publish_time").between(f"{OUTAGE_DAY}T12:00:00Z", f"{OUTAGE_DAY}T23:59:59.999999Z")
-    Destination(spark, table).load(landed.check_deliveries(landed.landed_deliveries(spark, store).where(~is_lost)))
-    return landed.replay_day(spark, store, OUTAGE_DAY, table).read()
+    return landed_deliveries(spark, store)
 
 
 def stream_text_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,9 +166,9 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The folders of loads that are no longer part of the table. It is up to the operator to expire them."""
-        *earlier, current = self._versions()
+        earlier = self._versions()[:-1]
         folders = [f"{version}/{name}" for version in earlier for name in self._published(f"{version}/load-*")]
-        needed = set(self._load_folders(self.location / current).values())
+        needed = set(self._load_folders(self.folder).values() if earlier else ())
         return [f"{self.location.path}/{folder}" for folder in folders if folder not in needed]
 
     def loads(self) -> list[str]:

@@ -69,6 +69,7 @@ def test_a_rename_that_stops_halfway_shows_nothing(spark, table, monkeypatch, wr
 
 
 def test_compaction_leaves_fewer_files_and_the_same_rows(spark, table):
+    assert compact_table(spark, table.create(spark.range(0).schema).location.path).loads() == []
     for load in range(4):
         table.append(spark.range(0, 12, 1, 3), f"batch-{load}")
     for _ in range(2):

@@ -103,9 +103,7 @@ class Mixer:
         """
         columns = F.col(self.source), self._size(), self._quality(), self._key()
         draws = materialize(docs.select(*columns).toDF("source", "size", "quality", "key"))
-        totals = draws.groupBy("source").agg(
-            F.sum("size").alias("source_size"), F.sqrt(F.count("*")).alias("ranges"), F.avg("quality").alias("rate")
-        )
+        totals = draws.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
         usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
         usable = usable.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
         sources = _by_source(totals, usable, "left").withColumn("most", F.col("source_size") * float(self.max_epochs))
@@ -117,9 +115,9 @@ class Mixer:
         rest = F.greatest(target - epochs * F.col("source_size"), F.lit(0.0))
         sources = sources.withColumns({"target": target, "epochs": epochs, "rest": rest})
 
-        # The keys' distribution function spreads them about evenly over the ranges, and keeps their order.
-        ranged = _by_source(draws, sources.select("source", "ranges", "rate", "rest"))
-        ranged = ranged.withColumn("range", -F.floor(F.col("ranges") * F.exp(-F.col("key") * F.col("rate"))))
+        # Quality only shifts the logarithm of a key, so no mix of qualities can crowd a range with over 3 sqrt(n) keys.
+        ranged = _by_source(draws, sources.select("source", "documents", "rest"))
+        ranged = ranged.withColumn("range", F.floor(F.log("key") * F.sqrt("documents") / 8))
         last_range = _where_budget_ends(ranged, "range").selectExpr("source", "range AS last_range", "rest")
         last = _where_budget_ends(_by_source(ranged.drop("rest"), last_range).where("range = last_range"), "key")
         ends = last.selectExpr("source", "key AS last_key", "2 * rest >= size AS takes_last")

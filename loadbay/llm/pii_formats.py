@@ -83,8 +83,6 @@ def _ssn(match: re.Match, cipher: Feistel) -> str | None:
 
 def _phone(match: re.Match, cipher: Feistel) -> str | None:
     digits = _digits(match["value"])
-    if not 8 <= len(digits) <= 15:
-        return None
     # A North American number is the same with and without its leading 1. Others keep their first two digits.
     kept = 2 if match["abroad"] else len(digits) - 10
     return _refill(match["value"], digits[:kept] + _scramble(digits[kept:], cipher, "phone"))
@@ -185,7 +183,7 @@ _PREFIXED_SECRET = r"\b(?:AKIA|gh[oprsu]_|sk_live_|xox[abp]-)(?P<value>[\w-]{16,
 _CARD = r"[2-6]\d{3}(?:\d{9,15}|(?P<mark>[ -])(?:\d{4}(?P=mark)\d{4}(?P=mark)\d{1,7}|\d{6}(?P=mark)\d{4,5}))"
 _PHONE = (
     r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ -]?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
-    r"|(?P<abroad>\+[2-9]\d{0,2}(?:[ .-]?\(\d{1,4}\))?[ .-]?\d{1,12}(?:[ .-]\d{2,8}){0,4})"
+    r"|(?P<abroad>\+[2-9](?:\)?[ .-]?\(?\d){7,14})"
 )
 
 # Where matches overlap, the one that starts first wins, and then the earlier format.

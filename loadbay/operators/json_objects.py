@@ -69,14 +69,15 @@ def _with_few_levels(line: Column) -> Column:
     stretches = F.regexp_extract_all(line, F.lit(f"{_PIECE}{{1,500}}+"), 0)
     emptied = F.aggregate(stretches, F.expr("struct(0 AS depth, '' AS kept)"), run)["kept"]
     is_sound = F.from_json(line, "_corrupt_record string", _SYNTAX)["_corrupt_record"].isNull()
-    may_be_deep = (F.octet_length(line) > _MOST_LEVELS) & (F.regexp_count(line, F.lit(r"[\[{]")) >= _MOST_LEVELS)
+    may_be_deep = F.regexp_count(line, F.lit(r"[\[{]")) >= _MOST_LEVELS
     return F.when(may_be_deep & is_sound, emptied).otherwise(line)
 
 
 @cache
 def _within_limits(line: str) -> Column:
     """The line in a form that Spark's JSON reader can take, however long its keys or deep its values."""
-    return F.transform(F.array(_with_short_keys(F.col(line))), _with_few_levels)[0]
+    reduced = F.transform(F.array(_with_short_keys(F.col(line))), _with_few_levels)[0]
+    return F.when(F.octet_length(line) > _MOST_LEVELS, reduced).otherwise(F.col(line))
 
 
 def with_members(lines: DataFrame, line: str = "line_text") -> DataFrame:

@@ -6,6 +6,7 @@ without a lookup table or a shuffle. Different values of a format never share on
 
 import re
 from collections.abc import Collection, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,21 +26,26 @@ _SIGNS = re.compile(rf"[{_SIGN}](?:[^{_SIGN}]{{0,{2 * _MARGIN}}}+[{_SIGN}])*+")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "length": pa.int32()}))
 
 
-def _replacements(text: str, formats: list[Format], cipher: Feistel) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, kind and pseudonym of the valid values in a text, in order and without overlaps."""
-    done = 0
-    for signs in _SIGNS.finditer(text):
-        region = max(0, signs.start() - _MARGIN), signs.end() + _MARGIN
-        matches = [(match, known) for known in formats for match in known.pattern.finditer(text, *region)]
-        for match, known in sorted(matches, key=lambda found: found[0].start("value")):
-            if match.start("value") >= done and (pseudonym := known.replace(match, cipher)):
-                done = match.end("value")
-                yield match.start("value"), done, known.kind, pseudonym
+def _replacements(
+    text: str, low: int, high: int, formats: list[Format], cipher: Feistel
+) -> Iterator[tuple[int, int, str, str]]:
+    """Start, end, kind and pseudonym of the valid values in a stretch, in order. Later formats search only the gaps."""
+    if not formats:
+        return
+    known, *others = formats
+    for match in known.pattern.finditer(text, low, high):
+        if pseudonym := known.replace(match, cipher):
+            yield from _replacements(text, low, match.start("value"), others, cipher)
+            yield *match.span("value"), known.kind, pseudonym
+            low = match.end("value")
+    yield from _replacements(text, low, high, others, cipher)
 
 
 def _rewrite(text: str, formats: list[Format], cipher: Feistel) -> tuple[str, list[tuple]]:
     pieces, spans, read, written = [], [], 0, 0
-    for start, end, kind, pseudonym in _replacements(text, formats, cipher):
+    stretches = ((max(0, signs.start() - _MARGIN), signs.end() + _MARGIN) for signs in _SIGNS.finditer(text))
+    found = chain.from_iterable(_replacements(text, *stretch, formats, cipher) for stretch in stretches)
+    for start, end, kind, pseudonym in found:
         pieces += text[read:start], pseudonym
         spans.append((kind, written + start - read, len(pseudonym)))
         read, written = end, written + start - read + len(pseudonym)

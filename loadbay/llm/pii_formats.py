@@ -6,6 +6,7 @@ import string
 import unicodedata
 from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from loadbay.llm.feistel import Feistel
@@ -81,10 +82,9 @@ def _ssn(match: re.Match, cipher: Feistel) -> str | None:
     return _refill(match["value"], _scramble(digits, cipher, "ssn", _ISSUED_SSN.fullmatch))
 
 
-def _phone(match: re.Match, cipher: Feistel) -> str | None:
+def _phone(match: re.Match, cipher: Feistel, kept: int) -> str:
+    """The digits before place ``kept`` stay, so a North American number is the same with and without its leading 1."""
     digits = _digits(match["value"])
-    # A North American number is the same with and without its leading 1. Others keep their first two digits.
-    kept = 2 if match["abroad"] else len(digits) - 10
     return _refill(match["value"], digits[:kept] + _scramble(digits[kept:], cipher, "phone"))
 
 
@@ -180,13 +180,11 @@ _ASSIGNED_SECRET = (
     r"(?P<value>[\w+/][\w.+/-]{6,4094}[\w+/])"
 )
 _PREFIXED_SECRET = r"\b(?:AKIA|gh[oprsu]_|sk_live_|xox[abp]-)(?P<value>[\w-]{16,255})"
-_CARD = r"[2-6]\d{3}(?:\d{9,15}|(?P<mark>[ -])(?:\d{4}(?P=mark)\d{4}(?P=mark)\d{1,7}|\d{6}(?P=mark)\d{4,5}))"
-_PHONE = (
-    r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ -]?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
-    r"|(?P<abroad>\+[2-9](?:\)?[ .-]?\(?\d){7,14})"
-)
+_CARD = r"(?<!\+)[2-6]\d{3}(?:\d{9,15}|(?P<mark>[ -])(?:\d{4}(?P=mark)\d{4}(?P=mark)\d{1,7}|\d{6}(?P=mark)\d{4,5}))"
+_NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ -]?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
+_OTHER_PHONE = r"\+[2-9](?:\)?[ .-]?\(?\d){7,14}"
 
-# Where matches overlap, the one that starts first wins, and then the earlier format.
+# Where matches overlap, the earlier format wins.
 FORMATS = (
     Format("email", re.compile(_EMAIL), _email),
     Format("secret", re.compile(_ASSIGNED_SECRET, re.ASCII), _secret),
@@ -196,6 +194,7 @@ FORMATS = (
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _ssn),
     Format("ip", _alone(r"\d{1,3}(?:\.\d{1,3}){3}", then=r"(?![^\W_]|\.\d)"), _ipv4),
     Format("ip", _alone(r"(?i:[\da-f]{4}(?:::?[\da-f]{1,4}){1,7})"), _ipv6),
-    Format("phone", _alone(_PHONE), _phone),
+    Format("phone", _alone(_NORTH_AMERICAN_PHONE), partial(_phone, kept=-10)),
     *(Format("date", _alone(layout, then=_DATE_END), _date) for layout in _DATE_LAYOUTS),
+    Format("phone", _alone(_OTHER_PHONE), partial(_phone, kept=2)),
 )

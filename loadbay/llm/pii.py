@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import read_utf8
 from loadbay.llm.batches import with_computed
 from loadbay.llm.feistel import Feistel
-from loadbay.llm.pii_formats import FORMATS, Format
+from loadbay.llm.pii_formats import FORMATS, SIGN, Format
 
 KINDS = frozenset(known.kind for known in FORMATS)
 
-# Every value has a digit or an at sign, so only the text within this many characters of one is searched.
-_SIGN, _MARGIN = "0-9@", 300
-_SIGNS = re.compile(rf"[{_SIGN}](?:[^{_SIGN}]{{0,{2 * _MARGIN}}}+[{_SIGN}])*+")
+# Only the text within this many characters of a sign of personal data is searched.
+_SIGN, _MARGIN = re.compile(SIGN), 300
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "length": pa.int32()}))
 
 
@@ -41,10 +40,20 @@ def _replacements(
     yield from _replacements(text, low, high, others, cipher)
 
 
+def _stretches(text: str) -> Iterator[tuple[int, int]]:
+    """The stretches around signs, in order, with those that overlap joined."""
+    low = high = 0
+    for sign in _SIGN.finditer(text):
+        if sign.start() - _MARGIN > high:
+            yield low, high
+            low = sign.start() - _MARGIN
+        high = sign.end() + _MARGIN
+    yield low, high
+
+
 def _rewrite(text: str, formats: list[Format], cipher: Feistel) -> tuple[str, list[tuple]]:
     pieces, spans, read, written = [], [], 0, 0
-    stretches = ((max(0, signs.start() - _MARGIN), signs.end() + _MARGIN) for signs in _SIGNS.finditer(text))
-    found = chain.from_iterable(_replacements(text, *stretch, formats, cipher) for stretch in stretches)
+    found = chain.from_iterable(_replacements(text, *stretch, formats, cipher) for stretch in _stretches(text))
     for start, end, kind, pseudonym in found:
         pieces += text[read:start], pseudonym
         spans.append((kind, written + start - read, len(pseudonym)))
@@ -60,7 +69,7 @@ def _permute_values(docs: DataFrame, key: bytes, step: int, text: str, kinds: Co
     formats, cipher = [known for known in FORMATS if known.kind in kinds], Feistel(key, step)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        suspect = pc.match_substring_regex(texts, f"[{_SIGN}]").fill_null(False)
+        suspect = pc.match_substring_regex(texts, SIGN).fill_null(False)
         rewritten = [_rewrite(value, formats, cipher) for value in texts.filter(suspect).to_pylist()]
         spans = (found for _, found in rewritten)
         return [
@@ -78,7 +87,8 @@ def pseudonymize(docs: DataFrame, key: bytes, text: str = "text", kinds: Collect
     Only valid values are replaced, by valid ones with the same separators: card numbers pass Luhn and keep their
     first digit, IBANs pass mod 97 and keep their country, social security numbers are issuable, IP addresses are
     in range, and dates exist and lie in 1900 to 2099. Phone numbers keep their zone, e-mail addresses their top-level
-    domain, and credentials their pattern of letters and digits. ``3/4/2020`` is read month first.
+    domain, and MAC addresses, credentials and private keys their pattern of letters and digits. ``3/4/2020`` is read
+    month first.
 
     Null, empty and clean texts come back unchanged with no spans. Rows are independent, so repeated ones stay.
     Names and postal addresses have no format to validate and are not found.

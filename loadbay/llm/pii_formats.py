@@ -15,6 +15,8 @@ _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # English month names; the first three letters of each are its abbreviation.
 _MONTHS = "January February March April May June July August September October November December".split()
 _SHORT_MONTHS = [name[:3] for name in _MONTHS]
+# The days of a month whose English ordinal does not end in "th".
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _ISSUED_SSN = re.compile(r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}")
 _HEX = "0123456789abcdef"
@@ -115,6 +117,10 @@ def _ipv6(match: re.Match, cipher: Feistel) -> str | None:
     return _scramble_hex(match["value"], cipher, "ipv6")
 
 
+def _mac(match: re.Match, cipher: Feistel) -> str | None:
+    return _scramble_hex(match["value"], cipher, "mac") if _digits(match["value"]) else None
+
+
 def _email(match: re.Match, cipher: Feistel) -> str | None:
     mailbox, _, suffix = match["value"].rpartition(".")
     if len(match["value"]) > 254:
@@ -122,15 +128,26 @@ def _email(match: re.Match, cipher: Feistel) -> str | None:
     return f"{_recase(mailbox, _scramble(mailbox.encode().lower().decode(), cipher, 'email'))}.{suffix}"
 
 
-def _secret(match: re.Match, cipher: Feistel) -> str | None:
+def _secret(match: re.Match, cipher: Feistel, needs: str = r"[^\W_]") -> str | None:
+    """``needs`` is what a value must hold to count. After ``password:`` only a digit tells it from a word of prose."""
+
     def beyond_hex(value: str) -> bool:
         return any(character.isalpha() and character not in _HEX for character in value.lower())
 
-    if not _digits(value := match["value"]):
+    if not re.search(needs, value := match["value"]):
         return None
     return _scramble(value, cipher, "secret", beyond_hex) if beyond_hex(value) else _scramble_hex(value, cipher, "hex")
 
 
+def _with_groups(match: re.Match, parts: dict[str, str]) -> str:
+    """The group ``value`` of a match with some of the groups inside it replaced."""
+    pieces, done = [], match.start("value")
+    for name in sorted(parts, key=match.start):
+        pieces += match.string[done : match.start(name)], parts[name]
+        done = match.end(name)
+    return "".join([*pieces, match.string[done : match.end("value")]])
+
+
 def _date(match: re.Match, cipher: Feistel) -> str | None:
     named = match["month"].isalpha()
     # 25/12/1990 can only be day first, and so must its pseudonym.
@@ -148,7 +165,9 @@ def _date(match: re.Match, cipher: Feistel) -> str | None:
     if named:
         name = (_MONTHS if match[month].title() in _MONTHS else _SHORT_MONTHS)[moved.month - 1]
         parts[month] = name.upper() if match[month].isupper() else name
-    return _refill(match["value"], (parts[part] for part in sorted(parts, key=match.start)), r"\w+")
+        if match["ending"]:
+            parts["ending"] = _ORDINAL_ENDINGS.get(moved.day, "th")
+    return _with_groups(match, parts)
 
 
 class Format(NamedTuple):
@@ -166,34 +185,46 @@ def _alone(value: str, then: str = r"(?![^\W_]|[.-]\d)") -> re.Pattern:
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = "(?P<month>{})".format("|".join(f"{name}|{name.upper()}" for name in _MONTHS + _SHORT_MONTHS))
+_ORDINAL_DAY = rf"{_DAY}(?P<ending>st|nd|rd|th)?"
 _DATE_END = r"(?:(?=T\d\d:)|(?![^\W_]|\.\d))"
 _DATE_LAYOUTS = (
     rf"{_YEAR}(?P<mark>[-/.]){_MONTH}(?P=mark){_DAY}",
     rf"{_MONTH}(?P<mark>[-/]){_DAY}(?P=mark){_YEAR}",
     rf"{_DAY}\.{_MONTH}\.{_YEAR}",
-    rf"{_MONTH_NAME}\.? {_DAY},? {_YEAR}",
-    rf"{_DAY} {_MONTH_NAME}\.?,? {_YEAR}",
+    rf"{_MONTH_NAME}\.? {_ORDINAL_DAY},? {_YEAR}",
+    rf"{_ORDINAL_DAY} (?:of )?{_MONTH_NAME}\.?,? {_YEAR}",
 )
 _EMAIL = r"(?<![\w.+-])[.+-]*+(?P<value>\w[\w.%+-]{0,63}+@(?:[^\W_][\w-]{0,62}+\.){1,8}[^\W\d_]{2,24})"
-_ASSIGNED_SECRET = (
-    r"(?i:token|secret|passw(?:or)?d|(?:api|access|private|secret)[_-]?key)[\"']?[ \t]{0,4}[=:][ \t]{0,4}[\"']?"
-    r"(?P<value>[\w+/][\w.+/-]{6,4094}[\w+/])"
-)
-_PREFIXED_SECRET = r"\b(?:AKIA|gh[oprsu]_|sk_live_|xox[abp]-)(?P<value>[\w-]{16,255})"
+_SECRET_NAME = r"(?i:token|secret|passw(?:or)?d|(?:api|access|private|secret)[_-]?key)[\"']?[ \t]{0,4}"
+_ASSIGNMENT, _SECRET_VALUE = r"[=:][ \t]{0,4}", r"(?P<value>[\w+/][\w.+/-]{6,4094}[\w+/])"
+_QUOTED_SECRET = rf"{_SECRET_NAME}{_ASSIGNMENT}(?P<quote>[\"'])(?P<value>\w[!#-&(-~]{{7,4095}})(?P=quote)"
+_BARE_SECRET = rf"(?:{_SECRET_NAME}{_ASSIGNMENT}[\"']?|Bearer ){_SECRET_VALUE}"
+# How the access keys of well-known services begin.
+_SECRET_PREFIXES = "AIza|AKIA|gh[oprsu]_|github_pat_|glpat-|sk_live_|xox[abp]-"
+_PREFIXED_SECRET = rf"\b(?:{_SECRET_PREFIXES})(?P<value>[\w-]{{16,255}})"
+_PRIVATE_KEY = r"-BEGIN (?:[A-Z]+ )?PRIVATE KEY-----(?P<value>[A-Za-z\d+/=\s]{32,8192}+)-----END"
+_MAC = r"(?i:[\da-f]{2}(?P<mark>[:-])(?:[\da-f]{2}(?P=mark)){4}[\da-f]{2})"
 _CARD = r"(?<!\+)[2-6]\d{3}(?:\d{9,15}|(?P<mark>[ -])(?:\d{4}(?P=mark)\d{4}(?P=mark)\d{1,7}|\d{6}(?P=mark)\d{4,5}))"
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ -]?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
 _OTHER_PHONE = r"\+[2-9](?:\)?[ .-]?\(?\d){7,14}"
 
+# Every value holds, or directly follows, a match of this pattern. Each choice starts with a literal character, because
+# only then does ``re`` skip other text quickly.
+SIGN = "|".join([*(rf"{first}[0-9]*" for first in "0123456789@"), r"=[ \t]*[\"']|:[ \t]*[\"']", _SECRET_PREFIXES])
+
 # Where matches overlap, the earlier format wins.
 FORMATS = (
     Format("email", re.compile(_EMAIL), _email),
-    Format("secret", re.compile(_ASSIGNED_SECRET, re.ASCII), _secret),
+    Format("secret", re.compile(_PRIVATE_KEY, re.ASCII), _secret),
+    Format("secret", re.compile(_QUOTED_SECRET, re.ASCII), _secret),
+    Format("secret", re.compile(_BARE_SECRET, re.ASCII), partial(_secret, needs=r"\d")),
     Format("secret", re.compile(_PREFIXED_SECRET, re.ASCII), _secret),
     Format("iban", _alone(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
     Format("card", _alone(_CARD), _card),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _ssn),
     Format("ip", _alone(r"\d{1,3}(?:\.\d{1,3}){3}", then=r"(?![^\W_]|\.\d)"), _ipv4),
     Format("ip", _alone(r"(?i:[\da-f]{4}(?:::?[\da-f]{1,4}){1,7})"), _ipv6),
+    Format("mac", _alone(_MAC), _mac),
     Format("phone", _alone(_NORTH_AMERICAN_PHONE), partial(_phone, kept=-10)),
     *(Format("date", _alone(layout, then=_DATE_END), _date) for layout in _DATE_LAYOUTS),
     Format("phone", _alone(_OTHER_PHONE), partial(_phone, kept=2)),

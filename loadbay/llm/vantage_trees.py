@@ -7,6 +7,10 @@ Distances over all 64 bits crowd so tightly around 32 that a radius of 4 prunes
 bits are within 1, 1 or 0 bits on one of the three thirds. So there is a tree for each third, which measures on that
 third with its small radius, and on all bits wherever that splits better.
 
+Even a radius of 1 doubles the work per fingerprint for every eight times as many. So a very large corpus gets 31 trees
+instead, each on about half of the bits, such that two close fingerprints agree on all bits of one (Pagh, SODA 2016).
+That costs more at first, but no more per fingerprint until those 2^32 values are crowded.
+
 The top of each tree is fitted on a sample, and its leaves are the shards. Every fingerprint lives in one shard and
 visits, as a guest, the earlier shards whose boundary it overlaps. Each shard continues the tree over its own
 fingerprints and streams its guests through it. The sample only balances the shards; any trees find every pair.
@@ -24,7 +28,8 @@ from loadbay.functions.buffers import offsets_of
 from loadbay.session import materialize
 
 _TREES, _LEAF_SIZE, _VANTAGE_TRIALS, _CHUNK = 3, 128, 8, 1 << 20
-_SHARD_SIZES = (1 << 10, 1 << 18)
+_LEAST_SHARD, _MOST_SHARD, _JUDGED_PER_SPLIT = 1 << 10, 1 << 18, 1 << 12
+_MOST_COVERED_RADIUS = 5
 _SAMPLED_PER_SHARD, _MOST_SAMPLED = 32, 1 << 20
 _NONE = np.empty(0, np.int64)
 
@@ -53,8 +58,21 @@ def _forest(radius: int) -> list[tuple[_Measure, _Measure]]:
     return [(_Measure(mask, (radius - tree) // trees), whole) for tree, mask in enumerate(masks)]
 
 
+def _covering_forest(radius: int) -> list[tuple[_Measure, _Measure]]:
+    """Like ``_forest``, with more trees, whose own radii are all 0.
+
+    Each bit has a label of ``radius`` + 1 binary digits, and tree ``t`` measures on the bits whose label has an odd
+    number of ones in common with ``t``. Any ``radius`` labels leave some ``t`` that is orthogonal to them all.
+    """
+    trees, whole = 2 ** (radius + 1) - 1, _Measure(np.uint64(2**64 - 1), radius)
+    labels = {1 << bit: bit % trees + 1 for bit in range(64)}
+    masks = (sum(bit for bit in labels if (labels[bit] & tree).bit_count() % 2) for tree in range(1, trees + 1))
+    return [(_Measure(np.uint64(mask), 0), whole) for mask in masks]
+
+
 def _best_split(points: np.ndarray, measure: _Measure) -> tuple[float, _Measure, np.uint64, int]:
     """Of a few vantage points, the one that leaves few comparisons and even halves, which keep the tree shallow."""
+    points = points[:: -(-len(points) // _JUDGED_PER_SPLIT)]
     trials = points[:: -(-len(points) // _VANTAGE_TRIALS)]
     distances = np.bitwise_count((trials[:, None] ^ points) & measure.mask)
     within = np.cumsum([np.bincount(row, minlength=65 + measure.radius) for row in distances], axis=1) / len(points)
@@ -152,18 +170,23 @@ def _search_shard(
         yield search(np.concatenate([residents, chunk]), _NONE, len(residents) + np.arange(len(chunk)))
 
 
-def close_links(fingerprints: DataFrame, radius: int, shard_size: int | None = None) -> DataFrame:
+def close_links(
+    fingerprints: DataFrame, radius: int, shard_size: int | None = None, cover_from: int = 1 << 28
+) -> DataFrame:
     """Links ``a``-``b`` that connect exactly the fingerprints that chains of at most ``radius`` bits connect.
 
     ``fingerprints`` is one stored column of distinct, non-null longs. Every close pair is found, but each task
-    reduces its pairs to a spanning forest, so a dense cluster gives as many links as it has members. By default
-    each tree has a shard per core, of 1,024 to 262,144 fingerprints. The sample has 32 per shard and 2^20 at most.
+    reduces its pairs to a spanning forest, so a dense cluster gives as many links per tree as it has members.
+
+    From ``cover_from`` fingerprints on, radii up to 5 use the larger forest, which connects the very same ones. By
+    default each tree has a shard per core, of 1,024 to 262,144 fingerprints for every three trees. The sample has 32
+    per shard and 2^20 at most.
     """
     cores, total = fingerprints.sparkSession.sparkContext.defaultParallelism, fingerprints.count()
-    shard_size = shard_size or int(np.clip(total // cores, *_SHARD_SIZES))
+    forest = _covering_forest(radius) if total >= cover_from and radius <= _MOST_COVERED_RADIUS else _forest(radius)
+    shard_size = shard_size or int(np.clip(total // cores, _LEAST_SHARD, _MOST_SHARD)) * max(1, len(forest) // _TREES)
     fraction = min(1.0, _SAMPLED_PER_SHARD / shard_size, _MOST_SAMPLED / max(total, 1))
     sample = fingerprints.sample(fraction, seed=0).toArrow()[0].to_numpy().view(np.uint64)
-    forest = _forest(radius)
     tops, leaves = zip(*(_grow(sample, 3 * _SAMPLED_PER_SHARD // 2, measures) for measures in forest))
     first_shards = offsets_of(leaves)
 

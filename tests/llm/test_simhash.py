@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -45,8 +46,8 @@ def test_fingerprints_follow_the_definition(spark):
         assert [row.fingerprint % 2**64 for row in found] == [simhash(value, length) for value in values]
 
 
-@pytest.mark.parametrize(("radius", "shard_size"), [(4, 100), (4, None), (9, 400), (3, 400), (1, 400)])
-def test_trees_connect_exactly_the_close_fingerprints(spark, radius, shard_size):
+def crowded_fingerprints(radius):
+    """Random ones, partners just within and just beyond the radius, a dense cluster and a chain."""
     chance = random.Random(radius)
 
     def flipped(value, bits):
@@ -57,12 +58,40 @@ def test_trees_connect_exactly_the_close_fingerprints(spark, radius, shard_size)
     prints += [flipped(prints[5], chance.randint(1, 4)) for _ in range(700)]
     for _ in range(100):
         prints.append(flipped(prints[-1], radius))
+    return prints
+
+
+def links_of(spark, prints, *settings, **options):
     rows = frame(spark, [(signed(value),) for value in set(prints)], "fingerprint bigint")
-    links = [(a % 2**64, b % 2**64) for a, b in vantage_trees.close_links(rows, radius, shard_size).collect()]
+    return [(a % 2**64, b % 2**64) for a, b in vantage_trees.close_links(rows, *settings, **options).collect()]
+
+
+@pytest.mark.parametrize(("radius", "shard_size"), [(4, 100), (4, None), (9, 400), (3, 400), (1, 400)])
+def test_trees_connect_exactly_the_close_fingerprints(spark, radius, shard_size):
+    links = links_of(spark, prints := crowded_fingerprints(radius), radius, shard_size)
     assert groups_of(prints, links) == close_groups(prints, radius)
     assert len(links) < 5 * len(prints)
 
 
+def test_the_forest_of_a_very_large_corpus_connects_the_same_fingerprints(spark):
+    links = links_of(spark, prints := crowded_fingerprints(4), 4, 800, cover_from=0)
+    assert groups_of(prints, links) == close_groups(prints, 4)
+
+
+@pytest.mark.parametrize("radius", range(5))
+def test_every_small_difference_escapes_one_covering_tree(radius):
+    differences = np.fromiter(map(sum, combinations([1 << bit for bit in range(64)], radius)), np.uint64)
+    assert np.any([differences & own.mask == 0 for own, _ in vantage_trees._covering_forest(radius)], axis=0).all()
+
+
+def test_covering_trees_deal_a_fingerprint_once_however_many_shards_there_are():
+    sample, points = np.random.default_rng(0).integers(0, 2**64, (2, 30_000), np.uint64)
+    for measures in vantage_trees._covering_forest(4)[::10]:
+        top, shards = vantage_trees._grow(sample, 48, measures)
+        visits = vantage_trees._descend(top, points, np.arange(len(points)), np.arange(0))
+        assert shards > 800 and sum(len(guests) for _, _, guests in visits) < 0.01 * len(points)
+
+
 def test_triangle_bounds_spare_most_comparisons():
     points = np.random.default_rng(0).integers(0, 2**64, 30_000, np.uint64)
     trees = (vantage_trees._grow(points, 128, measures)[0] for measures in vantage_trees._forest(4))

@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept. All but the last
 return the columns of ``documents``; other columns are dropped. ``run`` stores each stage's result as Parquet in the
-shared folder, so a lost executor repeats part of one stage at most. An empty table passes through every stage.
+shared folder, so a lost executor repeats part of one stage at most and a stopped run can be resumed. An empty table
+passes through every stage.
 """
 
 import argparse
@@ -16,7 +17,8 @@ from loadbay.llm.pii import pseudonymize
 from loadbay.llm.plans import SOURCE_WEIGHTS, piece_codec, pseudonym_key, with_size_and_quality
 from loadbay.llm.simhash import drop_near_duplicates
 from loadbay.operators.frames import spread
-from loadbay.session import build_session, materialize, new_workspace
+from loadbay.session import build_session, materialize, new_workspace, unique_name
+from loadbay.storage import Location
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
@@ -74,14 +76,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet`` in ``sf_dir``, in a new workspace under ``spark.checkpoint.dir``."""
-    workspace = new_workspace(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents.parquet`` in ``sf_dir``.
+
+    Results are stored in ``workspace``, by default a new folder under ``spark.checkpoint.dir``. Given the workspace of
+    an earlier run on the same documents and settings, it goes on after the last stage that this finished. Every
+    attempt at a stage writes a folder of its own, which counts only once a marker names it.
+    """
+    stored = Location(spark, workspace or new_workspace(spark, "corpus"))
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{workspace}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{workspace}/{name}")
+        if markers := stored.names(f"{name}-*.finished"):
+            docs = spark.read.parquet((stored / markers[0].removesuffix(".finished")).path)
+            continue
+        attempt, result = stored / unique_name(name), stage(spark, docs, sf_dir)
+        result.write.parquet(attempt.path)
+        (stored / f"{attempt.name}.finished").write_text("")
+        docs = spark.read.schema(result.schema).parquet(attempt.path)
     return docs
 
 
@@ -89,8 +100,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("folder", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the tokenized documents")
+    parser.add_argument("--workspace", help="a shared folder for the stages' results; name it again to resume")
     options = parser.parse_args()
-    run(build_session(), options.folder).write.parquet(options.output)
+    run(build_session(), options.folder, options.workspace).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -32,6 +32,31 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert ADDRESS not in private.text
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def appending(name, suffix):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.withColumn("text", F.concat("text", suffix))
+
+        return name, stage
+
+    def run(second_suffix):
+        stages = [appending("first", F.lit("1")), appending("second", second_suffix), appending("third", F.lit("3"))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/workspace").select("doc_id", "text")
+
+    frame(spark, [(1, "a", "aa", "web", 1), (2, "b", "aa", "web", 1)], COLUMNS).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    with pytest.raises(Exception, match="stopped while writing"):
+        run(F.when(F.col("doc_id") == 1, "?").otherwise(F.raise_error(F.lit("stopped while writing"))))
+    for _ in range(2):
+        assert_rows(run(F.lit("2")), [(1, "a123"), (2, "b123")])
+        assert started == ["first", "second", "second", "third"]
+
+
 @pytest.mark.parametrize(
     ("stage", "kept"),
     [

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.jobs import archive, exports, inbox, landed, payloads, summaries, upkeep
+from loadbay.jobs import archive, erasure, exports, inbox, landed, payloads, summaries, upkeep
 from loadbay.learning import codec_choice, error_groups, order_lines, volume
 from loadbay.operators import audit
 from loadbay.plans import all_plans
@@ -57,6 +57,7 @@ COMMANDS: dict[str, Callable] = {
     "migrate": upkeep.migrate_to_schema,
     "upsert-orders": upkeep.upsert_orders,
     "dedupe-orders": upkeep.dedupe_orders,
+    "erase-orders": erasure.erase_orders,
     "compact-table": upkeep.compact_table,
     "unify-feeds": upkeep.unify_feeds,
     "replay-dead-letters": upkeep.replay_dead_letters,

@@ -23,7 +23,8 @@ def archive_path(inbox: str = INBOX_FOLDER, archive: str = ARCHIVE_FOLDER) -> Co
     return F.array_join(around, archive)
 
 
-def _keep_copy(files: fs.FileSystem, path: str, copy: str) -> None:
+def keep_copy(files: fs.FileSystem, path: str, copy: str) -> None:
+    """Copy a file that is about to be replaced, whole or not at all, unless an earlier attempt has."""
     if not files.get_file_info(copy).is_file:
         draft = posixpath.join(posixpath.dirname(copy), f"_draft-{uuid.uuid4().hex}")
         files.create_dir(posixpath.dirname(copy))
@@ -63,7 +64,7 @@ def _move(files: fs.FileSystem, listed: dict, keep_in: str) -> str:
     found, kept_copy = files.get_file_info(source), f"{keep_in}/{target}"
     if found.is_file and (found.size, found.mtime_ns // 1000) == (listed["size_bytes"], listed["micros"]):
         if files.get_file_info(target).is_file:
-            _keep_copy(files, target, kept_copy)
+            keep_copy(files, target, kept_copy)
         elif folder := posixpath.dirname(target):
             files.create_dir(folder)
         try:

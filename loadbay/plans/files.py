@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.jobs import archive
+from loadbay.jobs import archive, erasure
 from loadbay.jobs.inbox import archive_inbox, land_lines, load_whole_files, reload_from_inbox, sync_bucket
 from loadbay.operators.archive import REPLACED_FOLDER
+from loadbay.operators.messages import message_orders
 from loadbay.reports import files as reports
 from loadbay.session import materialize
 from loadbay.sinks.tables import Table
@@ -79,6 +80,13 @@ def compact_archive(spark: SparkSession, folder: str) -> DataFrame:
     return archive.bundle_summary(spark, snapshot.scratch("bundles"))
 
 
+def erase_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the orders in the first shop's text messages from the table and the files, and report what is left."""
+    snapshot = Snapshot(spark, folder)
+    sent = message_orders(snapshot.table("text_messages").where("publisher = 'shop-000000'"))
+    return erasure.erase_orders(sent, snapshot.restore_orders(), snapshot.restore_bucket(), id_column="order_id")
+
+
 def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Find the files that were uploaded twice or are already archived."""
     return reports.duplicate_files(Snapshot(spark, folder).scan("bucket_files"))

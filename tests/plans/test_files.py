@@ -1,6 +1,8 @@
+from codecs import BOM_UTF8
+
 from loadbay.plans import files as plans
 from tests import rules
-from tests.support import assert_rows, grouped, rows_of, sha256, size, table_rows, valid
+from tests.support import assert_rows, grouped, lines_of, rows_of, sha256, size, table_rows, valid
 
 
 def archived(file):
@@ -72,6 +74,20 @@ def test_compact_archive(run, tables):
     assert all(bool(row.lines) <= row.bundles <= row.files for row in result)
 
 
+def test_erase_orders(run, tables):
+    sent = valid(lines_of(message for message in tables.text_messages if message.publisher == "shop-000000"))
+    ids = {line.order.order_id for line in sent}
+    removed = sum(row.order_id in ids for row in tables.order_details)
+    expected = [("order_table", removed, len(tables.order_details) - removed, None)]
+    for file in tables.json_files("input_data|archive"):
+        erased = {line.line_no for line in valid(tables.file_lines([file])) if line.order.order_id in ids}
+        lines = enumerate(file.file_bytes.removeprefix(BOM_UTF8).splitlines(keepends=True), 1)
+        data = BOM_UTF8 * file.file_bytes.startswith(BOM_UTF8) + b"".join(line for n, line in lines if n not in erased)
+        expected.append((file.file_path, len(erased), len(rules.file_lines(file.file_path, data)), sha256(data)))
+    assert removed and any(row[1] for row in expected[1:])
+    assert_rows(run(plans.erase_orders), expected)
+
+
 def test_duplicate_files(run, tables):
     expected = []
     for data, copies in grouped(tables.bucket_files, lambda file: file.file_bytes).items():

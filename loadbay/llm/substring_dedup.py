@@ -1,23 +1,28 @@
 """Remove passages that occur earlier in the corpus, found as runs of content-defined chunks with known digests.
 
-Chunks are shuffled once, as digests. Each batch first settles its own repeats, so a passage that a third of all
-documents share reaches its reducer once per batch, not once per document.
+Chunks miss the ends of a passage, and so all of one that has short words. Windows of words close that gap: those whose
+anchor occurs twice are candidates, and comparing each candidate finds a passage from its first word to its last.
+
+Chunks, anchors and candidates are shuffled once, as digests. Each batch first settles its own repeats, so a passage
+that a third of all documents share reaches its reducer once per batch, not once per document.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.buffers import slice_bounds, utf8_bytes
 from loadbay.llm.batches import spare_name, with_computed
 from loadbay.llm.chunking import CONTEXT_BYTES, chunk_bounds, digests
+from loadbay.llm.word_windows import WordWindows
 from loadbay.operators.frames import join_summary
 
-_BATCH_BYTES, _LONGEST_WORD = 16 << 20, 32
+_BATCH_BYTES, _WORD_BATCH_BYTES, _LONGEST_WORD = 16 << 20, 2 << 20, 32
 _REST_OF_WORD = re.compile(rb"(?<!\S)(?=\S)|\S{0,%d}\s+|[\x80-\xbf]*" % _LONGEST_WORD)
 _LAST_WORD = re.compile(rb"(?<=\s)\S*\Z")
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32()}))
@@ -28,56 +33,110 @@ def _pack(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return starts << 32 | ends
 
 
-def _chunks(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    """The first chunk of the batch for each digest, and then the runs of all other chunks, with null digests."""
+def _distinct_documents(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The pairs of ``doc`` and ``content`` in order, and a row for each."""
     keys, rows = np.unique(np.stack([batch["doc"], batch["content"]], axis=1), axis=0, return_index=True)
-    data, offsets = utf8_bytes(batch["text"].take(rows))
-    bounds = chunk_bounds(data, offsets, window)
-    owners = np.searchsorted(offsets, bounds[:-1], side="right") - 1
-    # A chunk includes the bytes that decided the cut before it, so that short chunks do not match by chance.
-    starts, ends = np.maximum(bounds[:-1] - CONTEXT_BYTES, offsets[owners]), bounds[1:]
-    names = digests(data, starts, ends)
+    return keys, batch.take(rows)
+
+
+def _rows(digest: pa.Array, keys: np.ndarray, spans: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"digest": digest, "doc": keys[:, 0], "content": keys[:, 1], "span": spans})
+
+
+def _settle(
+    keys: np.ndarray, names: np.ndarray, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The first range of the batch for each digest, and then the runs of all other ranges, with null digests."""
     repeated = np.ones(len(names), bool)
     repeated[np.unique(names, return_index=True)[1]] = False
-    starts, ends = starts - offsets[owners], ends - offsets[owners]
+    yield _rows(pa.array(names[~repeated]), keys[owners[~repeated]], _pack(starts, ends)[~repeated])
+    continues = repeated & np.roll(repeated, 1) & (np.diff(owners, prepend=-1) == 0) & (starts <= np.roll(ends, 1))
+    opening, closing = repeated & ~continues, repeated & ~np.roll(continues, -1)
+    yield _rows(pa.nulls(opening.sum(), pa.int64()), keys[owners[opening]], _pack(starts[opening], ends[closing]))
 
-    def rows_of(digest: pa.Array, opening: np.ndarray, closing: np.ndarray) -> pa.RecordBatch:
-        doc, content = keys[owners[opening]].T
-        span = _pack(starts[opening], ends[closing])
-        return pa.record_batch({"digest": digest, "doc": doc, "content": content, "span": span})
 
-    yield rows_of(pa.array(names[~repeated]), ~repeated, ~repeated)
-    continues = repeated & np.roll(repeated, 1) & (np.diff(owners, prepend=-1) == 0)
-    opening, closing = repeated & ~continues, repeated & ~np.roll(continues, -1)
-    yield rows_of(pa.nulls(opening.sum(), pa.int64()), opening, closing)
+def _chunks(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    """The settled chunks of a batch."""
+    keys, batch = _distinct_documents(batch)
+    data, offsets = utf8_bytes(batch["text"])
+    bounds = chunk_bounds(data, offsets, window)
+    owners = np.searchsorted(offsets, bounds[:-1], side="right") - 1
+    # A chunk includes the bytes that decided the cut before it, so that short chunks do not match by chance.
+    starts, ends = np.maximum(bounds[:-1] - CONTEXT_BYTES, offsets[owners]), bounds[1:]
+    return _settle(keys, digests(data, starts, ends), owners, starts - offsets[owners], ends - offsets[owners])
 
 
-def _repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
-    """For each ``doc`` and ``content`` that has any, the packed byte ranges of chunks that occur earlier."""
+def _anchors(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
+    """The first anchor of the batch for each digest, and then all that share theirs, with null digests.
 
-    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    An anchor's span covers the first bytes of its windows.
+    """
+    keys, batch = _distinct_documents(batch)
+    windows = WordWindows(*utf8_bytes(batch["text"]), min_words)
+    names, opening, closing = windows.anchors()
+    keys, spans = keys[windows.owners[opening]], _pack(windows.starts[opening], windows.starts[closing] + 1)
+    _, firsts, places, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+    yield _rows(pa.array(names[firsts]), keys[firsts], spans[firsts])
+    shared = counts[places] > 1
+    yield _rows(pa.nulls(shared.sum(), pa.int64()), keys[shared], spans[shared])
+
+
+def _candidates(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
+    """The settled windows of a batch that start in one of their document's ``anchored`` spans."""
+    keys, batch = _distinct_documents(batch)
+    windows = WordWindows(*utf8_bytes(batch["text"]), min_words)
+    spans, owners = batch["anchored"].flatten().to_numpy(), batch["anchored"].value_parent_indices().to_numpy()
+    lows, highs = (np.sort(_pack(owners.astype(np.int64), edge)) for edge in (spans >> 32, spans & 0xFFFFFFFF))
+    places = _pack(windows.owners, windows.starts)
+    inside = lows.searchsorted(places, "right") > highs.searchsorted(places, "right")
+    columns = windows.digests(), windows.owners, windows.starts, windows.ends
+    return _settle(keys, *(column[inside] for column in columns))
+
+
+def _recurring(docs: DataFrame, digest: Callable, batch_bytes: int, copies: Column) -> DataFrame:
+    """``doc``, ``content`` and ``span`` of the ranges from ``digest`` that are settled or have several ``copies``."""
+
+    def by_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for bounds in slice_bounds(batch["text"], _BATCH_BYTES):
-                yield from _chunks(batch[bounds], window)
+            for bounds in slice_bounds(batch["text"], batch_bytes):
+                yield from digest(batch[bounds])
 
     # Sorting makes a retried task cut the same batches, and so send the same rows to each reducer.
     in_order = docs.sortWithinPartitions("doc", "content")
-    chunks = in_order.mapInArrow(chunk, "digest bigint, doc bigint, content bigint, span bigint")
+    ranges = in_order.mapInArrow(by_slices, "digest bigint, doc bigint, content bigint, span bigint")
     # Repeats that are settled already only pass through, under a key that spreads them.
     key = F.coalesce("digest", F.xxhash64("doc", "content", "span"))
-    chunks = chunks.withColumns({"settled": F.isnull("digest"), "digest": key})
-    place = F.rank().over(Window.partitionBy("digest").orderBy("doc", "content", "span"))
-    repeats = chunks.withColumn("place", place).where("settled OR place > 1")
-    return repeats.groupBy("doc", "content").agg(F.collect_set("span"))
-
-
-def _passages(text: bytes, ranges: np.ndarray, min_bytes: int) -> Iterator[tuple[int, int]]:
-    """The long runs of touching ranges, narrowed to whole words, or to whole characters where no space is near."""
+    ranges = ranges.withColumns({"settled": F.isnull("digest"), "digest": key})
+    return ranges.withColumn("copies", copies).where("settled OR copies > 1").select("doc", "content", "span")
+
+
+def _repeated_ranges(docs: DataFrame, window: int, min_words: int) -> DataFrame:
+    """For each ``doc`` and ``content`` with any, the packed byte ranges of chunks and of windows that occur earlier."""
+    alike, texts = Window.partitionBy("digest"), docs.select("doc", "content", "text")
+    in_all, so_far = F.count("*").over(alike), F.rank().over(alike.orderBy("doc", "content", "span"))
+    chunks = _recurring(texts, partial(_chunks, window=window), _BATCH_BYTES, so_far)
+    anchors = _recurring(texts, partial(_anchors, min_words=min_words), _WORD_BATCH_BYTES, in_all)
+    anchored = anchors.groupBy("doc", "content").agg(F.collect_set("span").alias("anchored"))
+    suspects = join_summary(docs, anchored, ["doc", "content"])
+    windows = _recurring(suspects, partial(_candidates, min_words=min_words), _WORD_BATCH_BYTES, so_far)
+    repeats = chunks.unionByName(windows.withColumnRenamed("span", "words"), allowMissingColumns=True)
+    return repeats.groupBy("doc", "content").agg(F.collect_set("span"), F.collect_set("words"))
+
+
+def _runs(ranges: np.ndarray, min_bytes: int = 0) -> list[tuple[int, int]]:
+    """The start and end of each run of touching ranges that has at least ``min_bytes``."""
+    if not len(ranges):
+        return []
     ranges = np.sort(ranges)
     starts, ends = ranges >> 32, np.maximum.accumulate(ranges & 0xFFFFFFFF)
     gaps = starts[1:] > ends[:-1]
     starts, ends = starts[np.append(True, gaps)], ends[np.append(gaps, True)]
-    for start, end in np.stack([starts, ends], axis=1)[ends - starts >= min_bytes].tolist():
+    return np.stack([starts, ends], axis=1)[ends - starts >= min_bytes].tolist()
+
+
+def _passages(text: bytes, ranges: np.ndarray, min_bytes: int) -> Iterator[tuple[int, int]]:
+    """The long runs of touching ranges, narrowed to whole words, or to whole characters where no space is near."""
+    for start, end in _runs(ranges, min_bytes):
         if start:
             start = _REST_OF_WORD.match(text, start).end()
         if end < len(text) and (word := _LAST_WORD.search(text, max(0, end - _LONGEST_WORD), end)):
@@ -88,7 +147,7 @@ def _passages(text: bytes, ranges: np.ndarray, min_bytes: int) -> Iterator[tuple
             yield start, end
 
 
-def _cut(text: bytes, passages: Iterator[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
+def _cut(text: bytes, passages: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
     kept, spans, done, characters = [], [], 0, 0
     for start, end in passages:
         kept.append(text[done:start])
@@ -99,35 +158,48 @@ def _cut(text: bytes, passages: Iterator[tuple[int, int]]) -> tuple[bytes, list[
 
 
 def remove_repeated_passages(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_bytes: int = 192, window: int = 48
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    min_bytes: int = 192,
+    window: int = 48,
+    min_words: int = 51,
 ) -> DataFrame:
     """Cut repeats out of ``text`` and add ``removed_spans`` and ``removed_chars``, replacing such columns.
 
-    A chunk is a repeat if its digest occurs earlier in the same text or in a document with a smaller integer id, and
-    runs of repeats of at least ``min_bytes`` go. So the first copy of a passage stays, and stock phrases stay
-    everywhere. Up to about ``window`` bytes remain at each end of a later copy; with the defaults a passage is
-    caught from about 290 bytes, or 50 words. Spans give ``start`` (from 0) and ``length`` in code points of the old
-    text.
+    A repeat also starts earlier in the same text or occurs in a document with a smaller integer id. Every repeat of
+    at least ``min_words`` words goes, from its first word to its last, whatever white space parts them. So do runs of
+    repeated chunks of at least ``min_bytes``, which catch long words and text without spaces: with the defaults from
+    about 290 bytes, leaving up to about ``window`` bytes at each end. So the first copy of a passage stays, unless it
+    overlaps the next, and stock phrases stay everywhere. Spans give ``start`` (from 0) and ``length`` in code points
+    of the old text.
 
     Every row stays, even if its text ends up empty. Null and empty texts come back as they are with no spans. Null ids
     come last, and texts under one id are ordered by a hash. Rows equal in id and text are one document and get the
     same result.
     """
-    doc, content, ranges = map(spare_name, ("doc", "content", "ranges"))
+    doc, content, chunks, windows = map(spare_name, ("doc", "content", "chunks", "windows"))
     order = F.coalesce(F.col(doc_id).cast("bigint"), F.lit(2**63 - 1))
     keyed = docs.withColumns({doc: order, content: F.xxhash64(text)})
     body = F.col(text).cast("binary")
-    repeats = _repeated_ranges(keyed.select(doc, content, body).toDF("doc", "content", "text"), window)
-    joined = join_summary(keyed, repeats.toDF(doc, content, ranges), [doc, content], "left")
+    # With the id kept, both joins read the same columns of a table of ids and texts, and share one shuffle of it.
+    bodies = keyed.select(doc_id, doc, content, body).toDF("id", "doc", "content", "text")
+    repeats = _repeated_ranges(bodies, window, min_words)
+    joined = join_summary(keyed, repeats.toDF(doc, content, chunks, windows), [doc, content], "left")
+
+    def cut(value: bytes, own_chunks: np.ndarray, own_windows: np.ndarray) -> tuple[bytes, list[tuple[int, int]]]:
+        passages = np.array([_pack(*passage) for passage in _passages(value, own_chunks, min_bytes)], np.int64)
+        return _cut(value, _runs(np.concatenate([passages, own_windows])))
 
-    def compute(texts: pa.Array, found: pa.ListArray) -> list[pa.Array]:
+    def compute(texts: pa.Array, *found: pa.ListArray) -> list[pa.Array]:
         results = [
-            _cut(value, _passages(value, own.values.to_numpy(), min_bytes)) if value and own.is_valid else (value, [])
-            for value, own in zip(texts.to_pylist(), found)
+            cut(value, *(ranges.values.to_numpy() for ranges in own)) if value and own[0].is_valid else (value, [])
+            for value, *own in zip(texts.to_pylist(), *found)
         ]
         kept, spans = zip(*results)
         removed = [sum(length for _, length in own) for own in spans]
         return [pa.array(kept, pa.binary()).view(pa.string()), pa.array(spans, _SPANS), pa.array(removed)]
 
     fields = {text: pa.string(), "removed_spans": _SPANS, "removed_chars": pa.int64()}
-    return with_computed(joined, [body, F.col(ranges)], compute, fields).drop(doc, content, ranges)
+    sources = [body, F.col(chunks), F.col(windows)]
+    return with_computed(joined, sources, compute, fields).drop(doc, content, chunks, windows)

@@ -1,4 +1,6 @@
 import random
+import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +59,40 @@ def test_repeats_within_a_text_go_in_whole_words_or_characters(spark):
     assert spaceless.startswith(unspaced) and len(spaceless) < 360
 
 
+@pytest.mark.parametrize("letters", [(1, 1), (2, 4)])
+def test_a_passage_of_51_short_words_goes_from_end_to_end(spark, letters):
+    chance = random.Random(4)
+
+    def words(count, sizes):
+        return " ".join("".join(chance.choices(string.ascii_letters, k=chance.randint(*sizes))) for _ in range(count))
+
+    passages = [words(51, letters) for _ in range(100)] + [words(50, (1, 2)) for _ in range(20)]
+    copies = [gap + passage + gap for gap in "\n " for passage in passages]
+    values = [f"{number}<{copy}>{number}" for number, copy in enumerate(copies)]
+    rows = in_id_order(remove_repeated_passages(texts(spark, values)))
+    assert [row.text for row in rows[:120] + rows[220:]] == values[:120] + values[220:]
+    for row, passage in zip(rows[120:220], passages):
+        assert (row.text, row.removed_spans) == (f"{row.doc_id}<  >{row.doc_id}", [(5, len(passage))])
+
+
+def test_exactly_the_words_of_repeated_windows_go(spark):
+    chance, stock = random.Random(5), [prose(9, 150, "cc").split(), ["a"] * 70, ["to", "be", "or"] * 25]
+    values, expected, seen = [], [], set()
+    for _ in range(300):
+        pieces = (own[chance.randrange(40) :][: chance.randrange(90)] for own in chance.choices(stock, k=3))
+        words = [word for piece in pieces for word in piece]
+        values.append("".join(word + chance.choice([" ", " ", "\n\n", "\xa0", "\u3000"]) for word in words))
+        places, removed = [word.span() for word in re.finditer(r"\S+", values[-1])], set()
+        for at in range(len(words) - 50):
+            if (passage := tuple(words[at : at + 51])) in seen:
+                removed.update(range(places[at][0], places[at + 50][1]))
+            seen.add(passage)
+        expected.append(removed)
+    # No run of chunks is this long, so only the rule for words applies.
+    rows = in_id_order(remove_repeated_passages(texts(spark, values, 7), min_bytes=10**6))
+    assert [{at for start, size in row.removed_spans for at in range(start, start + size)} for row in rows] == expected
+
+
 def test_a_hot_passage_leaves_a_batch_once():
     rows = {"doc": range(300), "content": [0] * 300, "text": [prose(6, 100)] * 300}
     firsts, repeats = _chunks(pa.record_batch(rows), 48)

@@ -1,9 +1,10 @@
 """Remove passages that occur earlier in the corpus, found as runs of content-defined chunks with known digests.
 
-Chunks miss the ends of a passage, and so all of one that has short words. Windows of words close that gap: those whose
-anchor occurs twice are candidates, and comparing each candidate finds a passage from its first word to its last.
+Chunks miss the ends of a passage, and so all of one that has short words. Windows of words close that gap. Neighbours
+that share an anchor are a stretch, and a stretch that occurs earlier is a repeat as a whole. Where an anchor has unlike
+stretches, as at the ends of a passage, their windows are candidates and are compared one by one.
 
-Chunks, anchors and candidates are shuffled once, as digests. Each batch first settles its own repeats, so a passage
+Chunks, stretches and candidates are shuffled once, as digests. Each batch first settles its own repeats, so a passage
 that a third of all documents share reaches its reducer once per batch, not once per document.
 """
 
@@ -13,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.buffers import slice_bounds, utf8_bytes
@@ -43,12 +44,18 @@ def _rows(digest: pa.Array, keys: np.ndarray, spans: np.ndarray) -> pa.RecordBat
     return pa.record_batch({"digest": digest, "doc": keys[:, 0], "content": keys[:, 1], "span": spans})
 
 
+def _repeats(names: np.ndarray) -> np.ndarray:
+    """Which digests are not the first of their value."""
+    repeated = np.ones(len(names), bool)
+    repeated[np.unique(names, return_index=True)[1]] = False
+    return repeated
+
+
 def _settle(
     keys: np.ndarray, names: np.ndarray, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """The first range of the batch for each digest, and then the runs of all other ranges, with null digests."""
-    repeated = np.ones(len(names), bool)
-    repeated[np.unique(names, return_index=True)[1]] = False
+    repeated = _repeats(names)
     yield _rows(pa.array(names[~repeated]), keys[owners[~repeated]], _pack(starts, ends)[~repeated])
     continues = repeated & np.roll(repeated, 1) & (np.diff(owners, prepend=-1) == 0) & (starts <= np.roll(ends, 1))
     opening, closing = repeated & ~continues, repeated & ~np.roll(continues, -1)
@@ -66,35 +73,36 @@ def _chunks(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     return _settle(keys, digests(data, starts, ends), owners, starts - offsets[owners], ends - offsets[owners])
 
 
-def _anchors(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
-    """The first anchor of the batch for each digest, and then all that share theirs, with null digests.
+def _stretches(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
+    """The settled stretches of a batch. The first that has an ``anchor`` names it.
 
-    An anchor's span covers the first bytes of its windows.
+    Unlike stretches that share an anchor within the batch are candidates already, and each gets a row without one.
     """
     keys, batch = _distinct_documents(batch)
     windows = WordWindows(*utf8_bytes(batch["text"]), min_words)
-    names, opening, closing = windows.anchors()
-    keys, spans = keys[windows.owners[opening]], _pack(windows.starts[opening], windows.starts[closing] + 1)
-    _, firsts, places, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
-    yield _rows(pa.array(names[firsts]), keys[firsts], spans[firsts])
-    shared = counts[places] > 1
-    yield _rows(pa.nulls(shared.sum(), pa.int64()), keys[shared], spans[shared])
+    anchors, opening, closing = windows.anchors()
+    names = np.add.reduceat(windows.digests(), opening)
+    distinct, repeats = _settle(keys, names, windows.owners[opening], windows.starts[opening], windows.ends[closing])
+    anchors, firsts, places, counts = np.unique_all(anchors[~_repeats(names)])
+    yield distinct.take(firsts).append_column("anchor", pa.array(anchors))
+    for rows in (distinct.filter(counts[places] > 1), repeats):
+        yield rows.append_column("anchor", pa.nulls(len(rows), pa.int64()))
 
 
 def _candidates(batch: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
-    """The settled windows of a batch that start in one of their document's ``anchored`` spans."""
+    """The settled windows of a batch that lie within one of their document's ``stretches``."""
     keys, batch = _distinct_documents(batch)
     windows = WordWindows(*utf8_bytes(batch["text"]), min_words)
-    spans, owners = batch["anchored"].flatten().to_numpy(), batch["anchored"].value_parent_indices().to_numpy()
+    spans, owners = batch["stretches"].flatten().to_numpy(), batch["stretches"].value_parent_indices().to_numpy()
     lows, highs = (np.sort(_pack(owners.astype(np.int64), edge)) for edge in (spans >> 32, spans & 0xFFFFFFFF))
-    places = _pack(windows.owners, windows.starts)
-    inside = lows.searchsorted(places, "right") > highs.searchsorted(places, "right")
+    begun = lows.searchsorted(_pack(windows.owners, windows.starts), "right")
+    inside = begun > highs.searchsorted(_pack(windows.owners, windows.ends))
     columns = windows.digests(), windows.owners, windows.starts, windows.ends
     return _settle(keys, *(column[inside] for column in columns))
 
 
-def _recurring(docs: DataFrame, digest: Callable, batch_bytes: int, copies: Column) -> DataFrame:
-    """``doc``, ``content`` and ``span`` of the ranges from ``digest`` that are settled or have several ``copies``."""
+def _digested(docs: DataFrame, digest: Callable, batch_bytes: int, key: str = "digest") -> DataFrame:
+    """The rows that ``digest`` gives for all batches. Those that come without a ``key`` are marked as ``settled``."""
 
     def by_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,24 +110,39 @@ def _recurring(docs: DataFrame, digest: Callable, batch_bytes: int, copies: Colu
                 yield from digest(batch[bounds])
 
     # Sorting makes a retried task cut the same batches, and so send the same rows to each reducer.
-    in_order = docs.sortWithinPartitions("doc", "content")
-    ranges = in_order.mapInArrow(by_slices, "digest bigint, doc bigint, content bigint, span bigint")
-    # Repeats that are settled already only pass through, under a key that spreads them.
-    key = F.coalesce("digest", F.xxhash64("doc", "content", "span"))
-    ranges = ranges.withColumns({"settled": F.isnull("digest"), "digest": key})
-    return ranges.withColumn("copies", copies).where("settled OR copies > 1").select("doc", "content", "span")
+    in_order = docs.withColumn("text", F.col("text").cast("binary")).sortWithinPartitions("doc", "content")
+    names = dict.fromkeys(["digest", "doc", "content", "span", key])
+    ranges = in_order.mapInArrow(by_slices, ", ".join(f"{name} bigint" for name in names))
+    # Rows that are settled already only pass through, under a key that spreads them.
+    return ranges.withColumns({"settled": F.isnull(key), key: F.coalesce(key, F.xxhash64("doc", "content", "span"))})
 
 
 def _repeated_ranges(docs: DataFrame, window: int, min_words: int) -> DataFrame:
-    """For each ``doc`` and ``content`` with any, the packed byte ranges of chunks and of windows that occur earlier."""
-    alike, texts = Window.partitionBy("digest"), docs.select("doc", "content", "text")
-    in_all, so_far = F.count("*").over(alike), F.rank().over(alike.orderBy("doc", "content", "span"))
-    chunks = _recurring(texts, partial(_chunks, window=window), _BATCH_BYTES, so_far)
-    anchors = _recurring(texts, partial(_anchors, min_words=min_words), _WORD_BATCH_BYTES, in_all)
-    anchored = anchors.groupBy("doc", "content").agg(F.collect_set("span").alias("anchored"))
-    suspects = join_summary(docs, anchored, ["doc", "content"])
-    windows = _recurring(suspects, partial(_candidates, min_words=min_words), _WORD_BATCH_BYTES, so_far)
-    repeats = chunks.unionByName(windows.withColumnRenamed("span", "words"), allowMissingColumns=True)
+    """For each ``doc`` and ``content`` with any, the packed byte ranges of chunks and of words that occur earlier.
+
+    The columns of ``docs`` are the id, the text and those two, under any names.
+    """
+
+    def placed(ranges: DataFrame, *alike: str) -> DataFrame:
+        return ranges.withColumn("place", F.rank().over(Window.partitionBy(*alike).orderBy("doc", "content", "span")))
+
+    def later_copies(ranges: DataFrame) -> DataFrame:
+        return placed(ranges, "digest").where("settled OR place > 1").select("doc", "content", "span")
+
+    names, keys = ("id", "text", "doc", "content"), docs.columns[2:]
+    chunks = later_copies(_digested(docs.toDF(*names).drop("id"), partial(_chunks, window=window), _BATCH_BYTES))
+    by_stretch, by_window = (partial(digest, min_words=min_words) for digest in (_stretches, _candidates))
+    stretches = _digested(docs.toDF(*names).drop("id"), by_stretch, _WORD_BATCH_BYTES, "anchor")
+    # Repeats and candidates are both read from this one shuffle.
+    stretches, anchor = stretches.repartition("anchor"), Window.partitionBy("anchor")
+    stretches = stretches.withColumn("unlike", F.min("digest").over(anchor) < F.max("digest").over(anchor))
+    stretches, is_repeat = placed(stretches, "anchor", "digest"), F.expr("settled AND digest IS NULL OR place > 1")
+    unsure = stretches.where(~is_repeat).where("settled OR unlike").groupBy("doc", "content").agg(F.collect_set("span"))
+    # A table of ids and texts enters this join just as it enters the last one, so both share one shuffle of it.
+    suspects = join_summary(docs, unsure.toDF(*keys, spare_name("stretches")), keys).toDF(*names, "stretches")
+    words = later_copies(_digested(suspects, by_window, _WORD_BATCH_BYTES))
+    words = words.union(stretches.where(is_repeat).select(words.columns)).withColumnRenamed("span", "words")
+    repeats = chunks.unionByName(words, allowMissingColumns=True)
     return repeats.groupBy("doc", "content").agg(F.collect_set("span"), F.collect_set("words"))
 
 
@@ -182,9 +205,7 @@ def remove_repeated_passages(
     order = F.coalesce(F.col(doc_id).cast("bigint"), F.lit(2**63 - 1))
     keyed = docs.withColumns({doc: order, content: F.xxhash64(text)})
     body = F.col(text).cast("binary")
-    # With the id kept, both joins read the same columns of a table of ids and texts, and share one shuffle of it.
-    bodies = keyed.select(doc_id, doc, content, body).toDF("id", "doc", "content", "text")
-    repeats = _repeated_ranges(bodies, window, min_words)
+    repeats = _repeated_ranges(keyed.select(doc_id, text, doc, content), window, min_words)
     joined = join_summary(keyed, repeats.toDF(doc, content, chunks, windows), [doc, content], "left")
 
     def cut(value: bytes, own_chunks: np.ndarray, own_windows: np.ndarray) -> tuple[bytes, list[tuple[int, int]]]:

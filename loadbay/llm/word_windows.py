@@ -1,6 +1,6 @@
 """Digests of all windows of a number of words, and anchors that tell which of them can have a copy.
 
-A window's anchor is the half-length run of its words with the least digest. It depends on the window alone, so equal
+A window's anchor is the quarter-length run of its words with the least digest. It depends on the window alone, so equal
 windows have equal anchors however short or repetitive their words are, and neighbouring windows mostly share one.
 """
 
@@ -68,7 +68,7 @@ class WordWindows:
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The digest of each anchor, and the first and last of the windows that share it."""
-        length = (self._size + 1) // 2
+        length = (self._size + 3) // 4
         runs = _over_runs(_chain, self._words, length)
         ranked = runs >> 32 << 32 | np.arange(len(runs), dtype=np.uint64)
         picks = _over_runs(np.minimum, ranked, self._size - length + 1)[self._firsts].view(np.int64) & 0xFFFFFFFF

@@ -70,6 +70,19 @@ def test_a_conversation_is_rendered_with_its_loss_mask(spark):
     assert [row.formatted[start:][:length] for start, length in row.loss_spans] == ["Hello"]
 
 
+def test_a_long_conversation_is_hashed_without_gathering_its_parts(spark):
+    template, count = ChatTemplate(), 25_000
+    header = f"{template.start}assistant{template.separator}"
+    bodies = [f"answer {part} é" for part in range(count)]
+    spans = [[{"start": len(header), "length": len(body)}] for body in bodies]
+    rows = [(7, part, header + body + template.end, spans[part], False) for part, body in enumerate(bodies)]
+    columns = "conv_id int, part bigint, formatted string, loss_spans array<struct<start int, length int>>"
+    digests = conversation_digests(frame(spark, rows[::-1], f"{columns}, is_whole boolean"))
+    assert not plan_nodes(digests, "collect_list")
+    lines, loss = "".join(f"assistant\n{body}\n" for body in bodies), "".join(bodies)
+    assert_rows(digests, [(7, count, sha256(lines), len(loss), sha256(loss), sum(len(row[2]) for row in rows))])
+
+
 def test_odd_events_have_defined_results(spark):
     long = "word " * 400_000
     events = [

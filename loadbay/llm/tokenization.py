@@ -1,11 +1,10 @@
 """SentencePiece encoding and decoding of a text column, on the ``tokenizers`` library.
 
 The model file is parsed and rebuilt once and broadcast; its size is that of the vocabulary. Where the vocabulary
-proves that no piece joins two words, a task encodes each of its common words only once. That leaves time to
-compare everything that is encoded with the ``sentencepiece`` library.
+proves that no piece joins two words, a task encodes each of its common words only once. The joined ids of
+every text are compared with those that the ``sentencepiece`` library gives for the whole text.
 """
 
-import operator
 import os
 import re
 from pathlib import Path
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from loadbay.functions.buffers import from_bytes, offsets_of, run_sums, slice_bounds, utf8_bytes
+from loadbay.functions.buffers import from_bytes, offsets_of, slice_bounds, utf8_bytes
 from loadbay.functions.text import read_utf8
 from loadbay.llm.batches import with_computed
 from loadbay.llm.piece_model import METASPACE, PieceModel
@@ -41,31 +40,35 @@ def _split_words(texts: pa.Array) -> pa.ListArray:
 
 
 class _UnitEncoder:
-    """Encodes words or whole texts with both libraries. Each task remembers its first few megabytes of them."""
+    """Encodes words or whole texts. Each task remembers its first few megabytes of them."""
 
     def __init__(self, libraries: Broadcast, threads: int):
         self._libraries, self._threads = libraries, threads
-        self._known = pa.array([], pa.large_binary()), pa.array([], _IDS), np.empty(0, bool)
+        self._known = pa.array([], pa.large_binary()), pa.array([], _IDS)
 
-    def _encode(self, texts: list[str]) -> tuple[pa.ListArray, list[bool]]:
+    def _encode(self, texts: list[str]) -> pa.ListArray:
         # The library sizes its thread pool from these when a worker first uses it.
         os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(self._threads))
-        tokenizer, original = self._libraries.value
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return pa.array(ids, _IDS), [*map(operator.ne, ids, original.encode(texts, num_threads=1))]
+        tokenizer, _ = self._libraries.value
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _IDS)
 
-    def __call__(self, units: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """The ids of each unit, and whether the original library gives other ones."""
-        known, known_ids, known_differs = self._known
+    def __call__(self, units: pa.Array) -> pa.ListArray:
+        """The ids of each unit."""
+        known, known_ids = self._known
         distinct = pa.concat_arrays([known, units.cast(known.type)]).dictionary_encode()
         new = distinct.dictionary[len(known) :].cast(pa.large_string())
         found = (self._encode(new[bounds].to_pylist()) for bounds in slice_bounds(new, _CALL_BYTES))
-        ids, differs = zip((known_ids, known_differs), *found)
-        ids, differs = pa.concat_arrays(ids), np.concatenate(differs)
+        ids = pa.concat_arrays([known_ids, *found])
         remembered = next(slice_bounds(distinct.dictionary, _REMEMBERED_BYTES))
-        self._known = distinct.dictionary[remembered], ids[remembered], differs[remembered]
-        places = distinct.indices[len(known) :].to_numpy()
-        return ids.take(places), differs[places]
+        self._known = distinct.dictionary[remembered], ids[remembered]
+        return ids.take(distinct.indices[len(known) :].to_numpy())
+
+
+def _parity(texts: pa.Array, ids: pa.ListArray, original: SentencePieceProcessor) -> pa.Array:
+    """Whether the original library gives these ids for each whole text."""
+    pairs = zip(texts.to_pylist(), ids)
+    return pa.array([text is None or original.encode(text) == own.values.to_numpy().tolist() for text, own in pairs])
 
 
 def _decode(ids: pa.ListArray, surfaces: pa.Array, padding: str | None) -> pa.Array:
@@ -105,24 +108,24 @@ class PieceCodec:
     def encode(self, docs: DataFrame, text: str = "text", threads: int = 2) -> DataFrame:
         """Add ``token_ids``, ``n_tokens``, ``parity`` and ``round_trip`` to every row, replacing such columns.
 
-        ``parity`` says that the ``sentencepiece`` library gives the same ids, and ``round_trip`` that they decode to
-        the very text, which a model's normaliser or a literal ``▁`` can rightly prevent. No start or end id is added
-        and nothing is truncated. An empty text has no ids; a null text has null ids and 0 tokens; both pass both
-        checks. Rows are independent, so repeated ones stay. Each task encodes on ``threads`` threads.
+        ``parity`` says that the ``sentencepiece`` library gives the same ids for the whole text, and ``round_trip``
+        that they decode to the very text, which a model's normaliser or a literal ``▁`` can rightly prevent. No start
+        or end id is added and nothing is truncated. An empty text has no ids; a null text has null ids and 0 tokens;
+        both pass both checks. Rows are independent, so repeated ones stay. Each task encodes on ``threads`` threads.
         """
-        surfaces, by_word, padding = self._surfaces, self._by_word, self._padding
-        encode_units = _UnitEncoder(self._libraries, threads)
+        libraries, surfaces, by_word, padding = self._libraries, self._surfaces, self._by_word, self._padding
+        encode_units = _UnitEncoder(libraries, threads)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             whole = np.arange(len(texts) + 1)
             units = _split_words(texts) if by_word else pa.ListArray.from_arrays(whole, texts.fill_null(""))
-            (unit_ids, differs), bounds = encode_units(units.flatten()), units.offsets.to_numpy()
+            unit_ids, bounds = encode_units(units.flatten()), units.offsets.to_numpy()
             offsets = unit_ids.offsets.to_numpy()[bounds]
             ids = pa.ListArray.from_arrays(offsets, unit_ids.values, mask=texts.is_null())
-            parity = run_sums(differs, bounds) == 0
+            parity = _parity(texts, ids, libraries.value[1])
             decoded = [_decode(ids[part], surfaces.value, padding) for part in slice_bounds(ids, _DECODED_IDS)]
             round_trip = pc.equal(pa.concat_arrays(decoded), texts).fill_null(True)
-            return [ids, pa.array(np.diff(offsets)), pa.array(parity), round_trip]
+            return [ids, pa.array(np.diff(offsets)), parity, round_trip]
 
         fields = {"token_ids": _IDS, "n_tokens": pa.int64(), "parity": pa.bool_(), "round_trip": pa.bool_()}
         return with_computed(docs, [read_utf8(F.col(text))], compute, fields, _BATCH_BYTES)

@@ -74,6 +74,13 @@ def test_a_wrongly_rebuilt_model_fails_the_parity_check(spark, monkeypatch):
     assert [row.parity for row in rows] == [True, False]
 
 
+def test_a_wrong_split_into_words_fails_the_parity_check(spark, monkeypatch):
+    # This model adds no leading space, so splitting loses the spaces although each word alone is encoded rightly.
+    monkeypatch.setattr(PieceModel, "encodes_words_alone", True)
+    codec = PieceCodec(spark, unigram_model(normaliser=field(3, field(3, 0) + field(4, 0))))
+    assert [row.parity for row in in_id_order(codec.encode(texts(spark, ["ab", "a b"])))] == [True, False]
+
+
 @pytest.mark.parametrize(
     "options",
     [

@@ -11,6 +11,7 @@ import posixpath
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from hashlib import sha256
 from itertools import islice
 
@@ -36,7 +37,7 @@ _WILDCARDS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 # Work is dealt out in tasks of about this many bytes, and opening a file counts like reading that many.
 _TASK_BYTES, OPENING_BYTES = 128 << 20, 16 << 10
-_LISTING_PAGE, _MOST_LISTERS = 1000, 32
+_LISTING_PAGE, _MOST_LISTERS, _DEALT_LEVELS = 1000, 32, 3
 
 FileAction = Callable[[fs.FileSystem, dict], Iterable[tuple]]
 
@@ -67,6 +68,10 @@ def _files_among(files: fs.FileSystem, entries: Iterable[fs.FileInfo], recursive
             yield from _files_among(files, _list_share(files, entry.path), recursive)
 
 
+def _described(file: fs.FileInfo) -> tuple[str, int, int]:
+    return file.path, file.size, file.mtime_ns // 1000
+
+
 def _line_start(file: pa.NativeFile, offset: int) -> int:
     """The first offset, from the given one on, at which a line starts."""
     step = 1 << 16
@@ -164,23 +169,46 @@ class Bucket:
         """``file_path``, ``size_bytes`` and ``modified_at`` of each matching file, empty ones included.
 
         Tasks share the entries of a mounted folder, and the trees below them, by a hash of the name. PyArrow gives a
-        folder of any other store only as a whole, so there one task lists and the manifest is spread afterwards.
+        folder of any other store only as a whole, so there each folder takes one task, and the subfolders of the first
+        few levels are dealt out anew. A task that gets a folder of the last of those levels lists all that is below it.
         Every action lists again, so store the manifest before relying on it twice.
         """
         folder = re.split(r"[*?]", pattern)[0].rpartition("/")[0]
         recursive = bool(re.search(r"/|\*\*", pattern.removeprefix(f"{folder}/")))
         tasks = min(self.spark.sparkContext.defaultParallelism, _MOST_LISTERS)
         shares = tasks if self.store.is_mounted else 1
+        fields = {"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
 
         def list_files(files: fs.FileSystem, share: dict) -> Iterator[tuple]:
-            found = _files_among(files, _list_share(files, folder, share["id"], shares), recursive)
-            return ((info.path, info.size, info.mtime_ns // 1000) for info in found)
+            return map(_described, _files_among(files, _list_share(files, folder, share["id"], shares), recursive))
 
-        fields = {"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
-        listed = self.for_each(self.spark.range(0, shares, 1, shares), list_files, **fields)
-        listed = listed.where(matches(pattern)).drop("id")
+        if recursive and not self.store.is_mounted:
+            listed = self._list_by_folder(folder, tasks, fields)
+        else:
+            listed = self.for_each(self.spark.range(0, shares, 1, shares), list_files, **fields)
+        listed = listed.where(matches(pattern)).select(*fields)
         return listed if shares == tasks else listed.repartition(tasks, "file_path")
 
+    def _list_by_folder(self, top: str, tasks: int, fields: dict[str, pa.DataType]) -> DataFrame:
+        """All files below a folder. Until it is listed, a subfolder is a row without a size."""
+
+        def descend(files: fs.FileSystem, entry: dict, to_the_end: bool) -> Iterator[tuple]:
+            if entry["size_bytes"] is not None:
+                yield tuple(entry.values())
+                return
+            found = _list_share(files, entry["file_path"])
+            for info in _files_among(files, found, recursive=True) if to_the_end else found:
+                if info.is_file:
+                    yield _described(info)
+                elif info.type == fs.FileType.Directory:
+                    yield info.path, None, None
+
+        entries = self.spark.range(0, 1, 1, 1).select(F.lit(top), *[F.lit(None).cast("bigint")] * 2).toDF(*fields)
+        for _ in range(_DEALT_LEVELS):
+            entries = self.for_each(entries, partial(descend, to_the_end=False), **fields)
+            entries = entries.repartition(tasks, "file_path")
+        return self.for_each(entries, partial(descend, to_the_end=True), **fields)
+
     def _ranges(self, manifest: DataFrame) -> tuple[DataFrame, int, bool]:
         """The byte ranges of the files, the number of tasks to read them in, and whether any file has several."""
         size = F.col("size_bytes")

@@ -1,8 +1,10 @@
 import gzip
 import os
 import random
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loadbay.operators.archive import move_files, plan_moves
@@ -96,6 +98,26 @@ def test_a_flat_folder_is_listed_by_many_tasks(spark, tmp_path):
     assert len(shares) == min(spark.sparkContext.defaultParallelism, 32)
 
 
+def test_the_subfolders_of_a_remote_store_are_listed_by_many_tasks(spark, tmp_path):
+    names = [f"in/only/{number}/a.json" for number in range(40)] + ["top.json", "in/b.json", "in/1/2/3/4/5/c.json"]
+    write_files(tmp_path / "store", {name: name for name in names} | {"in/empty.json": "", "in/other.txt": ""})
+    (calls := tmp_path / "calls").mkdir()
+    mounted, remote = (Bucket(spark, str(tmp_path / "store")) for _ in range(2))
+    store = mounted.store
+
+    def list_whole_folder(selector):
+        if selector.base_dir.startswith("in/only/"):
+            (calls / str(TaskContext.get().partitionId())).touch()
+        return store.open().get_file_info(selector)
+
+    files = SimpleNamespace(base_fs=None, get_file_info=list_whole_folder)
+    remote.store = SimpleNamespace(is_mounted=False, open=lambda: files)
+    for pattern, count in {"**/*.json": 44, "in/*/*/a.json": 40, "missing/**": 0}.items():
+        listed = sorted(remote.manifest(pattern).collect())
+        assert len(listed) == count and listed == sorted(mounted.manifest(pattern).collect())
+    assert len(os.listdir(calls)) >= min(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_tasks_get_the_credentials_of_the_session(spark, tmp_path):
     # The credentials are made up for the test.
     settings = {"access.key": "general", "bucket.shop.access.key": "own", "secret.key": "hush", "endpoint.region": "r"}

@@ -12,26 +12,21 @@ Texts are shuffled once, by conversation and stretch of turns, and every later s
 endless conversation is spread over tasks and comes out in parts, which joined in order are its whole text.
 """
 
-import hashlib
 import re
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from loadbay.functions.buffers import FLUSH_BYTES, slice_bounds
 from loadbay.functions.numbers import floor_divide
+from loadbay.llm.digests import SEGMENT_BYTES, sha256_of_pieces
+from loadbay.session import materialize
 
 # In the order in which events with the same sequence number apply.
 EVENT_KINDS = ("message", "regenerate", "edit", "delta")
 
 _MESSAGE, _DELTA = (EVENT_KINDS.index(kind) + 1 for kind in ("message", "delta"))
-_LAST, _DIGESTS_PER_BATCH = 2**63 - 1, 10_000
+_LAST = 2**63 - 1
 _DIGESTS, _COUNTS = ("turns_sha256", "loss_sha256"), ("n_turns", "loss_chars", "formatted_chars")
 
 
@@ -152,26 +147,15 @@ def format_conversations(
     return parts.join(firsts, ["conv_id", "part"], "left").withColumn("is_whole", is_whole).drop("last_part")
 
 
-def _digest_parts(parts: Iterable[dict]) -> dict:
-    """Add up a conversation's parts, given in order. Unless a part is whole, it has texts in place of digests."""
-    digests, counts = {name: hashlib.sha256() for name in _DIGESTS}, dict.fromkeys(_COUNTS, 0)
-    for part in parts:
-        if part["is_whole"]:
-            return part
-        for name, digest in digests.items():
-            digest.update(part[name])
-        for name in counts:
-            counts[name] += part[name]
-    return {"conv_id": part["conv_id"], **counts, **{name: digest.hexdigest() for name, digest in digests.items()}}
-
-
-def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def conversation_digests(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate(), segment_bytes: int = SEGMENT_BYTES
+) -> DataFrame:
     """Read formatted conversations back, to audit them against their source. One row per ``conv_id``.
 
     ``turns_sha256`` covers role, newline, text and newline of each of the ``n_turns`` turns. ``loss_sha256`` and
-    ``loss_chars`` cover the text under the loss mask. A whole conversation is hashed where it lies. SHA-256 cannot be
-    split and Spark cannot resume one, so the parts of a longer one stream in order through one Python task, which
-    holds only a batch of them at a time.
+    ``loss_chars`` cover the text under the loss mask. A whole conversation is hashed where it lies, and a longer one in
+    segments of at most ``segment_bytes``, so it need not fit in a row. ``formatted`` is computed once, during the call,
+    and what is read back is kept in the shared folder.
     """
     parts = formatted.withColumn("turns", template.read_turns(F.col("formatted")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
@@ -190,14 +174,15 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
         piece("loss").alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
-    schema = pieces.drop("part", "is_whole").schema.toNullable()
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[bounds] for batch in batches for bounds in slice_bounds(batch["turns_sha256"], FLUSH_BYTES))
-        rows = (row for some in slices for row in some.to_pylist())
-        results = (_digest_parts(own) for _, own in groupby(rows, itemgetter("conv_id")))
-        while done := list(islice(results, _DIGESTS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(done, to_arrow_schema(schema))
-
-    pieces = pieces.withColumns({name: F.col(name).cast("binary") for name in _DIGESTS})
-    return pieces.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
+    pieces = materialize(pieces)
+    whole, split = pieces.where("is_whole").drop("part", "is_whole"), pieces.where("NOT is_whole")
+    if split.isEmpty():
+        return whole
+    texts = split.unpivot(["conv_id", "part"], list(_DIGESTS), "name", "piece")
+    keyed = texts.select(F.struct("conv_id", "name").alias("key"), F.col("part").alias("position"), "piece")
+    digests = sha256_of_pieces(keyed, segment_bytes).select("key.*", "sha256")
+    totals = split.drop(*_DIGESTS).unionByName(digests, allowMissingColumns=True).groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        *(F.max(F.when(F.col("name") == name, F.col("sha256"))).alias(name) for name in _DIGESTS),
+    )
+    return whole.unionByName(totals)

@@ -83,6 +83,26 @@ def test_a_long_conversation_is_hashed_without_gathering_its_parts(spark):
     assert_rows(digests, [(7, count, sha256(lines), len(loss), sha256(loss), sum(len(row[2]) for row in rows))])
 
 
+def test_conversations_are_formatted_and_read_back_without_python_tasks(spark, monkeypatch):
+    turns = [(1, 0), (2, 0), (2, 600), (None, 0), (None, 600)]
+    log = frame(spark, [(conv_id, turn, 0, "message", "assistant", f"é{turn}") for conv_id, turn in turns], COLUMNS)
+    stored, checkpoint = [], type(log).checkpoint
+    monkeypatch.setattr(type(log), "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    digests = conversation_digests(format_conversations(log))
+    assert not [node for rows in (*stored, digests) for node in plan_nodes(rows, "EvalPython|InPandas|InArrow")]
+    expected = [(1, sha256("é0")), (2, sha256("é0é600")), (None, sha256("é0é600"))]
+    assert_rows(digests.select("conv_id", "loss_sha256"), expected)
+
+
+def test_conversations_longer_than_a_segment_keep_their_digests(spark):
+    events, conversations = random_log(40)
+    formatted = format_conversations(frame(spark, events, COLUMNS), turns_per_part=2)
+    lines = {conv_id: "".join(f"{role}\n{text}\n" for role, text in turns) for conv_id, turns in conversations.items()}
+    assert max(map(len, lines.values())) > 128
+    digests = conversation_digests(formatted, segment_bytes=64).select("conv_id", "turns_sha256")
+    assert_rows(digests, [(conv_id, sha256(text)) for conv_id, text in lines.items()])
+
+
 def test_odd_events_have_defined_results(spark):
     long = "word " * 400_000
     events = [

@@ -152,13 +152,13 @@ def _parse(lines: DataFrame, rules: _Format) -> DataFrame:
     chosen = f"CASE WHEN fault IS NOT NULL THEN {rejected} WHEN unusual IS NULL THEN {routine} ELSE {accepted} END"
 
     read_error = F.col("read_error") if "read_error" in lines.columns else F.lit(None)
-    screened = lines.withColumn("routine", rules.routine).selectExpr(
-        "*", "if(routine[1] != '', NULL, coalesce(line_text, '')) AS unusual"
-    )
+    # A null line is neither routine nor unusual. It skips the JSON parser and fails for having no object.
+    is_routine = F.col("routine")[1] != ""
+    screened = lines.withColumn("routine", rules.routine).withColumn("unusual", F.when(~is_routine, F.col("line_text")))
     return (
         with_members(screened, "unusual")
         .withColumns({"texts": rules.texts, "numbers": rules.numbers})
-        .withColumn("fault", F.when(F.isnotnull("unusual"), F.coalesce(read_error, rules.error)))
+        .withColumn("fault", F.when(is_routine, None).otherwise(F.coalesce(read_error, rules.error)))
         .transform(with_fields, F.expr(chosen))
         .drop("routine", "unusual", *MEMBER_COLUMNS, "texts", "numbers", "fault")
     )
@@ -182,16 +182,23 @@ def parse_message_lines(lines: DataFrame) -> DataFrame:
     return _parse(lines, _message_format())
 
 
+def _may_be_message(line: Column) -> Column:
+    """True for every message record: the key of its id is required, and is either spelt out or has a Unicode escape."""
+    return line.contains(MESSAGE_KEYS[0]) | line.contains(r"\u")
+
+
 def parse_any_lines(lines: DataFrame) -> DataFrame:
     """Read each line as a message record or, failing that, as a file record with an id; adds its ``dialect``.
 
-    The id is demanded because nearly any object passes as a file record of nulls and zeros.
+    The id is demanded because nearly any object passes as a file record of nulls and zeros. Rejecting a line costs
+    a full JSON parse, so each parser gets null in place of the lines that are known not to be its own.
     """
-    first_try = parse_message_lines(lines).withColumns(
+    line = F.col("line_text")
+    candidates = lines.withColumns({"whole_line": line, "line_text": F.when(_may_be_message(line), line)})
+    first_try = parse_message_lines(candidates).withColumns(
         {
             "as_message": F.when(F.isnull("error"), F.struct(*FIELDS)),
-            "whole_line": F.col("line_text"),
-            "line_text": F.when(F.isnotnull("error"), F.col("line_text")),
+            "line_text": F.when(F.isnotnull("error"), F.col("whole_line")),
         }
     )
     both = parse_file_lines(first_try.drop(*FIELDS, "error")).withColumn("line_text", F.col("whole_line"))

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import LINES_PER_BLOCK, read_utf8, split_file
+from loadbay.operators.json_objects import with_members
 from loadbay.operators.messages import message_lines
-from loadbay.operators.orders import parse_file_lines, parse_message_lines
+from loadbay.operators.orders import parse_any_lines, parse_file_lines, parse_message_lines
 from tests import awkward, rules
 from tests.awkward import file_line, message_line
 from tests.support import assert_rows, rows_of
@@ -52,6 +53,49 @@ def test_errors_name_the_key_at_fault(spark):
     assert_rows(parse_message_lines(frame_of(spark, expected)).select("line_text", "error"), expected.items())
 
 
+def test_a_line_reaches_only_the_json_parser_of_its_own_format(spark, monkeypatch):
+    parsed = []
+
+    def note_and_read(lines, line):
+        parsed.append([row[0] for row in lines.select(line).dropna().collect()])
+        return with_members(lines, line)
+
+    monkeypatch.setattr("loadbay.operators.orders.with_members", note_and_read)
+    unusual_message, unusual_file = message_line(amount='"5"'), file_line(amount='"5"')
+    parse_any_lines(frame_of(spark, [message_line(), file_line(), unusual_message, unusual_file, None]))
+    assert parsed == [[unusual_message], [unusual_file]]
+
+
+def test_the_dialect_follows_the_rules_however_keys_are_spelt(spark):
+    spellings = ['"OrderID"'.replace(letter, rf"\u{ord(letter):04x}") for letter in "OrdeID"]
+    lines = [
+        *awkward.ORDER_LINES,
+        *(message_line().replace('"OrderID"', key) for key in (*spellings, "OrderID", "'OrderID'")),
+        message_line(extra=',"orderID":"B-2"'),
+        message_line(profit=None, extra=',"orderID":"B-2"'),
+        file_line(category='"OrderID"'),
+    ]
+    lines += list(mutations(lines, 10_000))
+    records = ((line, *rules.any_record(line)) for line in lines)
+    expected = [(line, dialect, *(order or [None] * 6)) for line, dialect, order in records]
+    assert_rows(parse_any_lines(frame_of(spark, lines)).drop("error"), expected)
+
+
+def test_lines_of_neither_format_keep_their_text_and_their_error(spark):
+    # The damaged lines are made up for the test.
+    expected = 2 * [
+        (None, "gzip data ends early", "gzip data ends early"),
+        (None, None, "line is not a JSON object"),
+        ("", None, "line is not a JSON object"),
+        (message_line()[:-1], None, "line is not a JSON object"),
+        (file_line() + "x", None, "text follows the object"),
+        (file_line(order_id="null"), None, "line is in neither order format"),
+        (message_line(order_id="null"), None, "line is in neither order format"),
+    ]
+    lines = spark.createDataFrame([row[:2] for row in expected], "line_text string, read_error string")
+    assert_rows(parse_any_lines(lines), [(*given, *[None] * 7, error) for *given, error in expected])
+
+
 def test_hostile_lines_neither_hang_nor_overflow_the_stack(spark):
     long = 300_000
     lines = {

reload_diff: shuffle only what the comparison needs

Symptom: Previewing a reload shuffled 75 MB for 14 MB of input.
Evidence: 56 MB of that was one shuffle of 1.44 million rows with six text columns each. It included stored rows that no reload can keep, because a reload always spells money with a decimal point.
Fix: Stored rows are counted by id alone. Only those that may be kept are compared with the export, as the id and one escaped text of the other fields. Both shuffles still follow a partial aggregate, so a hot id stays spread out, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 370 -> 294 s, shuffle 0.68 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.16 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 302 -> 138 MB; at 6 GB of input CPU 1074 -> 802 s, shuffle 4.19 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.94 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 342 -> 303 s, shuffle 0.66 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.16 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 138 MB.

@@ -86,9 +86,32 @@ def column_profile(orders: DataFrame) -> DataFrame:
     )
 
 
+def _with_joined_values(rows: DataFrame) -> DataFrame:
+    """Each ``order_id`` with the other fields as one text, which takes far less room in a shuffle than five columns.
+
+    Commas are escaped and null has a mark of its own, so two texts are equal only if all their fields are.
+    """
+
+    def escaped(name: str) -> Column:
+        text = F.replace(F.replace(name, F.lit("\\"), F.lit(r"\\")), F.lit(","), F.lit(r"\,"))
+        return F.coalesce(text, F.lit(r"\N"))
+
+    return rows.select("order_id", F.concat_ws(",", *map(escaped, FIELDS[1:])).alias("values"))
+
+
 def reload_diff(orders: DataFrame, export_lines: DataFrame) -> DataFrame:
-    """What reloading the table from an export would do to each order: add, remove, change or keep it."""
-    counts = count_on_both_sides(orders.select(*FIELDS), table_rows(parse_file_lines(export_lines)).toDF(*FIELDS))
+    """What reloading the table from an export would do to each order: add, remove, change or keep it.
+
+    Stored rows are counted by their ids alone, and only those that a reload may keep are compared with the export.
+    """
+    old, new = orders.select(*FIELDS), table_rows(parse_file_lines(export_lines)).toDF(*FIELDS)
+    # A reload spells all money with a point, so it keeps no row without one, such as a row that a message loaded.
+    may_be_kept = old.where(F.col("amount").contains(".") & F.col("profit").contains("."))
+    reloaded = (
+        count_on_both_sides(_with_joined_values(may_be_kept), _with_joined_values(new))
+        .where("new_rows > 0")
+        .select("order_id", "new_rows", F.least("old_rows", "new_rows").alias("kept_rows"))
+    )
     status = (
         F.when(F.col("old_rows") == 0, "added")
         .when(F.col("new_rows") == 0, "removed")
@@ -96,12 +119,10 @@ def reload_diff(orders: DataFrame, export_lines: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     return (
-        counts.groupBy("order_id")
-        .agg(
-            F.sum("old_rows").alias("old_rows"),
-            F.sum("new_rows").alias("new_rows"),
-            F.sum(F.least("old_rows", "new_rows")).alias("kept_rows"),
-        )
+        old.select("order_id", F.lit(1).alias("old_rows"))
+        .unionByName(reloaded, allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(*(total(name).alias(name) for name in ("old_rows", "new_rows", "kept_rows")))
         .withColumn("status", status)
     )
 

@@ -1,8 +1,12 @@
+import json
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from loadbay.plans import exports as plans
+from loadbay.reports.orders import reload_diff
+from loadbay.sources.snapshot import SCHEMAS
 from tests import rules
 from tests.support import assert_rows, grouped, rows_of, table_rows, valid
 
@@ -52,6 +56,39 @@ def test_reload_diff(run, tables):
     assert_rows(run(plans.reload_diff), expected)
 
 
+def diff_of(spark, stored, exported):
+    lines = [json.dumps(dict(zip(rules.FILE_KEYS, row))) if isinstance(row, tuple) else row for row in exported]
+    export = spark.createDataFrame(list(enumerate(lines)), SCHEMAS["order_export_lines"])
+    return reload_diff(spark.createDataFrame(stored, SCHEMAS["order_details"]), export)
+
+
+def test_reload_diff_tells_apart_fields_that_could_run_together(spark):
+    texts = [None, "", ",", "\\", "\\,", "\\N", "N"]
+    pairs = list(product(product(texts, repeat=2), repeat=2))
+    old, new = ([(str(no), "1.0", "2.0", "3", *pair[side]) for no, pair in enumerate(pairs)] for side in (0, 1))
+    expected = [(str(no), 1, 1, int(a == b), "same" if a == b else "changed") for no, (a, b) in enumerate(pairs)]
+    assert_rows(diff_of(spark, old, new), expected)
+
+
+def test_reload_diff_keeps_money_of_any_size(spark):
+    sizes = [rules.double_text(size) for size in (0.0, -0.0, 1275.0, 1e7, 1e-4, 1e23, -1e300, 1e-300, 2.0**89)]
+    rows = [(size, size, size, "1", "Home", "Lamps") for size in sizes]
+    assert_rows(diff_of(spark, rows, rows), [(size, 1, 1, 1, "same") for size in sizes])
+
+
+def test_reload_diff_counts_nulls_repeats_and_rows_from_messages(spark):
+    row, blank = ("B-1", "5.0", "1.0", "1", "Home", "Lamps"), (None, "0.0", "0.0", "0", None, None)
+    from_messages = [(order_id, "5", "1", "1", "Home", "Lamps") for order_id in ("B-1", "", "")]
+    stored, exported = [row, row, blank, (None,) * 6, *from_messages], [row, row, row, "{}", "{}", "", None]
+    assert_rows(
+        diff_of(spark, stored, exported),
+        [("B-1", 3, 3, 2, "changed"), (None, 2, 2, 1, "changed"), ("", 2, 0, 0, "removed")],
+    )
+    assert_rows(diff_of(spark, [], exported), [("B-1", 0, 3, 0, "added"), (None, 0, 2, 0, "added")])
+    assert_rows(diff_of(spark, [row], []), [("B-1", 1, 0, 0, "removed")])
+    assert_rows(diff_of(spark, [], []), [])
+
+
 def test_silent_default_audit(run, tables):
     records = [dict(rules.json_object(line.text)[0]) for line in valid(tables.export)]
     expected = []

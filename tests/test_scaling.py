@@ -14,8 +14,8 @@ from loadbay.jobs.archive import compact_archive
 from loadbay.operators.components import connected_components
 from loadbay.operators.frames import join_summary, rank_within, repeat_rows, spread
 from loadbay.operators.messages import message_orders
-from loadbay.operators.orders import parse_file_lines, table_rows
-from loadbay.reports import feeds, sales
+from loadbay.operators.orders import FIELDS, parse_file_lines, table_rows
+from loadbay.reports import feeds, orders, sales
 from loadbay.sources.snapshot import Snapshot
 from tests.support import assert_rows, grouped, write_files
 
@@ -81,6 +81,15 @@ def test_reports_shuffle_raw_content_at_most_once(scan):
     assert sum("first" in columns or "body" in columns for columns in sampled) == 1
 
 
+def test_a_reload_preview_shuffles_values_as_one_text_and_only_of_rows_that_may_be_kept(scan):
+    diff = orders.reload_diff(scan("order_details"), scan("order_export_lines"))
+    shuffles, plan = shuffled_columns(diff), plan_of(diff)
+    assert len(shuffles) == 2 and not set(FIELDS[1:]).intersection(sum(shuffles, []))
+    assert re.search(r"Filter .*Contains\(amount.*Contains\(profit.*\n.*FileScan", plan)
+    # Each shuffle follows a partial aggregate, so neither a hot id nor a much repeated row gathers in one task.
+    assert len(re.findall(r"Exchange .*\n.*HashAggregate.*partial_", plan)) == 2
+
+
 def test_archived_lines_are_shuffled_once_to_their_bundle(spark, site, monkeypatch):
     written, write = [], DataFrameWriter.text
 
